@@ -5,13 +5,13 @@ rows shrink to a histogram before the first shuffle, and the histogram is cut in
 3% in value. The bands' totals show which few bands hold a wanted rank; only those are sorted.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rigwatch.functions.rates import sum_where
-from rigwatch.operators.joins import join_groups
+from rigwatch.operators.joins import as_lookup, join_groups
 
 _BANDS_PER_LOG_UNIT = 32
 
@@ -21,42 +21,50 @@ def exact_percentiles(
     keys: Sequence[str],
     value: str,
     fractions: Mapping[str, float],
-    *,
     counts: Mapping[str, Column] | None = None,
-    weight: str | None = None,
 ) -> DataFrame:
     """One row per group: ``keys``, ``row_count``, the values' ``mean``, the ``counts`` and the percentiles.
 
     ``fractions`` names the percentiles. Each is interpolated linearly at position
     ``fraction * (n - 1)`` among the group's n non-null values, and is null if there are none.
-    ``counts`` names conditions whose rows are counted in the same scan. ``weight`` is a column
-    that says how many rows each input row stands for.
+    ``counts`` names conditions whose rows are counted in the same scan.
     """
     counts = counts or {}
     # As grouping keys the conditions cannot be pruned, so both readers share one shuffle of the histogram.
-    flags = [condition.alias(f"_is_{name}") for name, condition in counts.items()]
-    histogram = (
-        rows.groupBy(*keys, F.col(value).alias("_value"), *flags)
-        .agg((F.sum(weight) if weight else F.count("*")).alias("_rows"))
-        .withColumn("_band", _band(F.col("_value")))
-    )
-    bands = _wanted_bands(histogram, keys, list(fractions.values()), list(counts))
+    histogram = _banded(rows.groupBy(*keys, *_bin(value, counts)).agg(F.count("*").alias("_rows")))
+    return _read_off(histogram, _wanted_bands(histogram, keys, fractions.values(), counts), keys, fractions, counts)
 
-    in_band = Window.partitionBy(*keys, "_band").orderBy("_value").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = join_groups(histogram, bands, [*keys, "_band"]).withColumn(
-        "_rows_through", F.col("_rows_below") + F.sum("_rows").over(in_band)
-    )
-    return ranked.groupBy(*keys, "row_count", "mean", *counts).agg(
-        *(_interpolated(fraction).alias(name) for name, fraction in fractions.items())
-    )
+
+def histogram_percentiles(
+    bins: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fractions: Mapping[str, float],
+    counts: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """:func:`exact_percentiles` for rows that each stand for ``count`` others; a value may come several times.
+
+    ``bins`` is read twice, and shuffled whole only if the wanted bands are too many to broadcast.
+    That suits a stored histogram whose rows are copied into several overlapping groups.
+    """
+    counts = counts or {}
+    histogram = _banded(bins.select(*keys, *_bin(value, counts), F.col("count").alias("_rows")))
+    bands = as_lookup(_wanted_bands(histogram, keys, fractions.values(), counts))
+    return _read_off(histogram, bands, keys, fractions, counts)
+
+
+def _bin(value: str, counts: Mapping[str, Column]) -> list[Column]:
+    return [F.col(value).alias("_value"), *(condition.alias(f"_is_{name}") for name, condition in counts.items())]
 
 
-def _band(value: Column) -> Column:
-    """A band number that never falls as the value rises."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT)
+def _banded(histogram: DataFrame) -> DataFrame:
+    """Add a band number that never falls as the value rises."""
+    return histogram.withColumn("_band", F.floor(F.signum("_value") * F.log1p(F.abs("_value")) * _BANDS_PER_LOG_UNIT))
 
 
-def _wanted_bands(histogram: DataFrame, keys: Sequence[str], fractions: list[float], counts: list[str]) -> DataFrame:
+def _wanted_bands(
+    histogram: DataFrame, keys: Sequence[str], fractions: Iterable[float], counts: Collection[str]
+) -> DataFrame:
     """The bands that hold a wanted rank, each with the rows below it and its group's totals."""
     bands = histogram.groupBy(*keys, "_band").agg(
         F.sum("_rows").alias("row_count"),
@@ -82,6 +90,19 @@ def _wanted_bands(histogram: DataFrame, keys: Sequence[str], fractions: list[flo
     return placed.where(wanted).drop("_values")
 
 
+def _read_off(
+    histogram: DataFrame, bands: DataFrame, keys: Sequence[str], fractions: Mapping[str, float], counts: Iterable[str]
+) -> DataFrame:
+    """Rank the values inside the wanted bands, and pick each percentile's neighbours from them."""
+    in_band = Window.partitionBy(*keys, "_band").orderBy("_value").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = join_groups(histogram, bands, [*keys, "_band"]).withColumn(
+        "_rows_through", F.col("_rows_below") + F.sum("_rows").over(in_band)
+    )
+    return ranked.groupBy(*keys, "row_count", "mean", *counts).agg(
+        *(_interpolated(fraction).alias(name) for name, fraction in fractions.items())
+    )
+
+
 def _interpolated(fraction: float) -> Column:
     """Aggregate: the percentile, from ranked histogram rows that include both of its neighbours."""
     position = (F.col("_group_values") - 1) * fraction

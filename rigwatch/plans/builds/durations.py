@@ -1,14 +1,12 @@
 """How long builds take, exactly: over a week, at every drill-down, and against the device's norm."""
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigwatch.defaults import WEEK_DAYS
 from rigwatch.functions.rates import is_true
 from rigwatch.operators.joins import as_lookup, join_groups
-from rigwatch.operators.percentiles import exact_percentiles
+from rigwatch.operators.percentiles import histogram_percentiles
 from rigwatch.operators.trailing import spread_over_following_days
 from rigwatch.plans.warehouse.staging import staged_builds
 from rigwatch.registry import job
@@ -25,16 +23,13 @@ _DRILL_DOWN = ("build_date", *DEVICE)
 def trailing_percentiles(builds: DataFrame, days: int = WEEK_DAYS) -> DataFrame:
     """Median and p95 of all a platform's durations from ``days`` before each of its build dates up to that date."""
     keys = ["platform", "build_date"]
-    histogram = builds.dropna(subset=["build_ts", "duration_seconds"]).groupBy(*keys, "duration_seconds").count()
+    timed = builds.dropna(subset=["build_ts", "duration_seconds"])
+    histogram = checkpointed(timed.groupBy(*keys, "duration_seconds").count())
+    covering = spread_over_following_days(histogram, "build_date", days)
+
     percentiles = {"p50_duration_seconds": 0.5, "p95_duration_seconds": 0.95}
-    periods = exact_percentiles(
-        spread_over_following_days(histogram, "build_date", days),
-        keys,
-        "duration_seconds",
-        percentiles,
-        counts={"own_builds": F.col("days_ago") == 0},
-        weight="count",
-    )
+    own_builds = {"own_builds": F.col("days_ago") == 0}
+    periods = histogram_percentiles(covering, keys, "duration_seconds", percentiles, own_builds)
     return periods.where(F.col("own_builds") > 0).select(*keys, F.col("row_count").alias("build_count"), *percentiles)
 
 
@@ -45,28 +40,15 @@ def health_cube(builds: DataFrame) -> DataFrame:
     nor a distinct count can be combined from finer results, so the cube is taken over what they
     are made from: the finest groups' histograms and their distinct commits.
     """
-    level = F.grouping_id().cast("int").alias("rollup_level")
     keys = ["rollup_level", *_DRILL_DOWN]
-    outcome = {"succeeded": is_true("success"), "unsigned": is_true("success") & ~is_true("signing_ok")}
-    bins = ["duration_seconds", *outcome]
-
-    histogram = builds.withColumns(outcome).groupBy(*bins, *_DRILL_DOWN).count()
-    subsets = [[*bins, *subset] for size in range(len(_DRILL_DOWN) + 1) for subset in combinations(_DRILL_DOWN, size)]
-    cubed = histogram.groupingSets(subsets, *bins, *_DRILL_DOWN).agg(level, F.sum("count").alias("builds"))
-    health = exact_percentiles(
-        cubed,
-        keys,
-        "duration_seconds",
-        {"p95_duration_seconds": 0.95},
-        counts={name: F.col(name) for name in outcome},
-        weight="builds",
-    )
-    commits = (
-        builds.select(*_DRILL_DOWN, "commit_sha")
-        .distinct()
-        .cube(*_DRILL_DOWN)
-        .agg(level, F.count_distinct("commit_sha").alias("commit_count"))
+    outcomes = {"succeeded": is_true("success"), "unsigned": is_true("success") & ~is_true("signing_ok")}
+    histogram = checkpointed(builds.groupBy(*_DRILL_DOWN, "duration_seconds", "success", "signing_ok").count())
+    health = histogram_percentiles(
+        _at_every_level(histogram), keys, "duration_seconds", {"p95_duration_seconds": 0.95}, outcomes
     )
+    # With each commit's groups in one partition, all levels are made distinct without another shuffle.
+    built = builds.select(*_DRILL_DOWN, "commit_sha").distinct().repartition("commit_sha")
+    commits = _at_every_level(built).distinct().groupBy(*keys).agg(F.count("commit_sha").alias("commit_count"))
     return join_groups(health, commits, keys).select(
         *keys,
         F.col("row_count").alias("build_count"),
@@ -77,17 +59,22 @@ def health_cube(builds: DataFrame) -> DataFrame:
     )
 
 
+def _at_every_level(rows: DataFrame) -> DataFrame:
+    """One copy of each row per ``rollup_level``, with nulls in the columns that the level leaves out."""
+    copies = rows.withColumn("rollup_level", F.explode(F.lit(list(range(2 ** len(_DRILL_DOWN))))))
+    bits = enumerate(reversed(_DRILL_DOWN))
+    return copies.withColumns({name: F.when(F.getbit("rollup_level", F.lit(bit)) == 0, F.col(name)) for bit, name in bits})
+
+
 def slow_builds(builds: DataFrame, above_score: float = _OUTLIER_SCORE) -> DataFrame:
     """Builds far slower than their device's median, in units of its median absolute deviation."""
     timed = builds.where(F.col("duration_seconds") > 0)
     histogram = checkpointed(timed.groupBy(*DEVICE, "duration_seconds").count())
-    medians = exact_percentiles(histogram, DEVICE, "duration_seconds", {"median_seconds": 0.5}, weight="count")
+    medians = histogram_percentiles(histogram, DEVICE, "duration_seconds", {"median_seconds": 0.5})
 
     excess = F.col("duration_seconds") - F.col("median_seconds")
     deviations = join_groups(histogram, as_lookup(medians), DEVICE).withColumn("deviation", F.abs(excess))
-    norms = exact_percentiles(
-        deviations, [*DEVICE, "median_seconds"], "deviation", {"mad_seconds": 0.5}, weight="count"
-    )
+    norms = histogram_percentiles(deviations, [*DEVICE, "median_seconds"], "deviation", {"mad_seconds": 0.5})
     return (
         join_groups(timed, as_lookup(norms.where(F.col("mad_seconds") > 0)), DEVICE)
         .select("event_id", "build_ts", *DEVICE, "duration_seconds", "median_seconds", "mad_seconds")

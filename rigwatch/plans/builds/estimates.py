@@ -7,7 +7,7 @@ from rigwatch.defaults import WEEK_DAYS
 from rigwatch.functions.rates import share
 from rigwatch.functions.times import week_start
 from rigwatch.operators.trailing import spread_over_following_days
-from rigwatch.plans.warehouse.marts import MART_SCHEMA
+from rigwatch.plans.warehouse.names import MART_SCHEMA
 from rigwatch.plans.warehouse.staging import staged_builds
 from rigwatch.registry import job
 from rigwatch.sources.catalog import Schema
@@ -17,7 +17,7 @@ SKETCH_TABLE = "daily_duration_sketches"
 # Errors: at most 0.1% of rank; about 0.4% of rank; and a standard error of 0.8% of the count.
 _PERCENTILE_ACCURACY = 1000
 _KLL_SIZE = 800
-_HLL_LOG_REGISTERS = 14
+_THETA_LOG_ENTRIES = 14
 
 _WEEKLY_QUANTILES = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
 
@@ -51,11 +51,15 @@ def weekly_quantiles(sketches: DataFrame) -> DataFrame:
 
 
 def trailing_activity(builds: DataFrame, days: int = WEEK_DAYS) -> DataFrame:
-    """Estimated distinct commits and branches per platform, from ``days`` before each build date up to it."""
+    """Estimated distinct commits and branches per platform, from ``days`` before each build date up to it.
+
+    Theta sketches depend only on the set of values, so repeats and row order cannot move an
+    estimate. That is not so for Spark's mergeable HyperLogLog sketches.
+    """
     keys = ["platform", "build_date"]
     counted = {"active_commits": "commit_sha", "active_branches": "branch"}
     sketches = [
-        F.hll_sketch_agg(F.nullif(column, F.lit("")), _HLL_LOG_REGISTERS).alias(name) for name, column in counted.items()
+        F.theta_sketch_agg(F.nullif(column, F.lit("")), _THETA_LOG_ENTRIES).alias(name) for name, column in counted.items()
     ]
     daily = builds.where(F.isnotnull("build_ts")).groupBy(*keys).agg(F.count("*").alias("build_count"), *sketches)
     periods = (
@@ -64,7 +68,7 @@ def trailing_activity(builds: DataFrame, days: int = WEEK_DAYS) -> DataFrame:
         .agg(
             F.min("days_ago").alias("days_since_build"),
             F.sum("build_count").alias("build_count"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
+            *(F.theta_sketch_estimate(F.theta_union_agg(name, _THETA_LOG_ENTRIES)).alias(name) for name in counted),
         )
     )
     return periods.where(F.col("days_since_build") == 0).drop("days_since_build")

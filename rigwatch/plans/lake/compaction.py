@@ -13,27 +13,30 @@ from rigwatch.workspace import new_folder
 
 FILE_BYTES = 256 * 2**20
 
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_TYPICAL_ROW_BYTES = 40
+
 
 def compact(events: DataFrame, target: str, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Write the events to a new folder with one subfolder per date, and return them as read back.
 
-    A quiet date becomes one file. A busy one is split among tasks that each write about
-    ``file_bytes`` of shuffled data, which Parquet then compresses further. Rows are sorted by type
+    A quiet date becomes one file. A busy one is split into files of at most about ``file_bytes``,
+    or less where the lake is so small that this would leave cores idle. Rows are sorted by type
     and time, so that readers of one kind of event can skip the other.
     """
     spark = events.sparkSession
+    source_rows = events.count()
+    bytes_per_core = source_rows * _TYPICAL_ROW_BYTES // spark.sparkContext.defaultParallelism
+    split_bytes = min(file_bytes, max(bytes_per_core, _SMALLEST_SPLIT_BYTES))
+    settings = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(split_bytes)}
+
     dated = events.withColumn("event_date", utc_date("timestamp"))
-    settings = {
-        **PRUNABLE_TIMESTAMPS,
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(file_bytes),
-    }
-    with configured(spark, settings):
+    with configured(spark, {**PRUNABLE_TIMESTAMPS, **settings}):
         clustered = dated.hint("rebalance", "event_date").sortWithinPartitions("event_date", "event_type", "timestamp")
         clustered.write.partitionBy("event_date").parquet(target)
 
     compacted = spark.read.schema(dated.schema).parquet(target)
-    source_rows, written_rows = events.count(), compacted.count()
+    written_rows = compacted.count()
     if written_rows != source_rows:
         raise RuntimeError(f"{target} holds {written_rows} rows, but its source has {source_rows}")
     return compacted

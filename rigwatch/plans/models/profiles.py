@@ -41,7 +41,8 @@ def with_clusters(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.array(*_standardised(profiles))))
-    fits = (KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01).fit(points) for seed in _SEEDS)
+    # The default block solver fails if there are fewer distinct points than clusters.
+    fits = (KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, solver="row").fit(points) for seed in _SEEDS)
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return best.transform(points).select(*profiles.columns, F.col("prediction").alias("cluster_id"))
 

@@ -11,15 +11,13 @@ from rigwatch.functions.times import DAY, between_dates, on_days, since_days
 from rigwatch.operators.ranking import nulls_last, with_group_position
 from rigwatch.operators.trailing import spread_over_following_days
 from rigwatch.plans.warehouse.marts import (
-    BUILD_MART,
-    MART_SCHEMA,
-    TEST_MART,
     add_flake_counts,
     daily_build_health,
     flake_counts,
     suite_flakiness,
     with_flake_rate,
 )
+from rigwatch.plans.warehouse.names import BUILD_MART, MART_SCHEMA, TEST_HISTORY, TEST_MART
 from rigwatch.plans.warehouse.staging import BUILDS, RUNS, staged_builds, staged_runs
 from rigwatch.registry import job
 from rigwatch.schema import SUITE_ON_DEVICE
@@ -27,7 +25,6 @@ from rigwatch.sources.catalog import Schema
 from rigwatch.sources.dataset import landed_events
 
 INCREMENTAL_SCHEMA = "analytics_incremental"
-TEST_HISTORY = "fct_test_health_history"
 
 
 def touched_days(landed_builds: DataFrame) -> set[int | None]:

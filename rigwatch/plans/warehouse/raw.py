@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigwatch.functions.times import utc_date
+from rigwatch.plans.warehouse.names import RAW_SCHEMA, RAW_TABLE
 from rigwatch.registry import job
 from rigwatch.schema import EVENT_SCHEMA
 from rigwatch.sources.catalog import Schema
@@ -14,9 +15,6 @@ from rigwatch.sources.lake import Lake, LakeFolder, LakeTable
 from rigwatch.streaming.runtime import DRAIN, run_together, start_stream
 from rigwatch.workspace import new_folder, unique_name
 
-RAW_SCHEMA = "raw"
-RAW_TABLE = "fleet_events"
-
 log = logging.getLogger(__name__)
 
 

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigwatch.functions.times import DAY, micros
+from rigwatch.plans.warehouse.names import EXTERNAL_RAW_TABLE, MART_SCHEMA, RAW_SCHEMA
 from rigwatch.registry import job
-from rigwatch.schema import BUILD, TEST_RUN
+from rigwatch.schema import BUILD, EVENT_SCHEMA, TEST_RUN
 from rigwatch.sources.catalog import Schema
-from rigwatch.sources.dataset import fleet_events
+from rigwatch.sources.dataset import event_lake, fleet_events
+from rigwatch.sources.lake import LakeFolder
 
 # A catalog view is stored as SQL text, so the UTC date is spelt out here in SQL.
 _MIDNIGHT = f"unix_micros(timestamp) - pmod(unix_micros(timestamp), {micros(DAY)})"
@@ -33,11 +35,6 @@ class StagingView:
         query = f"SELECT {', '.join(self.columns)} FROM {raw_table} WHERE event_type = '{self.event_type}'"
         return schema.replace_view(self.name, query)
 
-    def publish_in_session(self, events: DataFrame) -> DataFrame:
-        """Publish the view for this session only, over any events, and return its rows."""
-        self.rows(events).createOrReplaceTempView(self.name)
-        return events.sparkSession.table(self.name)
-
 
 BUILDS = StagingView(
     "stg_build_events",
@@ -85,13 +82,19 @@ def staged_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return RUNS.rows(fleet_events(spark, data_dir))
 
 
+def attach_lake(lake: LakeFolder, raw: Schema) -> str:
+    """Expose a lake folder as a raw table without copying it, and return the table's full name."""
+    raw.attach_table(EXTERNAL_RAW_TABLE, lake.path, EVENT_SCHEMA)
+    return raw.qualified(EXTERNAL_RAW_TABLE)
+
+
 @job
-def stage_build_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_build_events(spark: SparkSession, data_dir: str, schema: str = MART_SCHEMA) -> DataFrame:
     """Publish the view ``stg_build_events``, which the build mart reads."""
-    return BUILDS.publish_in_session(fleet_events(spark, data_dir))
+    return BUILDS.publish(Schema(spark, schema), attach_lake(event_lake(data_dir), Schema(spark, RAW_SCHEMA)))
 
 
 @job
-def stage_test_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_test_events(spark: SparkSession, data_dir: str, schema: str = MART_SCHEMA) -> DataFrame:
     """Publish the view ``stg_test_events``, which the test mart reads."""
-    return RUNS.publish_in_session(fleet_events(spark, data_dir))
+    return RUNS.publish(Schema(spark, schema), attach_lake(event_lake(data_dir), Schema(spark, RAW_SCHEMA)))

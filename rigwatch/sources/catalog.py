@@ -1,23 +1,16 @@
 """Warehouse tables and views in Spark's catalog."""
 
-from collections.abc import Sequence
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from rigwatch.session import configured
-from rigwatch.sources.lake import PRUNABLE_TIMESTAMPS
+from rigwatch.session import PRUNABLE_TIMESTAMPS, configured
+from rigwatch.sources.files import absolute
 from rigwatch.workspace import shared_folder, unique_name
 
 
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 @dataclass(frozen=True)
 class Schema:
     """A catalog schema whose tables keep their files below ``root``, by default the shared folder.
@@ -33,8 +26,7 @@ class Schema:
 
     def create(self) -> None:
         """Create the schema if it is missing."""
-        if not self.spark.catalog.databaseExists(_quoted(self.name)):
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(self.name)} LOCATION {_literal(self._folder())}")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(self.name)} LOCATION {self._literal(self._folder())}")
 
     def qualified(self, table: str) -> str:
         """The full name of a table, ready for use in SQL."""
@@ -44,26 +36,36 @@ class Schema:
         """A table or view as it stands now."""
         return self.spark.table(self.qualified(table))
 
+    def attach_table(self, table: str, location: str, columns: StructType, partition_by: str | None = None) -> None:
+        """Make the Parquet files at ``location`` the content of a table, without copying them."""
+        self.create()
+        name = self.qualified(table)
+        if partition_by is None and self._differs_only_in_files(table, columns):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {self._literal(location)}")
+            return
+        declared = ", ".join(f"{_quoted(column.name)} {column.dataType.simpleString()}" for column in columns)
+        layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({_quoted(partition_by)})" if partition_by else ""
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"CREATE TABLE {name} ({declared}) USING parquet {layout} LOCATION {self._literal(location)}")
+        if partition_by:
+            self.spark.catalog.recoverPartitions(name)
+
     def replace_table(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole content of a table, and return them as read back."""
-        self.create()
         location = f"{self._folder()}/{unique_name(table)}"
-        partitions = [partition_by] if partition_by else []
+        writer = _clustered(rows, partition_by).write.partitionBy(partition_by) if partition_by else rows.write
         with configured(self.spark, PRUNABLE_TIMESTAMPS):
-            _clustered(rows, partitions).write.partitionBy(*partitions).parquet(location)
-
-        name = self.qualified(table)
-        if not partitions and self._can_move(table, rows):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
-        else:
-            self._register(name, rows, location, partition_by)
-        self.spark.catalog.refreshTable(name)
+            writer.parquet(location)
+        self.attach_table(table, location, rows.schema, partition_by)
         return self.read(table).select(*rows.columns)
 
     def replace_partitions(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace only the partitions for which ``rows`` has rows, and return the whole table."""
-        ordered = _clustered(rows, self._partition_columns(table)).select(*self.read(table).columns)
-        with configured(self.spark, {**PRUNABLE_TIMESTAMPS, "spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        details = self._details(table)
+        if details.get("storage_properties", {}).get("partitionOverwriteMode") != "dynamic":
+            raise ValueError(f"{self.qualified(table)} was not written to be replaced by partition")
+        ordered = _clustered(rows, *details["partition_columns"]).select(*self.read(table).columns)
+        with configured(self.spark, PRUNABLE_TIMESTAMPS):
             ordered.write.insertInto(self.qualified(table), overwrite=True)
         return self.read(table).select(*rows.columns)
 
@@ -76,26 +78,25 @@ class Schema:
     def _folder(self) -> str:
         return f"{self.root or shared_folder(self.spark)}/{self.name}"
 
-    def _partition_columns(self, table: str) -> list[str]:
-        return [column.name for column in self.spark.catalog.listColumns(self.qualified(table)) if column.isPartition]
+    def _literal(self, path: str) -> str:
+        return "'" + absolute(self.spark, path).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    def _can_move(self, table: str, rows: DataFrame) -> bool:
-        """Whether one atomic change of location turns the existing table into the new one."""
-        return (
-            self.spark.catalog.tableExists(self.qualified(table))
-            and self.read(table).dtypes == rows.dtypes
-            and not self._partition_columns(table)
-        )
+    def _details(self, table: str) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)} AS JSON").first()[0])
 
-    def _register(self, name: str, rows: DataFrame, location: str, partition_by: str | None) -> None:
-        columns = ", ".join(f"{_quoted(column)} {kind}" for column, kind in rows.dtypes)
-        layout = f"PARTITIONED BY ({_quoted(partition_by)})" if partition_by else ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {_literal(location)}")
-        if partition_by:
-            self.spark.catalog.recoverPartitions(name)
+    def _differs_only_in_files(self, table: str, columns: StructType) -> bool:
+        """Whether one atomic change of location turns the existing table into the wanted one."""
+        if not self.spark.catalog.tableExists(self.qualified(table)):
+            return False
+        details = self._details(table)
+        is_plain = details.get("provider") == "parquet" and not details.get("partition_columns")
+        return is_plain and self.read(table).schema.simpleString() == columns.simpleString()
+
+
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"
 
 
-def _clustered(rows: DataFrame, partitions: Sequence[str]) -> DataFrame:
-    """Bring each partition's rows together, so it gets few files; Spark splits the large ones."""
-    return rows.hint("rebalance", *partitions) if partitions else rows
+def _clustered(rows: DataFrame, partition_by: str) -> DataFrame:
+    """Bring each partition's rows together, so that it gets few files; Spark splits the large ones."""
+    return rows.hint("rebalance", partition_by)

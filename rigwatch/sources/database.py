@@ -2,22 +2,28 @@
 
 import re
 from collections.abc import Mapping, Sequence
-from contextlib import closing
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rigwatch.session import configured
+from rigwatch.workspace import shared_folder, unique_name
+
 URL_SETTING = "spark.rigwatch.database.url"
 
-# Apache Derby ships with Spark. It needs no server, but lives inside a single process.
-_EMBEDDED_URL = "jdbc:derby:memory:rigwatch;create=true"
+_JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
 _ROWS_PER_CALL = "10000"
 
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC database. ``properties`` holds credentials and any other options of Spark's JDBC source."""
+    """A JDBC database. ``properties`` holds credentials and any other options of Spark's JDBC source.
+
+    Schema and table names are quoted, as Spark quotes column names, so they keep their case.
+    """
 
+    spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
@@ -26,34 +32,38 @@ class Database:
     def from_session(cls, spark: SparkSession) -> "Database":
         """The database that the session names, or an embedded one if Spark runs in one process."""
         url = spark.conf.get(URL_SETTING, None)
-        if url is None and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        if url is not None:
+            return cls(spark, url)
+        # Apache Derby ships with Spark and needs no server, but only the process that opened it sees it.
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise ValueError(f"set {URL_SETTING} to a database that all executors can reach")
-        return cls(url or _EMBEDDED_URL)
-
-    def create_schema(self, spark: SparkSession, name: str) -> None:
-        """Create a schema if it is missing. Spark's JDBC writer creates tables, but not schemas."""
-        if not name.isidentifier():
-            raise ValueError(f"not a plain schema name: {name!r}")
-        properties = spark._jvm.java.util.Properties()
-        properties.putAll(dict(self.properties))
-        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            with closing(connection.getMetaData().getSchemas()) as schemas:
-                while schemas.next():
-                    if schemas.getString("TABLE_SCHEM").lower() == name.lower():
-                        return
-            with closing(connection.createStatement()) as statement:
-                statement.executeUpdate(f"CREATE SCHEMA {name}")
-
-    def replace_table(self, table: str, rows: DataFrame) -> None:
+        return cls(spark, f"jdbc:derby:{urlparse(shared_folder(spark)).path}/database;create=true")
+
+    def create_schema(self, schema: str) -> None:
+        """Create a schema if it is missing. Spark's JDBC writer cannot, but its JDBC catalog can."""
+        catalog = unique_name("database")
+        prefix = f"spark.sql.catalog.{catalog}"
+        options = {f"{prefix}.{name}": value for name, value in {"url": self.url, **self.properties}.items()}
+        with configured(self.spark, {prefix: _JDBC_CATALOG, **options}):
+            self.spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)", {"name": f"{catalog}.{schema}"})
+
+    def replace_table(self, schema: str, table: str, rows: DataFrame) -> None:
         """Replace a table. Executors insert in parallel, one transaction per task."""
         options = {"batchsize": _ROWS_PER_CALL, "numPartitions": str(self.max_connections), **self.properties}
-        rows.write.jdbc(self.url, table, mode="overwrite", properties=options)
+        rows.write.jdbc(self.url, _qualified(schema, table), mode="overwrite", properties=options)
 
-    def count_rows(self, spark: SparkSession, table: str) -> int:
+    def count_rows(self, schema: str, table: str) -> int:
         """A table's row count, taken by the database itself."""
-        return int(self.read_table(spark, f"(SELECT COUNT(*) AS row_total FROM {table}) counted").first()[0])
+        return int(self._read(f"(SELECT COUNT(*) AS row_total FROM {_qualified(schema, table)}) counted").first()[0])
 
-    def read_table(self, spark: SparkSession, table: str, slices: Sequence[str] | None = None) -> DataFrame:
+    def read_table(self, schema: str, table: str, slices: Sequence[str] = ()) -> DataFrame:
         """A table's rows. ``slices`` are SQL conditions that divide it up; each is read by its own task."""
+        return self._read(_qualified(schema, table), slices)
+
+    def _read(self, relation: str, slices: Sequence[str] = ()) -> DataFrame:
         options = {"fetchsize": _ROWS_PER_CALL, **self.properties}
-        return spark.read.jdbc(self.url, table, predicates=slices and list(slices), properties=options)
+        return self.spark.read.jdbc(self.url, relation, predicates=list(slices) or None, properties=options)
+
+
+def _qualified(*names: str) -> str:
+    return ".".join('"' + name.replace('"', '""') + '"' for name in names)

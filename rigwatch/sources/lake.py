@@ -6,10 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rigwatch.schema import EVENT_SCHEMA
-from rigwatch.session import configured
-
-# Spark's default Parquet encoding of timestamps has no usable statistics, so time filters could skip nothing.
-PRUNABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+from rigwatch.session import PRUNABLE_TIMESTAMPS, configured
 
 
 @dataclass(frozen=True)

@@ -88,6 +88,10 @@ class HashStore:
         """What builds are grouped by for this store."""
         return [live_key().alias("store_key")]
 
+    def exists(self) -> bool:
+        """Whether anything has been written to the store."""
+        return self._snapshot.next_version() > 0
+
     def load(self, hashes: DataFrame) -> None:
         """Make these hashes the store's whole content."""
         self._snapshot.replace(hashes.withColumn("action", F.lit("kept")))

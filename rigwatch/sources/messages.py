@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rigwatch.defaults import TOPIC_PATTERN
 from rigwatch.schema import MESSAGE_SCHEMA
+from rigwatch.sources.files import streamable
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -77,9 +78,7 @@ class MessageFolder:
         reader = spark.readStream.schema(MESSAGE_SCHEMA)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        # The file source refuses the path of a single file, but takes a glob that matches only it.
-        parent, slash, name = self.path.rstrip("/").rpartition("/")
-        return self._subscribed(reader.parquet(f"{parent}{slash}{{{name}}}"))
+        return self._subscribed(reader.parquet(streamable(spark, self.path)))
 
     def send(self, messages: DataFrame) -> None:
         """Add messages to the log."""

@@ -1,17 +1,19 @@
 """Parquet folders that a stream can update safely, one numbered version per micro-batch.
 
-Every write goes to a folder of its own, ``<path>/<version>/<attempt>``, and counts only once Spark
+Every write goes to a folder of its own, ``<path>/<version>_<attempt>``, and counts only once Spark
 has marked it complete. A half-written attempt is never read, and a batch that is replayed after a
 crash takes the place of its earlier attempt, so each batch takes effect exactly once.
 """
 
 from collections import deque
 from collections.abc import Sequence
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from rigwatch.sources import files
 from rigwatch.workspace import unique_name
 
 
@@ -20,24 +22,21 @@ class _VersionedFolder:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def next_version(self) -> int:
         """The number after that of the newest complete version; 0 if there is none."""
         return max(self._complete_versions(), default=-1) + 1
 
     def _write(self, rows: DataFrame, version: int) -> str:
-        folder = f"{self.path}/{version}/{unique_name('attempt')}"
+        folder = f"{self.path}/{unique_name(str(version))}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         return folder
 
     def _complete_versions(self, before: int | None = None) -> dict[int, str]:
         """The folder of each version's newest complete attempt."""
-        markers = self._files.globStatus(self._hadoop_path(f"{self.path}/*/*/_SUCCESS")) or []
-        oldest_first = sorted(markers, key=lambda marker: marker.getModificationTime())
-        folders = (marker.getPath().getParent().toString() for marker in oldest_first)
-        newest = {int(folder.split("/")[-2]): folder for folder in folders}
+        markers = files.matching(self.spark, f"{self.path}/*/_SUCCESS")
+        folders = (marker.removesuffix("/_SUCCESS") for marker in markers)
+        newest = {int(basename(folder).partition("_")[0]): folder for folder in folders}
         return {version: folder for version, folder in newest.items() if before is None or version < before}
 
     def _empty(self) -> DataFrame:
@@ -67,7 +66,8 @@ class Snapshot(_VersionedFolder):
             version = self.next_version()
         self._written.append(self._write(rows.select(*self.schema.names), version))
         if len(self._written) > self._keep:
-            self._files.delete(self._hadoop_path(self._written.popleft()), True)
+            file_system, own_folder = files.locate(self.spark, self._written.popleft())
+            file_system.delete(own_folder, True)
 
 
 class BatchLog(_VersionedFolder):

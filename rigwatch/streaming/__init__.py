@@ -1,6 +1,7 @@
 """Structured Streaming jobs.
 
 The ``start`` functions take a stream of messages and return running queries, which resume from
-their checkpoints. The jobs beside them replay a data folder's message log through the same
-queries, in a fresh shared folder, and return what those wrote.
+their checkpoints. The jobs beside them drain a data folder's message log through the same queries
+and return what those wrote. A job works in a fresh shared folder; given a ``folder``, it goes on
+from where its last run there stopped, and reads only the files that the log has gained since.
 """

@@ -91,8 +91,10 @@ def _summaries(cells: DataFrame) -> DataFrame:
 
 
 @job
-def stream_branch_sessions(spark: SparkSession, data_dir: str, gap: timedelta = SESSION_GAP) -> DataFrame:
+def stream_branch_sessions(
+    spark: SparkSession, data_dir: str, folder: str | None = None, gap: timedelta = SESSION_GAP
+) -> DataFrame:
     """Find each branch's bursts of builds in the stream, with their size, failures and commits."""
-    tracker = BranchSessions(spark, new_folder(spark, "branch_sessions"), gap)
+    tracker = BranchSessions(spark, folder or new_folder(spark, "branch_sessions"), gap)
     run_together(tracker.start(message_log(data_dir).stream(spark), DRAIN))
     return tracker.sessions()

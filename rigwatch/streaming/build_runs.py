@@ -1,5 +1,6 @@
 """Attach streamed test runs to their streamed builds, so that live results carry a branch and a commit."""
 
+from dataclasses import asdict, dataclass, field
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,54 +13,134 @@ from rigwatch.operators.codec import decode_events_of_type
 from rigwatch.registry import job
 from rigwatch.schema import BUILD, DEVICE, TEST_RUN
 from rigwatch.sources.dataset import message_log
-from rigwatch.streaming.runtime import DRAIN, STATE_ON_DISK, Trigger, interval_text, run_together, start_stream
+from rigwatch.sources.versions import Snapshot
+from rigwatch.streaming.runtime import (
+    DRAIN,
+    STATE_ON_DISK,
+    Trigger,
+    interval_text,
+    parquet_folder,
+    run_together,
+    start_stream,
+)
 from rigwatch.workspace import new_folder
 
-LANES = 4
+_MATCHES = {
+    "build_event_id": "string",
+    "build_ts": "timestamp",
+    "platform": "string",
+    "hardware": "string",
+    "branch": "string",
+    "commit_sha": "string",
+    "test_event_id": "string",
+    "test_ts": "timestamp",
+    "suite": "string",
+    "passed": "boolean",
+    "flaky": "boolean",
+}
 
-_MATCHES = """
-    build_event_id string, build_ts timestamp, platform string, hardware string, branch string, commit_sha string,
-    test_event_id string, test_ts timestamp, suite string, passed boolean, flaky boolean
-"""
+
+@dataclass(frozen=True)
+class Lanes:
+    """Which build ids the join spreads over ``count`` tasks instead of one.
+
+    For such an id, the side that has many messages is dealt out over the lanes and the other side
+    is copied into all of them. The matches are the same with any lanes.
+    """
+
+    much_tested: list[str] = field(default_factory=list)
+    much_resent: list[str] = field(default_factory=list)
+    count: int = 1
+
+    @classmethod
+    def for_log(cls, messages: DataFrame, max_ids: int = 200) -> "Lanes":
+        """Lanes for the ids that each occur in at least one of ``max_ids`` messages of a retained log.
+
+        This only steers the work, so a text search and a fixed-size sketch are exact enough.
+        """
+
+        def frequent(name: str) -> Column:
+            value = F.regexp_extract(F.col("msg_value").cast("string"), rf'"{name}"\s*:\s*"([^"]{{1,256}})"', 1)
+            top = F.call_function("approx_top_k", value, F.lit(max_ids))
+            enough = F.count("*") / max_ids + 1
+            return F.filter(top, lambda entry: (entry["item"] != "") & (entry["count"] >= enough))["item"]
+
+        tested, resent = messages.agg(frequent("build_event_id"), frequent("event_id")).first()
+        return cls(tested, sorted(set(resent) - set(tested)), 4 * messages.sparkSession.sparkContext.defaultParallelism)
+
+    def assign(self, build_id: str, *, to_runs: bool) -> Column:
+        """Generator: the lane or lanes of a run or of a build."""
+        dealt, copied = (self.much_tested, self.much_resent) if to_runs else (self.much_resent, self.much_tested)
+        return F.explode(
+            F.when(F.col(build_id).isin(dealt), F.array(F.pmod(F.hash("msg_offset"), self.count)))
+            .when(F.col(build_id).isin(copied), F.sequence(F.lit(0), F.lit(self.count - 1)))
+            .otherwise(F.array(F.lit(0)))
+        )
 
 
 def runs_with_builds(
-    messages: DataFrame, within: timedelta = HOUR, lateness: timedelta = LATENESS, lanes: int = LANES
+    messages: DataFrame, lanes: Lanes = Lanes(), within: timedelta = HOUR, lateness: timedelta = LATENESS
 ) -> DataFrame:
-    """One row per test run and its build, where the run ended at most ``within`` after the build."""
-    builds = decode_events_of_type(messages, BUILD, ["event_id", "timestamp", *DEVICE, "branch", "commit_sha"])
-    builds = builds.withColumnsRenamed({"event_id": "build_id", "timestamp": "build_ts"})
-    builds = builds.withColumn("build_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-
-    fields = ["build_event_id", "event_id", "timestamp", "suite", "passed", "flaky"]
-    runs = decode_events_of_type(messages, TEST_RUN, fields, keep=["msg_offset"])
-    runs = runs.withColumnsRenamed({"event_id": "test_event_id", "timestamp": "test_ts"})
-    runs = runs.withColumn("run_lane", F.pmod(F.hash("msg_offset"), F.lit(lanes))).drop("msg_offset")
-
-    built, tested = F.col("build_ts_tracked"), F.col("test_ts_tracked")
-    matches = _watermarked(builds, "build_ts", lateness).join(
-        _watermarked(runs, "test_ts", lateness),
-        (F.col("build_id") == F.col("build_event_id"))
-        & (F.col("build_lane") == F.col("run_lane"))
-        & (tested >= built)
-        & (tested <= built + F.lit(within))
-        & F.col("test_ts").between(F.col("build_ts"), shifted("build_ts", within)),
+    """One row per test run and build of its id, where the run ended at most ``within`` after the build.
+
+    Either may arrive first. Both are forgotten once the watermark shows that no partner can come.
+    """
+    build_fields = ["event_id", "timestamp", *DEVICE, "branch", "commit_sha"]
+    builds = (
+        decode_events_of_type(messages, BUILD, build_fields, keep=["msg_offset"])
+        .withColumnsRenamed({"event_id": "build_id", "timestamp": "build_ts"})
+        .withColumn("build_lane", lanes.assign("build_id", to_runs=False))
     )
-    return matches.select(
-        "build_event_id", "build_ts", *DEVICE, "branch", "commit_sha", "test_event_id", "test_ts", "suite", "passed", "flaky"
+    run_fields = ["build_event_id", "event_id", "timestamp", "suite", "passed", "flaky"]
+    runs = (
+        decode_events_of_type(messages, TEST_RUN, run_fields, keep=["msg_offset"])
+        .withColumnsRenamed({"event_id": "test_event_id", "timestamp": "test_ts"})
+        .withColumn("run_lane", lanes.assign("build_event_id", to_runs=True))
     )
+    match = [
+        F.col("build_id") == F.col("build_event_id"),
+        F.col("build_lane") == F.col("run_lane"),
+        F.col("test_ts").between(F.col("build_ts"), shifted("build_ts", within)),
+        F.col("test_ts_tracked").between(F.col("build_ts_tracked"), F.col("build_ts_tracked") + F.lit(within)),
+    ]
+    return _tracked(builds, "build_ts", lateness).join(_tracked(runs, "test_ts", lateness), match).select(*_MATCHES)
+
+
+def _tracked(events: DataFrame, instant: str, lateness: timedelta) -> DataFrame:
+    """Put a watermark on a copy of the time. The copy stays after 1970, where watermarks start."""
+    timed = events.where(F.isnotnull(instant)).drop("msg_offset")
+    tracked = timed.withColumn(f"{instant}_tracked", F.greatest(instant, F.lit(EPOCH + SECOND)))
+    return tracked.withWatermark(f"{instant}_tracked", interval_text(lateness))
+
+
+class BuildRuns:
+    """A table of test runs with their builds, below ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._path = path
+        self._lanes = Snapshot(spark, f"{path}/lanes", "much_tested array<string>, much_resent array<string>, count int")
 
+    def start(self, messages: DataFrame, lanes: Lanes = Lanes(), every: Trigger = LIVE_TRIGGER) -> StreamingQuery:
+        """Start appending matches. The join's state is filed by lane, so the first start's lanes stay in force."""
+        if self._lanes.next_version() == 0:
+            values = (F.lit(value).alias(name) for name, value in asdict(lanes).items())
+            self._lanes.replace(self._spark.range(1, numPartitions=1).select(*values).to(self._lanes.schema))
+        else:
+            lanes = Lanes(*self._lanes.read().first())
+        matches, sink = runs_with_builds(messages, lanes), parquet_folder(f"{self._path}/matches")
+        return start_stream(matches, sink, f"{self._path}/checkpoint", every, settings=STATE_ON_DISK)
 
-def _watermarked(events: DataFrame, instant: str, lateness: timedelta) -> DataFrame:
-    tracked = F.greatest(instant, F.lit(EPOCH + SECOND))
-    timed = events.where(F.isnotnull(instant)).withColumn(f"{instant}_tracked", tracked)
-    return timed.withWatermark(f"{instant}_tracked", interval_text(lateness))
+    def read(self) -> DataFrame:
+        """All matches so far."""
+        schema = ", ".join(f"{name} {kind}" for name, kind in _MATCHES.items())
+        return self._spark.read.schema(schema).parquet(f"{self._path}/matches")
 
 
 @job
-def stream_build_test_join(spark: SparkSession, data_dir: str, lanes: int = LANES) -> DataFrame:
+def stream_build_test_join(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Match each streamed test run with its streamed build, whichever arrives first."""
-    folder = new_folder(spark, "build_runs")
-    matches = runs_with_builds(message_log(data_dir).stream(spark), lanes=lanes)
-    run_together(start_stream(matches, lambda w: w.format("parquet").start(f"{folder}/m"), f"{folder}/c", DRAIN, settings=STATE_ON_DISK))
-    return spark.read.schema(_MATCHES).parquet(f"{folder}/m")
+    log = message_log(data_dir)
+    table = BuildRuns(spark, folder or new_folder(spark, "build_runs"))
+    run_together(table.start(log.stream(spark), Lanes.for_log(log.read(spark)), DRAIN))
+    return table.read()

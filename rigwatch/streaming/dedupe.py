@@ -50,8 +50,8 @@ class UniqueEvents:
 
 
 @job
-def stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_events(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Drop resent events from the stream, keeping the first message of each event id."""
-    events = UniqueEvents(spark, new_folder(spark, "unique_events"))
+    events = UniqueEvents(spark, folder or new_folder(spark, "unique_events"))
     run_together(events.start(message_log(data_dir).stream(spark), DRAIN))
     return events.read()

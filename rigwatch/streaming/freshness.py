@@ -98,10 +98,14 @@ def log_alerts(report: DataFrame) -> None:
 
 @job
 def stream_live_freshness(
-    spark: SparkSession, data_dir: str, now: datetime = LOG_TAKEN_AT, stale_after: timedelta = STALE_AFTER
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    now: datetime = LOG_TAKEN_AT,
+    stale_after: timedelta = STALE_AFTER,
 ) -> DataFrame:
     """Report how long builds took to reach the live view, and alert on what has gone stale."""
-    folder = new_folder(spark, "freshness")
+    folder = folder or new_folder(spark, "freshness")
     monitor = FreshnessMonitor(spark, DeviceStore(spark, f"{folder}/live"), folder, clock=lambda: now)
     run_together(monitor.replay(message_log(data_dir).stream(spark)))
     report = monitor.report(stale_after=stale_after)

@@ -95,9 +95,11 @@ def daily_arrivals(events: DataFrame) -> DataFrame:
 
 
 @job
-def stream_ingest_fanout(spark: SparkSession, data_dir: str, now: datetime = LOG_TAKEN_AT) -> DataFrame:
+def stream_ingest_fanout(
+    spark: SparkSession, data_dir: str, folder: str | None = None, now: datetime = LOG_TAKEN_AT
+) -> DataFrame:
     """Stream the log into both a lake and a live store; list the store beside each device's lake rows."""
-    folder = new_folder(spark, "ingest")
+    folder = folder or new_folder(spark, "ingest")
     lake, store = LakeFolder(f"{folder}/lake"), DeviceStore(spark, f"{folder}/live")
     source, checkpoints = message_log(data_dir), f"{folder}/checkpoints"
     run_ingest(spark, IngestSettings(source, lake, store, checkpoints, DRAIN, DRAIN, clock=lambda: now))
@@ -107,9 +109,9 @@ def stream_ingest_fanout(spark: SparkSession, data_dir: str, now: datetime = LOG
 
 
 @job
-def stream_raw_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_raw_lake(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the log into a lake folder, one typed row per message, and read the lake back."""
-    folder = new_folder(spark, "raw_lake")
+    folder = folder or new_folder(spark, "raw_lake")
     lake = LakeFolder(f"{folder}/lake")
     run_together(start_lake(message_log(data_dir).stream(spark), lake, f"{folder}/checkpoint", DRAIN))
     return lake.read(spark)
@@ -117,10 +119,17 @@ def stream_raw_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def stream_raw_table(
-    spark: SparkSession, data_dir: str, table: str | None = None, table_format: str = "parquet"
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    table: str | None = None,
+    table_format: str = "parquet",
 ) -> DataFrame:
-    """Stream the log into a new catalog table, and summarise that table by date, type and platform."""
-    folder = new_folder(spark, "raw_table")
+    """Stream the log into a catalog table, and summarise that table by date, type and platform.
+
+    The table keeps its files in the job's folder. Without a ``table`` name it gets a new one.
+    """
+    folder = folder or new_folder(spark, "raw_table")
     if table is None:
         schema = Schema(spark, LAKE_SCHEMA)
         schema.create()
@@ -131,11 +140,14 @@ def stream_raw_table(
 
 
 @job
-def stream_live_store_upsert(spark: SparkSession, data_dir: str, now: datetime = LOG_TAKEN_AT) -> DataFrame:
+def stream_live_store_upsert(
+    spark: SparkSession, data_dir: str, folder: str | None = None, now: datetime = LOG_TAKEN_AT
+) -> DataFrame:
     """Stream the log into a copy of the key-value store, and show what became of each live key."""
-    folder = new_folder(spark, "live_upsert")
+    folder = folder or new_folder(spark, "live_upsert")
     store = HashStore(spark, f"{folder}/store", evict=False)
-    store.load(live_hashes(spark, data_dir))
+    if not store.exists():
+        store.load(live_hashes(spark, data_dir))
     messages = message_log(data_dir).stream(spark)
     run_together(start_live_store(messages, store, f"{folder}/checkpoint", DRAIN, clock=lambda: now))
 

@@ -62,9 +62,13 @@ class KeyLives(CarriedState):
 
 @job
 def stream_live_key_expiry(
-    spark: SparkSession, data_dir: str, now: datetime = LOG_TAKEN_AT, lifetime: timedelta = KEY_LIFETIME
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    now: datetime = LOG_TAKEN_AT,
+    lifetime: timedelta = KEY_LIFETIME,
 ) -> DataFrame:
     """Record from the stream when each device entered the live view and when it expired or will expire."""
-    tracker = KeyLives(spark, new_folder(spark, "key_lives"), lifetime)
+    tracker = KeyLives(spark, folder or new_folder(spark, "key_lives"), lifetime)
     run_together(tracker.start(message_log(data_dir).stream(spark), DRAIN))
     return tracker.lives(now)

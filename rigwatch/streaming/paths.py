@@ -33,22 +33,28 @@ def fleet_summary(live: DataFrame) -> DataFrame:
 
 @job
 def messages_to_trends(
-    spark: SparkSession, data_dir: str, today: date = LOG_TAKEN_AT.date(), schema: str = REPLAY_SCHEMA
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    today: date = LOG_TAKEN_AT.date(),
+    schema: str = REPLAY_SCHEMA,
 ) -> DataFrame:
     """Run the cold path: stream the log into a lake, refresh the warehouse from it, and serve the trends."""
-    folder = new_folder(spark, "cold_path")
+    folder = folder or new_folder(spark, "cold_path")
     lake, warehouse = LakeFolder(f"{folder}/lake"), Schema(spark, schema)
     run_together(start_lake(message_log(data_dir).stream(spark), lake, f"{folder}/checkpoint", DRAIN))
     return platform_trends(refresh_warehouse(lake, warehouse, warehouse, today).build_mart, today)
 
 
 @job
-def stream_dashboard_summary(spark: SparkSession, data_dir: str, now: datetime = LOG_TAKEN_AT) -> DataFrame:
+def stream_dashboard_summary(
+    spark: SparkSession, data_dir: str, folder: str | None = None, now: datetime = LOG_TAKEN_AT
+) -> DataFrame:
     """Run the hot path: stream the log into a live store, and sum it up by platform and for the fleet.
 
     A replay writes all keys at once, so the end of a device's newest minute decides whether it is live.
     """
-    folder = new_folder(spark, "hot_path")
+    folder = folder or new_folder(spark, "hot_path")
     store = DeviceStore(spark, f"{folder}/live")
     messages = message_log(data_dir).stream(spark)
     run_together(start_live_store(messages, store, f"{folder}/checkpoint", DRAIN, clock=lambda: now))

@@ -70,9 +70,9 @@ def _first_fault() -> Column:
 
 
 @job
-def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_bad_messages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Screen the streamed messages, and list the rejected ones with their reasons."""
-    quarantine = Quarantine(spark, new_folder(spark, "quarantine"))
+    quarantine = Quarantine(spark, folder or new_folder(spark, "quarantine"))
     run_together(quarantine.start(message_log(data_dir).stream(spark), DRAIN))
     rejected = quarantine.rejected.read()
     return rejected.select(*LOG, "msg_offset", "event_id", "reason", _value_bytes().alias("value_bytes"))

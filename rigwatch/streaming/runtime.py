@@ -1,13 +1,13 @@
 """Start and supervise streaming queries."""
 
+import threading
 from collections.abc import Callable, Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rigwatch.session import configured
-from rigwatch.sources.lake import PRUNABLE_TIMESTAMPS
+from rigwatch.session import PRUNABLE_TIMESTAMPS, configured
 
 # How often a query looks for new input. DRAIN processes what has arrived and then stops.
 Trigger = timedelta | None
@@ -32,12 +32,20 @@ _STREAM_SETTINGS = {
 }
 _POLL_SECONDS = 1
 
+# A query copies the session's settings as it starts, so two must not start at once.
+_starting = threading.Lock()
+
 
 def each_batch(handle: Callable[[DataFrame, int], None]) -> Sink:
     """A sink that hands every micro-batch and its id to a function. After a crash, a batch can come again."""
     return lambda writer: writer.foreachBatch(handle).start()
 
 
+def parquet_folder(path: str) -> Sink:
+    """A sink that appends every micro-batch to a folder exactly once."""
+    return lambda writer: writer.format("parquet").start(path)
+
+
 def start_stream(
     rows: DataFrame,
     sink: Sink,
@@ -52,7 +60,7 @@ def start_stream(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=interval_text(every))
-    with configured(rows.sparkSession, {**_STREAM_SETTINGS, **(settings or {})}):
+    with _starting, configured(rows.sparkSession, {**_STREAM_SETTINGS, **(settings or {})}):
         return sink(writer)
 
 

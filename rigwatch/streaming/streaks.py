@@ -86,8 +86,10 @@ class FailureStreaks(CarriedState):
 
 
 @job
-def stream_failure_streak_alerts(spark: SparkSession, data_dir: str, alert_after: int = ALERT_AFTER) -> DataFrame:
+def stream_failure_streak_alerts(
+    spark: SparkSession, data_dir: str, folder: str | None = None, alert_after: int = ALERT_AFTER
+) -> DataFrame:
     """Open an alert when a device fails three builds in a row, and close it at its next success."""
-    streaks = FailureStreaks(spark, new_folder(spark, "failure_streaks"), alert_after)
+    streaks = FailureStreaks(spark, folder or new_folder(spark, "failure_streaks"), alert_after)
     run_together(streaks.start(message_log(data_dir).stream(spark), DRAIN))
     return streaks.alerts()

@@ -106,8 +106,10 @@ def _greatest_instant(rows: DataFrame, instant: str) -> Column:
 
 
 @job
-def stream_untested_builds(spark: SparkSession, data_dir: str, now: datetime = LOG_TAKEN_AT) -> DataFrame:
+def stream_untested_builds(
+    spark: SparkSession, data_dir: str, folder: str | None = None, now: datetime = LOG_TAKEN_AT
+) -> DataFrame:
     """Raise an alert for each successful build that no test run followed within half an hour."""
-    monitor = UntestedBuilds(spark, new_folder(spark, "untested_builds"))
+    monitor = UntestedBuilds(spark, folder or new_folder(spark, "untested_builds"))
     run_together(monitor.start(message_log(data_dir).stream(spark), DRAIN))
     return monitor.alerts(now)

@@ -95,18 +95,18 @@ class WindowTable:
 
 
 @job
-def stream_minute_build_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_minute_build_health(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep each device's build count, success rate and mean duration per minute from the stream."""
     minutes = minute_build_health(message_log(data_dir).stream(spark))
-    table = WindowTable(minutes, DEVICE, new_folder(spark, "minute_health"))
+    table = WindowTable(minutes, DEVICE, folder or new_folder(spark, "minute_health"))
     run_together(table.start(DRAIN))
     return table.read()
 
 
 @job
-def stream_sliding_flake_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_flake_rate(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep each suite's flake rate per platform over the last half hour, moving every five minutes."""
     rates = sliding_flake_rate(message_log(data_dir).stream(spark))
-    table = WindowTable(rates, ["suite", "platform"], new_folder(spark, "flake_rate"))
+    table = WindowTable(rates, ["suite", "platform"], folder or new_folder(spark, "flake_rate"))
     run_together(table.start(DRAIN))
     return table.read()

@@ -61,6 +61,16 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
     }
 
 
+def punctual_messages(seed: int) -> list[dict]:
+    """Messages whose events are out of order, but never by as much as ten minutes."""
+    rng = random.Random(seed)
+    arrivals = [_near(rng, at("11:00"), steps=11) for _ in range(900)]
+    return [
+        message(_event(rng, received - timedelta(minutes=rng.choice([0, 0, 1, 5, 9]))), received_at=received)
+        for received in arrivals
+    ]
+
+
 def _near(rng: random.Random, moment: datetime, steps: int = 13) -> datetime:
     return moment + timedelta(minutes=5 * rng.randint(-steps, steps)) + rng.choice(_NUDGES)
 
