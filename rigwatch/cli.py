@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date, datetime, timedelta, timezone
 from functools import partial
 from typing import Any
@@ -20,7 +21,7 @@ from rigwatch.plans.warehouse.relational import load_database
 from rigwatch.registry import Job, all_jobs
 from rigwatch.session import build_session
 from rigwatch.sources.catalog import Schema
-from rigwatch.sources.database import Database
+from rigwatch.sources.database import URL_SETTING, Database
 from rigwatch.sources.lake import Lake, LakeFolder, LakeTable
 from rigwatch.sources.live_store import HashStore, send_hashes
 from rigwatch.sources.messages import Broker, KafkaTopics, MessageFolder
@@ -45,7 +46,7 @@ def job_parameters(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
         float: float,
         date: date.fromisoformat,
         datetime: _instant,
-        timedelta: lambda text: timedelta(seconds=float(text)),
+        timedelta: _seconds,
     }
     settable = {
         name: readers[parameter.annotation]
@@ -87,8 +88,10 @@ def _ingest(options: argparse.Namespace) -> None:
 
         mirror = partial(send_hashes, connect=partial(redis.Redis.from_url, options.redis))
     store = HashStore(spark, options.live_store, mirror=mirror)
-    pace = {"lake_trigger": DRAIN, "live_trigger": DRAIN} if options.once else {}
-    run_ingest(spark, IngestSettings(_broker(options), _lake(options), store, options.checkpoints, **pace))
+    settings = IngestSettings(
+        _broker(options), _lake(options), store, options.checkpoints, max_clock_lead=options.max_clock_lead
+    )
+    run_ingest(spark, replace(settings, lake_trigger=DRAIN, live_trigger=DRAIN) if options.once else settings)
 
 
 def _refresh(options: argparse.Namespace) -> None:
@@ -118,7 +121,10 @@ def _publish(options: argparse.Namespace) -> None:
 def _export(options: argparse.Namespace) -> None:
     """Replace the raw table of a JDBC database with the lake."""
     spark = build_session("rigwatch-export")
-    load_database(_lake(options).read(spark), Database.from_session(spark))
+    database = Database.from_session(spark)
+    if database is None:
+        raise SystemExit(f"set {URL_SETTING} to the database's JDBC URL")
+    load_database(_lake(options).read(spark), database)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -141,6 +147,10 @@ def _instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
 
 
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
 def _parser() -> argparse.ArgumentParser:
     broker, lake, marts, store, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     either = broker.add_mutually_exclusive_group(required=True)
@@ -171,6 +181,9 @@ def _parser() -> argparse.ArgumentParser:
     ingest = add("ingest", _ingest, broker, lake, store)
     ingest.add_argument("--checkpoints", metavar="PATH", required=True, help="where the job saves its progress")
     ingest.add_argument("--redis", metavar="URL", help="also send every changed hash to this Redis server")
+    ingest.add_argument(
+        "--max-clock-lead", type=_seconds, metavar="SECONDS", help="keep builds dated further ahead out of live health"
+    )
     ingest.add_argument("--once", action="store_true", help="stop when the messages that have arrived are done")
     refresh = add("refresh", _refresh, lake, marts)
     refresh.add_argument("--root", metavar="PATH", required=True, help="the folder for the tables' files")

@@ -2,9 +2,11 @@
 
 from datetime import date, datetime, timedelta, timezone
 
+# The regular expression that a topic must match in full, and the branch that changes land on.
 TOPIC_PATTERN = "fleet.events.*"
 MAIN_BRANCH = "trunk"
 
+# How often the two outputs are written, how long a minute waits for late builds, and how long a key lives.
 LAKE_TRIGGER = timedelta(seconds=30)
 LIVE_TRIGGER = timedelta(seconds=15)
 LATENESS = timedelta(minutes=10)
@@ -14,6 +16,7 @@ KEY_LIFETIME = timedelta(seconds=3600)
 WEEK_DAYS = 7
 TREND_DAYS = 30
 
+# The length of the flaky-test leaderboard when served alone, and in the dashboard.
 LEADERBOARD_ROWS = 20
 DASHBOARD_LEADERBOARD_ROWS = 10
 

@@ -115,4 +115,4 @@ def on_days(instant: str, day_numbers: Collection[int | None]) -> Column:
         (F.col(instant) >= start_of(first)) & (F.col(instant) < start_of(last + 1))
         for first, last in zip(edges[::2], edges[1::2])
     ]
-    return undated | (reduce(or_, ranges) & period_number(instant, DAY).isin(days))
+    return reduce(or_, ranges, undated) & F.coalesce(period_number(instant, DAY).isin(days), F.lit(True))

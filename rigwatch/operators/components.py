@@ -1,13 +1,18 @@
 """Connected components by repeated contraction.
 
 After Boegeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020): every
-node merges into whichever node of its neighbourhood has the least hash. The graph shrinks by a
-constant factor in each pass, so even one long chain takes only a logarithmic number of passes.
+node draws a hash and merges into the nearby node with the least draw. The graph shrinks by a
+constant factor in each pass, so even one long chain takes a logarithmic number of passes. Here
+"nearby" reaches as far as the edges of one partition do, which saves the many last, small passes.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rigwatch.workspace import saved
@@ -16,8 +21,8 @@ from rigwatch.workspace import saved
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node that is linked to another.
 
-    ``links`` has two non-null columns of one type, one for each end. A component is named after
-    one of its own nodes, so an unlinked node can safely stand for itself.
+    ``links`` has two non-null columns of one plain type, one for each end. A component is named
+    after one of its own nodes, so an unlinked node can safely stand for itself.
     """
     edges = saved(_simple_edges(links.toDF("a", "b")))
     levels = []
@@ -32,19 +37,35 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
-    """Each undirected edge once, without loops."""
+    """Each undirected edge once, without loops. Partitioning by the whole edge also spreads a hub's edges."""
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     return edges.where(F.col("a") != F.col("b")).select(*ends).distinct()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """The node that each node merges into. A hub's many edges are reduced before the shuffle."""
+    """The node that each node merges into: the one with the least draw that any partition connects it to."""
 
-    def ticket(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
+    # Nested, so that it travels by value and executors need not have this package installed.
+    def local_leaders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        table = pa.Table.from_batches(batches)
+        ends = pa.concat_tables(table.select([end, f"draw_{end}"]).rename_columns(["node", "draw"]) for end in "ab")
+        nodes = ends.group_by(["node", "draw"], use_threads=False).aggregate([]).sort_by("draw")
+        a, b = (pc.index_in(table[end], nodes["node"]).to_numpy() for end in "ab")
 
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(ticket("a"), ticket("b")).alias("best"))
-    return offers.groupBy("node").agg(F.min("best")["node"].alias("component"))
+        root = np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        leaders = nodes.take(root)
+        yield from pa.table({"node": nodes["node"], "leader": leaders["node"], "draw": leaders["draw"]}).to_batches()
+
+    kind = edges.schema["a"].dataType.simpleString()
+    drawn = edges.withColumns({f"draw_{end}": F.xxhash64(F.lit(seed), end) for end in "ab"})
+    offers = drawn.mapInArrow(local_leaders, f"node {kind}, leader {kind}, draw bigint")
+    return offers.groupBy("node").agg(F.min_by("leader", "draw").alias("component"))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

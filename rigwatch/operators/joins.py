@@ -1,6 +1,7 @@
-"""Joins on keys that may be null or hot."""
+"""Combine tables whose keys may be null or hot."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +9,15 @@ from pyspark.sql import functions as F
 from rigwatch.workspace import checkpointed
 
 BROADCAST_LIMIT_SETTING = "spark.rigwatch.broadcastLimitBytes"
+
 _DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 _ROW_OVERHEAD_BYTES = 32
+_FILTER_WORDS = 2**20
+
+
+def stacked(*tables: DataFrame) -> DataFrame:
+    """All rows of the tables, with nulls in the columns that a table lacks."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -19,14 +27,22 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def sized_for_join(rows: DataFrame) -> DataFrame:
-    """Measure stored rows with one row per key, and choose how they join a large, possibly skewed table.
+def join_strategy(lookup: DataFrame) -> str:
+    """Measure a table with one row per key, and give the hint for joining it to a large, possibly skewed one.
 
-    If their size allows, they are broadcast and the large side is never shuffled. Otherwise both
-    sides are shuffled straight into the join, which is the shape in which adaptive execution can
-    split a hot key's partition among many tasks.
+    Within the size limit it is broadcast, and the large side is never shuffled. Beyond it both
+    sides are shuffled straight into a merge join, the shape in which adaptive execution splits a
+    hot key's partition among many tasks.
     """
-    return rows.hint(join_strategy(rows))
+    limit = int(lookup.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+    row_bytes = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})) + _ROW_OVERHEAD_BYTES
+    total_bytes = lookup.agg(F.sum(row_bytes)).first()[0] or 0
+    return "broadcast" if total_bytes <= limit else "merge"
+
+
+def sized_for_join(lookup: DataFrame) -> DataFrame:
+    """A stored table with its :func:`join_strategy` applied."""
+    return lookup.hint(join_strategy(lookup))
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
@@ -34,9 +50,14 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return sized_for_join(checkpointed(rows))
 
 
-def join_strategy(rows: DataFrame) -> str:
-    """The join hint for these rows: ``broadcast`` if their measured size is within the limit, else ``merge``."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
-    row_bytes = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})) + _ROW_OVERHEAD_BYTES
-    total_bytes = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    return "broadcast" if total_bytes <= limit else "merge"
+def possible_matches(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` occurs in ``others``, and some whose does not, without shuffling ``rows``.
+
+    This is a Bloom filter with one hash function. What is broadcast has at most ``_FILTER_WORDS``
+    rows however many keys there are; more keys only make the filter let more rows through.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), _FILTER_WORDS).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(key), 64).cast("int"))
+    words = others.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    probed = rows.select("*", word).join(F.broadcast(words), "_word")
+    return probed.where(F.col("_bits").bitwiseAND(bit) != 0).select(*rows.columns)

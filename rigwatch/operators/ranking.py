@@ -1,5 +1,6 @@
 """Number sorted rows without moving them all to one task."""
 
+import json
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -18,19 +19,26 @@ def nulls_last(*names: str) -> list[Column]:
     return [F.asc_nulls_last(name) for name in names]
 
 
-def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def with_position(rows: DataFrame, order: Sequence[Column | str], share_of: str | None = None) -> DataFrame:
     """The rows sorted by ``order``, led by a ``position`` that counts from 1.
 
-    The sort spreads ranges of rows over many partitions. Each numbers its own rows, and only one
-    count per partition is collected to turn those numbers into overall ones. The checkpoint fixes
+    With ``share_of``, each row also gets the ``cumulative_share`` of that column's total.
+
+    The sort spreads ranges of rows over many partitions. Each counts its own rows, and only one
+    total per partition is collected to turn those counts into overall ones. The checkpoint fixes
     the ranges, which a recomputation would draw anew.
     """
     ordered = checkpointed(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
     partition = F.shiftright("_id", _COUNTER_BITS).cast("int")
-    sizes = dict(ordered.groupBy(partition).count().collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
-    start = F.from_json(F.lit(str(list(starts))), "array<bigint>")[partition]
-    return ordered.select((start + F.col("_id") % 2**_COUNTER_BITS).alias("position"), *rows.columns)
+    rows_before, _ = _totals_before(ordered, partition, F.count("*"))
+    position = (rows_before.cast("bigint") + F.col("_id") % 2**_COUNTER_BITS + 1).alias("position")
+    if share_of is None:
+        return ordered.select(position, *rows.columns)
+
+    before, total = _totals_before(ordered, partition, F.sum(share_of))
+    so_far = before + F.sum(share_of).over(Window.partitionBy(partition).orderBy("_id"))
+    share = F.try_divide(so_far, F.lit(total)).alias("cumulative_share")
+    return ordered.select(position, *rows.columns, share).orderBy("position")
 
 
 def with_group_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -43,7 +51,7 @@ def with_group_position(rows: DataFrame, keys: Sequence[str], order: Sequence[Co
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
-    """The first ``limit`` rows, led by their ``position``. Each task passes on only its own best."""
+    """The first ``limit`` rows, led by their ``position``. Only these few reach the window that numbers them."""
     position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
     return rows.orderBy(*order).limit(limit).select(position.alias("position"), "*")
 
@@ -52,3 +60,11 @@ def top_rows_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Col
     """Each group's first ``limit`` rows with their ``position``; Spark applies the limit before the shuffle too."""
     numbered = rows.withColumn("position", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col("position") <= limit).withColumn("position", F.col("position").cast("bigint"))
+
+
+def _totals_before(ordered: DataFrame, partition: Column, total: Column) -> tuple[Column, float]:
+    """An aggregate summed over the partitions before each row's own, and over all partitions."""
+    totals = dict(ordered.groupBy(partition).agg(total).collect())
+    sums = list(accumulate((totals.get(number) or 0 for number in range(max(totals, default=0) + 1)), initial=0))
+    # One literal text is far cheaper to hand to Spark than thousands of literal numbers.
+    return F.from_json(F.lit(json.dumps(sums)), "array<double>")[partition], sums[-1]

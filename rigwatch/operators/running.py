@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rigwatch.functions.times import floor_divide, period_number
 
 _TIME_PER_SLICE = timedelta(minutes=5)
-_NUMBERS_PER_SLICE = 65_536
+_NUMBERS_PER_SLICE = 16_384
 
 
 @dataclass(frozen=True)

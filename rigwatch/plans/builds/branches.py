@@ -84,12 +84,13 @@ def commit_verdicts(builds: DataFrame) -> DataFrame:
             (latest_lacks("signing_ok") & ~latest_lacks("success")).alias("unsigned"),
         )
     )
+    status = F.when(F.bool_or("failed"), "failed").when(F.bool_or("unsigned"), "unsigned").otherwise("ready")
     return devices.groupBy("commit_sha").agg(
         F.sum("builds").alias("build_count"),
         F.count("*").alias("device_count"),
         F.count_if("failed").alias("failed_devices"),
         F.count_if("unsigned").alias("unsigned_devices"),
-        F.when(F.bool_or("failed"), "failed").when(F.bool_or("unsigned"), "unsigned").otherwise("ready").alias("status"),
+        status.alias("status"),
         F.min("first_ts").alias("first_build_ts"),
         F.max("last_ts").alias("last_build_ts"),
     )

@@ -62,8 +62,8 @@ def health_cube(builds: DataFrame) -> DataFrame:
 def _at_every_level(rows: DataFrame) -> DataFrame:
     """One copy of each row per ``rollup_level``, with nulls in the columns that the level leaves out."""
     copies = rows.withColumn("rollup_level", F.explode(F.lit(list(range(2 ** len(_DRILL_DOWN))))))
-    bits = enumerate(reversed(_DRILL_DOWN))
-    return copies.withColumns({name: F.when(F.getbit("rollup_level", F.lit(bit)) == 0, F.col(name)) for bit, name in bits})
+    is_kept = {name: F.getbit("rollup_level", F.lit(bit)) == 0 for bit, name in enumerate(reversed(_DRILL_DOWN))}
+    return copies.withColumns({name: F.when(kept, F.col(name)) for name, kept in is_kept.items()})
 
 
 def slow_builds(builds: DataFrame, above_score: float = _OUTLIER_SCORE) -> DataFrame:

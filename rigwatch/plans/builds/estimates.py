@@ -19,7 +19,7 @@ _PERCENTILE_ACCURACY = 1000
 _KLL_SIZE = 800
 _THETA_LOG_ENTRIES = 14
 
-_WEEKLY_QUANTILES = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
+_QUANTILES = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
 
 
 def approximate_build_health(builds: DataFrame) -> DataFrame:
@@ -44,9 +44,7 @@ def weekly_quantiles(sketches: DataFrame) -> DataFrame:
     weeks = sketches.groupBy(week_start("build_date").alias("week_start"), "platform").agg(
         F.sum("build_count").alias("build_count"), F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch")
     )
-    quantiles = {
-        name: F.kll_sketch_get_quantile_double("sketch", F.lit(fraction)) for name, fraction in _WEEKLY_QUANTILES.items()
-    }
+    quantiles = {name: F.kll_sketch_get_quantile_double("sketch", F.lit(rank)) for name, rank in _QUANTILES.items()}
     return weeks.withColumns(quantiles).drop("sketch")
 
 
@@ -59,7 +57,8 @@ def trailing_activity(builds: DataFrame, days: int = WEEK_DAYS) -> DataFrame:
     keys = ["platform", "build_date"]
     counted = {"active_commits": "commit_sha", "active_branches": "branch"}
     sketches = [
-        F.theta_sketch_agg(F.nullif(column, F.lit("")), _THETA_LOG_ENTRIES).alias(name) for name, column in counted.items()
+        F.theta_sketch_agg(F.nullif(column, F.lit("")), _THETA_LOG_ENTRIES).alias(name)
+        for name, column in counted.items()
     ]
     daily = builds.where(F.isnotnull("build_ts")).groupBy(*keys).agg(F.count("*").alias("build_count"), *sketches)
     periods = (

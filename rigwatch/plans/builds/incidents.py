@@ -24,15 +24,17 @@ def incidents(builds: DataFrame, within: timedelta = LINK_WITHIN) -> DataFrame:
     apart. Those pairs are never listed. The failures of one commit or device form bursts in time,
     and the far smaller graph of bursts is joined up wherever one build lies in several.
     """
-    memberships = checkpointed(_burst_memberships(builds, within))
-    failures = checkpointed(
+    failures = builds.where(~F.col("success")).dropna(subset=["event_id", "build_ts"])
+    distinct_failures = checkpointed(failures.select("event_id", "build_ts", "commit_sha", *DEVICE).distinct())
+    memberships = checkpointed(_burst_memberships(distinct_failures, within))
+    failed_builds = checkpointed(
         memberships.groupBy("event_id").agg(
             F.min("burst").alias("node"), F.min("build_ts").alias("first_ts"), F.max("build_ts").alias("last_ts")
         )
     )
-    links = memberships.join(failures, "event_id").select("burst", "node")
-    placed = failures.join(as_lookup(connected_components(links)), "node", "left").withColumn(
-        "component", F.coalesce("component", "node")
+    components = connected_components(memberships.join(failed_builds, "event_id").select("burst", "node"))
+    placed = failed_builds.join(as_lookup(components), "node", "left").select(
+        "event_id", "first_ts", "last_ts", F.coalesce("component", "node").alias("component")
     )
     summaries = placed.groupBy("component").agg(
         F.min("event_id").alias("incident_id"),
@@ -43,9 +45,8 @@ def incidents(builds: DataFrame, within: timedelta = LINK_WITHIN) -> DataFrame:
     return placed.select("event_id", "component").join(as_lookup(summaries), "component").drop("component")
 
 
-def _burst_memberships(builds: DataFrame, within: timedelta) -> DataFrame:
+def _burst_memberships(failures: DataFrame, within: timedelta) -> DataFrame:
     """The bursts of each failure. A burst is named after its least event id, so a lone failure is its own."""
-    failures = builds.where(~F.col("success")).dropna(subset=["event_id", "build_ts"])
     # A cause is a commit (one part) or a device (two); with a null part it links nothing.
     causes = F.filter(F.array(F.array("commit_sha"), F.array(*DEVICE)), lambda parts: F.forall(parts, F.isnotnull))
     by_cause = failures.select("event_id", "build_ts", F.explode_outer(causes).alias("cause"))

@@ -14,5 +14,6 @@ SELECT
     if(avg_queue_before >= 0.001, avg_queue_after / avg_queue_before, NULL) AS queue_ratio
 FROM changes c
 LEFT JOIN builds b
-    ON b.platform = c.platform AND build_ts >= changed_at - INTERVAL 24 HOUR AND build_ts < changed_at + INTERVAL 24 HOUR
+    ON b.platform = c.platform
+    AND build_ts >= changed_at - INTERVAL 24 HOUR AND build_ts < changed_at + INTERVAL 24 HOUR
 GROUP BY c.platform, c.commit_sha, changed_at

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rigwatch.defaults import MAIN_BRANCH, WEEK_DAYS
 from rigwatch.functions.times import DAY, micros
+from rigwatch.operators.joins import stacked
 from rigwatch.operators.percentiles import exact_percentiles
 from rigwatch.operators.running import running_sum, time_slice, with_running
 from rigwatch.plans.warehouse.staging import staged_builds
@@ -51,12 +52,12 @@ def queue_around_changes(builds: DataFrame, branch: str = MAIN_BRANCH, span: tim
         dated.where((F.col("branch") == branch) & F.isnotnull("commit_sha"))
         .groupBy("platform", "commit_sha")
         .agg(F.min("build_ts").alias("changed_at"))
-        .withColumn("step", F.explode(F.lit([-1, 0, 1])))
-        .withColumn("instant", F.timestamp_micros(F.unix_micros("changed_at") + F.col("step").cast("bigint") * micros(span)))
+        .withColumn("step", F.explode(F.lit([-1, 0, 1]).cast("array<bigint>")))
+        .withColumn("instant", F.timestamp_micros(F.unix_micros("changed_at") + F.col("step") * micros(span)))
     )
     # A probe has no builds of its own, so it sorts before the builds of its instant.
     totals = {"builds_so_far": running_sum(F.col("builds")), "waited_so_far": running_sum(F.col("waited"))}
-    timeline = waits.unionByName(probes, allowMissingColumns=True)
+    timeline = stacked(waits, probes)
     readings = with_running(timeline, ["platform"], ["instant", "builds"], time_slice("instant"), totals)
 
     def gain(total: str, step: int) -> Column:

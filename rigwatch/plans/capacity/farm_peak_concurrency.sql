@@ -1,6 +1,7 @@
 -- The number under way can only peak at midnight or when a run starts, so those moments are counted out.
 WITH runs AS (
-    SELECT platform, hardware, timestamp - to_milliseconds(round(duration_seconds * 1000)) AS started, timestamp AS ended
+    SELECT
+        platform, hardware, timestamp - to_milliseconds(round(duration_seconds * 1000)) AS started, timestamp AS ended
     FROM {{lake_events}}
     WHERE event_type IN ('build', 'test_run') AND started < ended
 ),

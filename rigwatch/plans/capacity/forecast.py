@@ -50,7 +50,7 @@ def _hourly_builds(builds: DataFrame, devices: DataFrame, start: int, end: int)
     counts = builds.where(in_range).groupBy("platform", period_number("build_ts", HOUR).alias("hour")).count()
     every_hour = F.explode(F.sequence(F.lit(start).cast("bigint"), F.lit(end - 1)))
     grid = devices.select("platform").distinct().withColumn("hour", every_hour)
-    return grid.join(counts, ["platform", "hour"], "left").select("platform", "hour", F.zeroifnull("count").alias("builds"))
+    return grid.join(counts.withColumnRenamed("count", "builds"), ["platform", "hour"], "left").fillna({"builds": 0})
 
 
 def _fleet_factor(grid: DataFrame) -> Column:

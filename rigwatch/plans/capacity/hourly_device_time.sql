@@ -12,7 +12,10 @@ spans AS (
 ),
 pieces AS (
     SELECT *, epoch_us(least(ended, hour_start + INTERVAL 1 HOUR)) - epoch_us(greatest(started, hour_start)) AS micros
-    FROM (SELECT *, unnest(generate_series(date_trunc('hour', started), ended, INTERVAL 1 HOUR)) AS hour_start FROM spans)
+    FROM (
+        SELECT *, unnest(generate_series(date_trunc('hour', started), ended, INTERVAL 1 HOUR)) AS hour_start
+        FROM spans
+    )
 )
 SELECT
     platform, hardware, hour_start,

@@ -23,15 +23,13 @@ def peak_concurrency(events: DataFrame, first: date, last: date) -> DataFrame:
     Each run adds 1 when it starts and takes it away when it ends. The changes are summed within
     each minute in parallel; a day's peak then follows from each minute's own peak and net change.
     """
-    end = F.unix_micros("timestamp")
-    runs = _timed_runs(events).select(*DEVICE, (end - _rounded_micros("duration_seconds")).alias("start"), end.alias("end"))
     device_day = [*DEVICE, "period_start"]
     edges = F.array(
         F.struct(F.col("start").alias("instant"), F.lit(1).alias("change")),
         F.struct(F.col("end").alias("instant"), F.lit(-1).alias("change")),
     )
     changes = (
-        _split_into_periods(runs, DAY, first, last)
+        _split_into_periods(_run_spans(events), DAY, first, last)
         .select(*device_day, F.inline(edges))
         .groupBy(*device_day, "instant")
         .agg(F.sum("change").alias("change"))
@@ -54,14 +52,13 @@ def peak_concurrency(events: DataFrame, first: date, last: date) -> DataFrame:
 
 def hourly_time(events: DataFrame, first: date, last: date) -> DataFrame:
     """The seconds that each device spent building, testing and queueing builds in each hour."""
-    end = F.unix_micros("timestamp")
-    start = end - _rounded_micros("duration_seconds")
+    start = F.col("start")
     wait = F.when((F.col("event_type") == BUILD) & (F.col("queue_seconds") > 0), _rounded_micros("queue_seconds"))
     activities = F.array(
-        F.struct(F.col("event_type").alias("activity"), start.alias("start"), end.alias("end")),
+        F.struct(F.col("event_type").alias("activity"), "start", "end"),
         F.struct(F.lit(_WAITING).alias("activity"), (start - wait.otherwise(0)).alias("start"), start.alias("end")),
     )
-    pieces = _split_into_periods(_timed_runs(events).select(*DEVICE, F.inline(activities)), HOUR, first, last)
+    pieces = _split_into_periods(_run_spans(events).select(*DEVICE, F.inline(activities)), HOUR, first, last)
     figures = {"build_seconds": BUILD, "test_seconds": TEST_RUN, "waiting_seconds": _WAITING}
     return (
         pieces.withColumn("seconds", (F.col("end") - F.col("start")) / micros(SECOND))
@@ -70,9 +67,12 @@ def hourly_time(events: DataFrame, first: date, last: date) -> DataFrame:
     )
 
 
-def _timed_runs(events: DataFrame) -> DataFrame:
+def _run_spans(events: DataFrame) -> DataFrame:
+    """Builds and test runs with their ``start`` and ``end`` in microseconds since 1970."""
     is_run = F.col("event_type").isin(BUILD, TEST_RUN)
-    return events.where(is_run & F.isnotnull("timestamp") & (F.col("duration_seconds") > 0))
+    runs = events.where(is_run & F.isnotnull("timestamp") & (F.col("duration_seconds") > 0))
+    end = F.unix_micros("timestamp")
+    return runs.withColumns({"start": end - _rounded_micros("duration_seconds"), "end": end})
 
 
 def _rounded_micros(seconds: str) -> Column:
@@ -99,12 +99,16 @@ def _first_at_peak() -> Column:
 
 
 @job
-def farm_peak_concurrency(spark: SparkSession, data_dir: str, first: date = HISTORY_START, last: date = TODAY) -> DataFrame:
+def farm_peak_concurrency(
+    spark: SparkSession, data_dir: str, first: date = HISTORY_START, last: date = TODAY
+) -> DataFrame:
     """Find how many runs each kind of device had under way at once, day by day."""
     return peak_concurrency(fleet_events(spark, data_dir), first, last)
 
 
 @job
-def hourly_device_time(spark: SparkSession, data_dir: str, first: date = HISTORY_START, last: date = TODAY) -> DataFrame:
+def hourly_device_time(
+    spark: SparkSession, data_dir: str, first: date = HISTORY_START, last: date = TODAY
+) -> DataFrame:
     """Spread building, testing and waiting time over the hours in which it was spent."""
     return hourly_time(fleet_events(spark, data_dir), first, last)

@@ -28,10 +28,14 @@ def compact(events: DataFrame, target: str, file_bytes: int = FILE_BYTES) -> Dat
     source_rows = events.count()
     bytes_per_core = source_rows * _TYPICAL_ROW_BYTES // spark.sparkContext.defaultParallelism
     split_bytes = min(file_bytes, max(bytes_per_core, _SMALLEST_SPLIT_BYTES))
-    settings = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(split_bytes)}
+    settings = {
+        **PRUNABLE_TIMESTAMPS,
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(split_bytes),
+    }
 
     dated = events.withColumn("event_date", utc_date("timestamp"))
-    with configured(spark, {**PRUNABLE_TIMESTAMPS, **settings}):
+    with configured(spark, settings):
         clustered = dated.hint("rebalance", "event_date").sortWithinPartitions("event_date", "event_type", "timestamp")
         clustered.write.partitionBy("event_date").parquet(target)
 

@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigwatch.defaults import LAKE_TAKEN_AT
+from rigwatch.functions.columns import named
 from rigwatch.functions.rates import sum_or_zero, sum_where
+from rigwatch.operators.joins import stacked
 from rigwatch.registry import job
 from rigwatch.schema import BUILD, DEVICE, TEST_RUN
 from rigwatch.sources.dataset import device_types, fleet_events
@@ -33,11 +35,11 @@ class QualityReport:
 
 def check_events(events: DataFrame, devices: DataFrame, now: datetime) -> QualityReport:
     """Run every check, whatever the others find. A row can fail several."""
-    counts = (
-        _value_checks(events, now)
-        .unionByName(_failures(events, {"id_repeated": F.count("event_id") - F.count_distinct("event_id")}))
-        .unionByName(_device_check(events, devices))
-        .unionByName(_link_checks(events))
+    counts = stacked(
+        _value_checks(events, now),
+        _failures(events, {"id_repeated": F.count("event_id") - F.count_distinct("event_id")}),
+        _device_check(events, devices),
+        _link_checks(events),
     )
     checks = checkpointed(counts.withColumn("ok", F.col("failed_rows") == 0))
     return QualityReport(checks, [check.check_name for check in checks.where(~F.col("ok")).collect()])
@@ -45,8 +47,7 @@ def check_events(events: DataFrame, devices: DataFrame, now: datetime) -> Qualit
 
 def _failures(rows: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
     """One row per named aggregate."""
-    totals = rows.agg(*(count.alias(name) for name, count in counts.items()))
-    return totals.unpivot([], list(counts), "check_name", "failed_rows")
+    return rows.agg(*named(counts)).unpivot([], list(counts), "check_name", "failed_rows")
 
 
 def _is_type(event_type: str) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigwatch.operators.codec import decode_events, encode_events
+from rigwatch.operators.joins import possible_matches
 from rigwatch.registry import job
 from rigwatch.schema import EVENT_COLUMNS, LOG
 from rigwatch.sources.dataset import fleet_events, message_log
@@ -34,19 +35,20 @@ def readable_messages(messages: DataFrame) -> DataFrame:
 def reconcile(sent_events: DataFrame, lake: DataFrame) -> DataFrame:
     """For each sent event id, whether the lake lacks it, has the ``same`` rows, or ``differs``.
 
-    Both sides are counted together by whole row instead of being joined, so that many copies on
-    one side never multiply those on the other.
+    Most of the lake is ruled out while it is scanned. The rest is counted together with the sent
+    rows instead of being joined to them, so that copies on one side never multiply those on the other.
     """
     sent = checkpointed(sent_events.where(F.isnotnull("event_id")))
-    stored = lake.join(sent.select("event_id").distinct(), "event_id", "left_semi")
+    stored = possible_matches(lake, sent, "event_id")
     both = sent.withColumn("is_sent", F.lit(True)).unionByName(stored.withColumn("is_sent", F.lit(False)))
     versions = both.groupBy(*EVENT_COLUMNS).agg(
         F.count_if("is_sent").alias("sent"), F.count_if(~F.col("is_sent")).alias("stored")
     )
     status = F.when(F.max("stored") == 0, "missing").when(F.min("stored") > 0, "same").otherwise("differs")
-    return versions.groupBy("event_id").agg(
+    ids = versions.groupBy("event_id").agg(
         F.sum("sent").alias("message_count"), F.sum("stored").alias("lake_rows"), status.alias("status")
     )
+    return ids.where(F.col("message_count") > 0)
 
 
 @job

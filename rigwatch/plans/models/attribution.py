@@ -1,12 +1,10 @@
 """Divide the blame for flakiness between suites and devices."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigwatch.functions.rates import ratio
-from rigwatch.operators.joins import join_strategy
+from rigwatch.operators.joins import join_strategy, stacked
 from rigwatch.plans.warehouse.staging import staged_runs
 from rigwatch.registry import job
 from rigwatch.schema import DEVICE, SUITE_ON_DEVICE
@@ -30,33 +28,27 @@ def flake_factors(runs: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
         .agg(F.count("*").alias("run_count"), F.count_if("flaky").alias("flaky_runs"))
     )
     overall_rate = cells.agg(ratio(F.sum("flaky_runs"), F.sum("run_count"))).first()[0]
-
-    def fitted(weighted_cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-        expected = F.sum(overall_rate * F.col("run_count") * F.col("factor"))
-        return weighted_cells.groupBy(*keys).agg(
-            F.sum("run_count").alias("run_count"),
-            F.sum("flaky_runs").alias("flaky_runs"),
-            ratio(F.sum("flaky_runs"), expected).alias("factor"),
-        )
-
+    figures = (
+        F.sum("run_count").alias("run_count"),
+        F.sum("flaky_runs").alias("flaky_runs"),
+        ratio(F.sum("flaky_runs"), F.sum(overall_rate * F.col("run_count") * F.col("factor"))).alias("factor"),
+    )
     # A factor table keeps its size from one iteration to the next, so each is measured once.
     unweighted = cells.withColumn("factor", F.lit(1.0))
-    strategies = {keys: join_strategy(fitted(unweighted, keys)) for keys in (_SUITE, DEVICE)}
+    strategies = {keys: join_strategy(unweighted.groupBy(*keys).agg(*figures)) for keys in (_SUITE, DEVICE)}
 
-    def weighted(factors: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-        return cells.join(factors.select(*keys, "factor").hint(strategies[keys]), list(keys))
+    def refitted(keys: tuple[str, ...], others: DataFrame, other_keys: tuple[str, ...]) -> DataFrame:
+        factors = others.select(*other_keys, "factor").hint(strategies[other_keys])
+        return cells.join(factors, list(other_keys)).groupBy(*keys).agg(*figures)
 
-    suites = fitted(unweighted, _SUITE)
+    suites = unweighted.groupBy(*_SUITE).agg(*figures)
     for iteration in range(2, iterations + 1):
-        devices = fitted(weighted(suites, _SUITE), DEVICE)
-        suites = fitted(weighted(devices, DEVICE), _SUITE)
+        suites = refitted(_SUITE, refitted(DEVICE, suites, _SUITE), DEVICE)
         if iteration % _ITERATIONS_PER_PLAN == 0:
             suites = checkpointed(suites)
-    devices = fitted(weighted(suites, _SUITE), DEVICE)
+    devices = refitted(DEVICE, suites, _SUITE)
 
-    both = suites.withColumn("factor_kind", F.lit("suite")).unionByName(
-        devices.withColumn("factor_kind", F.lit("device")), allowMissingColumns=True
-    )
+    both = stacked(suites.withColumn("factor_kind", F.lit("suite")), devices.withColumn("factor_kind", F.lit("device")))
     return both.select("factor_kind", *SUITE_ON_DEVICE, "run_count", "flaky_runs", "factor")
 
 

@@ -32,7 +32,8 @@ def expected_durations(runs: DataFrame, score_from: date) -> DataFrame:
         .groupBy(*SUITE_ON_DEVICE)
         .agg(F.count("*").alias("runs"), F.sum(F.log("duration_seconds")).alias("log_total"))
     )
-    typical = cells.agg(F.coalesce(F.sum("log_total") / F.sum("runs"), F.log(F.lit(_SECONDS_WITHOUT_HISTORY)))).first()[0]
+    mean_log = F.sum("log_total") / F.sum("runs")
+    typical = cells.agg(F.coalesce(mean_log, F.log(F.lit(_SECONDS_WITHOUT_HISTORY)))).first()[0]
 
     cells, scored = (rows.withColumn("estimate", F.lit(typical)) for rows in (cells, timed.where(is_scored)))
     for keys, prior_runs in _FACTORS:

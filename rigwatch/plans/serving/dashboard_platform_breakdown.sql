@@ -1,7 +1,11 @@
 SELECT
     row_number() OVER (ORDER BY round(success_rate, 9), platform) AS position,
     *,
-    CASE WHEN round(success_rate, 9) >= 0.95 THEN 'good' WHEN round(success_rate, 9) >= 0.85 THEN 'warn' ELSE 'bad' END AS band
+    CASE
+        WHEN round(success_rate, 9) >= 0.95 THEN 'good'
+        WHEN round(success_rate, 9) >= 0.85 THEN 'warn'
+        ELSE 'bad'
+    END AS band
 FROM (
     SELECT
         platform,

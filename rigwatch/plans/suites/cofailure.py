@@ -22,7 +22,8 @@ def cofailing_groups(runs: DataFrame, min_builds: int = 2, min_jaccard: float =
     failures, suites = _failures_and_suites(runs)
     links = _similarities(failures, suites, min_builds).where(F.col("jaccard") >= min_jaccard)
     components = connected_components(links.select("suite_a", "suite_b")).withColumnRenamed("node", "suite")
-    placed = checkpointed(suites.join(components, "suite", "left").withColumn("component", F.coalesce("component", "suite")))
+    linked = suites.join(components, "suite", "left")
+    placed = checkpointed(linked.withColumn("component", F.coalesce("component", "suite")))
     groups = placed.groupBy("component").agg(F.min("suite").alias("group_id"), F.count("*").alias("group_size"))
     return placed.join(as_lookup(groups), "component").select("suite", "group_id", "group_size", "failed_builds")
 

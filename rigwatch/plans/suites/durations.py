@@ -2,14 +2,13 @@
 
 import math
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigwatch.defaults import TODAY, WEEK_DAYS
 from rigwatch.functions.rates import denoised
-from rigwatch.operators.joins import join_groups, sized_for_join
+from rigwatch.operators.joins import join_groups, sized_for_join, stacked
 from rigwatch.operators.percentiles import exact_percentiles
 from rigwatch.plans.suites.periods import last_two_periods
 from rigwatch.plans.warehouse.staging import staged_runs
@@ -64,7 +63,7 @@ def clipped_baselines(runs: DataFrame, deviations: float = 3.0, max_passes: int
         limited = join_groups(histogram, sized_for_join(unfinished), SUITE_ON_DEVICE)
         kept = limited.where(duration.between(F.col("low"), F.col("high")))
     figures = ("run_count", "kept_runs", "rounds", "baseline_seconds", "timeout_seconds")
-    return reduce(DataFrame.unionByName, finished).select(*SUITE_ON_DEVICE, *figures)
+    return stacked(*finished).select(*SUITE_ON_DEVICE, *figures)
 
 
 def _clip_limits(kept: DataFrame, deviations: float) -> DataFrame:

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigwatch.defaults import LEADERBOARD_ROWS, TODAY, WEEK_DAYS
+from rigwatch.functions.columns import named
 from rigwatch.functions.rates import denoised, is_true, sum_or_zero, sum_where, wilson_lower_bound
-from rigwatch.operators.joins import as_lookup
+from rigwatch.operators.joins import as_lookup, stacked
 from rigwatch.operators.ranking import nulls_last, top_rows_per_group, with_position
-from rigwatch.operators.running import running_max, running_sum, sequence_slice, time_slice, with_running
+from rigwatch.operators.running import running_max, time_slice, with_running
 from rigwatch.plans.suites.periods import last_two_periods
 from rigwatch.plans.warehouse.marts import suite_flakiness
 from rigwatch.plans.warehouse.staging import staged_runs
@@ -77,13 +78,10 @@ def outcome_flips(events: DataFrame) -> DataFrame:
         "unflagged_series": F.count_if(F.col("flips") & ~F.col("flagged")),
     }
     flipping_build = F.when(F.col("flips"), F.col("build_event_id")).alias("build_event_id")
-    tallies = checkpointed(
-        series.groupBy("suite", flipping_build).agg(*(count.alias(name) for name, count in counts.items()))
-    )
+    tallies = checkpointed(series.groupBy("suite", flipping_build).agg(*named(counts)))
     flips = _flips(runs.join(as_lookup(tallies.select(*_SERIES).dropna()), list(_SERIES), "left_semi"))
     figures = ("series_count", "rerun_series", "flipping_series", "flip_count", "unflagged_series")
-    both = tallies.unionByName(flips, allowMissingColumns=True)
-    return both.groupBy("suite").agg(*(sum_or_zero(name).alias(name) for name in figures))
+    return stacked(tallies, flips).groupBy("suite").agg(*(sum_or_zero(name).alias(name) for name in figures))
 
 
 def _flips(runs: DataFrame) -> DataFrame:
@@ -108,11 +106,8 @@ def wasted_time(runs: DataFrame) -> DataFrame:
         )
         .where(F.col("wasted_runs") > 0)
     )
-    ranked = with_position(groups, [F.round("wasted_seconds", 2).desc(), *nulls_last(*SUITE_ON_DEVICE)])
-    so_far = {"wasted_so_far": running_sum(F.col("wasted_seconds"))}
-    summed = with_running(ranked, [], ["position"], sequence_slice("position"), so_far)
-    all_wasted = ranked.agg(F.sum("wasted_seconds")).scalar()
-    return summed.select(*ranked.columns, (F.col("wasted_so_far") / all_wasted).alias("cumulative_share"))
+    order = [F.round("wasted_seconds", 2).desc(), *nulls_last(*SUITE_ON_DEVICE)]
+    return with_position(groups, order, share_of="wasted_seconds")
 
 
 @job

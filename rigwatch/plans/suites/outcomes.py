@@ -1,9 +1,10 @@
 """Test outcomes by day, by build and by branch."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigwatch.defaults import MAIN_BRANCH
+from rigwatch.functions.columns import named
 from rigwatch.functions.rates import is_false, is_true
 from rigwatch.operators.joins import as_lookup, join_groups
 from rigwatch.operators.percentiles import exact_percentiles
@@ -47,7 +48,7 @@ def outcomes_by_build(builds: DataFrame, runs: DataFrame) -> DataFrame:
         "crashed_runs": F.count_if("crash_on_test"),
     }
     totals = runs.groupBy(F.col("build_event_id").alias("event_id")).agg(
-        *_named(counts), F.sum("duration_seconds").alias("test_seconds"), F.max("test_ts").alias("last_test_ts")
+        *named(counts), F.sum("duration_seconds").alias("test_seconds"), F.max("test_ts").alias("last_test_ts")
     )
     return distinct_builds.join(totals, "event_id", "left").fillna(0, list(counts))
 
@@ -62,7 +63,7 @@ def outcomes_by_branch(builds: DataFrame, runs: DataFrame, main_branch: str = MA
     branches = builds.groupBy(F.col("event_id").alias("build_event_id")).agg(F.min("branch").alias("branch"))
     per_branch = checkpointed(
         runs.groupBy("build_event_id", "suite")
-        .agg(*_named(counts))
+        .agg(*named(counts))
         .join(branches, "build_event_id", "left")
         .groupBy("branch", "suite")
         .agg(*(F.sum(name).alias(name) for name in counts))
@@ -84,10 +85,6 @@ def heavy_failers(runs: DataFrame, min_share: float = HEAVY_SHARE) -> DataFrame:
     return compared.where(F.col("failed_runs") / F.col("all_failed_runs") >= min_share)
 
 
-def _named(aggregates: dict[str, Column]) -> list[Column]:
-    return [aggregate.alias(name) for name, aggregate in aggregates.items()]
-
-
 @job
 def daily_suite_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute each suite's daily pass, flake and crash rates and p95 duration per platform."""

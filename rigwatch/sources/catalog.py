@@ -44,7 +44,9 @@ class Schema:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {self._literal(location)}")
             return
         declared = ", ".join(f"{_quoted(column.name)} {column.dataType.simpleString()}" for column in columns)
-        layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({_quoted(partition_by)})" if partition_by else ""
+        layout = ""
+        if partition_by:
+            layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({_quoted(partition_by)})"
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(f"CREATE TABLE {name} ({declared}) USING parquet {layout} LOCATION {self._literal(location)}")
         if partition_by:

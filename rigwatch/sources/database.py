@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 
 from rigwatch.session import configured
-from rigwatch.workspace import shared_folder, unique_name
+from rigwatch.workspace import new_folder, unique_name
 
 URL_SETTING = "spark.rigwatch.database.url"
 
@@ -29,15 +29,17 @@ class Database:
     max_connections: int = 8
 
     @classmethod
-    def from_session(cls, spark: SparkSession) -> "Database":
-        """The database that the session names, or an embedded one if Spark runs in one process."""
+    def from_session(cls, spark: SparkSession) -> "Database | None":
+        """The database that the session's settings name, if any."""
         url = spark.conf.get(URL_SETTING, None)
-        if url is not None:
-            return cls(spark, url)
-        # Apache Derby ships with Spark and needs no server, but only the process that opened it sees it.
+        return cls(spark, url) if url else None
+
+    @classmethod
+    def embedded(cls, spark: SparkSession) -> "Database":
+        """A new Apache Derby database. It needs no server, but only the process that opened it sees it."""
         if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-            raise ValueError(f"set {URL_SETTING} to a database that all executors can reach")
-        return cls(spark, f"jdbc:derby:{urlparse(shared_folder(spark)).path}/database;create=true")
+            raise ValueError(f"executors cannot reach an embedded database; set {URL_SETTING} to a shared one")
+        return cls(spark, f"jdbc:derby:{urlparse(new_folder(spark, 'database')).path};create=true")
 
     def create_schema(self, schema: str) -> None:
         """Create a schema if it is missing. Spark's JDBC writer cannot, but its JDBC catalog can."""

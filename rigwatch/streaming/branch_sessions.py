@@ -14,7 +14,7 @@ from rigwatch.operators.sessions import with_session_start
 from rigwatch.registry import job
 from rigwatch.schema import BUILD
 from rigwatch.sources.dataset import message_log
-from rigwatch.streaming.carry import CarriedState
+from rigwatch.streaming.carry import CarriedState, Tables
 from rigwatch.streaming.runtime import DRAIN, run_together
 from rigwatch.streaming.windows import windowed
 from rigwatch.workspace import checkpointed, new_folder
@@ -50,10 +50,11 @@ class BranchSessions(CarriedState):
 
     def sessions(self) -> DataFrame:
         """All sessions, finished and open."""
-        finished, open_cells = self.output_and_state()
+        finished, open_cells = self.tables()
         return finished.unionByName(_summaries(open_cells))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
+        """Running totals per cell."""
         builds = decode_events_of_type(messages, BUILD, ["timestamp", "branch", "commit_sha", "success"])
         figures = [
             F.min("timestamp").alias("first_ts"),
@@ -64,7 +65,8 @@ class BranchSessions(CarriedState):
         named = builds.where(F.isnotnull("branch"))
         return windowed(named, ["branch", "commit_sha"], figures, self._gap, lateness=self._lateness).drop("window_end")
 
-    def step(self, batch: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def step(self, batch: DataFrame, state: DataFrame) -> Tables:
+        """Chain the open cells into sessions, and write those that have finished."""
         span = F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")
         # A batch brings running totals, so a cell's greatest counts are its newest.
         cells = checkpointed(
@@ -78,7 +80,7 @@ class BranchSessions(CarriedState):
             *_SLOT, "session_start", (shifted(session_end, self._gap) < earliest_accepted).alias("finished")
         )
         placed = cells.join(as_lookup(slots), _SLOT)
-        return _summaries(placed.where("finished")), placed.where(~F.col("finished"))
+        return Tables(_summaries(placed.where("finished")), placed.where(~F.col("finished")))
 
 
 def _summaries(cells: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from rigwatch.streaming.runtime import (
 )
 from rigwatch.workspace import new_folder
 
+_LANES = "much_tested array<string>, much_resent array<string>, count int"
 _MATCHES = {
     "build_event_id": "string",
     "build_ts": "timestamp",
@@ -119,7 +120,7 @@ class BuildRuns:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
-        self._lanes = Snapshot(spark, f"{path}/lanes", "much_tested array<string>, much_resent array<string>, count int")
+        self._lanes = Snapshot(spark, f"{path}/lanes", _LANES)
 
     def start(self, messages: DataFrame, lanes: Lanes = Lanes(), every: Trigger = LIVE_TRIGGER) -> StreamingQuery:
         """Start appending matches. The join's state is filed by lane, so the first start's lanes stay in force."""

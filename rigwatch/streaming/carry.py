@@ -7,6 +7,7 @@ every operator that spreads a hot key over the cluster.
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +17,13 @@ from rigwatch.sources.versions import BatchLog, Snapshot
 from rigwatch.streaming.runtime import Trigger, each_batch, start_stream
 
 
+class Tables(NamedTuple):
+    """What a stream puts out, and what it remembers."""
+
+    output: DataFrame
+    state: DataFrame
+
+
 class CarriedState(ABC):
     """A stream that carries a state table from batch to batch and logs an output, all below ``path``.
 
@@ -38,7 +46,7 @@ class CarriedState(ABC):
         """The stream of rows that the steps get."""
 
     @abstractmethod
-    def step(self, batch: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def step(self, batch: DataFrame, state: DataFrame) -> Tables:
         """The batch's output, and the state for the next batch."""
 
     def start(self, messages: DataFrame, every: Trigger = LIVE_TRIGGER) -> StreamingQuery:
@@ -46,10 +54,10 @@ class CarriedState(ABC):
         rows = self.prepare(messages)
         return start_stream(rows, each_batch(self._advance), self._checkpoint, every, self.output_mode)
 
-    def output_and_state(self) -> tuple[DataFrame, DataFrame]:
+    def tables(self) -> Tables:
         """All output and the state, both as of the last batch that finished."""
         next_batch = self._state.next_version()
-        return self._output.read(before=next_batch), self._state.read(before=next_batch)
+        return Tables(self._output.read(before=next_batch), self._state.read(before=next_batch))
 
     def _advance(self, batch: DataFrame, batch_id: int) -> None:
         output, state = self.step(batch, self._state.read(before=batch_id))

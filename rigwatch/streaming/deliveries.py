@@ -21,7 +21,7 @@ from rigwatch.sources.lake import LakeFolder
 from rigwatch.sources.messages import MessageFolder
 from rigwatch.streaming.ingest import start_lake
 from rigwatch.streaming.runtime import DRAIN, run_together
-from rigwatch.streaming.windows import WindowTable, minute_build_health
+from rigwatch.streaming.windows import WindowTable, minute_build_health, streamed_builds
 from rigwatch.workspace import new_folder
 
 # In the middle of a minute, so that the stop leaves totals half counted.
@@ -65,7 +65,7 @@ class DeliveredIngest:
         return join_groups(minutes, totals, _DEVICE_MINUTE, "left").fillna(0, counts)
 
     def _minutes(self) -> WindowTable:
-        totals = minute_build_health(self._inbox.stream(self._spark), lateness=self._lateness)
+        totals = minute_build_health(streamed_builds(self._inbox.stream(self._spark)), lateness=self._lateness)
         return WindowTable(totals, DEVICE, f"{self._path}/live")
 
 

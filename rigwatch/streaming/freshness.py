@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rigwatch.defaults import LIVE_TRIGGER, LOG_TAKEN_AT
 from rigwatch.functions.rates import build_health, sum_or_zero
 from rigwatch.functions.times import MINUTE, period_end, seconds_between, utc_now
+from rigwatch.operators.joins import stacked
 from rigwatch.registry import job
 from rigwatch.schema import DEVICE
 from rigwatch.sources.dataset import message_log
@@ -69,10 +70,10 @@ class FreshnessMonitor:
         view = timings.agg(F.lit("view").alias("scope"), *figures)
         is_stale = F.isnull("age_seconds") | (F.col("age_seconds") > stale_after.total_seconds())
         alert = F.when(is_stale, "stale").when(F.col("max_latency_seconds") > slow_after.total_seconds(), "slow")
-        return devices.unionByName(view, allowMissingColumns=True).withColumn("alert", alert)
+        return stacked(devices, view).withColumn("alert", alert)
 
     def _start(self, messages: DataFrame, picked_up_at: Column, every: Trigger) -> StreamingQuery:
-        builds = streamed_builds(messages, keep=["received_at"]).withColumn("picked_up_at", picked_up_at)
+        builds = streamed_builds(messages).withColumn("picked_up_at", picked_up_at)
         wait = seconds_between("received_at", "picked_up_at")
         figures = [
             *build_health(),

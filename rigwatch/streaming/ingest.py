@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rigwatch.defaults import LAKE_TRIGGER, LATENESS, LIVE_TRIGGER, LOG_TAKEN_AT
+from rigwatch.functions.columns import named
 from rigwatch.functions.hashes import KEY_PREFIX, stored_health
 from rigwatch.functions.times import utc_date, utc_now, utc_text
 from rigwatch.operators.codec import decode_events
@@ -21,7 +22,7 @@ from rigwatch.sources.lake import Lake, LakeFolder, LakeTable
 from rigwatch.sources.live_store import DeviceStore, HashStore, LiveStore
 from rigwatch.sources.messages import Broker
 from rigwatch.streaming.runtime import DRAIN, Trigger, each_batch, run_together, start_stream
-from rigwatch.streaming.windows import minute_build_health
+from rigwatch.streaming.windows import minute_build_health, streamed_builds
 from rigwatch.workspace import new_folder, unique_name
 
 LAKE_SCHEMA = "lake"
@@ -40,6 +41,7 @@ class IngestSettings:
     lake_trigger: Trigger = LAKE_TRIGGER
     live_trigger: Trigger = LIVE_TRIGGER
     lateness: timedelta = LATENESS
+    max_clock_lead: timedelta | None = None
     clock: Clock = utc_now
 
 
@@ -49,15 +51,15 @@ def start_lake(messages: DataFrame, lake: Lake, checkpoint: str, every: Trigger
 
 
 def start_live_store(
-    messages: DataFrame,
+    builds: DataFrame,
     store: LiveStore,
     checkpoint: str,
     every: Trigger = LIVE_TRIGGER,
     lateness: timedelta = LATENESS,
     clock: Clock = utc_now,
 ) -> StreamingQuery:
-    """Offer the minutes that each batch changes to the live store."""
-    minutes = minute_build_health(messages, store.keys(), lateness)
+    """Offer the minutes that each batch of streamed builds changes to the live store."""
+    minutes = minute_build_health(builds, store.keys(), lateness)
     upsert = each_batch(lambda changed, _: store.upsert(changed, clock()))
     return start_stream(minutes, upsert, checkpoint, every, "update")
 
@@ -72,7 +74,7 @@ def run_ingest(spark: SparkSession, settings: IngestSettings) -> None:
     lake_query = start_lake(messages, settings.lake, f"{settings.checkpoints}/lake", settings.lake_trigger)
     try:
         live_query = start_live_store(
-            messages,
+            streamed_builds(messages, settings.max_clock_lead),
             settings.live_store,
             f"{settings.checkpoints}/live",
             settings.live_trigger,
@@ -148,8 +150,8 @@ def stream_live_store_upsert(
     store = HashStore(spark, f"{folder}/store", evict=False)
     if not store.exists():
         store.load(live_hashes(spark, data_dir))
-    messages = message_log(data_dir).stream(spark)
-    run_together(start_live_store(messages, store, f"{folder}/checkpoint", DRAIN, clock=lambda: now))
+    builds = streamed_builds(message_log(data_dir).stream(spark))
+    run_together(start_live_store(builds, store, f"{folder}/checkpoint", DRAIN, clock=lambda: now))
 
-    fields = [value.alias(name) for name, value in stored_health().items()]
-    return store.read().where(F.col("store_key").startswith(KEY_PREFIX)).select("store_key", *fields, "action")
+    live_keys = store.read().where(F.col("store_key").startswith(KEY_PREFIX))
+    return live_keys.select("store_key", *named(stored_health()), "action")

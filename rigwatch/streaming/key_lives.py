@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from rigwatch.defaults import KEY_LIFETIME, LOG_TAKEN_AT
 from rigwatch.functions.times import MICROSECOND, shifted
 from rigwatch.operators.codec import decode_events_of_type
+from rigwatch.operators.joins import stacked
 from rigwatch.operators.sessions import time_slots, with_session_start
 from rigwatch.registry import job
 from rigwatch.schema import BUILD, DEVICE
 from rigwatch.sources.dataset import message_log
-from rigwatch.streaming.carry import CarriedState
+from rigwatch.streaming.carry import CarriedState, Tables
 from rigwatch.streaming.runtime import DRAIN, run_together
 from rigwatch.workspace import checkpointed, new_folder
 
@@ -22,6 +23,7 @@ class KeyLives(CarriedState):
 
     Every timestamped build renews its device's key for a ``lifetime``. One that comes at or after
     the expiry begins a new life. The state is the live store: the keys that have not expired.
+    Batches must follow each other in order of ``received_at``.
     """
 
     state_schema = "platform string, hardware string, live_from timestamp, expires_at timestamp, build_count bigint"
@@ -34,13 +36,15 @@ class KeyLives(CarriedState):
 
     def lives(self, now: datetime) -> DataFrame:
         """Every life so far, and whether it lasts beyond ``now``."""
-        return self.output_and_state()[0].withColumn("still_live", F.col("expires_at") > now)
+        return self.tables().output.withColumn("still_live", F.col("expires_at") > now)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
+        """One write per timestamped build, however old the build is."""
         builds = decode_events_of_type(messages, BUILD, ["timestamp", *DEVICE], keep=["received_at"])
         return builds.where(F.isnotnull("timestamp")).drop("timestamp")
 
-    def step(self, batch: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def step(self, batch: DataFrame, state: DataFrame) -> Tables:
+        """Write the lives that the batch began or renewed, and forget the keys that have expired."""
         writes = time_slots(batch, DEVICE, "received_at", self._lifetime, F.count("*").alias("build_count"))
         carried = state.select(
             *DEVICE,
@@ -48,7 +52,7 @@ class KeyLives(CarriedState):
             shifted("expires_at", -self._lifetime).alias("last_ts"),
             "build_count",
         )
-        chained = with_session_start(writes.unionByName(carried, True), DEVICE, self._lifetime - MICROSECOND)
+        chained = with_session_start(stacked(writes, carried), DEVICE, self._lifetime - MICROSECOND)
         lives = checkpointed(
             chained.groupBy(*DEVICE, F.col("session_start").alias("live_from")).agg(
                 shifted(F.max("last_ts"), self._lifetime).alias("expires_at"),
@@ -57,7 +61,7 @@ class KeyLives(CarriedState):
             )
         )
         clock = lives.agg(shifted(F.max("expires_at"), -self._lifetime)).scalar()
-        return lives.where("renewed"), lives.where(F.col("expires_at") > clock)
+        return Tables(lives.where("renewed"), lives.where(F.col("expires_at") > clock))
 
 
 @job

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigwatch.defaults import LOG_TAKEN_AT
+from rigwatch.operators.joins import stacked
 from rigwatch.plans.serving.dashboard import live_totals
 from rigwatch.plans.serving.history import platform_trends
 from rigwatch.plans.warehouse.refresh import refresh_warehouse
@@ -16,6 +17,7 @@ from rigwatch.sources.lake import LakeFolder
 from rigwatch.sources.live_store import DeviceStore
 from rigwatch.streaming.ingest import start_lake, start_live_store
 from rigwatch.streaming.runtime import DRAIN, run_together
+from rigwatch.streaming.windows import streamed_builds
 from rigwatch.workspace import new_folder
 
 # A replay has a schema of its own, so that it never replaces the regular tables.
@@ -26,7 +28,7 @@ def fleet_summary(live: DataFrame) -> DataFrame:
     """Live totals for each platform, and always one row for the whole fleet."""
     platforms = live_totals(live, ["platform"]).withColumn("summary_level", F.lit("platform"))
     fleet = live_totals(live).withColumn("summary_level", F.lit("fleet"))
-    return platforms.unionByName(fleet, allowMissingColumns=True).select(
+    return stacked(platforms, fleet).select(
         "summary_level", "platform", "active_combos", "total_builds", "success_rate", "avg_duration_seconds", "band"
     )
 
@@ -56,6 +58,6 @@ def stream_dashboard_summary(
     """
     folder = folder or new_folder(spark, "hot_path")
     store = DeviceStore(spark, f"{folder}/live")
-    messages = message_log(data_dir).stream(spark)
-    run_together(start_live_store(messages, store, f"{folder}/checkpoint", DRAIN, clock=lambda: now))
+    builds = streamed_builds(message_log(data_dir).stream(spark))
+    run_together(start_live_store(builds, store, f"{folder}/checkpoint", DRAIN, clock=lambda: now))
     return fleet_summary(store.read(now).where(F.col("window_end") > now - store.lifetime))

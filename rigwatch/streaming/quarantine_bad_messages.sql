@@ -10,7 +10,8 @@ SELECT
         WHEN event_id IS NULL THEN 'missing_id'
         WHEN timestamp IS NULL THEN 'bad_timestamp'
         WHEN platform IS NULL OR platform = '' OR hardware IS NULL OR hardware = '' THEN 'missing_device'
-        WHEN event_type = 'build' AND success IS NULL OR event_type = 'test_run' AND passed IS NULL THEN 'missing_outcome'
+        WHEN event_type = 'build' AND success IS NULL THEN 'missing_outcome'
+        WHEN event_type = 'test_run' AND passed IS NULL THEN 'missing_outcome'
         WHEN topic <> 'fleet.events.' || lower(platform) THEN 'wrong_topic'
     END AS reason,
     coalesce(octet_length(msg_value), 0) AS value_bytes

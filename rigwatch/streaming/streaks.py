@@ -3,20 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigwatch.functions.rates import is_true, sum_or_zero
+from rigwatch.functions.rates import is_true, sum_or_zero, sum_where
 from rigwatch.functions.times import SECOND, period_number
 from rigwatch.operators.codec import decode_events_of_type
+from rigwatch.operators.joins import stacked
 from rigwatch.operators.ranking import top_rows_per_group
 from rigwatch.operators.running import running_sum, sequence_slice, with_running
 from rigwatch.registry import job
 from rigwatch.schema import ARRIVAL, BUILD, DEVICE
 from rigwatch.sources.dataset import message_log
-from rigwatch.streaming.carry import CarriedState
+from rigwatch.streaming.carry import CarriedState, Tables
 from rigwatch.streaming.runtime import DRAIN, run_together
 from rigwatch.workspace import checkpointed, new_folder
 
 ALERT_AFTER = 3
 
+_STREAK = (*DEVICE, "streak")
+
 
 class FailureStreaks(CarriedState):
     """Each device's alerts, from its builds in order of arrival. An unknown outcome is a failure.
@@ -37,54 +40,56 @@ class FailureStreaks(CarriedState):
 
     def alerts(self) -> DataFrame:
         """Every alert in its latest state."""
-        return self.output_and_state()[0]
+        return self.tables().output
 
     def prepare(self, messages: DataFrame) -> DataFrame:
+        """The builds, with or without a time of their own."""
         builds = decode_events_of_type(messages, BUILD, [*DEVICE, "success"], keep=ARRIVAL)
         return builds.withColumn("success", is_true("success"))
 
-    def step(self, batch: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
-        streaks = checkpointed(self._streaks(batch, state))
+    def step(self, batch: DataFrame, state: DataFrame) -> Tables:
+        """Write the alerts that the batch opened, lengthened or cleared."""
+        streaks = checkpointed(self._streaks(_with_streak_number(batch), state))
         is_alert, is_open = F.isnotnull("raised_at"), F.isnull("cleared_at")
 
-        counted = streaks.where(is_alert | (F.col("streak") == 0))
+        counted = streaks.where(is_alert | (F.col("cleared_alerts") > 0))
         number = {"alert_number": running_sum(F.col("cleared_alerts") + is_alert.cast("bigint"))}
         numbered = with_running(counted, DEVICE, ["streak"], sequence_slice("streak"), number)
 
         next_state = streaks.groupBy(*DEVICE).agg(
             (F.sum("cleared_alerts") + F.count_if(is_alert & ~is_open)).alias("cleared_alerts"),
-            sum_or_zero(F.when(is_open, F.col("failed_builds"))).alias("open_failures"),
+            sum_where(is_open, "failed_builds").alias("open_failures"),
             F.max(F.when(is_open, F.col("raised_at"))).alias("raised_at"),
         )
-        return numbered.where(is_alert & F.col("changed")), next_state
-
-    def _streaks(self, batch: DataFrame, state: DataFrame) -> DataFrame:
-        """One row per run of failures with the success that ends it. Streak 0 continues the state.
-
-        A build's streak is the number of successes before it, which can be counted in parallel slices.
-        """
-        successes_before = {"streak": running_sum(F.col("success").cast("bigint"))}
-        second = period_number("received_at", SECOND)
-        builds = checkpointed(
-            with_running(checkpointed(batch), DEVICE, ARRIVAL, second, successes_before, include_current=False)
-        )
-        first_failures = top_rows_per_group(builds.where(~F.col("success")), [*DEVICE, "streak"], ARRIVAL, self._alert_after)
-        parts = (
-            builds.select(*DEVICE, "streak", "success", "received_at")
-            .unionByName(first_failures.select(*DEVICE, "streak", F.col("received_at").alias("failed_at")), True)
-            .unionByName(state.withColumn("streak", F.lit(0)), True)
+        return Tables(numbered.where(is_alert & F.col("changed")), next_state)
+
+    def _streaks(self, builds: DataFrame, state: DataFrame) -> DataFrame:
+        """One row per run of failures, with the success that ends it. Streak 0 continues the state."""
+        first_failures = top_rows_per_group(builds.where(~F.col("success")), _STREAK, ARRIVAL, self._alert_after)
+        parts = stacked(
+            builds.select(*_STREAK, "success", "received_at"),
+            first_failures.select(*_STREAK, F.col("received_at").alias("early_failure")),
+            state.withColumn("streak", F.lit(0)),
         )
-        carried = sum_or_zero("open_failures")
-        deciding_failure = F.get(F.sort_array(F.collect_list("failed_at")), (self._alert_after - 1 - carried).try_cast("int"))
-        return parts.groupBy(*DEVICE, "streak").agg(
+        carried_failures = sum_or_zero("open_failures")
+        deciding_index = (self._alert_after - 1 - carried_failures).try_cast("int")
+        deciding_failure = F.get(F.sort_array(F.collect_list("early_failure")), deciding_index)
+        return parts.groupBy(*_STREAK).agg(
             sum_or_zero("cleared_alerts").alias("cleared_alerts"),
             F.coalesce(F.max("raised_at"), deciding_failure).alias("raised_at"),
-            (carried + F.count_if(~F.col("success"))).alias("failed_builds"),
+            (carried_failures + F.count_if(~F.col("success"))).alias("failed_builds"),
             F.max(F.when(F.col("success"), F.col("received_at"))).alias("cleared_at"),
             (F.count("success") > 0).alias("changed"),
         )
 
 
+def _with_streak_number(builds: DataFrame) -> DataFrame:
+    """A build's ``streak`` is the number of successes before it, which can be counted in parallel slices."""
+    successes = {"streak": running_sum(F.col("success").cast("bigint"))}
+    second = period_number("received_at", SECOND)
+    return checkpointed(with_running(checkpointed(builds), DEVICE, ARRIVAL, second, successes, include_current=False))
+
+
 @job
 def stream_failure_streak_alerts(
     spark: SparkSession, data_dir: str, folder: str | None = None, alert_after: int = ALERT_AFTER

@@ -1,8 +1,7 @@
 WITH writes AS (
-    SELECT
-        *,
-        received_at >= lag(received_at) OVER (PARTITION BY platform, hardware ORDER BY received_at) + INTERVAL 1 HOUR AS opens
+    SELECT *, received_at >= lag(received_at) OVER device + INTERVAL 1 HOUR AS opens
     FROM {{streamed_builds}}
+    WINDOW device AS (PARTITION BY platform, hardware ORDER BY received_at)
 )
 SELECT
     platform,

@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 from rigwatch.defaults import LATENESS, LOG_TAKEN_AT
 from rigwatch.functions.times import period_number, shifted
 from rigwatch.operators.codec import decode_events
+from rigwatch.operators.joins import stacked
 from rigwatch.operators.sessions import time_slots
 from rigwatch.registry import job
 from rigwatch.schema import BUILD, DEVICE, TEST_RUN
 from rigwatch.sources.dataset import message_log
-from rigwatch.streaming.carry import CarriedState
+from rigwatch.streaming.carry import CarriedState, Tables
 from rigwatch.streaming.runtime import DRAIN, run_together
 from rigwatch.workspace import checkpointed, new_folder
 
 TEST_WITHIN = timedelta(minutes=30)
 
 _CLOCK = "clock"
-_BUILD_COLUMNS = ("event_id", "timestamp", *DEVICE, "commit_sha")
+_DETAILS = (*DEVICE, "commit_sha")
 
 
 class UntestedBuilds(CarriedState):
@@ -31,8 +32,12 @@ class UntestedBuilds(CarriedState):
     judged is ignored, which also keeps a resent build from alerting twice.
     """
 
-    state_schema = "kind string, event_id string, timestamp timestamp, platform string, hardware string, commit_sha string"
-    output_schema = "event_id string, build_ts timestamp, platform string, hardware string, commit_sha string, deadline timestamp"
+    state_schema = """
+        kind string, build_id string, timestamp timestamp, platform string, hardware string, commit_sha string
+    """
+    output_schema = """
+        event_id string, build_ts timestamp, platform string, hardware string, commit_sha string, deadline timestamp
+    """
 
     def __init__(self, spark: SparkSession, path: str, within: timedelta = TEST_WITHIN, lateness: timedelta = LATENESS):
         super().__init__(spark, path)
@@ -41,34 +46,35 @@ class UntestedBuilds(CarriedState):
 
     def alerts(self, now: datetime) -> DataFrame:
         """The alerts due by ``now``, with those that fell due since the last message came."""
-        appended, state = self.output_and_state()
-        waiting = self._as_alerts(state.where(F.col("kind") == BUILD))
-        return appended.unionByName(waiting).where(self._is_over("build_ts", F.lit(now)))
+        appended, state = self.tables()
+        waiting = self._as_alerts(_of_kind(state, BUILD))
+        return appended.unionByName(waiting).where(self._is_judged("build_ts", F.lit(now)))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        fields = ["event_type", "build_event_id", "success", *_BUILD_COLUMNS]
+        """Every message, as each moves the clock; only runs and successful builds have a ``build_id``."""
+        fields = ["event_type", "event_id", "build_event_id", "success", "timestamp", *_DETAILS]
         is_run = F.col("event_type") == TEST_RUN
         is_good_build = (F.col("event_type") == BUILD) & F.col("success")
         build_id = F.when(is_run, F.col("build_event_id")).when(is_good_build, F.col("event_id"))
-        events = decode_events(messages, fields, keep=["received_at"]).withColumn("event_id", build_id)
-        return events.select(F.col("event_type").alias("kind"), *_BUILD_COLUMNS, "received_at")
+        return decode_events(messages, fields, keep=["received_at"]).select(
+            F.col("event_type").alias("kind"), build_id.alias("build_id"), "timestamp", *_DETAILS, "received_at"
+        )
 
-    def step(self, batch: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def step(self, batch: DataFrame, state: DataFrame) -> Tables:
+        """Drop the builds that have been tested, and alert on those whose time is up."""
         batch = checkpointed(batch)
-        is_clock = F.col("kind") == _CLOCK
-        last_clock = _greatest_instant(state.where(is_clock), "timestamp")
-        clock = F.greatest(last_clock, _greatest_instant(batch, "received_at"))
+        last_tick = _of_kind(state, _CLOCK).select("timestamp")
+        ticks = last_tick.union(batch.select("received_at"))
+        tick = checkpointed(ticks.agg(F.max("timestamp").alias("timestamp")))
 
-        in_time = batch.dropna(subset=["event_id", "timestamp"]).where(~self._is_over("timestamp", last_clock))
-        events = in_time.drop("received_at").unionByName(state.where(~is_clock))
-        runs = self._deciding_runs(events.where(F.col("kind") == TEST_RUN))
-        untested = checkpointed(self._without_runs(events.where(F.col("kind") == BUILD).distinct(), runs))
+        arrived = batch.dropna(subset=["build_id", "timestamp"]).drop("received_at")
+        events = state.unionByName(arrived.where(~self._is_judged("timestamp", last_tick.scalar())))
+        runs = self._deciding_runs(_of_kind(events, TEST_RUN))
+        untested = checkpointed(self._without_runs(_of_kind(events, BUILD).distinct(), runs))
 
-        kept_runs = runs.select(F.lit(TEST_RUN).alias("kind"), F.col("build_id").alias("event_id"), F.col("run_ts").alias("timestamp"))
-        pending = untested.unionByName(kept_runs, True).where(~self._is_over("timestamp", clock))
-        clock_row = batch.sparkSession.range(1, numPartitions=1).select(F.lit(_CLOCK).alias("kind"), clock.alias("timestamp"))
-        due = untested.where(self._is_over("timestamp", clock))
-        return self._as_alerts(due), pending.unionByName(clock_row, True)
+        is_judged = self._is_judged("timestamp", tick.scalar())
+        next_state = stacked(untested.where(~is_judged), runs.where(~is_judged), tick.withColumn("kind", F.lit(_CLOCK)))
+        return Tables(self._as_alerts(untested.where(is_judged)), next_state)
 
     def _deciding_runs(self, runs: DataFrame) -> DataFrame:
         """At most two runs per build id and slot of time, however many a soak test sends.
@@ -77,32 +83,35 @@ class UntestedBuilds(CarriedState):
         first run of the next one falls into that time; ``slot`` says which builds a run decides on.
         """
         edges = F.array(
-            F.struct("slot", F.col("last_ts").alias("run_ts")),
-            F.struct((F.col("slot") - 1).alias("slot"), F.col("first_ts").alias("run_ts")),
+            F.struct("slot", F.col("last_ts").alias("timestamp")),
+            F.struct((F.col("slot") - 1).alias("slot"), F.col("first_ts").alias("timestamp")),
         )
-        slots = time_slots(runs, ["event_id"], "timestamp", self._within)
-        return slots.select(F.col("event_id").alias("build_id"), F.inline(edges))
+        keys = ["kind", "build_id"]
+        return time_slots(runs, keys, "timestamp", self._within).select(*keys, F.inline(edges))
 
     def _without_runs(self, builds: DataFrame, runs: DataFrame) -> DataFrame:
         follows = [
-            F.col("build_id") == F.col("event_id"),
-            F.col("slot") == period_number("timestamp", self._within),
-            F.col("run_ts").between(F.col("timestamp"), shifted("timestamp", self._within)),
+            F.col("run.build_id") == F.col("build.build_id"),
+            F.col("run.slot") == period_number("build.timestamp", self._within),
+            F.col("run.timestamp").between(F.col("build.timestamp"), shifted("build.timestamp", self._within)),
         ]
-        return builds.join(runs, follows, "left_anti")
+        return builds.alias("build").join(runs.alias("run"), follows, "left_anti")
 
-    def _is_over(self, instant: str, clock: Column) -> Column:
-        """Whether a build of this instant has been judged by the time of the clock; never, without a clock."""
+    def _is_judged(self, instant: str, clock: Column) -> Column:
+        """Whether time is up for a build of this instant; never, without a clock."""
         return F.coalesce(shifted(instant, self._within + self._lateness) < clock, F.lit(False))
 
     def _as_alerts(self, builds: DataFrame) -> DataFrame:
-        deadline = shifted("timestamp", self._within).alias("deadline")
-        return builds.select(*_BUILD_COLUMNS, deadline).withColumnRenamed("timestamp", "build_ts")
+        return builds.select(
+            F.col("build_id").alias("event_id"),
+            F.col("timestamp").alias("build_ts"),
+            *_DETAILS,
+            shifted("timestamp", self._within).alias("deadline"),
+        )
 
 
-def _greatest_instant(rows: DataFrame, instant: str) -> Column:
-    """The greatest value of a timestamp column, as a constant."""
-    return F.timestamp_micros(F.lit(rows.agg(F.max(F.unix_micros(instant))).first()[0]).cast("bigint"))
+def _of_kind(rows: DataFrame, kind: str) -> DataFrame:
+    return rows.where(F.col("kind") == kind)
 
 
 @job

@@ -52,16 +52,24 @@ def windowed(
     return totals.select(*bounds, "*").drop("window", "_setback")
 
 
-def streamed_builds(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The builds among the messages, with the fields that live health is made from."""
-    return decode_events_of_type(messages, BUILD, ["timestamp", *DEVICE, "success", "duration_seconds"], keep)
+def streamed_builds(messages: DataFrame, max_clock_lead: timedelta | None = None) -> DataFrame:
+    """The builds among the messages, with the fields that live health is made from.
+
+    One build dated far ahead moves the watermark there and so closes every current minute.
+    ``max_clock_lead`` guards against that, by leaving out builds dated further past their arrival.
+    """
+    fields = ["timestamp", *DEVICE, "success", "duration_seconds"]
+    builds = decode_events_of_type(messages, BUILD, fields, keep=["received_at"])
+    if max_clock_lead is None:
+        return builds
+    return builds.where(F.col("timestamp") <= shifted("received_at", max_clock_lead))
 
 
 def minute_build_health(
-    messages: DataFrame, keys: Sequence[Column | str] = DEVICE, lateness: timedelta = LATENESS
+    builds: DataFrame, keys: Sequence[Column | str] = DEVICE, lateness: timedelta = LATENESS
 ) -> DataFrame:
     """Build count, successes and mean duration per minute and device."""
-    return windowed(streamed_builds(messages), keys, build_health(), MINUTE, lateness=lateness)
+    return windowed(builds, keys, build_health(), MINUTE, lateness=lateness)
 
 
 def sliding_flake_rate(
@@ -97,7 +105,7 @@ class WindowTable:
 @job
 def stream_minute_build_health(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Keep each device's build count, success rate and mean duration per minute from the stream."""
-    minutes = minute_build_health(message_log(data_dir).stream(spark))
+    minutes = minute_build_health(streamed_builds(message_log(data_dir).stream(spark)))
     table = WindowTable(minutes, DEVICE, folder or new_folder(spark, "minute_health"))
     run_together(table.start(DRAIN))
     return table.read()

@@ -38,7 +38,8 @@ def utc(text: str) -> datetime:
 
 
 def build(time: str | None, **fields) -> dict:
-    return {"event_type": BUILD, "timestamp": at(time), "platform": "alpha", "hardware": "A1", "success": True, **fields}
+    usual = {"platform": "alpha", "hardware": "A1", "success": True}
+    return {"event_type": BUILD, "timestamp": at(time), **usual, **fields}
 
 
 def run(time: str | None, **fields) -> dict:

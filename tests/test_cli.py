@@ -7,7 +7,8 @@ import pytest
 from rigwatch import cli
 from rigwatch.plans.serving.live import serve_live_build_health
 from rigwatch.registry import all_jobs
-from rigwatch.sources.database import Database
+from rigwatch.session import configured
+from rigwatch.sources.database import URL_SETTING, Database
 from rigwatch.sources.lake import LakeFolder
 from rigwatch.workspace import unique_name
 from tests.builders import build, frame, run
@@ -53,10 +54,11 @@ def test_events_travel_from_the_broker_to_the_dashboard_and_the_database(spark,
     command("ingest", "--once", messages="log", lake="lake", live_store="live", checkpoints="checkpoints")
     command("refresh", *marts, lake="lake", root="tables")
     command("dashboard", *marts, live_store="live", output="panels")
-    command("export", lake="lake")
+    with configured(spark, {URL_SETTING: "jdbc:derby:memory:export;create=true"}):
+        command("export", lake="lake")
+        assert Database.from_session(spark).count_rows("raw", "fleet_events") == len(events)
 
     for panel, label in {"stat_cards": "50.0%", "live_table": "50.0%", "flaky_leaderboard": "100.0%"}.items():
         assert rows_of(spark.read.parquet(str(tmp_path / "panels" / panel)), "rate_label") == [(label,)]
-    assert Database.from_session(spark).count_rows("raw", "fleet_events") == len(events)
     with pytest.raises(SystemExit, match="nulls in required columns"):
         command("refresh", "--strict", *marts, lake="lake", root="tables")

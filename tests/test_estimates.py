@@ -83,7 +83,8 @@ def test_daily_sketches_stay_small(spark, busy_dir):
 
 def test_active_commits_and_branches_are_within_five_percent(spark, data_dir):
     days = defaultdict(list)
-    for platform, day, *names in rows_of(staged_builds(spark, data_dir), "platform", "build_date", "commit_sha", "branch"):
+    columns = "platform", "build_date", "commit_sha", "branch"
+    for platform, day, *names in rows_of(staged_builds(spark, data_dir), *columns):
         if day:
             days[platform, day].append(names)
     periods = rows_of(approx_active_commits(spark, data_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rigwatch.functions.times import floor_divide
 from rigwatch.operators.components import connected_components
-from rigwatch.operators.joins import BROADCAST_LIMIT_SETTING, as_lookup, join_groups, join_strategy
+from rigwatch.operators.joins import BROADCAST_LIMIT_SETTING, as_lookup, join_groups, join_strategy, possible_matches
 from rigwatch.operators.overlap import shared_groups
 from rigwatch.operators.percentiles import exact_percentiles, histogram_percentiles
 from rigwatch.operators.ranking import nulls_last, top_rows_per_group, with_group_position, with_position
@@ -64,7 +64,8 @@ def test_running_figures_equal_a_plain_window_for_any_slice_width(table, width,
     odd = F.when(F.col("number") % 2 == 1, F.col("number"))
     figures = {"total": running_sum(odd), "high": running_max(F.col("value")), "low": running_min(F.col("value"))}
     slices = floor_divide(F.col("number"), width)
-    sliced = with_running(table, ["key"], ["number"], slices, figures, include_current=include_current, descending=descending)
+    options = {"include_current": include_current, "descending": descending}
+    sliced = with_running(table, ["key"], ["number"], slices, figures, **options)
 
     order = F.desc("number") if descending else "number"
     so_far = Window.partitionBy("key").orderBy(order).rowsBetween(Window.unboundedPreceding, include_current - 1)
@@ -75,9 +76,11 @@ def test_running_figures_equal_a_plain_window_for_any_slice_width(table, width,
 def test_positions_run_on_across_partitions(spark, table, samples):
     with configured(spark, KEEP_PARTITIONS):
         ranked = with_position(table, [*nulls_last("key"), F.desc("number")])
+        shares = with_position(table.withColumn("one", F.lit(1.0)), ["number"], share_of="one")
         assert ranked.select(F.spark_partition_id()).distinct().count() > 1
     in_order = sorted(samples, key=lambda row: (row[0] is None, row[0], -row[1]))
     assert rows_of(ranked, "position", "number") == [(place, row[1]) for place, row in enumerate(in_order, start=1)]
+    assert rows_of(shares, "cumulative_share") == [((place + 1) / len(samples),) for place in range(len(samples))]
 
 
 def test_positions_and_top_rows_within_groups(spark, table):
@@ -126,6 +129,11 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, table, samples):
         assert join_groups(table, as_lookup(totals), ["key"]).count() == len(samples)
 
 
+def test_possible_matches_keep_every_match_and_few_others(spark):
+    kept = {number for (number,) in rows_of(possible_matches(spark.range(200_000), spark.range(5000), "id"))}
+    assert kept >= set(range(5000)) and len(kept) < 5100
+
+
 def test_a_shape_rejects_missing_and_mistyped_columns(table):
     with pytest.raises(ShapeError, match="number should be int but is bigint; label should be string but is missing"):
         Shape("sample", {"key": "string", "number": "int"}, {"label": "string"}).conform(table)

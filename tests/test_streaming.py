@@ -13,16 +13,17 @@ from rigwatch.registry import all_jobs, plain_sql
 from rigwatch.schema import ARRIVAL, DEVICE, MESSAGE_SCHEMA
 from rigwatch.sources.lake import LakeFolder
 from rigwatch.sources.live_store import DeviceStore
+from rigwatch.sources.messages import MessageFolder
 from rigwatch.streaming.branch_sessions import BranchSessions
 from rigwatch.streaming.build_runs import BuildRuns, Lanes
 from rigwatch.streaming.freshness import FreshnessMonitor, stream_live_freshness
-from rigwatch.streaming.ingest import IngestSettings, run_ingest, stream_raw_lake
+from rigwatch.streaming.ingest import IngestSettings, run_ingest, start_lake, stream_raw_lake
 from rigwatch.streaming.key_lives import KeyLives
 from rigwatch.streaming.quarantine import Quarantine
 from rigwatch.streaming.runtime import DRAIN, run_together
 from rigwatch.streaming.streaks import FailureStreaks
 from rigwatch.streaming.untested import UntestedBuilds
-from rigwatch.streaming.windows import WindowTable, minute_build_health
+from rigwatch.streaming.windows import WindowTable, minute_build_health, streamed_builds
 from tests.builders import Inbox, arrow_table, at, build, message, run, utc, write_data_folder
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.hostile import hostile_tables, punctual_messages
@@ -92,7 +93,8 @@ def test_three_runs_and_a_crash_give_the_same_result_as_one_batch(spark, tmp_pat
 def test_a_late_build_revises_its_minute_until_the_minute_closes(spark, inbox, tmp_path):
     def counts_after(*times):
         inbox.deliver(message(build(time)) for time in times)
-        table = WindowTable(minute_build_health(inbox.source.stream(spark)), DEVICE, str(tmp_path / "minutes"))
+        minutes = minute_build_health(streamed_builds(inbox.source.stream(spark)))
+        table = WindowTable(minutes, DEVICE, str(tmp_path / "minutes"))
         query = table.start(DRAIN)
         run_together(query)
         counts = {f"{end:%H:%M}": count for end, count in rows_of(table.read(), "window_end", "build_count")}
@@ -103,6 +105,31 @@ def test_a_late_build_revises_its_minute_until_the_minute_closes(spark, inbox, t
     assert counts_after("12:00:40", "12:01:00", None) == ({"12:01": 3, "12:02": 2, "12:12": 1}, 2)
 
 
+@pytest.mark.parametrize(("max_clock_lead", "live_hardware"), [(None, "wrong clock"), (timedelta(minutes=5), "A1")])
+def test_a_build_from_the_future_closes_current_minutes_unless_guarded_against(
+    spark, inbox, tmp_path, max_clock_lead, live_hardware
+):
+    lake, store = LakeFolder(str(tmp_path / "lake")), DeviceStore(spark, str(tmp_path / "live"))
+    checkpoints = str(tmp_path / "checkpoints")
+    settings = IngestSettings(inbox.source, lake, store, checkpoints, DRAIN, DRAIN, max_clock_lead=max_clock_lead)
+    for event in build("2027-03-18 12:00", hardware="wrong clock"), build("12:00"):
+        inbox.deliver([message(event, "12:00")])
+        run_ingest(spark, settings)
+    assert (lake.read(spark).count(), rows_of(store.read(utc_now()), "hardware")) == (2, [(live_hardware,)])
+
+
+def test_a_standing_query_takes_up_new_files_one_batch_each(spark, inbox, tmp_path):
+    lake, source = LakeFolder(str(tmp_path / "lake")), MessageFolder(inbox.source.path, files_per_batch=1)
+    for moment in ("12:00", "12:01", "12:02"):
+        inbox.deliver([message(build(moment))])
+    query = start_lake(source.stream(spark), lake, str(tmp_path / "checkpoint"), timedelta(milliseconds=100))
+    try:
+        query.processAllAvailable()
+        assert (query.isActive, lake.read(spark).count(), len(lake.read(spark).inputFiles())) == (True, 3, 3)
+    finally:
+        query.stop()
+
+
 def test_ingest_ends_when_either_output_fails(spark, inbox, tmp_path):
     class BrokenStore(DeviceStore):
         def upsert(self, minutes, now):
@@ -148,8 +175,8 @@ def test_a_waiting_build_is_judged_once_and_only_after_its_deadline(spark, feed,
     def appended_after(received, *events):
         monitor = UntestedBuilds(spark, str(tmp_path / "untested"))
         feed(monitor, *(message(event, received) for event in events))
-        appended, state = monitor.output_and_state()
-        return sorted(rows_of(appended, "event_id")), state.dropna(subset="event_id").count()
+        appended, state = monitor.tables()
+        return sorted(rows_of(appended, "event_id")), state.dropna(subset="build_id").count()
 
     builds = [build("10:00:00", event_id=name) for name in ("tested late", "untested")]
     assert appended_after("10:00:00", *builds) == ([], 2)
@@ -163,7 +190,7 @@ def test_a_late_build_joins_two_open_sessions_and_finished_ones_leave_the_state(
         tracker = BranchSessions(spark, str(tmp_path / "sessions"))
         feed(tracker, *(message(build(time, branch="trunk", commit_sha="c1")) for time in times))
         sessions = sorted(rows_of(tracker.sessions(), "first_build_ts", "build_count", "commit_count"))
-        return sessions, tracker.output_and_state()[1].count()
+        return sessions, tracker.tables().state.count()
 
     assert sessions_after("12:00", "12:15") == ([(at("12:00"), 1, 1), (at("12:15"), 1, 1)], 2)
     assert sessions_after("12:05") == ([(at("12:00"), 3, 1)], 2)
@@ -175,7 +202,7 @@ def test_expired_keys_leave_the_live_keys(spark, feed, tmp_path):
     tracker = KeyLives(spark, str(tmp_path / "lives"))
     feed(tracker, message(build("09:00"), "10:00"), message(build("09:00", hardware="B2"), "10:00"))
     feed(tracker, message(build("09:00"), "11:00"))
-    assert rows_of(tracker.output_and_state()[1], "hardware", "live_from") == [("A1", at("11:00"))]
+    assert rows_of(tracker.tables().state, "hardware", "live_from") == [("A1", at("11:00"))]
     assert_rows(
         tracker.lives(utc("11:30")).select("hardware", "expires_at", "still_live"),
         [("A1", at("11:00"), False), ("B2", at("11:00"), False), ("A1", at("12:00"), True)],

@@ -18,9 +18,8 @@ from rigwatch.plans.warehouse.refresh import refresh_warehouse
 from rigwatch.plans.warehouse.relational import load_database, time_slices
 from rigwatch.plans.warehouse.staging import RUNS, staged_runs
 from rigwatch.schema import DEVICE_SCHEMA, EVENT_COLUMNS
-from rigwatch.session import configured
 from rigwatch.sources.catalog import Schema
-from rigwatch.sources.database import URL_SETTING, Database
+from rigwatch.sources.database import Database
 from rigwatch.sources.dataset import event_lake, fleet_events, landed_events
 from rigwatch.sources.lake import LakeFolder, LakeTable
 from rigwatch.workspace import unique_name
@@ -143,9 +142,7 @@ def test_compaction_keeps_every_row_and_splits_a_busy_date(spark, sample_dir, tm
 
 
 def test_every_value_survives_the_database(spark, hostile_dir):
-    with configured(spark, {URL_SETTING: "jdbc:derby:memory:fidelity;create=true"}):
-        database = Database.from_session(spark)
-    events = fleet_events(spark, hostile_dir)
+    database, events = Database.embedded(spark), fleet_events(spark, hostile_dir)
     assert [load_database(events, database) for _ in range(2)] == [events.count()] * 2
     slices = time_slices(events, 4)
     assert len(slices) == 4
