@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from rigwatch.registry import job
 from rigwatch.schema import EVENT_COLUMNS
-from rigwatch.sources.catalog import Schema
+from rigwatch.session import lasting_partitions
+from rigwatch.sources.catalog import Buckets, Schema
 from rigwatch.sources.dataset import fleet_events, landed_events
 
 CLEAN_SCHEMA = "clean"
@@ -54,9 +55,15 @@ def merged(current: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
+def write_current(target: Schema, table: str, events: DataFrame) -> DataFrame:
+    """Write the events' current rows as a table. It is bucketed by id, so a merge shuffles only what landed."""
+    rows = current_rows(events).withColumn("action", F.lit("kept"))
+    return target.replace_table(table, rows, Buckets("event_id", lasting_partitions(target.spark)))
+
+
 def merge_into(target: Schema, table: str, landed: DataFrame) -> DataFrame:
     """Merge landed events into a table of current rows. If that fails, the table stays as it was."""
-    return target.replace_table(table, merged(target.read(table), landed))
+    return target.replace_table(table, merged(target.read(table), landed), target.layout(table))
 
 
 def _version() -> Column:
@@ -78,5 +85,5 @@ def dedupe_raw_events(spark: SparkSession, data_dir: str, schema: str = CLEAN_SC
 def merge_landed_events(spark: SparkSession, data_dir: str, schema: str = CLEAN_SCHEMA) -> DataFrame:
     """Write the lake's current rows as a table, then upsert the landed events into it."""
     target = Schema(spark, schema)
-    target.replace_table(CURRENT_TABLE, current_rows(fleet_events(spark, data_dir)).withColumn("action", F.lit("kept")))
+    write_current(target, CURRENT_TABLE, fleet_events(spark, data_dir))
     return merge_into(target, CURRENT_TABLE, landed_events(spark, data_dir))

@@ -21,7 +21,7 @@ from rigwatch.plans.warehouse.names import BUILD_MART, MART_SCHEMA, TEST_HISTORY
 from rigwatch.plans.warehouse.staging import BUILDS, RUNS, staged_builds, staged_runs
 from rigwatch.registry import job
 from rigwatch.schema import SUITE_ON_DEVICE
-from rigwatch.sources.catalog import Schema
+from rigwatch.sources.catalog import Partitions, Schema
 from rigwatch.sources.dataset import landed_events
 
 INCREMENTAL_SCHEMA = "analytics_incremental"
@@ -92,7 +92,7 @@ def refresh_build_mart_incremental(spark: SparkSession, data_dir: str, schema: s
     """Build the build mart, then take in the landed events by rewriting only the dates they touch."""
     target = Schema(spark, schema)
     builds, landed = staged_builds(spark, data_dir), BUILDS.rows(landed_events(spark, data_dir))
-    target.replace_table(BUILD_MART, daily_build_health(builds), partition_by="build_date")
+    target.replace_table(BUILD_MART, daily_build_health(builds), Partitions("build_date"))
     days = touched_days(landed)
     mart = update_build_mart(target, builds.unionByName(landed), days)
     return mart.withColumn("rewritten", _is_one_of("build_date", days))
@@ -119,4 +119,4 @@ def backfill_test_mart_history(
     To redo one day later, pass its :func:`flakiness_history` to ``Schema.replace_partitions``.
     """
     history = flakiness_history(staged_runs(spark, data_dir), first, last)
-    return Schema(spark, schema).replace_table(TEST_HISTORY, history, partition_by="as_of")
+    return Schema(spark, schema).replace_table(TEST_HISTORY, history, Partitions("as_of"))

@@ -24,6 +24,18 @@ def build_session(name: str = "rigwatch", settings: Mapping[str, str] | None = N
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
+def lasting_partitions(spark: SparkSession) -> int:
+    """The partition count for stream state and table buckets, which Spark cannot merge later.
+
+    It is the session's number of shuffle partitions. On one machine that sets none, it is the
+    number of cores instead of Spark's 200.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) is None and spark.sparkContext.master.startswith("local"):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(setting))
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put back what the caller had."""

@@ -11,6 +11,36 @@ from rigwatch.sources.files import absolute
 from rigwatch.workspace import shared_folder, unique_name
 
 
+@dataclass(frozen=True)
+class Partitions:
+    """One folder per value of a column, each of which can be replaced alone."""
+
+    column: str
+
+    def clause(self) -> str:
+        """How ``CREATE TABLE`` declares this layout."""
+        return f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({_quoted(self.column)})"
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, so that it gets few files; Spark splits the large ones."""
+        return rows.hint("rebalance", self.column)
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """Files divided by the hash of a column, so that a join on it need not shuffle the table."""
+
+    column: str
+    count: int
+
+    def clause(self) -> str:
+        """How ``CREATE TABLE`` declares this layout."""
+        return f"CLUSTERED BY ({_quoted(self.column)}) INTO {self.count} BUCKETS"
+
+
+Layout = Partitions | Buckets | None
+
+
 @dataclass(frozen=True)
 class Schema:
     """A catalog schema whose tables keep their files below ``root``, by default the shared folder.
@@ -26,7 +56,7 @@ class Schema:
 
     def create(self) -> None:
         """Create the schema if it is missing."""
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(self.name)} LOCATION {self._literal(self._folder())}")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(self.name)} {self._location(self._folder())}")
 
     def qualified(self, table: str) -> str:
         """The full name of a table, ready for use in SQL."""
@@ -36,37 +66,42 @@ class Schema:
         """A table or view as it stands now."""
         return self.spark.table(self.qualified(table))
 
-    def attach_table(self, table: str, location: str, columns: StructType, partition_by: str | None = None) -> None:
-        """Make the Parquet files at ``location`` the content of a table, without copying them."""
+    def layout(self, table: str) -> Layout:
+        """How a table's files are arranged."""
+        details = self._details(table)
+        if details.get("partition_columns"):
+            return Partitions(details["partition_columns"][0])
+        if details.get("bucket_columns"):
+            return Buckets(details["bucket_columns"][0], details["num_buckets"])
+        return None
+
+    def attach_table(self, table: str, folder: str, columns: StructType, layout: Layout = None) -> None:
+        """Make the Parquet files in ``folder`` the content of a table, without copying them."""
         self.create()
-        name = self.qualified(table)
-        if partition_by is None and self._differs_only_in_files(table, columns):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {self._literal(location)}")
+        name, is_partitioned = self.qualified(table), isinstance(layout, Partitions)
+        if not is_partitioned and self._differs_only_in_files(table, columns, layout):
+            self.spark.sql(f"ALTER TABLE {name} SET {self._location(folder)}")
             return
         declared = ", ".join(f"{_quoted(column.name)} {column.dataType.simpleString()}" for column in columns)
-        layout = ""
-        if partition_by:
-            layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({_quoted(partition_by)})"
+        arranged = layout.clause() if layout else ""
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"CREATE TABLE {name} ({declared}) USING parquet {layout} LOCATION {self._literal(location)}")
-        if partition_by:
+        self.spark.sql(f"CREATE TABLE {name} ({declared}) USING parquet {arranged} {self._location(folder)}")
+        if is_partitioned:
             self.spark.catalog.recoverPartitions(name)
 
-    def replace_table(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace_table(self, table: str, rows: DataFrame, layout: Layout = None) -> DataFrame:
         """Make ``rows`` the whole content of a table, and return them as read back."""
-        location = f"{self._folder()}/{unique_name(table)}"
-        writer = _clustered(rows, partition_by).write.partitionBy(partition_by) if partition_by else rows.write
+        folder = f"{self._folder()}/{unique_name(table)}"
         with configured(self.spark, PRUNABLE_TIMESTAMPS):
-            writer.parquet(location)
-        self.attach_table(table, location, rows.schema, partition_by)
+            self._write(rows, folder, layout)
+        self.attach_table(table, folder, rows.schema, layout)
         return self.read(table).select(*rows.columns)
 
     def replace_partitions(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace only the partitions for which ``rows`` has rows, and return the whole table."""
-        details = self._details(table)
-        if details.get("storage_properties", {}).get("partitionOverwriteMode") != "dynamic":
+        if self._details(table).get("storage_properties", {}).get("partitionOverwriteMode") != "dynamic":
             raise ValueError(f"{self.qualified(table)} was not written to be replaced by partition")
-        ordered = _clustered(rows, *details["partition_columns"]).select(*self.read(table).columns)
+        ordered = self.layout(table).gathered(rows).select(*self.read(table).columns)
         with configured(self.spark, PRUNABLE_TIMESTAMPS):
             ordered.write.insertInto(self.qualified(table), overwrite=True)
         return self.read(table).select(*rows.columns)
@@ -77,28 +112,38 @@ class Schema:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {query}")
         return self.read(view)
 
+    def _write(self, rows: DataFrame, folder: str, layout: Layout) -> None:
+        match layout:
+            case Partitions(column):
+                layout.gathered(rows).write.partitionBy(column).parquet(folder)
+            case Buckets(column, count):
+                # Spark writes buckets only into a table. Dropping that external table leaves its files.
+                self.create()
+                staging = self.qualified(unique_name("staging"))
+                rows.write.bucketBy(count, column).saveAsTable(staging, format="parquet", path=folder)
+                self.spark.sql(f"DROP TABLE {staging}")
+            case None:
+                rows.write.parquet(folder)
+
     def _folder(self) -> str:
-        return f"{self.root or shared_folder(self.spark)}/{self.name}"
+        return absolute(self.spark, f"{self.root or shared_folder(self.spark)}/{self.name}")
 
-    def _literal(self, path: str) -> str:
-        return "'" + absolute(self.spark, path).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    def _location(self, path: str) -> str:
+        escaped = absolute(self.spark, path).replace("\\", "\\\\").replace("'", "\\'")
+        return f"LOCATION '{escaped}'"
 
     def _details(self, table: str) -> dict:
         return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)} AS JSON").first()[0])
 
-    def _differs_only_in_files(self, table: str, columns: StructType) -> bool:
+    def _differs_only_in_files(self, table: str, columns: StructType, layout: Layout) -> bool:
         """Whether one atomic change of location turns the existing table into the wanted one."""
-        if not self.spark.catalog.tableExists(self.qualified(table)):
-            return False
-        details = self._details(table)
-        is_plain = details.get("provider") == "parquet" and not details.get("partition_columns")
-        return is_plain and self.read(table).schema.simpleString() == columns.simpleString()
+        return (
+            self.spark.catalog.tableExists(self.qualified(table))
+            and self._details(table).get("provider") == "parquet"
+            and self.layout(table) == layout
+            and self.read(table).schema.simpleString() == columns.simpleString()
+        )
 
 
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
-
-
-def _clustered(rows: DataFrame, partition_by: str) -> DataFrame:
-    """Bring each partition's rows together, so that it gets few files; Spark splits the large ones."""
-    return rows.hint("rebalance", partition_by)

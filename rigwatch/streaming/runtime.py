@@ -4,10 +4,10 @@ import threading
 from collections.abc import Callable, Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rigwatch.session import PRUNABLE_TIMESTAMPS, configured
+from rigwatch.session import PRUNABLE_TIMESTAMPS, configured, lasting_partitions
 
 # How often a query looks for new input. DRAIN processes what has arrived and then stops.
 Trigger = timedelta | None
@@ -61,7 +61,8 @@ def start_stream(
     else:
         writer = writer.trigger(processingTime=interval_text(every))
     spark = rows.sparkSession
-    with _starting, configured(spark, {**_STREAM_SETTINGS, **_state_partitions(spark), **(settings or {})}):
+    partitions = {"spark.sql.shuffle.partitions": str(lasting_partitions(spark))}
+    with _starting, configured(spark, {**_STREAM_SETTINGS, **partitions, **(settings or {})}):
         return sink(writer)
 
 
@@ -80,11 +81,3 @@ def run_together(*queries: StreamingQuery) -> None:
 def interval_text(span: timedelta) -> str:
     """A span as Spark spells triggers, windows and watermarks."""
     return f"{span // timedelta(milliseconds=1)} milliseconds"
-
-
-def _state_partitions(spark: SparkSession) -> dict[str, str]:
-    """Every state partition is saved in every batch, so one machine defaults to one per core instead of 200."""
-    setting = "spark.sql.shuffle.partitions"
-    if spark.conf.get(setting, None) is None and spark.sparkContext.master.startswith("local"):
-        return {setting: str(spark.sparkContext.defaultParallelism)}
-    return {}

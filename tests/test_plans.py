@@ -9,6 +9,7 @@ from rigwatch.defaults import LAKE_TAKEN_AT, TODAY
 from rigwatch.functions.times import on_days
 from rigwatch.operators.codec import decode_events_of_type
 from rigwatch.operators.joins import BROADCAST_LIMIT_SETTING, as_lookup, join_groups
+from rigwatch.plans.lake.current_events import merge_into, merged, write_current
 from rigwatch.plans.serving.history import flaky_leaderboard
 from rigwatch.plans.serving.live import rebuilt_hashes
 from rigwatch.plans.suites.flakiness import flaky_confidence_ranking
@@ -16,7 +17,9 @@ from rigwatch.plans.warehouse.marts import daily_build_health, suite_flakiness
 from rigwatch.plans.warehouse.staging import staged_builds, staged_runs
 from rigwatch.schema import BUILD
 from rigwatch.session import configured
-from rigwatch.sources.dataset import message_log
+from rigwatch.sources.catalog import Schema
+from rigwatch.sources.dataset import fleet_events, landed_events, message_log
+from rigwatch.workspace import unique_name
 
 
 @pytest.fixture
@@ -60,6 +63,13 @@ def test_partial_rebuilds_push_their_times_to_the_scan(spark, sample_dir, final_
     assert "GreaterThan(timestamp," in pushed_filters(final_plan(rebuilt_hashes(builds, LAKE_TAKEN_AT)))
 
 
+def test_a_merge_shuffles_only_the_landed_events(spark, sample_dir, final_plan):
+    target, landed = Schema(spark, unique_name("merge")), landed_events(spark, sample_dir)
+    write_current(target, "current", fleet_events(spark, sample_dir))
+    plan = final_plan(merged(merge_into(target, "current", landed), landed))
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+
+
 def test_filters_do_not_repeat_the_parsing_of_a_message(spark, sample_dir, final_plan):
     builds = decode_events_of_type(message_log(sample_dir).read(spark), BUILD, ["branch", "success"])
     plan = final_plan(builds.where("success AND branch = 'trunk'"))

@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from rigwatch.plans.lake.compaction import compact, date_inventory
-from rigwatch.plans.lake.current_events import current_rows, merge_into
+from rigwatch.plans.lake.current_events import merge_into, write_current
 from rigwatch.plans.lake.quality import check_events
 from rigwatch.plans.warehouse.incremental import flakiness_history, roll_forward, touched_days, update_build_mart
 from rigwatch.plans.warehouse.marts import daily_build_health, suite_flakiness
@@ -18,7 +18,7 @@ from rigwatch.plans.warehouse.refresh import refresh_warehouse
 from rigwatch.plans.warehouse.relational import load_database, time_slices
 from rigwatch.plans.warehouse.staging import RUNS, staged_runs
 from rigwatch.schema import DEVICE_SCHEMA, EVENT_COLUMNS
-from rigwatch.sources.catalog import Schema
+from rigwatch.sources.catalog import Partitions, Schema
 from rigwatch.sources.database import Database
 from rigwatch.sources.dataset import event_lake, fleet_events, landed_events
 from rigwatch.sources.lake import LakeFolder, LakeTable
@@ -67,12 +67,12 @@ def test_a_table_can_change_its_columns_and_layout(spark, schema):
     with pytest.raises(ValueError, match="by partition"):
         schema.replace_partitions("sample", spark.range(1))
     wider = spark.range(2).withColumn("label", F.lit("x"))
-    assert_rows(schema.replace_table("sample", wider, partition_by="id"), wider)
+    assert_rows(schema.replace_table("sample", wider, Partitions("id")), wider)
     assert_rows(schema.replace_table("sample", wider.select("label", "id")), wider.select("label", "id"))
 
 
 def test_a_failed_merge_leaves_the_table_readable_and_a_repeated_one_changes_no_event(spark, schema, hostile_dir):
-    before = rows_of(schema.replace_table("current", current_rows(fleet_events(spark, hostile_dir))))
+    before = rows_of(write_current(schema, "current", fleet_events(spark, hostile_dir)))
     landed = landed_events(spark, hostile_dir)
     with pytest.raises(Exception, match="made to fail"):
         merge_into(schema, "current", failing(landed))
@@ -86,7 +86,7 @@ def test_a_failed_merge_leaves_the_table_readable_and_a_repeated_one_changes_no_
 def test_an_incremental_update_rewrites_only_touched_dates(spark, schema):
     stored = [build("2026-03-01 10:00"), build("2026-03-02 10:00", platform="beta"), build(None)]
     landed = [build("2026-03-02 23:59:59.999999"), build("2026-03-04 00:00"), build(None)]
-    schema.replace_table(BUILD_MART, daily_build_health(builds_frame(spark, stored)), partition_by="build_date")
+    schema.replace_table(BUILD_MART, daily_build_health(builds_frame(spark, stored)), Partitions("build_date"))
 
     def files():
         return dict(rows_of(schema.read(BUILD_MART), "build_date", "_metadata.file_path"))
@@ -108,7 +108,7 @@ def test_rolling_forward_any_number_of_days_equals_a_rebuild(spark, hostile_dir,
 def test_one_date_of_the_history_can_be_replaced_alone(spark, schema):
     first, second = date(2026, 3, 1), date(2026, 3, 2)
     runs = [run("2026-03-01 10:00")]
-    schema.replace_table("history", flakiness_history(runs_frame(spark, runs), first, second), partition_by="as_of")
+    schema.replace_table("history", flakiness_history(runs_frame(spark, runs), first, second), Partitions("as_of"))
     history = schema.replace_partitions("history", flakiness_history(runs_frame(spark, runs * 3), second, second))
     assert_rows(history.select("as_of", "total_runs_7d"), [(first, 1), (second, 3)])
 
