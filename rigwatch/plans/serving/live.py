@@ -30,12 +30,14 @@ def live_health(hashes: DataFrame, now: datetime, lifetime: timedelta = KEY_LIFE
 def look_up_devices(
     hashes: DataFrame, devices: DataFrame, now: datetime, lifetime: timedelta = KEY_LIFETIME
 ) -> DataFrame:
-    """One answer per requested device: status 200 with its health, or 404 with nulls."""
-    found = _current(hashes, now, lifetime).select(
-        "store_key", F.lit(HTTPStatus.OK.value).alias("status"), *served_health()
-    )
-    answers = devices.select(*DEVICE, live_key().alias("store_key")).join(found, "store_key", "left")
-    return answers.drop("store_key").fillna({"status": HTTPStatus.NOT_FOUND.value})
+    """One answer per requested device: status 200 with its health, or 404 with nulls.
+
+    The store is first cut down to the requested keys, since an outer join could only broadcast the store's side.
+    """
+    requests = devices.select(*DEVICE, live_key().alias("store_key"))
+    requested = _current(hashes, now, lifetime).join(requests, "store_key", "left_semi")
+    found = requested.select("store_key", F.lit(HTTPStatus.OK.value).alias("status"), *served_health())
+    return requests.join(found, "store_key", "left").drop("store_key").fillna({"status": HTTPStatus.NOT_FOUND.value})
 
 
 def minute_health(builds: DataFrame, keys: Sequence[Column | str]) -> DataFrame:

@@ -11,6 +11,7 @@ from rigwatch.registry import job
 from rigwatch.schema import EVENT_SCHEMA
 from rigwatch.sources.catalog import Schema
 from rigwatch.sources.dataset import event_lake, fleet_events, landed_events
+from rigwatch.sources.files import stream_parquet
 from rigwatch.sources.lake import Lake, LakeFolder, LakeTable
 from rigwatch.streaming.runtime import DRAIN, run_together, start_stream
 from rigwatch.workspace import new_folder, unique_name
@@ -31,8 +32,7 @@ def sync_raw(spark: SparkSession, lake: LakeFolder, table: LakeTable, checkpoint
     The checkpoint remembers the files and the table's commit log hides unfinished batches, so a
     sync that stopped halfway can simply be run again.
     """
-    new_rows = spark.readStream.schema(EVENT_SCHEMA).parquet(lake.path)
-    run_together(start_stream(new_rows, table.start, checkpoint, DRAIN))
+    run_together(start_stream(stream_parquet(spark, lake.path, EVENT_SCHEMA), table.start, checkpoint, DRAIN))
 
 
 def describe_columns(table: DataFrame) -> DataFrame:

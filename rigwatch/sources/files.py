@@ -1,7 +1,8 @@
-"""Look at paths through Hadoop's file system layer, so that they work wherever Spark's do."""
+"""Find and stream files. Paths go through Hadoop's file system layer, so they work wherever Spark's do."""
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -23,10 +24,17 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in found]
 
 
-def streamable(spark: SparkSession, path: str) -> str:
-    """A path in the form that file streams take: they refuse a single file, but not a glob that matches only it."""
+def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the Parquet files at a path, each exactly once.
+
+    By default Spark would skip a file that turns up with a modification time over a week old.
+    """
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     file_system, hadoop_path = locate(spark, path)
-    if not file_system.isFile(hadoop_path):
-        return path
-    parent, slash, name = path.rpartition("/")
-    return f"{parent}{slash}{{{name}}}"
+    if file_system.isFile(hadoop_path):
+        # File streams refuse the path of a single file, but not a glob that matches only it.
+        parent, slash, name = path.rpartition("/")
+        path = f"{parent}{slash}{{{name}}}"
+    return reader.parquet(path)

@@ -90,7 +90,7 @@ class HashStore:
 
     def exists(self) -> bool:
         """Whether anything has been written to the store."""
-        return self._snapshot.next_version() > 0
+        return self._snapshot.exists()
 
     def load(self, hashes: DataFrame) -> None:
         """Make these hashes the store's whole content."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rigwatch.defaults import TOPIC_PATTERN
 from rigwatch.schema import MESSAGE_SCHEMA
-from rigwatch.sources.files import streamable
+from rigwatch.sources.files import stream_parquet
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -75,10 +75,7 @@ class MessageFolder:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The subscribed messages as a stream."""
-        reader = spark.readStream.schema(MESSAGE_SCHEMA)
-        if self.files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return self._subscribed(reader.parquet(streamable(spark, self.path)))
+        return self._subscribed(stream_parquet(spark, self.path, MESSAGE_SCHEMA, self.files_per_batch))
 
     def send(self, messages: DataFrame) -> None:
         """Add messages to the log."""

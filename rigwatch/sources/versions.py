@@ -23,6 +23,10 @@ class _VersionedFolder:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
+    def exists(self) -> bool:
+        """Whether any version is complete."""
+        return bool(self._complete_versions())
+
     def next_version(self) -> int:
         """The number after that of the newest complete version; 0 if there is none."""
         return max(self._complete_versions(), default=-1) + 1

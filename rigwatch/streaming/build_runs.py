@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rigwatch.defaults import LATENESS, LIVE_TRIGGER
+from rigwatch.functions.columns import named
 from rigwatch.functions.times import EPOCH, HOUR, SECOND, shifted
 from rigwatch.operators.codec import decode_events_of_type
 from rigwatch.registry import job
@@ -55,7 +56,7 @@ class Lanes:
 
     @classmethod
     def for_log(cls, messages: DataFrame, max_ids: int = 200) -> "Lanes":
-        """Lanes for the ids that each occur in at least one of ``max_ids`` messages of a retained log.
+        """Lanes for the ids that each make up more than ``1 / max_ids`` of a retained log's messages.
 
         This only steers the work, so a text search and a fixed-size sketch are exact enough.
         """
@@ -80,7 +81,7 @@ class Lanes:
 
 
 def runs_with_builds(
-    messages: DataFrame, lanes: Lanes = Lanes(), within: timedelta = HOUR, lateness: timedelta = LATENESS
+    messages: DataFrame, lanes: Lanes, within: timedelta = HOUR, lateness: timedelta = LATENESS
 ) -> DataFrame:
     """One row per test run and build of its id, where the run ended at most ``within`` after the build.
 
@@ -122,14 +123,20 @@ class BuildRuns:
         self._path = path
         self._lanes = Snapshot(spark, f"{path}/lanes", _LANES)
 
-    def start(self, messages: DataFrame, lanes: Lanes = Lanes(), every: Trigger = LIVE_TRIGGER) -> StreamingQuery:
-        """Start appending matches. The join's state is filed by lane, so the first start's lanes stay in force."""
-        if self._lanes.next_version() == 0:
-            values = (F.lit(value).alias(name) for name, value in asdict(lanes).items())
-            self._lanes.replace(self._spark.range(1, numPartitions=1).select(*values).to(self._lanes.schema))
-        else:
-            lanes = Lanes(*self._lanes.read().first())
-        matches, sink = runs_with_builds(messages, lanes), parquet_folder(f"{self._path}/matches")
+    def plan_lanes(self, retained_messages: DataFrame) -> None:
+        """Choose lanes from a retained log. State is filed by lane, so after the first start this does nothing."""
+        if not self._lanes.exists():
+            self._store_lanes(Lanes.for_log(retained_messages))
+
+    def lanes(self) -> Lanes:
+        """The lanes in force; without a plan, every build id has one."""
+        if not self._lanes.exists():
+            self._store_lanes(Lanes())
+        return Lanes(*self._lanes.read().first())
+
+    def start(self, messages: DataFrame, every: Trigger = LIVE_TRIGGER) -> StreamingQuery:
+        """Start appending matches."""
+        matches, sink = runs_with_builds(messages, self.lanes()), parquet_folder(f"{self._path}/matches")
         return start_stream(matches, sink, f"{self._path}/checkpoint", every, settings=STATE_ON_DISK)
 
     def read(self) -> DataFrame:
@@ -137,11 +144,16 @@ class BuildRuns:
         schema = ", ".join(f"{name} {kind}" for name, kind in _MATCHES.items())
         return self._spark.read.schema(schema).parquet(f"{self._path}/matches")
 
+    def _store_lanes(self, lanes: Lanes) -> None:
+        values = {name: F.lit(value) for name, value in asdict(lanes).items()}
+        self._lanes.replace(self._spark.range(1, numPartitions=1).select(*named(values)).to(self._lanes.schema))
+
 
 @job
 def stream_build_test_join(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Match each streamed test run with its streamed build, whichever arrives first."""
     log = message_log(data_dir)
     table = BuildRuns(spark, folder or new_folder(spark, "build_runs"))
-    run_together(table.start(log.stream(spark), Lanes.for_log(log.read(spark)), DRAIN))
+    table.plan_lanes(log.read(spark))
+    run_together(table.start(log.stream(spark), DRAIN))
     return table.read()

@@ -131,6 +131,9 @@ def stream_raw_table(
 
     The table keeps its files in the job's folder. Without a ``table`` name it gets a new one.
     """
+    if table and not folder and spark.catalog.tableExists(table):
+        # With new checkpoints, Spark would take the first batches for ones that the table already has.
+        raise ValueError(f"{table} already exists; pass the folder of the job that has been filling it")
     folder = folder or new_folder(spark, "raw_table")
     if table is None:
         schema = Schema(spark, LAKE_SCHEMA)

@@ -15,15 +15,16 @@ from rigwatch.sources.lake import LakeFolder
 from rigwatch.sources.live_store import DeviceStore
 from rigwatch.sources.messages import MessageFolder
 from rigwatch.streaming.branch_sessions import BranchSessions
-from rigwatch.streaming.build_runs import BuildRuns, Lanes
+from rigwatch.streaming.build_runs import BuildRuns
 from rigwatch.streaming.freshness import FreshnessMonitor, stream_live_freshness
-from rigwatch.streaming.ingest import IngestSettings, run_ingest, start_lake, stream_raw_lake
+from rigwatch.streaming.ingest import IngestSettings, run_ingest, start_lake, stream_raw_lake, stream_raw_table
 from rigwatch.streaming.key_lives import KeyLives
 from rigwatch.streaming.quarantine import Quarantine
 from rigwatch.streaming.runtime import DRAIN, run_together
 from rigwatch.streaming.streaks import FailureStreaks
 from rigwatch.streaming.untested import UntestedBuilds
 from rigwatch.streaming.windows import WindowTable, minute_build_health, streamed_builds
+from rigwatch.workspace import unique_name
 from tests.builders import Inbox, arrow_table, at, build, message, run, utc, write_data_folder
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.hostile import hostile_tables, punctual_messages
@@ -147,6 +148,17 @@ def test_a_missing_log_is_an_error_and_not_an_empty_stream(spark, tmp_path):
         stream_raw_lake(spark, str(tmp_path))
 
 
+def test_a_named_table_goes_on_only_from_its_own_progress(spark, tmp_path):
+    data_dir = write_data_folder(tmp_path / "data", fleet_messages=[message(build("12:00"))])
+    table = unique_name("streamed")
+    for _ in range(2):
+        stream_raw_table(spark, data_dir, str(tmp_path / "job"), table, table_format="orc")
+    assert all(path.endswith(".orc") for path in spark.table(table).inputFiles())
+    assert (spark.table(table).count(), len(spark.table(table).columns)) == (1, 16)
+    with pytest.raises(ValueError, match="already exists"):
+        stream_raw_table(spark, data_dir, table=table)
+
+
 def test_quarantine_keeps_the_original_bytes_and_loses_no_message(spark, feed, tmp_path):
     quarantine = Quarantine(spark, str(tmp_path / "quarantine"))
     # Made-up corrupt bytes.
@@ -213,11 +225,13 @@ def test_busy_builds_are_spread_over_lanes_that_outlast_a_restart(spark, inbox,
     soak = [build("12:00", event_id="soak"), *[run("12:05", build_event_id="soak")] * 300]
     resent = [*[build("12:00", event_id="resent")] * 200, run("12:05", build_event_id="resent")]
     inbox.deliver(map(message, soak + resent))
-    lanes = Lanes.for_log(inbox.source.read(spark))
-    assert (lanes.much_tested, lanes.much_resent) == (["soak"], ["resent"])
+    first = BuildRuns(spark, str(tmp_path / "matches"))
+    first.plan_lanes(inbox.source.read(spark))
+    feed(first)
 
     table = BuildRuns(spark, str(tmp_path / "matches"))
-    run_together(table.start(inbox.source.stream(spark), lanes, DRAIN))
+    table.plan_lanes(inbox.source.read(spark).limit(0))
+    assert (table.lanes().much_tested, table.lanes().much_resent) == (["soak"], ["resent"])
     feed(table, message(build("12:00", event_id="soak")), message(run("13:00", build_event_id="resent")))
     assert_rows(table.read().groupBy("build_event_id").count(), [("soak", 600), ("resent", 400)])
 

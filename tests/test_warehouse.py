@@ -1,8 +1,11 @@
 """What the warehouse jobs write, and what they leave alone when they fail or run again."""
 
+import os
+import time
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -17,13 +20,13 @@ from rigwatch.plans.warehouse.raw import sync_raw
 from rigwatch.plans.warehouse.refresh import refresh_warehouse
 from rigwatch.plans.warehouse.relational import load_database, time_slices
 from rigwatch.plans.warehouse.staging import RUNS, staged_runs
-from rigwatch.schema import DEVICE_SCHEMA, EVENT_COLUMNS
+from rigwatch.schema import DEVICE_SCHEMA, EVENT_COLUMNS, EVENT_SCHEMA
 from rigwatch.sources.catalog import Partitions, Schema
 from rigwatch.sources.database import Database
 from rigwatch.sources.dataset import event_lake, fleet_events, landed_events
 from rigwatch.sources.lake import LakeFolder, LakeTable
 from rigwatch.workspace import unique_name
-from tests.builders import build, builds_frame, frame, run, runs_frame, utc
+from tests.builders import arrow_table, build, builds_frame, frame, run, runs_frame, utc
 from tests.comparison import assert_rows, rows_of
 
 TODAY = date(2026, 3, 17)
@@ -131,6 +134,17 @@ def test_a_sync_that_stopped_halfway_doubles_no_rows(spark, schema, tmp_path):
     assert_rows(table.read(spark), lake.read(spark))
 
 
+def test_a_sync_loads_a_backlog_file_however_old_it_is(spark, schema, tmp_path):
+    schema.create()
+    lake, table = tmp_path / "lake", LakeTable(schema.qualified("raw"), location=str(tmp_path / "raw"))
+    lake.mkdir()
+    for name, modified in [("recent", time.time()), ("newer", time.time() + 1), ("backlog", 86_400)]:
+        pq.write_table(arrow_table([build("12:00:00", event_id=name)], EVENT_SCHEMA), lake / name)
+        os.utime(lake / name, (modified, modified))
+        sync_raw(spark, LakeFolder(str(lake)), table, str(tmp_path / "checkpoint"))
+    assert_rows(table.read(spark).select("event_id"), [("recent",), ("newer",), ("backlog",)])
+
+
 def test_compaction_keeps_every_row_and_splits_a_busy_date(spark, sample_dir, tmp_path):
     copies = frame(spark, [build("12:00:00", event_id=str(number % 20_000)) for number in range(40_000)])
     events = fleet_events(spark, sample_dir).unionByName(copies.repartition(8))
