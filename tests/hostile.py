@@ -4,7 +4,7 @@ import json
 import random
 from datetime import datetime, timedelta
 
-from tests.builders import at, message, payload
+from tests.builders import at, build, message, payload, run
 
 _PLATFORMS = ["alpha"] * 12 + ["Beta"] * 4 + ["alpha ", "", "None", "Éos", "a:b", None]
 _HARDWARE = ["A1"] * 10 + ["B2"] * 3 + ["b:A1", "", "😀", "￮", None]
@@ -51,11 +51,11 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     lake = _with_copies(rng, [_event(rng, _near(rng, at(rng.choice(_LAKE_MOMENTS)))) for _ in range(1500)])
     landed = [_event(rng, _near(rng, at(rng.choice(_LAKE_MOMENTS[4:])))) for _ in range(200)]
-    devices = [("alpha", "A1"), ("alpha", "B2"), ("Beta", "A1"), ("alpha", "b:A1"), ("quiet", "Q1")]
+    devices = [("alpha", "A1"), ("alpha", "B2"), ("Beta", "A1"), ("alpha", "b:A1"), ("alpha", "edge"), ("quiet", "Q1")]
     return {
-        "fleet_events": [*lake, {}, {}],
-        "landed_events": _with_copies(rng, landed + rng.sample(lake, 100)),
-        "fleet_messages": _messages(rng, lake),
+        "fleet_events": [*lake, *_edge_events(), {}, {}],
+        "landed_events": _with_copies(rng, landed + rng.sample(lake, 100)) + _edge_corrections(),
+        "fleet_messages": _messages(rng, lake) + _edge_messages(),
         "live_hashes": _hashes(rng),
         "device_types": [{"platform": platform, "hardware": hardware} for platform, hardware in devices],
     }
@@ -71,6 +71,35 @@ def punctual_messages(seed: int) -> list[dict]:
     ]
 
 
+def _edge_events() -> list[dict]:
+    """Events that sit exactly on a limit or a tie-break, where random ones rarely land."""
+    hour_apart = [build(f"2026-02-20 {time}", hardware="edge") for time in ("10:30", "11:30", "12:30:00.000001")]
+    equally_bad = [build("2026-02-21 10:00", hardware=name, success=False) for name in ("A1", "B2", "B2")]
+    tied_greens = [build("2026-02-22 10:00", branch="tied", commit_sha=sha) for sha in ("g2", "g1")]
+    after_the_tie = build("2026-02-25 10:00", branch="tied", commit_sha="g1", success=False)
+    about_to_expire = [
+        build(f"2026-03-17 {time}", hardware=f"last at {time}") for time in ("10:59:59.999999", "11:00", "12:00")
+    ]
+    undated = [build(None, event_id=name) for name in ("gets a time", "stays undated")]
+    # Two common builds out of the 200 on which either suite fails.
+    barely_linked = [
+        run(None, build_event_id=f"failed {number}", suite=suite, passed=False)
+        for suite, builds in (("Often", 200), ("Seldom", 2))
+        for number in range(builds)
+    ]
+    return [*hour_apart, *equally_bad, *tied_greens, after_the_tie, *about_to_expire, *undated, *barely_linked]
+
+
+def _edge_corrections() -> list[dict]:
+    return [build("2026-03-18 01:00", event_id="gets a time"), build(None, event_id="stays undated", success=False)]
+
+
+def _edge_messages() -> list[dict]:
+    an_hour_apart = [message(build(time, hardware="edge"), time, msg_partition=7) for time in ("10:00", "11:00")]
+    before_1970 = [build("1969-12-31 23:30", event_id="early"), run("1970-01-01 00:30", build_event_id="early")]
+    return an_hour_apart + [message(event, "10:05", msg_partition=7) for event in before_1970]
+
+
 def _near(rng: random.Random, moment: datetime, steps: int = 13) -> datetime:
     return moment + timedelta(minutes=5 * rng.randint(-steps, steps)) + rng.choice(_NUDGES)
 
