@@ -43,6 +43,22 @@ def weighted_rate(rate: str, weight: str) -> Column:
     return ratio(F.sum(F.col(rate) * F.col(weight)), F.sum(weight))
 
 
+def weighted_deviation(value: Column, weight: Column) -> Column:
+    """Aggregate: the population standard deviation of values that each occur ``weight`` times.
+
+    Whole parts and fractions are summed apart. Sums of whole numbers are exact, so large and nearly
+    equal values do not cancel into noise.
+    """
+
+    def covariance(x: Column, y: Column) -> Column:
+        return (F.sum(weight) * F.sum(weight * x * y) - F.sum(weight * x) * F.sum(weight * y)) / F.sum(weight) ** 2
+
+    whole = F.rint(value)
+    fraction = value - whole
+    variance = covariance(whole, whole) + 2 * covariance(whole, fraction) + covariance(fraction, fraction)
+    return F.sqrt(F.greatest(variance, F.lit(0.0)))
+
+
 def denoised(value: Column | str) -> Column:
     """A figure to nine decimals, so that floating-point noise cannot tip it over a threshold."""
     return F.round(value, 9)

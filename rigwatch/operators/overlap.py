@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rigwatch.operators.joins import as_lookup
+from rigwatch.operators.joins import as_lookup, sized_for_join
 from rigwatch.workspace import checkpointed
 
 TILE_ITEMS = 64
@@ -24,7 +24,7 @@ def shared_groups(members: DataFrame, at_least: int = 1, tile_items: int = TILE_
     if wide_groups.isEmpty():
         shared = _summed(_pairs_within(members.groupBy("group").agg(_sorted_items())))
     else:
-        sized = members.join(as_lookup(wide_groups), "group", "left")
+        sized = members.join(sized_for_join(wide_groups), "group", "left")
         shared = _tiled_counts(sized, tile_items) if at_least < 2 else _counts_sparing_widest(sized, tile_items)
     return shared.where(F.col("shared") >= at_least)
 
@@ -38,7 +38,7 @@ def _counts_sparing_widest(sized: DataFrame, tile_items: int) -> DataFrame:
     in_wide = sized.where(F.isnotnull("size"))
     withheld = checkpointed(in_wide.groupBy("item").agg(F.max(F.struct("size", "group")).alias("widest")))
     rest = sized.join(withheld.select("item", "widest.group"), ["group", "item"], "left_anti")
-    lookup = as_lookup(withheld)
+    lookup = sized_for_join(withheld)
     pairs = (
         _tiled_counts(rest, tile_items)
         .join(lookup.toDF("item_a", "widest_a"), "item_a", "left")

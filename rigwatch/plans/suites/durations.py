@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigwatch.defaults import TODAY, WEEK_DAYS
-from rigwatch.functions.rates import denoised
+from rigwatch.functions.rates import denoised, weighted_deviation
 from rigwatch.operators.joins import join_groups, sized_for_join, stacked
 from rigwatch.operators.percentiles import exact_percentiles
 from rigwatch.plans.suites.periods import last_two_periods
@@ -70,9 +70,8 @@ def _clip_limits(kept: DataFrame, deviations: float) -> DataFrame:
     """Each group's current figures, and the narrower range from ``low`` to ``high`` that the next pass keeps."""
     duration, runs = F.col("duration_seconds"), F.col("runs")
     mean = F.sum(duration * runs) / F.sum(runs)
-    variance = F.greatest(F.sum(duration * duration * runs) / F.sum(runs) - mean * mean, F.lit(0.0))
     varies = F.min(duration) < F.max(duration)
-    reach = F.when(varies, deviations * F.sqrt(variance)).otherwise(0.0)
+    reach = F.when(varies, deviations * weighted_deviation(duration, runs)).otherwise(0.0)
     low, high = mean - reach - _CLIP_SLACK_SECONDS, mean + reach + _CLIP_SLACK_SECONDS
     return kept.groupBy(*SUITE_ON_DEVICE).agg(
         F.coalesce(F.max("run_count"), F.sum(runs)).alias("run_count"),

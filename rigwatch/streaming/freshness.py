@@ -37,12 +37,21 @@ class FreshnessMonitor:
     """Feeds a live store like the main job, and records below ``path`` how long that takes.
 
     A build's latency has two parts: its wait at the broker until a batch picks it up, and the
-    measured time that the batch then needs to reach the store.
+    measured time that the batch then needs to reach the store. A slow batch logs a warning at once.
+    A stale view has no batches to notice it, so poll :meth:`report` for that.
     """
 
-    def __init__(self, spark: SparkSession, store: DeviceStore, path: str, clock: Clock = utc_now):
+    def __init__(
+        self,
+        spark: SparkSession,
+        store: DeviceStore,
+        path: str,
+        clock: Clock = utc_now,
+        slow_after: timedelta = SLOW_AFTER,
+    ):
         self._store = store
         self._clock = clock
+        self._slow_seconds = slow_after.total_seconds()
         self._checkpoint = f"{path}/checkpoint"
         self._timings = BatchLog(spark, f"{path}/timings", _TIMINGS, ["window_start", *DEVICE])
 
@@ -54,7 +63,7 @@ class FreshnessMonitor:
         """Drain a retained log, taking each message as picked up by the first trigger after it came."""
         return self._start(messages, period_end("received_at", every), DRAIN)
 
-    def report(self, slow_after: timedelta = SLOW_AFTER, stale_after: timedelta = STALE_AFTER) -> DataFrame:
+    def report(self, stale_after: timedelta = STALE_AFTER) -> DataFrame:
         """Latency and age for each device and for the whole view, with an ``alert`` of ``stale``, ``slow`` or null."""
         publishing = F.col("publish_seconds")
         total_latency = F.sum(F.col("total_wait_seconds") + F.col("build_count") * publishing)
@@ -69,7 +78,7 @@ class FreshnessMonitor:
         devices = timings.groupBy(F.lit("device").alias("scope"), *DEVICE).agg(*figures)
         view = timings.agg(F.lit("view").alias("scope"), *figures)
         is_stale = F.isnull("age_seconds") | (F.col("age_seconds") > stale_after.total_seconds())
-        alert = F.when(is_stale, "stale").when(F.col("max_latency_seconds") > slow_after.total_seconds(), "slow")
+        alert = F.when(is_stale, "stale").when(F.col("max_latency_seconds") > self._slow_seconds, "slow")
         return stacked(devices, view).withColumn("alert", alert)
 
     def _start(self, messages: DataFrame, picked_up_at: Column, every: Trigger) -> StreamingQuery:
@@ -88,13 +97,18 @@ class FreshnessMonitor:
         started = time.monotonic()
         minutes = checkpointed(batch)
         self._store.upsert(minutes, self._clock())
-        self._timings.write(minutes.withColumn("publish_seconds", F.lit(time.monotonic() - started)), batch_id)
+        publish_seconds = time.monotonic() - started
+        self._timings.write(minutes.withColumn("publish_seconds", F.lit(publish_seconds)), batch_id)
+
+        latency = (minutes.agg(F.max("max_wait_seconds")).first()[0] or 0) + publish_seconds
+        if latency > self._slow_seconds:
+            log.warning("live freshness: builds of batch %d took up to %.0f seconds to show", batch_id, latency)
 
 
 def log_alerts(report: DataFrame) -> None:
     """Warn once for each kind of alert in a freshness report."""
     for scope, alert, count in report.dropna(subset="alert").groupBy("scope", "alert").count().collect():
-        log.warning("live freshness: %s is %s", "the whole view" if scope == "view" else f"{count} device(s)", alert)
+        log.warning("live freshness: %s for %s", alert, "the whole view" if scope == "view" else f"{count} device(s)")
 
 
 @job

@@ -20,9 +20,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder} -XX:+UseParallelGC",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.buffer.pageSize": "2m",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",

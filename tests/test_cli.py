@@ -1,6 +1,8 @@
 """The command line, from messages to the dashboard."""
 
+import re
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -27,6 +29,11 @@ def test_list_describes_every_job(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_documentation_lists_every_job():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| \[`(\w+)`", listing, flags=re.MULTILINE)) == list(all_jobs())
+
+
 def test_run_passes_parameters_and_writes_the_result(spark, sample_dir, tmp_path):
     output = str(tmp_path / "leaders")
     cli.main(["run", "serve_flaky_leaderboard", sample_dir, "--set", "limit=3", "--output", output])

@@ -23,7 +23,12 @@ def stubborn_dir(tmp_path_factory):
     """Durations that shed one outlier per pass for longer than the limit, and queue times with nested steps."""
     rng = random.Random(9)
     runs = [run("10:00", duration_seconds=seconds) for seconds in [100.1] * 50 + [200.0 * 5**n for n in range(13)]]
-    runs += [run("10:00", suite="On the limit", duration_seconds=seconds) for seconds in [60.1] * 9 + [70.3]]
+    # Beside nine equal runs, a tenth always lies exactly three deviations out.
+    runs += [
+        run("10:00", suite=f"On the limit at {usual}", duration_seconds=seconds)
+        for usual in (60.1, 20_000.1, 50_000.3, 80_000.7, 90_000.9)
+        for seconds in [usual] * 9 + [usual + 0.1]
+    ]
     levels = [10] * 6 + [12] * 3 + [30] * 7 + [10] * 6 + [80] * 2 + [20] * 4
     builds = [
         build(f"2026-02-{day:02} 10:00", queue_seconds=float(level))

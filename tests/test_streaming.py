@@ -258,9 +258,10 @@ def test_freshness_of_a_replay_adds_the_trigger_wait_and_flags_quiet_devices(spa
     assert 14 < latency["A1"] < 14 + elapsed and 5 < latency["B2"] < 5 + elapsed
 
 
-def test_freshness_of_a_live_stream_notices_a_backlog(spark, feed, tmp_path):
+def test_freshness_of_a_live_stream_notices_a_backlog(spark, feed, tmp_path, caplog):
     store = DeviceStore(spark, str(tmp_path / "live"))
     monitor = FreshnessMonitor(spark, store, str(tmp_path / "freshness"))
     feed(monitor, message(build("12:00"), received_at=utc_now() - timedelta(minutes=2)))
     assert set(rows_of(monitor.report(), "alert")) == {("slow",)}
+    assert "builds of batch 0 took up to" in caplog.text
     assert store.read(utc_now()).count() == 1
