@@ -5,12 +5,13 @@ scanned in parallel; one summary row per slice then carries the figures across t
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rigwatch.functions.columns import named
 from rigwatch.functions.times import floor_divide, period_number
 
 _TIME_PER_SLICE = timedelta(minutes=5)
@@ -24,6 +25,16 @@ class Running:
     value: Column
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
+    direction: Callable[[str], Column] = F.asc
+
+    def from_the_end(self) -> "Running":
+        """The same figure over the rows that follow, instead of those that come before."""
+        return replace(self, direction=F.desc)
+
+    def over(self, value: Column, groups: Sequence[str], order: Sequence[str], include_current: bool) -> Column:
+        """The aggregate of ``value`` as a plain window function."""
+        ordered = Window.partitionBy(*groups).orderBy(*map(self.direction, order))
+        return self.aggregate(value).over(ordered.rowsBetween(Window.unboundedPreceding, 0 if include_current else -1))
 
 
 def running_sum(value: Column) -> Running:
@@ -59,7 +70,6 @@ def with_running(
     figures: Mapping[str, Running],
     *,
     include_current: bool = True,
-    descending: bool = False,
 ) -> DataFrame:
     """Add running ``figures``, taken within each group of ``keys`` in ``order``.
 
@@ -67,32 +77,15 @@ def with_running(
     group one task sees and has no effect on the result. ``rows`` is read twice, so checkpoint it
     first if it is costly to compute.
     """
-    direction = F.desc if descending else F.asc
     sliced = rows.withColumn("_slice", F.struct(*keys, slice_number.alias("_number")))
-
-    earlier_slices = (
-        Window.partitionBy(*(f"_slice.{key}" for key in keys))
-        .orderBy(direction("_slice._number"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried_names = {name: f"_carried_{name}" for name in figures}
-    summaries = sliced.groupBy("_slice").agg(
-        *(figure.aggregate(figure.value).alias(name) for name, figure in figures.items())
-    )
-    carried = summaries.select(
-        "_slice",
-        *(
-            figure.aggregate(F.col(name)).over(earlier_slices).alias(carried_names[name])
-            for name, figure in figures.items()
-        ),
-    )
-
-    earlier_rows = (
-        Window.partitionBy("_slice")
-        .orderBy(*map(direction, order))
-        .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
-    )
-    own = {name: figure.aggregate(figure.value).over(earlier_rows) for name, figure in figures.items()}
-    whole = {name: figure.combine(F.col(carried_names[name]), F.col(name)) for name, figure in figures.items()}
-    scanned = sliced.withColumns(own).join(carried, "_slice", "left").withColumns(whole)
-    return scanned.drop("_slice", *carried_names.values())
+    slice_keys = [f"_slice.{key}" for key in keys]
+    summary, carried, own, whole = {}, {}, {}, {}
+    for name, figure in figures.items():
+        summary[name] = figure.aggregate(figure.value)
+        carried[f"_carried_{name}"] = figure.over(F.col(name), slice_keys, ["_slice._number"], include_current=False)
+        own[name] = figure.over(figure.value, ["_slice"], order, include_current)
+        whole[name] = figure.combine(F.col(f"_carried_{name}"), F.col(name))
+
+    from_other_slices = sliced.groupBy("_slice").agg(*named(summary)).select("_slice", *named(carried))
+    scanned = sliced.withColumns(own).join(from_other_slices, "_slice", "left")
+    return scanned.withColumns(whole).drop("_slice", *carried)

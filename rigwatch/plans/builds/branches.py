@@ -24,10 +24,8 @@ def breakages(builds: DataFrame) -> DataFrame:
         .groupBy(*_BRANCH_ON_DEVICE, "build_ts")
         .agg(F.count_if(~is_true("success")).alias("failures"))
     )
-    next_green = {"recovered_at": running_min(F.when(F.col("failures") == 0, F.col("build_ts")))}
-    scanned = with_running(
-        instants, _BRANCH_ON_DEVICE, ["build_ts"], time_slice("build_ts"), next_green, descending=True
-    )
+    next_green = {"recovered_at": running_min(F.when(F.col("failures") == 0, F.col("build_ts"))).from_the_end()}
+    scanned = with_running(instants, _BRANCH_ON_DEVICE, ["build_ts"], time_slice("build_ts"), next_green)
     stretches = (
         scanned.where(F.col("failures") > 0)
         .groupBy(*_BRANCH_ON_DEVICE, "recovered_at")

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rigwatch.defaults import MAIN_BRANCH, WEEK_DAYS
-from rigwatch.functions.times import DAY, micros
+from rigwatch.functions.rates import sum_where
+from rigwatch.functions.times import DAY, micros, period_number
 from rigwatch.operators.joins import stacked
 from rigwatch.operators.percentiles import exact_percentiles
 from rigwatch.operators.running import running_sum, time_slice, with_running
@@ -38,15 +39,15 @@ def queue_trend(builds: DataFrame, days: int = WEEK_DAYS) -> DataFrame:
 def queue_around_changes(builds: DataFrame, branch: str = MAIN_BRANCH, span: timedelta = DAY) -> DataFrame:
     """A platform's mean queue time in the ``span`` before and after each commit first built on ``branch``.
 
-    Joining commits to the builds around them would be quadratic. Instead, running totals of all
-    builds are read off at three instants per commit, and the periods are their differences.
+    Joining commits to the builds around them would be quadratic. Instead, time is cut into blocks of
+    one span. Any period is then the tail of one block plus the head of the next, and running totals
+    give both at three probed instants per commit.
     """
     dated = builds.dropna(subset=["build_ts", "platform"])
-    # Decimals keep a small difference of two large totals exact.
     waits = (
         dated.where(F.isnotnull("queue_seconds"))
         .groupBy("platform", F.col("build_ts").alias("instant"))
-        .agg(F.count("*").alias("builds"), F.sum("queue_seconds").cast("decimal(38,12)").alias("waited"))
+        .agg(F.count("*").alias("builds"), F.sum("queue_seconds").alias("waited"))
     )
     probes = (
         dated.where((F.col("branch") == branch) & F.isnotnull("commit_sha"))
@@ -55,23 +56,26 @@ def queue_around_changes(builds: DataFrame, branch: str = MAIN_BRANCH, span: tim
         .withColumn("step", F.explode(F.lit([-1, 0, 1]).cast("array<bigint>")))
         .withColumn("instant", F.timestamp_micros(F.unix_micros("changed_at") + F.col("step") * micros(span)))
     )
+    totals = {}
+    for name in ("builds", "waited"):
+        totals[f"head_{name}"] = running_sum(F.col(name))
+        totals[f"tail_{name}"] = running_sum(F.col(name)).from_the_end()
+    timeline = stacked(waits, probes).withColumn("block", period_number("instant", span))
     # A probe has no builds of its own, so it sorts before the builds of its instant.
-    totals = {"builds_so_far": running_sum(F.col("builds")), "waited_so_far": running_sum(F.col("waited"))}
-    timeline = stacked(waits, probes)
-    readings = with_running(timeline, ["platform"], ["instant", "builds"], time_slice("instant"), totals)
+    readings = with_running(timeline, ["platform", "block"], ["instant", "builds"], time_slice("instant"), totals)
 
-    def gain(total: str, step: int) -> Column:
-        start, end = (F.max(F.when(F.col("step") == at, F.col(total))) for at in (step - 1, step))
-        return end - start
+    def in_span(name: str, from_step: int) -> Column:
+        step = F.col("step")
+        return sum_where(step == from_step, f"tail_{name}") + sum_where(step == from_step + 1, f"head_{name}")
 
     changes = (
         readings.where(F.isnotnull("step"))
         .groupBy("platform", "commit_sha", "changed_at")
         .agg(
-            gain("builds_so_far", 0).alias("builds_before"),
-            gain("builds_so_far", 1).alias("builds_after"),
-            F.try_divide(gain("waited_so_far", 0).cast("double"), gain("builds_so_far", 0)).alias("avg_queue_before"),
-            F.try_divide(gain("waited_so_far", 1).cast("double"), gain("builds_so_far", 1)).alias("avg_queue_after"),
+            in_span("builds", -1).alias("builds_before"),
+            in_span("builds", 0).alias("builds_after"),
+            F.try_divide(in_span("waited", -1), in_span("builds", -1)).alias("avg_queue_before"),
+            F.try_divide(in_span("waited", 0), in_span("builds", 0)).alias("avg_queue_after"),
         )
     )
     before, after = F.col("avg_queue_before"), F.col("avg_queue_after")

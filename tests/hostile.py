@@ -76,7 +76,8 @@ def _edge_events() -> list[dict]:
     hour_apart = [build(f"2026-02-20 {time}", hardware="edge") for time in ("10:30", "11:30", "12:30:00.000001")]
     equally_bad = [build("2026-02-21 10:00", hardware=name, success=False) for name in ("A1", "B2", "B2")]
     tied_greens = [build("2026-02-22 10:00", branch="tied", commit_sha=sha) for sha in ("g2", "g1")]
-    after_the_tie = build("2026-02-25 10:00", branch="tied", commit_sha="g1", success=False)
+    tied_greens.append(build("2026-02-25 10:00", branch="tied", commit_sha="g1", success=False))
+    absurd_wait = build("2026-02-26 10:00", queue_seconds=1e30)
     about_to_expire = [
         build(f"2026-03-17 {time}", hardware=f"last at {time}") for time in ("10:59:59.999999", "11:00", "12:00")
     ]
@@ -87,7 +88,7 @@ def _edge_events() -> list[dict]:
         for suite, builds in (("Often", 200), ("Seldom", 2))
         for number in range(builds)
     ]
-    return [*hour_apart, *equally_bad, *tied_greens, after_the_tie, *about_to_expire, *undated, *barely_linked]
+    return [*hour_apart, *equally_bad, *tied_greens, absurd_wait, *about_to_expire, *undated, *barely_linked]
 
 
 def _edge_corrections() -> list[dict]:

@@ -64,8 +64,9 @@ def test_running_figures_equal_a_plain_window_for_any_slice_width(table, width,
     odd = F.when(F.col("number") % 2 == 1, F.col("number"))
     figures = {"total": running_sum(odd), "high": running_max(F.col("value")), "low": running_min(F.col("value"))}
     slices = floor_divide(F.col("number"), width)
-    options = {"include_current": include_current, "descending": descending}
-    sliced = with_running(table, ["key"], ["number"], slices, figures, **options)
+    if descending:
+        figures = {name: figure.from_the_end() for name, figure in figures.items()}
+    sliced = with_running(table, ["key"], ["number"], slices, figures, include_current=include_current)
 
     order = F.desc("number") if descending else "number"
     so_far = Window.partitionBy("key").orderBy(order).rowsBetween(Window.unboundedPreceding, include_current - 1)
