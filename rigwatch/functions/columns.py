@@ -1,10 +1,16 @@
-"""Helpers for lists of columns."""
+"""Helpers for any column."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """Each column under its key, for ``select``, ``groupBy`` or ``agg``."""
     return [column.alias(name) for name, column in columns.items()]
+
+
+def computed_once(costly: Column) -> Column:
+    """The same value, kept from being copied into later filters: they cannot move below a generator."""
+    return F.explode(F.array(costly))

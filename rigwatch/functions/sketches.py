@@ -1,0 +1,13 @@
+"""Aggregates of fixed size that steer how work is divided. No result depends on their accuracy."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+MAX_HOT_VALUES = 200
+
+
+def hot_values(value: Column) -> Column:
+    """Aggregate: an array of the values that each fill more than ``1 / MAX_HOT_VALUES`` of the rows."""
+    most_frequent = F.call_function("approx_top_k", value, F.lit(MAX_HOT_VALUES), F.lit(10 * MAX_HOT_VALUES))
+    enough = F.count("*") / MAX_HOT_VALUES + 1
+    return F.filter(most_frequent, lambda entry: entry["item"].isNotNull() & (entry["count"] >= enough))["item"]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from rigwatch.functions.columns import computed_once, named
 from rigwatch.functions.wire import event_json, event_time, json_values, only_element, topic_name, utf8_text
 from rigwatch.schema import EVENT_COLUMNS, EVENT_SCHEMA
 
@@ -20,13 +21,12 @@ def decode_events(messages: DataFrame, fields: Sequence[str] = EVENT_COLUMNS, ke
         [StructField(name, StringType()) if name == "timestamp" else EVENT_SCHEMA[name] for name in fields]
     )
     text = utf8_text(F.col("msg_value"))
-    # Filters cannot move below a generator, so a message is parsed once however many of them follow.
-    parsed = messages.withColumn("_values", F.explode(F.array(json_values(text, wire_schema))))
+    parsed = messages.withColumn("_values", computed_once(json_values(text, wire_schema)))
     event = only_element(F.col("_values"))
     columns = {name: event[name] for name in fields}
     if "timestamp" in columns:
         columns["timestamp"] = event_time(columns["timestamp"], text)
-    return parsed.select(*keep, *(column.alias(name) for name, column in columns.items()))
+    return parsed.select(*keep, *named(columns))
 
 
 def decode_events_of_type(

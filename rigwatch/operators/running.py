@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rigwatch.functions.columns import named
-from rigwatch.functions.times import floor_divide, period_number
+from rigwatch.functions.sketches import hot_values
+from rigwatch.functions.times import SECOND, floor_divide, period_start
 
 _TIME_PER_SLICE = timedelta(minutes=5)
 _NUMBERS_PER_SLICE = 16_384
@@ -52,9 +53,14 @@ def running_min(value: Column) -> Running:
     return Running(value, F.min, F.least)
 
 
-def time_slice(instant: Column | str) -> Column:
-    """Slices for rows in time order. Merge the rows of each instant first; a slice's width then bounds its size."""
-    return period_number(instant, _TIME_PER_SLICE)
+def time_slice(events: DataFrame, instant: str) -> Column:
+    """Slices for rows in time order: five minutes long, or one second where these ``events`` come in a burst.
+
+    Merge the rows of each instant first. A second then has a million rows at most, whatever the burst.
+    """
+    period = period_start(instant, _TIME_PER_SLICE)
+    bursts = events.agg(hot_values(F.unix_micros(period))).first()[0]
+    return F.when(F.unix_micros(period).isin(bursts), period_start(instant, SECOND)).otherwise(period)
 
 
 def sequence_slice(number: str) -> Column:

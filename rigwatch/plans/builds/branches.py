@@ -25,7 +25,7 @@ def breakages(builds: DataFrame) -> DataFrame:
         .agg(F.count_if(~is_true("success")).alias("failures"))
     )
     next_green = {"recovered_at": running_min(F.when(F.col("failures") == 0, F.col("build_ts"))).from_the_end()}
-    scanned = with_running(instants, _BRANCH_ON_DEVICE, ["build_ts"], time_slice("build_ts"), next_green)
+    scanned = with_running(instants, _BRANCH_ON_DEVICE, ["build_ts"], time_slice(builds, "build_ts"), next_green)
     stretches = (
         scanned.where(F.col("failures") > 0)
         .groupBy(*_BRANCH_ON_DEVICE, "recovered_at")
@@ -52,7 +52,8 @@ def last_green_builds(builds: DataFrame) -> DataFrame:
         .agg(F.min("commit_sha").alias("commit_sha"))
     )
     last_green = {"green": running_max(F.when(F.col("is_green"), F.struct("build_ts", "commit_sha")))}
-    scanned = with_running(steps, _BRANCH_ON_DEVICE, ["build_ts", "is_green"], time_slice("build_ts"), last_green)
+    slices = time_slice(builds, "build_ts")
+    scanned = with_running(steps, _BRANCH_ON_DEVICE, ["build_ts", "is_green"], slices, last_green)
     return scanned.where(~F.col("is_green")).select(
         "failure.event_id",
         "build_ts",

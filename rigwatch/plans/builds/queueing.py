@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rigwatch.defaults import MAIN_BRANCH, WEEK_DAYS
 from rigwatch.functions.rates import sum_where
-from rigwatch.functions.times import DAY, micros, period_number
+from rigwatch.functions.times import DAY, micros, period_number, shifted
 from rigwatch.operators.joins import stacked
 from rigwatch.operators.percentiles import exact_percentiles
 from rigwatch.operators.running import running_sum, time_slice, with_running
@@ -16,6 +16,7 @@ from rigwatch.registry import job
 from rigwatch.workspace import checkpointed
 
 _LEAST_COMPARABLE_SECONDS = 0.001
+_PROBE_STEPS = [-1, 0, 1]
 
 
 def queue_trend(builds: DataFrame, days: int = WEEK_DAYS) -> DataFrame:
@@ -53,7 +54,7 @@ def queue_around_changes(builds: DataFrame, branch: str = MAIN_BRANCH, span: tim
         dated.where((F.col("branch") == branch) & F.isnotnull("commit_sha"))
         .groupBy("platform", "commit_sha")
         .agg(F.min("build_ts").alias("changed_at"))
-        .withColumn("step", F.explode(F.lit([-1, 0, 1]).cast("array<bigint>")))
+        .withColumn("step", F.explode(F.lit(_PROBE_STEPS).cast("array<bigint>")))
         .withColumn("instant", F.timestamp_micros(F.unix_micros("changed_at") + F.col("step") * micros(span)))
     )
     totals = {}
@@ -61,8 +62,10 @@ def queue_around_changes(builds: DataFrame, branch: str = MAIN_BRANCH, span: tim
         totals[f"head_{name}"] = running_sum(F.col(name))
         totals[f"tail_{name}"] = running_sum(F.col(name)).from_the_end()
     timeline = stacked(waits, probes).withColumn("block", period_number("instant", span))
+    probed_times = F.explode(F.array(*(shifted("build_ts", step * span) for step in _PROBE_STEPS)))
+    slices = time_slice(dated.select(probed_times.alias("instant")), "instant")
     # A probe has no builds of its own, so it sorts before the builds of its instant.
-    readings = with_running(timeline, ["platform", "block"], ["instant", "builds"], time_slice("instant"), totals)
+    readings = with_running(timeline, ["platform", "block"], ["instant", "builds"], slices, totals)
 
     def in_span(name: str, from_step: int) -> Column:
         step = F.col("step")

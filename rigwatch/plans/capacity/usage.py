@@ -1,5 +1,6 @@
 """When devices were occupied. An event is stamped at the end of its run, so the run reaches back from there."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -7,7 +8,8 @@ from pyspark.sql import functions as F
 
 from rigwatch.defaults import HISTORY_START, TODAY
 from rigwatch.functions.rates import sum_where
-from rigwatch.functions.times import DAY, EPOCH, HOUR, MINUTE, SECOND, floor_divide, micros, midnight, utc_date
+from rigwatch.functions.times import DAY, EPOCH, HOUR, SECOND, floor_divide, micros, midnight, utc_date
+from rigwatch.operators.running import time_slice
 from rigwatch.registry import job
 from rigwatch.schema import BUILD, DEVICE, TEST_RUN
 from rigwatch.sources.dataset import fleet_events
@@ -21,33 +23,27 @@ def peak_concurrency(events: DataFrame, first: date, last: date) -> DataFrame:
     """The most runs under way at once per device and date, and when that was first reached.
 
     Each run adds 1 when it starts and takes it away when it ends. The changes are summed within
-    each minute in parallel; a day's peak then follows from each minute's own peak and net change.
+    slices of time in parallel; a day's peak then follows from each slice's own peak and net change.
     """
-    device_day = [*DEVICE, "period_start"]
+    device_day = [*DEVICE, "run_date"]
     edges = F.array(
-        F.struct(F.col("start").alias("instant"), F.lit(1).alias("change")),
-        F.struct(F.col("end").alias("instant"), F.lit(-1).alias("change")),
+        F.struct(F.timestamp_micros("start").alias("instant"), F.lit(1).alias("change")),
+        F.struct(F.timestamp_micros("end").alias("instant"), F.lit(-1).alias("change")),
     )
-    changes = (
-        _split_into_periods(_run_spans(events), DAY, first, last)
-        .select(*device_day, F.inline(edges))
-        .groupBy(*device_day, "instant")
+    run_date = utc_date(F.timestamp_micros("period_start")).alias("run_date")
+    changes = _split_into_periods(_run_spans(events), DAY, first, last).select(*DEVICE, run_date, F.inline(edges))
+
+    in_slice = Window.partitionBy(*device_day, "slice").orderBy("instant").rowsBetween(Window.unboundedPreceding, 0)
+    levels = (
+        changes.groupBy(*device_day, "instant")
         .agg(F.sum("change").alias("change"))
-        .withColumn("minute", floor_divide(F.col("instant"), micros(MINUTE)))
-    )
-    in_minute = Window.partitionBy(*device_day, "minute").orderBy("instant").rowsBetween(Window.unboundedPreceding, 0)
-    minutes = (
-        changes.withColumn("level", F.sum("change").over(in_minute))
-        .groupBy(*device_day, "minute")
-        .agg(F.sum("change").alias("change"), F.max("level").alias("level"), _first_at_peak().alias("instant"))
+        .withColumn("slice", time_slice(changes, "instant"))
+        .withColumn("level", F.sum("change").over(in_slice))
     )
-    level_at_start = F.sum("change").over(Window.partitionBy(*device_day).orderBy("minute")) - F.col("change")
-    days = (
-        minutes.withColumn("level", level_at_start + F.col("level"))
-        .groupBy(*device_day)
-        .agg(F.max("level").alias("peak_runs"), F.timestamp_micros(_first_at_peak()).alias("peak_at"))
-    )
-    return days.select(*DEVICE, utc_date(F.timestamp_micros("period_start")).alias("run_date"), "peak_runs", "peak_at")
+    level_at_start = F.sum("change").over(Window.partitionBy(*device_day).orderBy("slice")) - F.col("change")
+    slice_peaks = _peaks(levels, [*device_day, "slice"]).withColumn("level", level_at_start + F.col("level"))
+    day_peaks = _peaks(slice_peaks, device_day)
+    return day_peaks.select(*device_day, F.col("level").alias("peak_runs"), F.col("instant").alias("peak_at"))
 
 
 def hourly_time(events: DataFrame, first: date, last: date) -> DataFrame:
@@ -93,9 +89,12 @@ def _clipped(spans: DataFrame, start: Column, end: Column) -> DataFrame:
     return spans.withColumns({"start": F.greatest("start", start), "end": F.least("end", end)})
 
 
-def _first_at_peak() -> Column:
-    """Aggregate: the earliest instant with the highest level."""
-    return F.max_by("instant", F.struct("level", -F.col("instant")))
+def _peaks(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's net ``change``, its highest ``level`` and the first ``instant`` at that level."""
+    first_at_peak = F.max_by("instant", F.struct("level", -F.unix_micros("instant")))
+    return levels.groupBy(*keys).agg(
+        F.sum("change").alias("change"), F.max("level").alias("level"), first_at_peak.alias("instant")
+    )
 
 
 @job

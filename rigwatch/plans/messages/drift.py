@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rigwatch.functions.columns import computed_once
 from rigwatch.functions.wire import json_type, marked_objects, only_element, utf8_text
 from rigwatch.registry import job
 from rigwatch.schema import EVENT_COLUMNS, EVENT_SCHEMA
@@ -13,7 +14,7 @@ _JSON_TYPE_OF = {"string": "string", "timestamp": "string", "double": "number",
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """Each top-level field name and JSON type in use, rated ``expected``, ``mistyped`` or ``unknown``."""
-    parsed = messages.withColumn("objects", F.explode(F.array(marked_objects(utf8_text(F.col("msg_value"))))))
+    parsed = messages.withColumn("objects", computed_once(marked_objects(utf8_text(F.col("msg_value")))))
     fields = parsed.select("received_at", F.inline(_last_entries(only_element(F.col("objects")))))
     seen = fields.groupBy(F.substr("key", F.lit(2)).alias("field_name"), json_type(F.col("value")).alias("json_type"))
     return seen.agg(

@@ -87,9 +87,9 @@ def outcome_flips(events: DataFrame) -> DataFrame:
 def _flips(runs: DataFrame) -> DataFrame:
     """One row per change of outcome within a series. At equal times, failures come first."""
     order = ["timestamp", "passed"]
-    steps = runs.select(*_SERIES, *order).distinct()
+    steps = checkpointed(runs.select(*_SERIES, *order).distinct())
     previous = {"previous": running_max(F.struct(*order))}
-    scanned = with_running(steps, _SERIES, order, time_slice("timestamp"), previous, include_current=False)
+    scanned = with_running(steps, _SERIES, order, time_slice(steps, "timestamp"), previous, include_current=False)
     return scanned.where(F.col("previous.passed") != F.col("passed")).select("suite", F.lit(1).alias("flip_count"))
 
 

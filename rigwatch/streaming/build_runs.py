@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rigwatch.defaults import LATENESS, LIVE_TRIGGER
 from rigwatch.functions.columns import named
+from rigwatch.functions.sketches import hot_values
 from rigwatch.functions.times import EPOCH, HOUR, SECOND, shifted
 from rigwatch.operators.codec import decode_events_of_type
 from rigwatch.registry import job
@@ -55,19 +56,14 @@ class Lanes:
     count: int = 1
 
     @classmethod
-    def for_log(cls, messages: DataFrame, max_ids: int = 200) -> "Lanes":
-        """Lanes for the ids that each make up more than ``1 / max_ids`` of a retained log's messages.
+    def for_log(cls, messages: DataFrame) -> "Lanes":
+        """Lanes for the ids that are hot in a retained log. A text search finds them well enough."""
 
-        This only steers the work, so a text search and a fixed-size sketch are exact enough.
-        """
+        def hot_ids(name: str) -> Column:
+            found = F.regexp_extract(F.col("msg_value").cast("string"), rf'"{name}"\s*:\s*"([^"]{{1,256}})"', 1)
+            return F.array_remove(hot_values(found), "")
 
-        def frequent(name: str) -> Column:
-            value = F.regexp_extract(F.col("msg_value").cast("string"), rf'"{name}"\s*:\s*"([^"]{{1,256}})"', 1)
-            top = F.call_function("approx_top_k", value, F.lit(max_ids))
-            enough = F.count("*") / max_ids + 1
-            return F.filter(top, lambda entry: (entry["item"] != "") & (entry["count"] >= enough))["item"]
-
-        tested, resent = messages.agg(frequent("build_event_id"), frequent("event_id")).first()
+        tested, resent = messages.agg(hot_ids("build_event_id"), hot_ids("event_id")).first()
         return cls(tested, sorted(set(resent) - set(tested)), 4 * messages.sparkSession.sparkContext.defaultParallelism)
 
     def assign(self, build_id: str, *, to_runs: bool) -> Column:

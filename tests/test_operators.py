@@ -16,7 +16,7 @@ from rigwatch.operators.joins import BROADCAST_LIMIT_SETTING, as_lookup, join_gr
 from rigwatch.operators.overlap import shared_groups
 from rigwatch.operators.percentiles import exact_percentiles, histogram_percentiles
 from rigwatch.operators.ranking import nulls_last, top_rows_per_group, with_group_position, with_position
-from rigwatch.operators.running import running_max, running_min, running_sum, with_running
+from rigwatch.operators.running import running_max, running_min, running_sum, time_slice, with_running
 from rigwatch.operators.sessions import time_slots, with_session_start
 from rigwatch.operators.shapes import Shape, ShapeError
 from rigwatch.session import configured
@@ -74,6 +74,14 @@ def test_running_figures_equal_a_plain_window_for_any_slice_width(table, width,
     assert_rows(sliced, table.select("*", *plain))
 
 
+def test_time_slices_keep_their_order_and_split_a_burst(spark):
+    a_third_in_one_minute = F.when(F.col("id") % 3 == 0, 600_000 + F.col("id") / 500).otherwise(F.col("id") * 40)
+    events = spark.range(30_000).select(F.timestamp_seconds(a_third_in_one_minute).alias("time"))
+    slices = [number for (number,) in rows_of(events.orderBy("time").select(time_slice(events, "time")))]
+    assert slices == sorted(slices)
+    assert max(Counter(slices).values()) < 200 and len(set(slices)) < 4100
+
+
 def test_positions_run_on_across_partitions(spark, table, samples):
     with configured(spark, KEEP_PARTITIONS):
         ranked = with_position(table, [*nulls_last("key"), F.desc("number")])
