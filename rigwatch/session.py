@@ -1,7 +1,8 @@
 """Session set-up. No result depends on these settings, the session's time zone included."""
 
+import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,10 @@ RECOMMENDED_SETTINGS = {
 # Spark's default Parquet encoding of timestamps has no usable statistics, so time filters could skip nothing.
 PRUNABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# Per session and setting: the caller's own value, then those of the blocks that are running, on any thread.
+_overrides: dict[tuple[SparkSession, str], list[str | None]] = {}
+_overriding = threading.Lock()
+
 
 def build_session(name: str = "rigwatch", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; master and resources come from ``spark-submit``."""
@@ -40,15 +45,28 @@ def lasting_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put back what the caller had."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
+    """Apply SQL settings for the length of a block. The caller's own come back when the last such block ends."""
+    with ExitStack() as applied:
         for name, value in settings.items():
-            spark.conf.set(name, value)
+            applied.enter_context(_overridden(spark, name, value))
+        yield
+
+
+@contextmanager
+def _overridden(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    with _overriding:
+        before = spark.conf.get(name, None)
+        spark.conf.set(name, value)
+        values = _overrides.setdefault((spark, name), [before])
+        values.append(value)
+    try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
+        with _overriding:
+            del values[values.index(value, 1)]
+            if len(values) == 1:
+                del _overrides[spark, name]
+            if values[-1] is None:
                 spark.conf.unset(name)
             else:
-                spark.conf.set(name, value)
+                spark.conf.set(name, values[-1])

@@ -1,6 +1,7 @@
 """Warehouse tables and views in Spark's catalog."""
 
 import json
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,9 @@ from rigwatch.session import PRUNABLE_TIMESTAMPS, configured
 from rigwatch.sources.files import absolute
 from rigwatch.workspace import shared_folder, unique_name
 
+# A catalog change takes several statements, which jobs on other threads must not come between.
+_changing = threading.RLock()
+
 
 @dataclass(frozen=True)
 class Partitions:
@@ -75,27 +79,22 @@ class Schema:
             return Buckets(details["bucket_columns"][0], details["num_buckets"])
         return None
 
-    def attach_table(self, table: str, folder: str, columns: StructType, layout: Layout = None) -> None:
-        """Make the Parquet files in ``folder`` the content of a table, without copying them."""
-        self.create()
-        name, is_partitioned = self.qualified(table), isinstance(layout, Partitions)
-        if not is_partitioned and self._differs_only_in_files(table, columns, layout):
-            self.spark.sql(f"ALTER TABLE {name} SET {self._location(folder)}")
-            return
-        declared = ", ".join(f"{_quoted(column.name)} {column.dataType.simpleString()}" for column in columns)
-        arranged = layout.clause() if layout else ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"CREATE TABLE {name} ({declared}) USING parquet {arranged} {self._location(folder)}")
-        if is_partitioned:
-            self.spark.catalog.recoverPartitions(name)
+    def attach_table(self, table: str, folder: str, columns: StructType, layout: Layout = None) -> DataFrame:
+        """Make the Parquet files in ``folder`` the content of a table without copying them, and return its rows."""
+        with _changing:
+            self.create()
+            if not isinstance(layout, Partitions) and self._differs_only_in_files(table, columns, layout):
+                self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET {self._location(folder)}")
+            else:
+                self._declare(self.qualified(table), folder, columns, layout)
+            return self.read(table)
 
     def replace_table(self, table: str, rows: DataFrame, layout: Layout = None) -> DataFrame:
         """Make ``rows`` the whole content of a table, and return them as read back."""
         folder = f"{self._folder()}/{unique_name(table)}"
         with configured(self.spark, PRUNABLE_TIMESTAMPS):
             self._write(rows, folder, layout)
-        self.attach_table(table, folder, rows.schema, layout)
-        return self.read(table).select(*rows.columns)
+        return self.attach_table(table, folder, rows.schema, layout).select(*rows.columns)
 
     def replace_partitions(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace only the partitions for which ``rows`` has rows, and return the whole table."""
@@ -108,9 +107,18 @@ class Schema:
 
     def replace_view(self, view: str, query: str) -> DataFrame:
         """Publish a query as a view that other sessions see too, and return its rows."""
-        self.create()
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {query}")
-        return self.read(view)
+        with _changing:
+            self.create()
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {query}")
+            return self.read(view)
+
+    def _declare(self, name: str, folder: str, columns: StructType, layout: Layout) -> None:
+        declared = ", ".join(f"{_quoted(column.name)} {column.dataType.simpleString()}" for column in columns)
+        arranged = layout.clause() if layout else ""
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"CREATE TABLE {name} ({declared}) USING parquet {arranged} {self._location(folder)}")
+        if isinstance(layout, Partitions):
+            self.spark.catalog.recoverPartitions(name)
 
     def _write(self, rows: DataFrame, folder: str, layout: Layout) -> None:
         match layout:

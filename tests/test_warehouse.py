@@ -2,6 +2,7 @@
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -74,6 +75,12 @@ def test_a_table_can_change_its_columns_and_layout(spark, schema):
     assert_rows(schema.replace_table("sample", wider.select("label", "id")), wider.select("label", "id"))
 
 
+def test_threads_that_replace_one_table_each_read_back_their_own_rows(spark, schema):
+    with ThreadPoolExecutor(6) as threads:
+        tables = list(threads.map(lambda size: schema.replace_table("shared", spark.range(size)), range(6)))
+    assert [table.count() for table in tables] == list(range(6))
+
+
 def test_a_failed_merge_leaves_the_table_readable_and_a_repeated_one_changes_no_event(spark, schema, hostile_dir):
     before = rows_of(write_current(schema, "current", fleet_events(spark, hostile_dir)))
     landed = landed_events(spark, hostile_dir)
