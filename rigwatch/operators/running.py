@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rigwatch.functions.columns import named
-from rigwatch.functions.sketches import hot_values
 from rigwatch.functions.times import SECOND, floor_divide, period_start
+from rigwatch.operators.sketches import hot_values
 
 _TIME_PER_SLICE = timedelta(minutes=5)
 _NUMBERS_PER_SLICE = 16_384
@@ -59,7 +59,7 @@ def time_slice(events: DataFrame, instant: str) -> Column:
     Merge the rows of each instant first. A second then has a million rows at most, whatever the burst.
     """
     period = period_start(instant, _TIME_PER_SLICE)
-    bursts = events.agg(hot_values(F.unix_micros(period))).first()[0]
+    (bursts,) = hot_values(events, F.unix_micros(period))
     return F.when(F.unix_micros(period).isin(bursts), period_start(instant, SECOND)).otherwise(period)
 
 

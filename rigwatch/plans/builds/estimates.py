@@ -1,11 +1,12 @@
 """Cheaper, approximate figures for long histories, from sketches of bounded size."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigwatch.defaults import WEEK_DAYS
 from rigwatch.functions.rates import share
 from rigwatch.functions.times import week_start
+from rigwatch.operators.sketches import merged_in_two_levels
 from rigwatch.operators.trailing import spread_over_following_days
 from rigwatch.plans.warehouse.names import MART_SCHEMA
 from rigwatch.plans.warehouse.staging import staged_builds
@@ -34,15 +35,15 @@ def approximate_build_health(builds: DataFrame) -> DataFrame:
 def daily_duration_sketches(builds: DataFrame) -> DataFrame:
     """One mergeable KLL sketch of build durations per date and platform; about 20 kB at most."""
     timed = builds.dropna(subset=["build_ts", "duration_seconds"])
-    return timed.groupBy("build_date", "platform").agg(
-        F.count("*").alias("build_count"), F.kll_sketch_agg_double("duration_seconds", _KLL_SIZE).alias("sketch")
-    )
+    sketch = F.kll_sketch_agg_double("duration_seconds", _KLL_SIZE)
+    figures = {"build_count": (F.count("*"), F.sum), "sketch": (sketch, _merged_durations)}
+    return merged_in_two_levels(timed, ["build_date", "platform"], figures)
 
 
 def weekly_quantiles(sketches: DataFrame) -> DataFrame:
     """Each platform's weekly duration quantiles, from the daily sketches alone."""
     weeks = sketches.groupBy(week_start("build_date").alias("week_start"), "platform").agg(
-        F.sum("build_count").alias("build_count"), F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch")
+        F.sum("build_count").alias("build_count"), _merged_durations("sketch").alias("sketch")
     )
     quantiles = {name: F.kll_sketch_get_quantile_double("sketch", F.lit(rank)) for name, rank in _QUANTILES.items()}
     return weeks.withColumns(quantiles).drop("sketch")
@@ -56,23 +57,32 @@ def trailing_activity(builds: DataFrame, days: int = WEEK_DAYS) -> DataFrame:
     """
     keys = ["platform", "build_date"]
     counted = {"active_commits": "commit_sha", "active_branches": "branch"}
-    sketches = [
-        F.theta_sketch_agg(F.nullif(column, F.lit("")), _THETA_LOG_ENTRIES).alias(name)
+    sketches = {
+        name: (F.theta_sketch_agg(F.nullif(column, F.lit("")), _THETA_LOG_ENTRIES), _merged_sets)
         for name, column in counted.items()
-    ]
-    daily = builds.where(F.isnotnull("build_ts")).groupBy(*keys).agg(F.count("*").alias("build_count"), *sketches)
+    }
+    dated = builds.where(F.isnotnull("build_ts"))
+    daily = merged_in_two_levels(dated, keys, {"build_count": (F.count("*"), F.sum), **sketches})
     periods = (
         spread_over_following_days(daily, "build_date", days)
         .groupBy(*keys)
         .agg(
             F.min("days_ago").alias("days_since_build"),
             F.sum("build_count").alias("build_count"),
-            *(F.theta_sketch_estimate(F.theta_union_agg(name, _THETA_LOG_ENTRIES)).alias(name) for name in counted),
+            *(F.theta_sketch_estimate(_merged_sets(name)).alias(name) for name in counted),
         )
     )
     return periods.where(F.col("days_since_build") == 0).drop("days_since_build")
 
 
+def _merged_durations(sketch: str) -> Column:
+    return F.kll_merge_agg_double(sketch, _KLL_SIZE)
+
+
+def _merged_sets(sketch: str) -> Column:
+    return F.theta_union_agg(sketch, _THETA_LOG_ENTRIES)
+
+
 @job
 def approx_daily_build_p95(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the build mart with an estimated p95, for when the exact one costs too much."""

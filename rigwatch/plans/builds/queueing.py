@@ -44,6 +44,27 @@ def queue_around_changes(builds: DataFrame, branch: str = MAIN_BRANCH, span: tim
     one span. Any period is then the tail of one block plus the head of the next, and running totals
     give both at three probed instants per commit.
     """
+
+    def in_span(name: str, from_step: int) -> Column:
+        step = F.col("step")
+        return sum_where(step == from_step, f"tail_{name}") + sum_where(step == from_step + 1, f"head_{name}")
+
+    changes = (
+        _probe_readings(builds, branch, span)
+        .groupBy("platform", "commit_sha", "changed_at")
+        .agg(
+            in_span("builds", -1).alias("builds_before"),
+            in_span("builds", 0).alias("builds_after"),
+            F.try_divide(in_span("waited", -1), in_span("builds", -1)).alias("avg_queue_before"),
+            F.try_divide(in_span("waited", 0), in_span("builds", 0)).alias("avg_queue_after"),
+        )
+    )
+    before, after = F.col("avg_queue_before"), F.col("avg_queue_after")
+    return changes.withColumn("queue_ratio", F.when(before >= _LEAST_COMPARABLE_SECONDS, after / before))
+
+
+def _probe_readings(builds: DataFrame, branch: str, span: timedelta) -> DataFrame:
+    """For each change and ``step`` of spans from it, the builds and waits in the head and the tail of that block."""
     dated = builds.dropna(subset=["build_ts", "platform"])
     waits = (
         dated.where(F.isnotnull("queue_seconds"))
@@ -66,23 +87,7 @@ def queue_around_changes(builds: DataFrame, branch: str = MAIN_BRANCH, span: tim
     slices = time_slice(dated.select(probed_times.alias("instant")), "instant")
     # A probe has no builds of its own, so it sorts before the builds of its instant.
     readings = with_running(timeline, ["platform", "block"], ["instant", "builds"], slices, totals)
-
-    def in_span(name: str, from_step: int) -> Column:
-        step = F.col("step")
-        return sum_where(step == from_step, f"tail_{name}") + sum_where(step == from_step + 1, f"head_{name}")
-
-    changes = (
-        readings.where(F.isnotnull("step"))
-        .groupBy("platform", "commit_sha", "changed_at")
-        .agg(
-            in_span("builds", -1).alias("builds_before"),
-            in_span("builds", 0).alias("builds_after"),
-            F.try_divide(in_span("waited", -1), in_span("builds", -1)).alias("avg_queue_before"),
-            F.try_divide(in_span("waited", 0), in_span("builds", 0)).alias("avg_queue_after"),
-        )
-    )
-    before, after = F.col("avg_queue_before"), F.col("avg_queue_after")
-    return changes.withColumn("queue_ratio", F.when(before >= _LEAST_COMPARABLE_SECONDS, after / before))
+    return readings.where(F.isnotnull("step"))
 
 
 def queue_levels(builds: DataFrame, min_dates: int = 3, min_ratio: float = 1.2) -> DataFrame:

@@ -86,7 +86,7 @@ def sync_raw_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
     lake.append(fleet_events(spark, data_dir))
     sync_raw(spark, lake, table, checkpoint)
-    before = LakeFolder(table.location).read(spark)
+    before = table.read(spark)
 
     lake.append(landed_events(spark, data_dir))
     sync_raw(spark, lake, table, checkpoint)

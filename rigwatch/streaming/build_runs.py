@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rigwatch.defaults import LATENESS, LIVE_TRIGGER
 from rigwatch.functions.columns import named
-from rigwatch.functions.sketches import hot_values
 from rigwatch.functions.times import EPOCH, HOUR, SECOND, shifted
 from rigwatch.operators.codec import decode_events_of_type
+from rigwatch.operators.sketches import hot_values
 from rigwatch.registry import job
 from rigwatch.schema import BUILD, DEVICE, TEST_RUN
 from rigwatch.sources.dataset import message_log
@@ -27,6 +27,7 @@ from rigwatch.streaming.runtime import (
 )
 from rigwatch.workspace import new_folder
 
+_SHORT_TEXT_VALUE = r'\s*:\s*"([^"]{1,256})"'
 _LANES = "much_tested array<string>, much_resent array<string>, count int"
 _MATCHES = {
     "build_event_id": "string",
@@ -58,13 +59,10 @@ class Lanes:
     @classmethod
     def for_log(cls, messages: DataFrame) -> "Lanes":
         """Lanes for the ids that are hot in a retained log. A text search finds them well enough."""
-
-        def hot_ids(name: str) -> Column:
-            found = F.regexp_extract(F.col("msg_value").cast("string"), rf'"{name}"\s*:\s*"([^"]{{1,256}})"', 1)
-            return F.array_remove(hot_values(found), "")
-
-        tested, resent = messages.agg(hot_ids("build_event_id"), hot_ids("event_id")).first()
-        return cls(tested, sorted(set(resent) - set(tested)), 4 * messages.sparkSession.sparkContext.defaultParallelism)
+        text = F.col("msg_value").cast("string")
+        ids = (F.regexp_extract(text, f'"{name}"{_SHORT_TEXT_VALUE}', 1) for name in ("build_event_id", "event_id"))
+        tested, resent = (set(found) - {""} for found in hot_values(messages, *ids))
+        return cls(sorted(tested), sorted(resent - tested), 4 * messages.sparkSession.sparkContext.defaultParallelism)
 
     def assign(self, build_id: str, *, to_runs: bool) -> Column:
         """Generator: the lane or lanes of a run or of a build."""

@@ -38,6 +38,10 @@ class KeyLives(CarriedState):
         """Every life so far, and whether it lasts beyond ``now``."""
         return self.tables().output.withColumn("still_live", F.col("expires_at") > now)
 
+    def live_keys(self, now: datetime) -> DataFrame:
+        """The keys that are in the live view at ``now``."""
+        return self.tables().state.where(F.col("expires_at") > now)
+
     def prepare(self, messages: DataFrame) -> DataFrame:
         """One write per timestamped build, however old the build is."""
         builds = decode_events_of_type(messages, BUILD, ["timestamp", *DEVICE], keep=["received_at"])

@@ -215,6 +215,7 @@ def test_expired_keys_leave_the_live_keys(spark, feed, tmp_path):
     feed(tracker, message(build("09:00"), "10:00"), message(build("09:00", hardware="B2"), "10:00"))
     feed(tracker, message(build("09:00"), "11:00"))
     assert rows_of(tracker.tables().state, "hardware", "live_from") == [("A1", at("11:00"))]
+    assert [tracker.live_keys(utc(now)).count() for now in ("11:59:59", "12:00:00")] == [1, 0]
     assert_rows(
         tracker.lives(utc("11:30")).select("hardware", "expires_at", "still_live"),
         [("A1", at("11:00"), False), ("B2", at("11:00"), False), ("A1", at("12:00"), True)],
