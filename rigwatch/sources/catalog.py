@@ -3,14 +3,18 @@
 import json
 import threading
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rigwatch.session import PRUNABLE_TIMESTAMPS, configured
-from rigwatch.sources.files import absolute
+from rigwatch.sources.files import absolute, matching
 from rigwatch.workspace import shared_folder, unique_name
 
+# How Spark spells a null value in the name of a partition's folder.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 # A catalog change takes several statements, which jobs on other threads must not come between.
 _changing = threading.RLock()
 
@@ -23,11 +27,12 @@ class Partitions:
 
     def clause(self) -> str:
         """How ``CREATE TABLE`` declares this layout."""
-        return f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({_quoted(self.column)})"
+        return f"PARTITIONED BY ({_quoted(self.column)})"
 
-    def gathered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together, so that it gets few files; Spark splits the large ones."""
-        return rows.hint("rebalance", self.column)
+    def naming(self, subfolder: str) -> str:
+        """How ``ALTER TABLE`` names the partition that was written to this subfolder."""
+        value = unquote(subfolder.rpartition("=")[2])
+        return f"PARTITION ({_quoted(self.column)} = {'NULL' if value == _NULL_PARTITION else _literal(value)})"
 
 
 @dataclass(frozen=True)
@@ -49,8 +54,8 @@ Layout = Partitions | Buckets | None
 class Schema:
     """A catalog schema whose tables keep their files below ``root``, by default the shared folder.
 
-    A table is replaced by writing a new folder and then pointing the catalog at it. A write that
-    fails leaves the earlier table as it was, a table may be rebuilt from itself, and running
+    A table or partition is replaced by writing a new folder and then pointing the catalog at it. A
+    write that fails leaves the table as it was, a table may be rebuilt from itself, and running
     readers keep their files. Superseded folders are left to the storage's retention rules.
     """
 
@@ -86,24 +91,25 @@ class Schema:
             if not isinstance(layout, Partitions) and self._differs_only_in_files(table, columns, layout):
                 self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET {self._location(folder)}")
             else:
-                self._declare(self.qualified(table), folder, columns, layout)
+                self._declare(table, folder, columns, layout)
             return self.read(table)
 
     def replace_table(self, table: str, rows: DataFrame, layout: Layout = None) -> DataFrame:
         """Make ``rows`` the whole content of a table, and return them as read back."""
-        folder = f"{self._folder()}/{unique_name(table)}"
-        with configured(self.spark, PRUNABLE_TIMESTAMPS):
-            self._write(rows, folder, layout)
-        return self.attach_table(table, folder, rows.schema, layout).select(*rows.columns)
+        return self.attach_table(table, self._write(table, rows, layout), rows.schema, layout).select(*rows.columns)
 
     def replace_partitions(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace only the partitions for which ``rows`` has rows, and return the whole table."""
-        if self._details(table).get("storage_properties", {}).get("partitionOverwriteMode") != "dynamic":
-            raise ValueError(f"{self.qualified(table)} was not written to be replaced by partition")
-        ordered = self.layout(table).gathered(rows).select(*self.read(table).columns)
-        with configured(self.spark, PRUNABLE_TIMESTAMPS):
-            ordered.write.insertInto(self.qualified(table), overwrite=True)
-        return self.read(table).select(*rows.columns)
+        name, layout = self.qualified(table), self.layout(table)
+        if not isinstance(layout, Partitions):
+            raise ValueError(f"{name} cannot be replaced by partition, as it has none")
+        folder = self._write(table, rows.select(*self.read(table).columns), layout)
+        with _changing:
+            for subfolder in matching(self.spark, f"{folder}/*=*"):
+                partition, location = layout.naming(subfolder), self._location(subfolder)
+                self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} {location}")
+                self.spark.sql(f"ALTER TABLE {name} {partition} SET {location}")
+            return self.read(table).select(*rows.columns)
 
     def replace_view(self, view: str, query: str) -> DataFrame:
         """Publish a query as a view that other sessions see too, and return its rows."""
@@ -112,7 +118,10 @@ class Schema:
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {query}")
             return self.read(view)
 
-    def _declare(self, name: str, folder: str, columns: StructType, layout: Layout) -> None:
+    def _declare(self, table: str, folder: str, columns: StructType, layout: Layout) -> None:
+        name = self.qualified(table)
+        if self.spark.catalog.tableExists(name) and self._details(table)["type"] != "EXTERNAL":
+            raise ValueError(f"{name} is not an external table, and dropping it could delete its files")
         declared = ", ".join(f"{_quoted(column.name)} {column.dataType.simpleString()}" for column in columns)
         arranged = layout.clause() if layout else ""
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
@@ -120,25 +129,29 @@ class Schema:
         if isinstance(layout, Partitions):
             self.spark.catalog.recoverPartitions(name)
 
-    def _write(self, rows: DataFrame, folder: str, layout: Layout) -> None:
-        match layout:
-            case Partitions(column):
-                layout.gathered(rows).write.partitionBy(column).parquet(folder)
-            case Buckets(column, count):
-                # Spark writes buckets only into a table. Dropping that external table leaves its files.
-                self.create()
-                staging = self.qualified(unique_name("staging"))
-                rows.write.bucketBy(count, column).saveAsTable(staging, format="parquet", path=folder)
-                self.spark.sql(f"DROP TABLE {staging}")
-            case None:
-                rows.write.parquet(folder)
+    def _write(self, table: str, rows: DataFrame, layout: Layout) -> str:
+        """Write rows to a new folder, and return its path."""
+        folder = f"{self._folder()}/{unique_name(table)}"
+        with configured(self.spark, PRUNABLE_TIMESTAMPS):
+            match layout:
+                case Partitions(column):
+                    # Rebalancing gives a small partition one file and splits a large one among tasks.
+                    rows.hint("rebalance", column).write.partitionBy(column).parquet(folder)
+                case Buckets(column, count):
+                    # Spark writes buckets only into a table. Dropping that external table leaves its files.
+                    self.create()
+                    staging = self.qualified(unique_name("staging"))
+                    rows.write.bucketBy(count, column).saveAsTable(staging, format="parquet", path=folder)
+                    self.spark.sql(f"DROP TABLE {staging}")
+                case None:
+                    rows.write.parquet(folder)
+        return folder
 
     def _folder(self) -> str:
         return absolute(self.spark, f"{self.root or shared_folder(self.spark)}/{self.name}")
 
     def _location(self, path: str) -> str:
-        escaped = absolute(self.spark, path).replace("\\", "\\\\").replace("'", "\\'")
-        return f"LOCATION '{escaped}'"
+        return f"LOCATION {_literal(absolute(self.spark, path))}"
 
     def _details(self, table: str) -> dict:
         return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(table)} AS JSON").first()[0])
@@ -147,7 +160,7 @@ class Schema:
         """Whether one atomic change of location turns the existing table into the wanted one."""
         return (
             self.spark.catalog.tableExists(self.qualified(table))
-            and self._details(table).get("provider") == "parquet"
+            and self._details(table).items() >= {"type": "EXTERNAL", "provider": "parquet"}.items()
             and self.layout(table) == layout
             and self.read(table).schema.simpleString() == columns.simpleString()
         )
@@ -155,3 +168,7 @@ class Schema:
 
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

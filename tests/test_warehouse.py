@@ -5,6 +5,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -75,6 +76,14 @@ def test_a_table_can_change_its_columns_and_layout(spark, schema):
     assert_rows(schema.replace_table("sample", wider.select("label", "id")), wider.select("label", "id"))
 
 
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, schema):
+    schema.create()
+    spark.range(3).write.saveAsTable(schema.qualified("theirs"))
+    with pytest.raises(ValueError, match="not an external table"):
+        schema.replace_table("theirs", spark.range(1))
+    assert schema.read("theirs").count() == 3
+
+
 def test_threads_that_replace_one_table_each_read_back_their_own_rows(spark, schema):
     with ThreadPoolExecutor(6) as threads:
         tables = list(threads.map(lambda size: schema.replace_table("shared", spark.range(size)), range(6)))
@@ -118,9 +127,11 @@ def test_rolling_forward_any_number_of_days_equals_a_rebuild(spark, hostile_dir,
 def test_one_date_of_the_history_can_be_replaced_alone(spark, schema):
     first, second = date(2026, 3, 1), date(2026, 3, 2)
     runs = [run("2026-03-01 10:00")]
-    schema.replace_table("history", flakiness_history(runs_frame(spark, runs), first, second), Partitions("as_of"))
+    both_days = flakiness_history(runs_frame(spark, runs), first, second)
+    earlier_files = schema.replace_table("history", both_days, Partitions("as_of")).inputFiles()
     history = schema.replace_partitions("history", flakiness_history(runs_frame(spark, runs * 3), second, second))
     assert_rows(history.select("as_of", "total_runs_7d"), [(first, 1), (second, 3)])
+    assert [os.path.exists(unquote(urlparse(path).path)) for path in earlier_files] == [True, True]
 
 
 def test_a_sync_that_stopped_halfway_doubles_no_rows(spark, schema, tmp_path):
