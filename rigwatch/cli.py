@@ -98,7 +98,7 @@ def _refresh(options: argparse.Namespace) -> None:
     """Rebuild the raw table, the staging views and the marts from the lake."""
     spark = build_session("rigwatch-refresh")
     raw, target = (Schema(spark, name, options.root) for name in (RAW_SCHEMA, options.schema))
-    refresh = refresh_warehouse(_lake(options), raw, target, options.today)
+    refresh = refresh_warehouse(_lake(options), raw, target, options.today, copy_lake=not options.in_place)
     if refresh.violations and options.strict:
         raise SystemExit("the marts have nulls in required columns")
 
@@ -187,6 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--once", action="store_true", help="stop when the messages that have arrived are done")
     refresh = add("refresh", _refresh, lake, marts)
     refresh.add_argument("--root", metavar="PATH", required=True, help="the folder for the tables' files")
+    refresh.add_argument("--in-place", action="store_true", help="read the lake where it lies instead of copying it")
     refresh.add_argument("--strict", action="store_true", help="exit with an error if a check finds violations")
     add("dashboard", _dashboard, store, marts, output)
     add("publish", _publish, lake, broker)

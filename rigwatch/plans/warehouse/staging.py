@@ -11,7 +11,7 @@ from rigwatch.registry import job
 from rigwatch.schema import BUILD, EVENT_SCHEMA, TEST_RUN
 from rigwatch.sources.catalog import Schema
 from rigwatch.sources.dataset import event_lake, fleet_events
-from rigwatch.sources.lake import LakeFolder
+from rigwatch.sources.lake import Lake, LakeTable
 
 # A catalog view is stored as SQL text, so the UTC date is spelt out here in SQL.
 _MIDNIGHT = f"unix_micros(timestamp) - pmod(unix_micros(timestamp), {micros(DAY)})"
@@ -82,8 +82,11 @@ def staged_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return RUNS.rows(fleet_events(spark, data_dir))
 
 
-def attach_lake(lake: LakeFolder, raw: Schema) -> str:
-    """Expose a lake folder as a raw table without copying it, and return the table's full name."""
+def attach_lake(lake: Lake, raw: Schema) -> str:
+    """Expose a lake as a raw table without copying it, and return the table's full name."""
+    if isinstance(lake, LakeTable):
+        raw.spark.catalog.refreshTable(lake.name)
+        return lake.name
     raw.attach_table(EXTERNAL_RAW_TABLE, lake.path, EVENT_SCHEMA)
     return raw.qualified(EXTERNAL_RAW_TABLE)
 

@@ -27,8 +27,10 @@ from rigwatch.sources.catalog import Partitions, Schema
 from rigwatch.sources.database import Database
 from rigwatch.sources.dataset import event_lake, fleet_events, landed_events
 from rigwatch.sources.lake import LakeFolder, LakeTable
+from rigwatch.streaming.ingest import start_lake
+from rigwatch.streaming.runtime import DRAIN, run_together
 from rigwatch.workspace import unique_name
-from tests.builders import arrow_table, build, builds_frame, frame, run, runs_frame, utc
+from tests.builders import Inbox, arrow_table, build, builds_frame, frame, message, run, runs_frame, utc
 from tests.comparison import assert_rows, rows_of
 
 TODAY = date(2026, 3, 17)
@@ -67,6 +69,19 @@ def test_a_refresh_sees_a_changed_lake_and_stops_at_a_failed_step(spark, schema,
     assert rows_of(schema.read(BUILD_MART), "build_count") == [(2,)]
 
 
+@pytest.mark.parametrize("as_table", [False, True])
+def test_a_refresh_in_place_follows_a_streamed_lake_without_copying_it(spark, schema, tmp_path, as_table):
+    schema.create()
+    folder, inbox = str(tmp_path / "lake"), Inbox(tmp_path / "inbox")
+    lake = LakeTable(schema.qualified("lake"), location=folder) if as_table else LakeFolder(folder)
+    for builds in (1, 2):
+        inbox.deliver([message(build("12:00:00"))])
+        run_together(start_lake(inbox.source.stream(spark), lake, str(tmp_path / "checkpoint"), DRAIN))
+        refresh = refresh_warehouse(lake, schema, schema, TODAY, copy_lake=False)
+        assert rows_of(refresh.build_mart, "build_count") == [(builds,)]
+    assert not spark.catalog.tableExists(schema.qualified(RAW_TABLE))
+
+
 def test_a_table_can_change_its_columns_and_layout(spark, schema):
     schema.replace_table("sample", spark.range(3))
     with pytest.raises(ValueError, match="by partition"):
