@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rigwatch.defaults import LATENESS, LIVE_TRIGGER
 from rigwatch.functions.rates import build_health, share
-from rigwatch.functions.times import EPOCH, MINUTE, period_start, shifted
+from rigwatch.functions.times import EPOCH, MINUTE, SECOND, shifted
 from rigwatch.operators.codec import decode_events_of_type
 from rigwatch.registry import job
 from rigwatch.schema import BUILD, DEVICE, TEST_RUN
@@ -35,21 +35,21 @@ def windowed(
     A window takes late events until the newest event time has passed its end by ``lateness``; then
     it leaves the stream's state. Events without a time belong to no window.
 
-    Spark's watermark starts at 1970 and would drop older events even from the first batch. So those
-    are tracked as of 1970, and the distance to their true window rides along as a key.
+    Spark's watermark starts at 1970 and would drop older windows even from the first batch. So the
+    watermark is held against a closing time of the window that is never that early.
     """
-    slide = slide or size
-    setback = F.least(F.unix_micros(period_start("timestamp", slide)), F.lit(0))
-    tracked = (
-        events.where(F.isnotnull("timestamp"))
-        .withColumns({"_event_time": F.greatest("timestamp", F.lit(EPOCH)), "_setback": setback})
-        .withWatermark("_event_time", interval_text(lateness))
+    timed = events.where(F.isnotnull("timestamp")).withColumn("_event_time", F.col("timestamp"))
+    tracked = timed.withWatermark("_event_time", interval_text(lateness))
+    # Spark knows the column that a watermark applies to by this metadata.
+    watermark = tracked.schema["_event_time"].metadata
+    window = F.window("timestamp", interval_text(size), interval_text(slide or size))
+    bounds = (
+        F.col("window.start").alias("window_start"),
+        F.col("window.end").alias("window_end"),
+        F.greatest("window.end", F.lit(EPOCH + SECOND)).alias("_closes_at", metadata=watermark),
     )
-    window = F.window("_event_time", interval_text(size), interval_text(slide))
-    totals = tracked.groupBy(window, "_setback", *keys).agg(*figures)
-    start = F.timestamp_micros(F.unix_micros("window.start") + F.col("_setback"))
-    bounds = start.alias("window_start"), shifted(start, size).alias("window_end")
-    return totals.select(*bounds, "*").drop("window", "_setback")
+    in_windows = tracked.withColumn("window", window).select(*bounds, *events.columns)
+    return in_windows.groupBy("window_start", "window_end", "_closes_at", *keys).agg(*figures).drop("_closes_at")
 
 
 def streamed_builds(messages: DataFrame, max_clock_lead: timedelta | None = None) -> DataFrame:

@@ -98,6 +98,7 @@ def _edge_corrections() -> list[dict]:
 def _edge_messages() -> list[dict]:
     an_hour_apart = [message(build(time, hardware="edge"), time, msg_partition=7) for time in ("10:00", "11:00")]
     before_1970 = [build("1969-12-31 23:30", event_id="early"), run("1970-01-01 00:30", build_event_id="early")]
+    before_1970 += [run(time) for time in ("1969-12-31 23:48", "1969-12-31 23:58", "1970-01-01 00:02")]
     return an_hour_apart + [message(event, "10:05", msg_partition=7) for event in before_1970]
 
 
