@@ -1,8 +1,10 @@
 """The wire form of an event: one UTF-8 JSON object, on its platform's topic."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType
+from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
 from rigwatch.schema import EVENT_COLUMNS
 
@@ -13,6 +15,14 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_JSON_NUMBER = r"(-?\d[\d.eE+-]*+)"
+
+# What the parser makes of a fraction in a string field, and of numbers too large or equal to minus zero.
+_REWRITTEN_FRACTION = r"\A-?\d+\.\d+(?:E-?\d+)?\z"
+_REWRITTEN_EXTREMES = ('"Infinity"', '"-Infinity"', "0")
+
+# A field name that no sender can know.
+_END_MARK = f"end_{secrets.token_hex(8)}"
 
 # Seconds since 1970 at the start of year 1 and the end of year 9999.
 _FIRST_SECOND = -62_135_596_800
@@ -35,18 +45,32 @@ def utf8_text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
-def json_values(text: Column, kind: DataType) -> Column:
-    """An array of the top-level JSON values in a text; a well-formed message has exactly one.
+def json_values(text: Column, kind: StructType | MapType) -> Column:
+    """An array of the top-level JSON objects in a text, then an end mark; :func:`only_element` unwraps it.
 
     Left alone, the parser stops after the first value and accepts whatever follows. Reading the
-    text as the inside of an array makes it go on to the end.
+    text as the inside of an array makes it go on, and a text that closes the array itself cuts off the mark.
     """
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(kind), _STRICT_JSON)
+    if isinstance(kind, StructType):
+        kind = StructType([*kind, StructField(_END_MARK, StringType())])
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":""}}]')), ArrayType(kind), _STRICT_JSON)
 
 
 def only_element(values: Column) -> Column:
-    """The element of an array that has exactly one, else null."""
-    return F.when(F.size(values) == 1, F.get(values, 0))
+    """The object of a text that is exactly one object, else null."""
+    return F.when((F.size(values) == 2) & F.get(values, 1)[_END_MARK].isNotNull(), F.get(values, 0))
+
+
+def own_spelling(field_text: Column, name: str, message_text: Column) -> Column:
+    """A string field's text, where a number that stood in its place reads as the sender wrote it.
+
+    The parser rewrites fractions and exponents, so the commit ``1234567e12`` would become
+    ``1.234567E18``. Only if a text looks like that is its message parsed again, with all numbers in quotes.
+    """
+    quoted = F.regexp_replace(message_text, f"{_JSON_STRING}|{_JSON_NUMBER}", '"$1$2"')
+    respelt = F.from_json(quoted, StructType([StructField(name, StringType())]), _STRICT_JSON)[name]
+    is_fraction = field_text.contains(".") & field_text.rlike(_REWRITTEN_FRACTION)
+    return F.when(is_fraction | field_text.isin(*_REWRITTEN_EXTREMES), respelt).otherwise(field_text)
 
 
 def event_time(field_text: Column, message_text: Column) -> Column:

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rigwatch.functions.columns import computed_once, named
-from rigwatch.functions.wire import event_json, event_time, json_values, only_element, topic_name, utf8_text
+from rigwatch.functions.wire import (
+    event_json,
+    event_time,
+    json_values,
+    only_element,
+    own_spelling,
+    topic_name,
+    utf8_text,
+)
 from rigwatch.schema import EVENT_COLUMNS, EVENT_SCHEMA
 
 
@@ -24,8 +32,11 @@ def decode_events(messages: DataFrame, fields: Sequence[str] = EVENT_COLUMNS, ke
     parsed = messages.withColumn("_values", computed_once(json_values(text, wire_schema)))
     event = only_element(F.col("_values"))
     columns = {name: event[name] for name in fields}
-    if "timestamp" in columns:
-        columns["timestamp"] = event_time(columns["timestamp"], text)
+    for name in fields:
+        if name == "timestamp":
+            columns[name] = event_time(event[name], text)
+        elif EVENT_SCHEMA[name].dataType == StringType():
+            columns[name] = own_spelling(event[name], name, text)
     return parsed.select(*keep, *named(columns))
 
 

@@ -28,6 +28,8 @@ def test_no_cut_off_payload_yields_a_field(spark):
 def test_only_a_single_object_is_an_event(spark):
     event = b'{"event_id": "e1"}'
     others = [b"[" + event + b"]", event + event, event + b"," + event, event + b" more", event.replace(b"1", b"\xff")]
+    others += [event + closing for closing in (b"]", b"] junk", b",null] junk", b",{}]")]
+    assert schema_drift(log_of(spark, *others)).isEmpty()
     assert rows_of(decode_events(log_of(spark, b" \n" + event + b"\t", *others), ["event_id"])) == [
         ("e1",),
         *[(None,)] * len(others),
@@ -62,6 +64,14 @@ def test_an_unreadable_field_is_null_and_its_neighbours_survive(spark, field, va
     assert rows_of(decoded) == [("e1", value, "b") for value in values.values()]
 
 
+def test_a_number_in_a_string_field_keeps_its_own_spelling(spark):
+    numbers = ["25.10", "1234567e12", "12345e6789", "-1E+999", "1e-999", "-0", "0", "0.10000000000000000001", "1" * 30]
+    values = {number: number for number in numbers} | {'"2.50"': "2.50", '"\\"Infinity\\""': '"Infinity"'}
+    payloads = [f'{{"branch": "a \\" 1.50", "commit_sh\\u0061":{text},"queue_seconds":1.50}}'.encode() for text in values]
+    decoded = decode_events(log_of(spark, *payloads), ["branch", "commit_sha", "queue_seconds"])
+    assert rows_of(decoded) == [('a " 1.50', value, 1.5) for value in values.values()]
+
+
 def test_decoding_one_type_sees_through_escapes_and_is_not_fooled_by_other_fields(spark):
     log = log_of(
         spark,
