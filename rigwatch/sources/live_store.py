@@ -67,7 +67,8 @@ class HashStore:
     Beside each hash it records an ``action``: ``inserted`` for a key that came in by an upsert,
     ``replaced`` for a loaded key that an offer has won, else ``kept``. With ``evict`` off, expired
     keys stay, as they do in a dump. ``mirror`` receives the hashes that each upsert wrote, for
-    example to pass them to :func:`send_hashes`.
+    example to pass them to :func:`send_hashes`. Other users' keys lie in files of their own, which
+    only a load writes.
     """
 
     def __init__(
@@ -82,7 +83,8 @@ class HashStore:
         self.lifetime = lifetime
         self._evict = evict
         self._mirror = mirror
-        self._snapshot = Snapshot(spark, path, StructType([*HASH_SCHEMA, StructField("action", StringType())]))
+        schema = StructType([*HASH_SCHEMA, StructField("action", StringType())])
+        self._live, self._others = (Snapshot(spark, f"{path}/{part}", schema) for part in ("live", "others"))
 
     def keys(self) -> list[Column]:
         """What builds are grouped by for this store."""
@@ -90,21 +92,21 @@ class HashStore:
 
     def exists(self) -> bool:
         """Whether anything has been written to the store."""
-        return self._snapshot.exists()
+        return self._live.exists()
 
     def load(self, hashes: DataFrame) -> None:
         """Make these hashes the store's whole content."""
-        self._snapshot.replace(hashes.withColumn("action", F.lit("kept")))
+        loaded, is_live_key = hashes.withColumn("action", F.lit("kept")), F.col("store_key").startswith(KEY_PREFIX)
+        self._others.replace(loaded.where(~is_live_key))
+        self._live.replace(loaded.where(is_live_key))
 
     def read(self) -> DataFrame:
         """Every stored hash."""
-        return self._snapshot.read()
+        return self._live.read().unionByName(self._others.read())
 
     def upsert(self, minutes: DataFrame, now: datetime) -> None:
-        """Offer revised minutes to the store. Other users' keys and fields pass through untouched."""
-        stored = self.read()
-        is_live_key = F.col("store_key").startswith(KEY_PREFIX)
-        ours = stored.where(is_live_key & unexpired(now, self.lifetime) if self._evict else is_live_key)
+        """Offer revised minutes to the store. Other users' keys and fields stay untouched."""
+        ours = self._live.read().where(unexpired(now, self.lifetime) | F.lit(not self._evict))
         offers = newest_hashes(minutes).select("store_key", F.col("entries").alias("offer"))
 
         offered, is_new = F.isnotnull("offer"), F.isnull("action")
@@ -118,9 +120,9 @@ class HashStore:
             F.when(offered, F.lit(now)).otherwise(F.col("written_at")).alias("written_at"),
             action.otherwise(F.col("action")).alias("action"),
         )
-        self._snapshot.replace(merged.unionByName(stored.where(~is_live_key)))
+        self._live.replace(merged)
         if self._mirror:
-            self._mirror(self.read().where(is_live_key & (F.col("written_at") == now)))
+            self._mirror(self._live.read().where(F.col("written_at") == now))
 
 
 LiveStore = DeviceStore | HashStore

@@ -6,7 +6,7 @@ crash takes the place of its earlier attempt, so each batch takes effect exactly
 """
 
 from collections import deque
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 from rigwatch.sources import files
 from rigwatch.workspace import unique_name
 
+# Every so many batches of a log are rewritten as one. No fold is longer, so none stalls its stream for long.
+_FOLD_SPANS = (512, 64, 8)
+
 
 class _VersionedFolder:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
@@ -31,7 +34,7 @@ class _VersionedFolder:
         """The number after that of the newest complete version; 0 if there is none."""
         return max(self._complete_versions(), default=-1) + 1
 
-    def _write(self, rows: DataFrame, version: int) -> str:
+    def _write(self, rows: DataFrame, version: int | str) -> str:
         folder = f"{self.path}/{unique_name(str(version))}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
         return folder
@@ -78,25 +81,58 @@ class BatchLog(_VersionedFolder):
     """A table that grows by one version per batch.
 
     With ``keys``, a batch holds each key at most once, and its row replaces that of earlier batches.
+
+    Every eighth batch folds the ones before it into its own folder, ``<version>_<first>_<attempt>``,
+    so a read opens at most 21 folders and one more per 512 batches. Of the folded folders, this
+    object removes those that it wrote itself, one fold later for the sake of slow readers.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str] = ()):
         super().__init__(spark, path, schema)
         self.keys = keys
+        self._written: set[str] = set()
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Record one batch. Fits ``foreachBatch`` as it is."""
-        self._write(rows.select(*self.schema.names, F.lit(batch_id).cast("bigint").alias("batch_id")), batch_id)
+        stamped = rows.select(*self.schema.names, F.lit(batch_id).cast("bigint").alias("batch_id"))
+        first = batch_id + 1 - next((span for span in _FOLD_SPANS if (batch_id + 1) % span == 0), 1)
+        if first == batch_id:
+            self._written.add(self._write(stamped, batch_id))
+            return
+        current = self._current_folders(before=batch_id)
+        self._remove_own(keep=current.values())
+        if folded := [folder for version, folder in current.items() if version >= first]:
+            stamped = self._newest(stamped.union(self._stored(folded))).hint("rebalance")
+        self._written.add(self._write(stamped, f"{batch_id}_{first}"))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all complete batches, or of those below ``before``; with keys, each key's newest."""
-        folders = list(self._complete_versions(before).values())
+        folders = list(self._current_folders(before).values())
         if not folders:
             return self._empty()
-        stored_schema = StructType([*self.schema, StructField("batch_id", LongType())])
-        rows = self.spark.read.schema(stored_schema).parquet(*folders)
-        if self.keys and len(folders) > 1:
-            values = F.struct(*(name for name in self.schema.names if name not in self.keys))
-            newest = rows.groupBy(*self.keys).agg(F.max_by(values, "batch_id").alias("newest"))
-            rows = newest.select(*self.keys, "newest.*")
-        return rows.select(*self.schema.names)
+        rows = self._stored(folders)
+        return (self._newest(rows) if len(folders) > 1 else rows).select(*self.schema.names)
+
+    def _current_folders(self, before: int | None) -> dict[int, str]:
+        """The complete versions that no later one has folded in."""
+        current, folded_from = {}, None
+        for version, folder in sorted(self._complete_versions(before).items(), reverse=True):
+            if folded_from is None or version < folded_from:
+                current[version], folded_from = folder, int(basename(folder).split("_")[-2])
+        return current
+
+    def _stored(self, folders: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(StructType([*self.schema, StructField("batch_id", LongType())])).parquet(*folders)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        if not self.keys:
+            return rows
+        values = F.struct(*(name for name in rows.columns if name not in self.keys))
+        return rows.groupBy(*self.keys).agg(F.max_by(values, "batch_id").alias("newest")).select(*self.keys, "newest.*")
+
+    def _remove_own(self, keep: Iterable[str]) -> None:
+        kept = set(map(basename, keep))
+        for folder in [folder for folder in self._written if basename(folder) not in kept]:
+            file_system, own_folder = files.locate(self.spark, folder)
+            file_system.delete(own_folder, True)
+            self._written.remove(folder)
