@@ -3,41 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigwatch.functions.times import utc_date
 from rigwatch.registry import job
-from rigwatch.schema import BUILD, TEST_RUN
-from rigwatch.session import configured
+from rigwatch.schema import BUILD, EVENT_DATE, TEST_RUN
+from rigwatch.session import PRUNABLE_TIMESTAMPS, configured
 from rigwatch.sources.dataset import fleet_events, landed_events
-from rigwatch.sources.lake import PRUNABLE_TIMESTAMPS
+from rigwatch.sources.lake import with_event_date
 from rigwatch.workspace import new_folder
 
 FILE_BYTES = 256 * 2**20
 
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_TYPICAL_ROW_BYTES = 40
-
 
 def compact(events: DataFrame, target: str, file_bytes: int = FILE_BYTES) -> DataFrame:
-    """Write the events to a new folder with one subfolder per date, and return them as read back.
+    """Write the events as a new lake folder with one subfolder per date, and return them as read back.
 
-    A quiet date becomes one file. A busy one is split into files of at most about ``file_bytes``,
-    or less where the lake is so small that this would leave cores idle. Rows are sorted by type
-    and time, so that readers of one kind of event can skip the other.
+    A quiet date becomes one file, and a busy one is split into files of at most about
+    ``file_bytes``. Rows are sorted by type and time, so that readers of one kind of event can skip
+    the other.
     """
     spark = events.sparkSession
     source_rows = events.count()
-    bytes_per_core = source_rows * _TYPICAL_ROW_BYTES // spark.sparkContext.defaultParallelism
-    split_bytes = min(file_bytes, max(bytes_per_core, _SMALLEST_SPLIT_BYTES))
     settings = {
         **PRUNABLE_TIMESTAMPS,
         "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(split_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(file_bytes),
     }
 
-    dated = events.withColumn("event_date", utc_date("timestamp"))
+    dated = with_event_date(events)
     with configured(spark, settings):
-        clustered = dated.hint("rebalance", "event_date").sortWithinPartitions("event_date", "event_type", "timestamp")
-        clustered.write.partitionBy("event_date").parquet(target)
+        clustered = dated.hint("rebalance", EVENT_DATE).sortWithinPartitions(EVENT_DATE, "event_type", "timestamp")
+        clustered.write.partitionBy(EVENT_DATE).parquet(target)
 
     compacted = spark.read.schema(dated.schema).parquet(target)
     written_rows = compacted.count()
@@ -48,7 +42,7 @@ def compact(events: DataFrame, target: str, file_bytes: int = FILE_BYTES) -> Dat
 
 def date_inventory(compacted: DataFrame) -> DataFrame:
     """The rows, time range and number of files of each date in a compacted lake."""
-    return compacted.groupBy("event_date").agg(
+    return compacted.groupBy(EVENT_DATE).agg(
         F.count("*").alias("row_count"),
         F.count_if(F.col("event_type") == BUILD).alias("build_rows"),
         F.count_if(F.col("event_type") == TEST_RUN).alias("test_rows"),
@@ -59,7 +53,9 @@ def date_inventory(compacted: DataFrame) -> DataFrame:
 
 
 @job
-def compact_lake_by_date(spark: SparkSession, data_dir: str, file_bytes: int = FILE_BYTES) -> DataFrame:
+def compact_lake_by_date(
+    spark: SparkSession, data_dir: str, target: str | None = None, file_bytes: int = FILE_BYTES
+) -> DataFrame:
     """Copy the lake and the landed events into date folders, so that date-limited jobs read less."""
     lake = fleet_events(spark, data_dir).unionByName(landed_events(spark, data_dir))
-    return date_inventory(compact(lake, new_folder(spark, "compacted_lake"), file_bytes))
+    return date_inventory(compact(lake, target or new_folder(spark, "compacted_lake"), file_bytes))

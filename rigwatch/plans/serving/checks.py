@@ -5,13 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rigwatch.defaults import TODAY, TREND_DAYS
-from rigwatch.functions.times import since_days, utc_text
+from rigwatch.functions.times import utc_text
 from rigwatch.operators.shapes import check_shapes
 from rigwatch.plans.serving.history import platform_trends
 from rigwatch.plans.serving.live import minute_health
 from rigwatch.plans.serving.shapes import FLAKY_TEST, LIVE_BUILD_HEALTH, PLATFORM_TREND
 from rigwatch.plans.warehouse.marts import daily_build_health, suite_flakiness
-from rigwatch.plans.warehouse.staging import staged_builds, staged_runs
+from rigwatch.plans.warehouse.staging import BUILDS, staged_builds, staged_runs
 from rigwatch.registry import job
 from rigwatch.schema import DEVICE
 from rigwatch.sources.live_store import newest_minutes
@@ -19,7 +19,7 @@ from rigwatch.sources.live_store import newest_minutes
 
 def served_result_checks(builds: DataFrame, runs: DataFrame, today: date) -> DataFrame:
     """Derive all three served results, reject any of the wrong shape, and count missing required values."""
-    trends = platform_trends(daily_build_health(builds.where(since_days("build_ts", today, TREND_DAYS))), today)
+    trends = platform_trends(daily_build_health(builds.where(BUILDS.since(today, TREND_DAYS))), today)
     live = newest_minutes(minute_health(builds, DEVICE), DEVICE).withColumn("window_end", utc_text("window_end"))
     return check_shapes(
         [(PLATFORM_TREND, trends), (FLAKY_TEST, suite_flakiness(runs, today)), (LIVE_BUILD_HEALTH, live)]

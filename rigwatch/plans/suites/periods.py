@@ -4,10 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from rigwatch.functions.times import DAY, between_dates, since_days
+from rigwatch.functions.times import DAY
+from rigwatch.plans.warehouse.staging import RUNS
 
 
 def last_two_periods(runs: DataFrame, today: date, days: int) -> DataFrame:
     """The runs from ``today - days`` to ``today``, marked ``is_recent``, and those of as many dates before."""
-    both = runs.where(between_dates("test_ts", today - (2 * days + 1) * DAY, today))
-    return both.withColumn("is_recent", since_days("test_ts", today, days))
+    both = runs.where(RUNS.between(today - (2 * days + 1) * DAY, today))
+    return both.withColumn("is_recent", RUNS.since(today, days))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigwatch.defaults import HISTORY_START, TODAY, WEEK_DAYS
-from rigwatch.functions.times import DAY, between_dates, on_days, since_days
+from rigwatch.functions.times import DAY, on_days
 from rigwatch.operators.ranking import nulls_last, with_group_position
 from rigwatch.operators.trailing import spread_over_following_days
 from rigwatch.plans.warehouse.marts import (
@@ -38,7 +38,8 @@ def update_build_mart(target: Schema, all_builds: DataFrame, days: Collection[in
     A percentile cannot be patched, so each day is rebuilt from all its builds; other days are
     neither read nor written.
     """
-    return target.replace_partitions(BUILD_MART, daily_build_health(all_builds.where(on_days("build_ts", days))))
+    touched = all_builds.where(on_days("build_ts", days) & _is_one_of("build_date", days))
+    return target.replace_partitions(BUILD_MART, daily_build_health(touched))
 
 
 def roll_forward(mart: DataFrame, runs: DataFrame, landed_runs: DataFrame, built_on: date, today: date) -> DataFrame:
@@ -47,8 +48,8 @@ def roll_forward(mart: DataFrame, runs: DataFrame, landed_runs: DataFrame, built
     Counts add up, so it is enough to take away the days that left the week and add the landed runs.
     """
     week = WEEK_DAYS * DAY
-    leaving = flake_counts(runs.where(between_dates("test_ts", built_on - week, today - week - DAY)))
-    arriving = flake_counts(landed_runs.where(since_days("test_ts", today, WEEK_DAYS)))
+    leaving = flake_counts(runs.where(RUNS.between(built_on - week, today - week - DAY)))
+    arriving = flake_counts(landed_runs.where(RUNS.since(today, WEEK_DAYS)))
     taken_away = leaving.withColumns({name: -F.col(name) for name in ("flaky_runs_7d", "total_runs_7d")})
     totals = add_flake_counts(mart.drop("flake_rate").unionByName(arriving).unionByName(taken_away))
     return with_flake_rate(totals.where(F.col("total_runs_7d") > 0))
@@ -75,7 +76,7 @@ def flakiness_history(runs: DataFrame, first: date, last: date, days: int = WEEK
 
     Runs are counted once per day, and only those counts are copied to the dates that cover them.
     """
-    in_reach = runs.where(between_dates("test_ts", first - days * DAY, last))
+    in_reach = runs.where(RUNS.between(first - days * DAY, last))
     daily = flake_counts(in_reach.withColumnRenamed("test_date", "as_of"), ["as_of", *SUITE_ON_DEVICE])
     covered = spread_over_following_days(daily, "as_of", days).where(F.col("as_of").between(first, last))
     history = with_flake_rate(add_flake_counts(covered, ["as_of", *SUITE_ON_DEVICE]))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from rigwatch.functions.times import utc_date
 from rigwatch.plans.warehouse.names import RAW_SCHEMA, RAW_TABLE
 from rigwatch.registry import job
-from rigwatch.schema import EVENT_SCHEMA
-from rigwatch.sources.catalog import Schema
+from rigwatch.schema import EVENT_COLUMNS, EVENT_DATE, EVENT_SCHEMA
+from rigwatch.sources.catalog import Partitions, Schema
 from rigwatch.sources.dataset import event_lake, fleet_events, landed_events
 from rigwatch.sources.files import stream_parquet
 from rigwatch.sources.lake import Lake, LakeFolder, LakeTable
@@ -20,19 +20,20 @@ log = logging.getLogger(__name__)
 
 
 def load_raw(lake: Lake, raw: Schema) -> int:
-    """Replace the raw table with the whole lake, and return the number of rows loaded."""
-    loaded_rows = raw.replace_table(RAW_TABLE, lake.read(raw.spark)).count()
+    """Replace the raw table with the whole lake, divided by date, and return the number of rows loaded."""
+    events = lake.read_dated(raw.spark).select(*EVENT_COLUMNS, EVENT_DATE)
+    loaded_rows = raw.replace_table(RAW_TABLE, events, Partitions(EVENT_DATE)).count()
     log.info("%s now holds %d rows", raw.qualified(RAW_TABLE), loaded_rows)
     return loaded_rows
 
 
-def sync_raw(spark: SparkSession, lake: LakeFolder, table: LakeTable, checkpoint: str) -> None:
+def sync_raw(spark: SparkSession, lake: LakeFolder, table: Lake, checkpoint: str) -> None:
     """Append to a raw table the lake files that no earlier sync has loaded.
 
     The checkpoint remembers the files and the table's commit log hides unfinished batches, so a
     sync that stopped halfway can simply be run again.
     """
-    run_together(start_stream(stream_parquet(spark, lake.path, EVENT_SCHEMA), table.start, checkpoint, DRAIN))
+    run_together(start_stream(*table.sink(stream_parquet(spark, lake.path, EVENT_SCHEMA)), checkpoint, DRAIN))
 
 
 def describe_columns(table: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def load_raw_table(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFr
     raw = Schema(spark, RAW_SCHEMA)
     for _ in range(loads):
         load_raw(event_lake(data_dir), raw)
-    return describe_columns(raw.read(RAW_TABLE))
+    return describe_columns(raw.read(RAW_TABLE).drop(EVENT_DATE))
 
 
 @job

@@ -1,17 +1,18 @@
 """The staging views: one kind of event each, with its own columns. They clean nothing."""
 
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigwatch.functions.times import DAY, micros
+from rigwatch.functions.times import DAY, between_dates, micros, since_days
 from rigwatch.plans.warehouse.names import EXTERNAL_RAW_TABLE, MART_SCHEMA, RAW_SCHEMA
 from rigwatch.registry import job
-from rigwatch.schema import BUILD, EVENT_SCHEMA, TEST_RUN
-from rigwatch.sources.catalog import Schema
-from rigwatch.sources.dataset import event_lake, fleet_events
-from rigwatch.sources.lake import Lake, LakeTable
+from rigwatch.schema import BUILD, EVENT_DATE, EVENT_SCHEMA, TEST_RUN
+from rigwatch.sources.catalog import Partitions, Schema
+from rigwatch.sources.dataset import event_lake
+from rigwatch.sources.lake import Lake, LakeFolder, with_event_date
 
 # A catalog view is stored as SQL text, so the UTC date is spelt out here in SQL.
 _MIDNIGHT = f"unix_micros(timestamp) - pmod(unix_micros(timestamp), {micros(DAY)})"
@@ -20,18 +21,32 @@ _UTC_DATE = f"date_from_unix_date(int(({_MIDNIGHT}) div {micros(DAY)}))"
 
 @dataclass(frozen=True)
 class StagingView:
-    """A selection of columns from the events of one type."""
+    """A selection of columns from the events of one type, among them ``<prefix>_ts`` and ``<prefix>_date``.
+
+    Its date conditions test both: the date skips folders, and the time skips parts of flat files.
+    """
 
     name: str
     event_type: str
+    prefix: str
     columns: tuple[str, ...]
 
     def rows(self, events: DataFrame) -> DataFrame:
         """The view's rows for these events."""
-        return events.where(F.col("event_type") == self.event_type).selectExpr(*self.columns)
+        return with_event_date(events).where(F.col("event_type") == self.event_type).selectExpr(*self.columns)
+
+    def since(self, today: date, days: int) -> Column:
+        """Whether a row is dated ``today - days`` or later, the future included."""
+        return since_days(f"{self.prefix}_ts", today, days) & (F.col(f"{self.prefix}_date") >= today - days * DAY)
+
+    def between(self, first: date, last: date) -> Column:
+        """Whether a row is dated from ``first`` to ``last``, both included."""
+        return between_dates(f"{self.prefix}_ts", first, last) & F.col(f"{self.prefix}_date").between(first, last)
 
     def publish(self, schema: Schema, raw_table: str) -> DataFrame:
         """Publish the view in the catalog, over a raw table, and return its rows."""
+        if EVENT_DATE not in schema.spark.table(raw_table).columns:
+            raw_table = f"(SELECT *, {_UTC_DATE} AS {EVENT_DATE} FROM {raw_table})"
         query = f"SELECT {', '.join(self.columns)} FROM {raw_table} WHERE event_type = '{self.event_type}'"
         return schema.replace_view(self.name, query)
 
@@ -39,10 +54,11 @@ class StagingView:
 BUILDS = StagingView(
     "stg_build_events",
     BUILD,
+    "build",
     (
         "event_id",
         "timestamp AS build_ts",
-        f"{_UTC_DATE} AS build_date",
+        f"{EVENT_DATE} AS build_date",
         "platform",
         "hardware",
         "branch",
@@ -56,11 +72,12 @@ BUILDS = StagingView(
 RUNS = StagingView(
     "stg_test_events",
     TEST_RUN,
+    "test",
     (
         "event_id",
         "build_event_id",
         "timestamp AS test_ts",
-        f"{_UTC_DATE} AS test_date",
+        f"{EVENT_DATE} AS test_date",
         "platform",
         "hardware",
         "suite",
@@ -74,20 +91,23 @@ RUNS = StagingView(
 
 def staged_builds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The builds of a data folder's lake."""
-    return BUILDS.rows(fleet_events(spark, data_dir))
+    return BUILDS.rows(event_lake(data_dir).read_dated(spark))
 
 
 def staged_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test runs of a data folder's lake."""
-    return RUNS.rows(fleet_events(spark, data_dir))
+    return RUNS.rows(event_lake(data_dir).read_dated(spark))
 
 
 def attach_lake(lake: Lake, raw: Schema) -> str:
     """Expose a lake as a raw table without copying it, and return the table's full name."""
-    if isinstance(lake, LakeTable):
+    if not isinstance(lake, LakeFolder):
         raw.spark.catalog.refreshTable(lake.name)
         return lake.name
-    raw.attach_table(EXTERNAL_RAW_TABLE, lake.path, EVENT_SCHEMA)
+    if lake.is_flat(raw.spark):
+        raw.attach_table(EXTERNAL_RAW_TABLE, lake.path, EVENT_SCHEMA)
+    else:
+        raw.attach_table(EXTERNAL_RAW_TABLE, lake.path, lake.read_dated(raw.spark).schema, Partitions(EVENT_DATE))
     return raw.qualified(EXTERNAL_RAW_TABLE)
 
 

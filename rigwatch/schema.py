@@ -43,6 +43,9 @@ EVENT_SCHEMA = _record(
 )
 EVENT_COLUMNS = tuple(EVENT_SCHEMA.names)
 
+# The UTC date of an event, by which stored events are divided.
+EVENT_DATE = "event_date"
+
 MESSAGE_SCHEMA = _record(
     msg_offset=LongType(),
     topic=StringType(),
@@ -52,6 +55,16 @@ MESSAGE_SCHEMA = _record(
     msg_value=BinaryType(),
 )
 
+# One attempt of the live job at one message. An attempt that failed has no visible_at.
+RECEIPT_SCHEMA = _record(
+    msg_offset=LongType(),
+    topic=StringType(),
+    msg_partition=LongType(),
+    picked_up_at=TimestampType(),
+    visible_at=TimestampType(),
+    too_late=BooleanType(),
+)
+
 HASH_SCHEMA = _record(
     store_key=StringType(),
     entries=ArrayType(_record(field_name=StringType(), field_text=StringType())),
@@ -64,6 +77,7 @@ DEVICE_SCHEMA = _record(platform=StringType(), hardware=StringType())
 DEVICE = ("platform", "hardware")
 SUITE_ON_DEVICE = ("suite", *DEVICE)
 
-# One log of the broker, and the total order in which messages count as having arrived.
+# One log of the broker, one message of it, and the total order in which messages count as having arrived.
 LOG = ("topic", "msg_partition")
-ARRIVAL = ("received_at", *LOG, "msg_offset")
+MESSAGE_KEY = (*LOG, "msg_offset")
+ARRIVAL = ("received_at", *MESSAGE_KEY)

@@ -2,7 +2,9 @@
 
 import json
 import threading
+from collections.abc import Collection
 from dataclasses import dataclass
+from posixpath import basename, dirname
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +12,9 @@ from pyspark.sql.types import StructType
 
 from rigwatch.session import PRUNABLE_TIMESTAMPS, configured
 from rigwatch.sources.files import absolute, matching
-from rigwatch.workspace import shared_folder, unique_name
+from rigwatch.workspace import UNIQUE_SUFFIX, shared_folder, unique_name
+
+ROOT_SETTING = "spark.rigwatch.warehouse.root"
 
 # How Spark spells a null value in the name of a partition's folder.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -19,20 +23,28 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _changing = threading.RLock()
 
 
-@dataclass(frozen=True)
+@dataclass(init=False)
 class Partitions:
-    """One folder per value of a column, each of which can be replaced alone."""
+    """One folder per combination of values of some columns, each of which can be replaced alone."""
 
-    column: str
+    columns: tuple[str, ...]
+
+    def __init__(self, *columns: str):
+        self.columns = columns
 
     def clause(self) -> str:
         """How ``CREATE TABLE`` declares this layout."""
-        return f"PARTITIONED BY ({_quoted(self.column)})"
+        return f"PARTITIONED BY ({', '.join(map(_quoted, self.columns))})"
+
+    def below(self, folder: str) -> str:
+        """A glob for the partitions that were written to a folder."""
+        return folder + "/*=*" * len(self.columns)
 
     def naming(self, subfolder: str) -> str:
         """How ``ALTER TABLE`` names the partition that was written to this subfolder."""
-        value = unquote(subfolder.rpartition("=")[2])
-        return f"PARTITION ({_quoted(self.column)} = {'NULL' if value == _NULL_PARTITION else _literal(value)})"
+        values = (unquote(part.partition("=")[2]) for part in subfolder.split("/")[-len(self.columns) :])
+        literals = ("NULL" if value == _NULL_PARTITION else _literal(value) for value in values)
+        return f"PARTITION ({', '.join(f'{_quoted(name)} = {text}' for name, text in zip(self.columns, literals))})"
 
 
 @dataclass(frozen=True)
@@ -50,13 +62,23 @@ class Buckets:
 Layout = Partitions | Buckets | None
 
 
+def warehouse_root(spark: SparkSession) -> str:
+    """Where lasting tables lie: the root setting, or else ``spark.sql.warehouse.dir``.
+
+    Spark's default for the latter is a folder on one machine, so without either the shared folder is used.
+    """
+    chosen = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    is_default = chosen.startswith("file:") and basename(chosen) == "spark-warehouse"
+    return spark.conf.get(ROOT_SETTING, None) or (shared_folder(spark) if is_default else chosen)
+
+
 @dataclass(frozen=True)
 class Schema:
-    """A catalog schema whose tables keep their files below ``root``, by default the shared folder.
+    """A catalog schema whose tables keep their files below ``root``, by default the :func:`warehouse_root`.
 
     A table or partition is replaced by writing a new folder and then pointing the catalog at it. A
     write that fails leaves the table as it was, a table may be rebuilt from itself, and running
-    readers keep their files. Superseded folders are left to the storage's retention rules.
+    readers keep their files. No file is ever deleted; :meth:`superseded` lists those that can go.
     """
 
     spark: SparkSession
@@ -79,7 +101,7 @@ class Schema:
         """How a table's files are arranged."""
         details = self._details(table)
         if details.get("partition_columns"):
-            return Partitions(details["partition_columns"][0])
+            return Partitions(*details["partition_columns"])
         if details.get("bucket_columns"):
             return Buckets(details["bucket_columns"][0], details["num_buckets"])
         return None
@@ -105,12 +127,39 @@ class Schema:
             raise ValueError(f"{name} cannot be replaced by partition, as it has none")
         folder = self._write(table, rows.select(*self.read(table).columns), layout)
         with _changing:
-            for subfolder in matching(self.spark, f"{folder}/*=*"):
+            for subfolder in matching(self.spark, layout.below(folder)):
                 partition, location = layout.naming(subfolder), self._location(subfolder)
                 self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partition} {location}")
                 self.spark.sql(f"ALTER TABLE {name} {partition} SET {location}")
             return self.read(table).select(*rows.columns)
 
+    def partitions(self, table: str) -> DataFrame:
+        """The name of each ``partition`` of a table, spelt like its subfolder."""
+        return self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}")
+
+    def add_partitions(self, table: str, rows: DataFrame) -> None:
+        """Add the partitions for which ``rows`` has rows, except those that the table already has."""
+        layout = self.layout(table)
+        written = matching(self.spark, layout.below(self._write(table, rows, layout)))
+        if added := " ".join(f"{layout.naming(subfolder)} {self._location(subfolder)}" for subfolder in written):
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS {added}")
+
+    def drop_partitions(self, table: str, names: Collection[str]) -> None:
+        """Take partitions out of a table, leaving their files."""
+        self._require_external(table)
+        if dropped := ", ".join(map(self.layout(table).naming, names)):
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} DROP IF EXISTS {dropped}")
+
+    def superseded(self, table: str, keep: int = 2) -> list[str]:
+        """The folders written for a table that it no longer reads, other than those of its last ``keep`` writes."""
+        layout = self.layout(table)
+        in_use = {self._details(table)["location"], *map(dirname, self.read(table).inputFiles())}
+        in_use = {absolute(self.spark, unquote(folder)) for folder in in_use}
+        folders = matching(self.spark, f"{self._folder()}/{table}_{UNIQUE_SUFFIX}")[: -keep or None]
+        if isinstance(layout, Partitions):
+            folders = [subfolder for folder in folders for subfolder in matching(self.spark, layout.below(folder))]
+        return [folder for folder in folders if folder not in in_use]
+
     def replace_view(self, view: str, query: str) -> DataFrame:
         """Publish a query as a view that other sessions see too, and return its rows."""
         with _changing:
@@ -120,23 +169,28 @@ class Schema:
 
     def _declare(self, table: str, folder: str, columns: StructType, layout: Layout) -> None:
         name = self.qualified(table)
-        if self.spark.catalog.tableExists(name) and self._details(table)["type"] != "EXTERNAL":
-            raise ValueError(f"{name} is not an external table, and dropping it could delete its files")
+        if self.spark.catalog.tableExists(name):
+            self._require_external(table)
         declared = ", ".join(f"{_quoted(column.name)} {column.dataType.simpleString()}" for column in columns)
         arranged = layout.clause() if layout else ""
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(f"CREATE TABLE {name} ({declared}) USING parquet {arranged} {self._location(folder)}")
-        if isinstance(layout, Partitions):
+        # For a folder that a stream writes, Spark takes the partitions from the stream's own log instead.
+        if isinstance(layout, Partitions) and self.layout(table):
             self.spark.catalog.recoverPartitions(name)
 
+    def _require_external(self, table: str) -> None:
+        if self._details(table)["type"] != "EXTERNAL":
+            raise ValueError(f"{self.qualified(table)} is not an external table, so a drop could delete its files")
+
     def _write(self, table: str, rows: DataFrame, layout: Layout) -> str:
         """Write rows to a new folder, and return its path."""
         folder = f"{self._folder()}/{unique_name(table)}"
         with configured(self.spark, PRUNABLE_TIMESTAMPS):
             match layout:
-                case Partitions(column):
+                case Partitions(columns):
                     # Rebalancing gives a small partition one file and splits a large one among tasks.
-                    rows.hint("rebalance", column).write.partitionBy(column).parquet(folder)
+                    rows.hint("rebalance", *columns).write.partitionBy(*columns).parquet(folder)
                 case Buckets(column, count):
                     # Spark writes buckets only into a table. Dropping that external table leaves its files.
                     self.create()
@@ -148,7 +202,7 @@ class Schema:
         return folder
 
     def _folder(self) -> str:
-        return absolute(self.spark, f"{self.root or shared_folder(self.spark)}/{self.name}")
+        return absolute(self.spark, f"{self.root or warehouse_root(self.spark)}/{self.name}")
 
     def _location(self, path: str) -> str:
         return f"LOCATION {_literal(absolute(self.spark, path))}"

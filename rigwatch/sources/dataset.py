@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rigwatch.schema import DEVICE_SCHEMA, HASH_SCHEMA
+from rigwatch.schema import DEVICE_SCHEMA, HASH_SCHEMA, RECEIPT_SCHEMA
 from rigwatch.sources.lake import LakeFolder
 from rigwatch.sources.messages import MessageFolder
 
@@ -32,6 +32,11 @@ def live_hashes(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(HASH_SCHEMA).parquet(f"{data_dir}/live_hashes.parquet")
 
 
+def live_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the live job recorded about each message of the log that it took up."""
+    return spark.read.schema(RECEIPT_SCHEMA).parquet(f"{data_dir}/live_receipts.parquet")
+
+
 def device_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices that the farm officially runs."""
     return spark.read.schema(DEVICE_SCHEMA).parquet(f"{data_dir}/device_types.parquet")

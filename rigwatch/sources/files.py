@@ -24,12 +24,25 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in found]
 
 
+def holds_files(spark: SparkSession, path: str) -> bool:
+    """Whether the data at a path lies in files right there, rather than in subfolders or nowhere yet."""
+    file_system, hadoop_path = locate(spark, path)
+    if not file_system.exists(hadoop_path):
+        return False
+    entries = file_system.listStatusIterator(hadoop_path)
+    while entries.hasNext():
+        entry = entries.next()
+        if not entry.getPath().getName().startswith(("_", ".")):
+            return entry.isFile()
+    return False
+
+
 def stream_parquet(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files at a path, each exactly once.
+    """A stream of the Parquet files at or below a path, each exactly once.
 
     By default Spark would skip a file that turns up with a modification time over a week old.
     """
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(schema).options(maxFileAge="36500d", recursiveFileLookup=True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     file_system, hadoop_path = locate(spark, path)

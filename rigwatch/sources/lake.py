@@ -1,52 +1,127 @@
-"""The append-only event lake, as a Parquet folder or as a catalog table of any format."""
+"""The append-only event lake: a Parquet folder, a catalog table of any format, or a table of separate loads.
 
+Every form reads back as the 16 event columns. ``read_dated`` adds ``event_date``; where the lake is
+divided by date, a filter on that column skips the other dates' folders.
+"""
+
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rigwatch.schema import EVENT_SCHEMA
+from rigwatch.functions.times import utc_date
+from rigwatch.schema import EVENT_COLUMNS, EVENT_DATE, EVENT_SCHEMA
 from rigwatch.session import PRUNABLE_TIMESTAMPS, configured
+from rigwatch.sources.catalog import Partitions, Schema
+from rigwatch.sources.files import holds_files
+from rigwatch.workspace import unique_name
+
+LOAD = "load_id"
+
+# The rows to stream into a lake, and what starts their writer.
+LakeSink = tuple[DataFrame, Callable[[DataStreamWriter], StreamingQuery]]
+
+
+def with_event_date(events: DataFrame) -> DataFrame:
+    """The events with their UTC date as ``event_date``. A stored date is kept, so that filters on it can prune."""
+    day = F.col(EVENT_DATE).cast("date") if EVENT_DATE in events.columns else utc_date("timestamp")
+    return events.withColumn(EVENT_DATE, day)
+
+
+class Lake:
+    """What all forms of the lake offer."""
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All events committed so far."""
+        return self.read_dated(spark).select(*EVENT_COLUMNS)
+
+    def read_dated(self, spark: SparkSession) -> DataFrame:
+        """The same with ``event_date``."""
+        raise NotImplementedError
+
+    def sink(self, events: DataFrame) -> LakeSink:
+        """How a stream appends these events exactly once."""
+        raise NotImplementedError
 
 
 @dataclass(frozen=True)
-class LakeFolder:
-    """A folder of Parquet files. Feed it either by one stream or by batch appends, not both."""
+class LakeFolder(Lake):
+    """Parquet files in one subfolder per date. Feed it either by one stream or by batch appends, not both.
+
+    A lake that began flat stays flat, as Spark cannot read the two layouts mixed; compaction converts it.
+    """
 
     path: str
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All events committed so far, under the fixed event schema."""
-        return spark.read.schema(EVENT_SCHEMA).parquet(self.path)
+    def read_dated(self, spark: SparkSession) -> DataFrame:
+        return with_event_date(spark.read.schema(EVENT_SCHEMA).parquet(self.path))
+
+    def is_flat(self, spark: SparkSession) -> bool:
+        """Whether the lake has files but no date folders."""
+        return holds_files(spark, self.path)
 
     def append(self, events: DataFrame) -> None:
         """Add a batch of events as new files."""
+        rows, columns = self._arranged(events)
         with configured(events.sparkSession, PRUNABLE_TIMESTAMPS):
-            events.write.mode("append").parquet(self.path)
+            rows.hint("rebalance", *columns).write.mode("append").partitionBy(columns).parquet(self.path)
+
+    def sink(self, events: DataFrame) -> LakeSink:
+        rows, columns = self._arranged(events)
+        return rows, lambda writer: writer.format("parquet").partitionBy(columns).start(self.path)
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a stream that appends to the folder exactly once."""
-        return writer.format("parquet").start(self.path)
+    def _arranged(self, events: DataFrame) -> tuple[DataFrame, list[str]]:
+        return (events, []) if self.is_flat(events.sparkSession) else (with_event_date(events), [EVENT_DATE])
 
 
 @dataclass(frozen=True)
-class LakeTable:
-    """A catalog table. Formats such as ``iceberg`` need their own package and catalog settings."""
+class LakeTable(Lake):
+    """A catalog table, created if it is missing. Formats such as ``iceberg`` need their own package and settings."""
 
     name: str
     table_format: str = "parquet"
     location: str | None = None
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All events of the batches completed so far."""
+    def read_dated(self, spark: SparkSession) -> DataFrame:
+        spark.catalog.refreshTable(self.name)
+        return with_event_date(spark.table(self.name))
+
+    def sink(self, events: DataFrame) -> LakeSink:
+        options = {"path": self.location} if self.location else {}
+        return events, lambda writer: writer.options(**options).format(self.table_format).toTable(self.name)
+
+
+@dataclass(frozen=True)
+class LakeLoads(Lake):
+    """A catalog table with one partition per date and load. Partitions never change, so they can move to an archive."""
+
+    schema: Schema
+    table: str
+
+    @property
+    def name(self) -> str:
+        return self.schema.qualified(self.table)
+
+    def read_dated(self, spark: SparkSession) -> DataFrame:
         spark.catalog.refreshTable(self.name)
         return spark.table(self.name)
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a stream that appends to the table exactly once, creating it if it is missing."""
-        if self.location:
-            writer = writer.option("path", self.location)
-        return writer.format(self.table_format).toTable(self.name)
+    def append(self, events: DataFrame, load: str | None = None) -> None:
+        """Add a batch of events. Adding a named ``load`` again adds only what an earlier try left out."""
+        self.add_partitions(with_event_date(events).withColumn(LOAD, F.lit(load or unique_name("load"))))
+
+    def add_partitions(self, rows: DataFrame) -> None:
+        """Add the partitions of rows that already have their date and load, creating the table if it is missing."""
+        if self.schema.spark.catalog.tableExists(self.name):
+            self.schema.add_partitions(self.table, rows)
+        else:
+            self.schema.replace_table(self.table, rows, Partitions(EVENT_DATE, LOAD))
 
+    def sink(self, events: DataFrame) -> LakeSink:
+        def append(batch: DataFrame, batch_id: int) -> None:
+            stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            self.append(batch, f"{stream}_{batch_id}")
 
-Lake = LakeFolder | LakeTable
+        return events, lambda writer: writer.foreachBatch(append).start()

@@ -51,6 +51,11 @@ class KafkaTopics:
             **self.options,
         }
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All subscribed messages that the broker retains, as one batch."""
+        options = {**self.reader_options(spark), "startingOffsets": "earliest"}
+        return from_kafka_records(spark.read.format("kafka").options(**options).load())
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """The subscribed messages as a stream."""
         return from_kafka_records(spark.readStream.format("kafka").options(**self.reader_options(spark)).load())

@@ -11,19 +11,20 @@ from pyspark.sql.streaming import StreamingQuery
 from rigwatch.defaults import LAKE_TRIGGER, LATENESS, LIVE_TRIGGER, LOG_TAKEN_AT
 from rigwatch.functions.columns import named
 from rigwatch.functions.hashes import KEY_PREFIX, stored_health
-from rigwatch.functions.times import utc_date, utc_now, utc_text
+from rigwatch.functions.times import MINUTE, period_end, utc_date, utc_now, utc_text
 from rigwatch.operators.codec import decode_events
-from rigwatch.operators.joins import join_groups
+from rigwatch.operators.joins import as_lookup, join_groups, stacked
 from rigwatch.registry import job
-from rigwatch.schema import DEVICE
+from rigwatch.schema import DEVICE, MESSAGE_KEY, RECEIPT_SCHEMA
 from rigwatch.sources.catalog import Schema
 from rigwatch.sources.dataset import live_hashes, message_log
 from rigwatch.sources.lake import Lake, LakeFolder, LakeTable
 from rigwatch.sources.live_store import DeviceStore, HashStore, LiveStore
 from rigwatch.sources.messages import Broker
+from rigwatch.sources.versions import BatchLog
 from rigwatch.streaming.runtime import DRAIN, Trigger, each_batch, run_together, start_stream
 from rigwatch.streaming.windows import minute_build_health, streamed_builds
-from rigwatch.workspace import new_folder, unique_name
+from rigwatch.workspace import checkpointed, new_folder, unique_name
 
 LAKE_SCHEMA = "lake"
 
@@ -43,11 +44,12 @@ class IngestSettings:
     lateness: timedelta = LATENESS
     max_clock_lead: timedelta | None = None
     clock: Clock = utc_now
+    receipts: BatchLog | None = None
 
 
 def start_lake(messages: DataFrame, lake: Lake, checkpoint: str, every: Trigger = LAKE_TRIGGER) -> StreamingQuery:
     """Append one typed row per message to the lake. Late, repeated and unreadable ones all stay."""
-    return start_stream(decode_events(messages), lake.start, checkpoint, every)
+    return start_stream(*lake.sink(decode_events(messages)), checkpoint, every)
 
 
 def start_live_store(
@@ -57,11 +59,34 @@ def start_live_store(
     every: Trigger = LIVE_TRIGGER,
     lateness: timedelta = LATENESS,
     clock: Clock = utc_now,
+    receipts: BatchLog | None = None,
 ) -> StreamingQuery:
-    """Offer the minutes that each batch of streamed builds changes to the live store."""
+    """Offer the minutes that each batch of streamed builds changes to the live store.
+
+    With ``receipts``, every build also passes by the watermark unaggregated, and gets a receipt with
+    the times at which its batch began and had reached the store. It came too late if the batch did
+    not change its minute.
+    """
     minutes = minute_build_health(builds, store.keys(), lateness)
-    upsert = each_batch(lambda changed, _: store.upsert(changed, clock()))
-    return start_stream(minutes, upsert, checkpoint, every, "update")
+    if receipts is None:
+        upsert = each_batch(lambda changed, _: store.upsert(changed, clock()))
+        return start_stream(minutes, upsert, checkpoint, every, "update")
+
+    def upsert_with_receipts(batch: DataFrame, batch_id: int) -> None:
+        picked_up_at, rows, is_minute = clock(), checkpointed(batch), F.isnotnull("build_count")
+        store.upsert(rows.where(is_minute), clock())
+        times = {"picked_up_at": F.lit(picked_up_at), "visible_at": F.lit(clock())}
+        still_open = rows.where(is_minute).select("window_end", F.lit(False).alias("too_late")).distinct()
+        judged = rows.where(~is_minute).join(as_lookup(still_open), "window_end", "left")
+        receipts.write(judged.fillna({"too_late": True}).withColumns(times), batch_id)
+
+    taken = builds.select(*MESSAGE_KEY, period_end("timestamp", MINUTE).alias("window_end"))
+    return start_stream(stacked(minutes, taken), each_batch(upsert_with_receipts), checkpoint, every, "update")
+
+
+def receipt_log(spark: SparkSession, path: str) -> BatchLog:
+    """The live job's receipts in a folder."""
+    return BatchLog(spark, path, RECEIPT_SCHEMA)
 
 
 def run_ingest(spark: SparkSession, settings: IngestSettings) -> None:
@@ -80,6 +105,7 @@ def run_ingest(spark: SparkSession, settings: IngestSettings) -> None:
             settings.live_trigger,
             settings.lateness,
             settings.clock,
+            settings.receipts,
         )
         run_together(lake_query, live_query)
     finally:

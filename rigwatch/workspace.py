@@ -5,6 +5,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A glob for what unique_name adds to a label.
+UNIQUE_SUFFIX = "[0-9a-f]" * 16
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
