@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from rigwatch.defaults import DASHBOARD_LEADERBOARD_ROWS, STORE_TAKEN_AT, TODAY, TREND_DAYS
 from rigwatch.functions.labels import day_label, percent_label, seconds_label
-from rigwatch.functions.rates import denoised, health_band, sum_or_zero, weighted_rate
+from rigwatch.functions.rates import denoised, health_band, share, sum_or_zero, weighted_rate
 from rigwatch.operators.ranking import nulls_last, with_position
 from rigwatch.plans.serving.history import flaky_leaderboard, platform_trends
 from rigwatch.plans.serving.live import serve_live_build_health
-from rigwatch.plans.warehouse.marts import mart_build_health
+from rigwatch.plans.warehouse.names import BUILD_MART
+from rigwatch.plans.warehouse.staging import BUILDS, staged_builds
 from rigwatch.registry import job
 from rigwatch.schema import DEVICE
+from rigwatch.sources.catalog import Schema
 
 
 def live_totals(live: DataFrame, keys: Sequence[str] = (), *extra: Column) -> DataFrame:
@@ -95,7 +97,14 @@ def dashboard_platform_breakdown(spark: SparkSession, data_dir: str, now: dateti
 
 @job
 def dashboard_success_trend(
-    spark: SparkSession, data_dir: str, today: date = TODAY, days: int = TREND_DAYS
+    spark: SparkSession, data_dir: str, today: date = TODAY, days: int = TREND_DAYS, schema: str | None = None
 ) -> DataFrame:
-    """Chart the whole fleet's success rate for each recent day."""
-    return success_trend(platform_trends(mart_build_health(spark, data_dir), today, days))
+    """Chart the whole fleet's success rate for each recent day.
+
+    It reads the build mart in ``schema``. Without one it counts the recent builds, and needs no percentile.
+    """
+    if schema:
+        return success_trend(platform_trends(Schema(spark, schema).read(BUILD_MART), today, days))
+    recent = staged_builds(spark, data_dir).where(BUILDS.since(today, days))
+    platforms = recent.groupBy(F.col("build_date").cast("string").alias("date"), "platform")
+    return success_trend(platforms.agg(F.count("*").alias("build_count"), share("success").alias("success_rate")))

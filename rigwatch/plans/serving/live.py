@@ -30,16 +30,21 @@ def live_health(hashes: DataFrame, now: datetime, lifetime: timedelta = KEY_LIFE
 def look_up_devices(
     hashes: DataFrame, devices: DataFrame, now: datetime, lifetime: timedelta = KEY_LIFETIME
 ) -> DataFrame:
-    """One answer per requested device: status 200 with its health, or 404 with nulls.
+    """One answer per distinct requested device: status 200 with its health, or 404 with nulls.
 
     The store is first cut down to the requested keys, since an outer join could only broadcast the store's side.
     """
-    requests = devices.select(*DEVICE, live_key().alias("store_key"))
+    requests = devices.select(*DEVICE, live_key().alias("store_key")).distinct()
     requested = _current(hashes, now, lifetime).join(requests, "store_key", "left_semi")
     found = requested.select("store_key", F.lit(HTTPStatus.OK.value).alias("status"), *served_health())
     return requests.join(found, "store_key", "left").drop("store_key").fillna({"status": HTTPStatus.NOT_FOUND.value})
 
 
+def one_device(spark: SparkSession, platform: str, hardware: str) -> DataFrame:
+    """A request for a single device."""
+    return spark.range(1, numPartitions=1).select(F.lit(platform), F.lit(hardware)).toDF(*DEVICE)
+
+
 def minute_health(builds: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Build health per group and minute; the batch counterpart of what the stream maintains."""
     timed = builds.where(F.isnotnull("build_ts"))
@@ -66,10 +71,18 @@ def serve_live_build_health(
 
 @job
 def serve_live_lookup(
-    spark: SparkSession, data_dir: str, now: datetime = STORE_TAKEN_AT, lifetime: timedelta = KEY_LIFETIME
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = STORE_TAKEN_AT,
+    lifetime: timedelta = KEY_LIFETIME,
+    platform: str | None = None,
+    hardware: str | None = None,
 ) -> DataFrame:
-    """Look up each official device in the key-value store, as a request for that one device would."""
-    return look_up_devices(live_hashes(spark, data_dir), device_types(spark, data_dir), now, lifetime)
+    """Look up the named device in the key-value store, listed or not, or else each official device."""
+    if (platform is None) != (hardware is None):
+        raise ValueError("it takes both platform and hardware to name a device")
+    devices = device_types(spark, data_dir) if platform is None else one_device(spark, platform, hardware)
+    return look_up_devices(live_hashes(spark, data_dir), devices, now, lifetime)
 
 
 @job

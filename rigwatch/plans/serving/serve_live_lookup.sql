@@ -1,5 +1,5 @@
 SELECT platform, hardware, CASE WHEN store_key IS NULL THEN 404 ELSE 200 END AS status, found.* EXCLUDE (store_key)
-FROM device_types
+FROM (SELECT DISTINCT * FROM device_types)
 LEFT JOIN (
     SELECT
         store_key,
