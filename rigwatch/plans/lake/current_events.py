@@ -7,6 +7,7 @@ time; ties go to the greatest values in the other columns, so input order never
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rigwatch.operators.joins import stacked
 from rigwatch.registry import job
 from rigwatch.schema import EVENT_COLUMNS
 from rigwatch.session import lasting_partitions
@@ -32,14 +33,20 @@ def deduplicated(events: DataFrame) -> DataFrame:
     return per_id.select("*", "version.*").select(*EVENT_COLUMNS, "copies", "versions")
 
 
-def merged(current: DataFrame, landed: DataFrame) -> DataFrame:
-    """Upsert landed events into current rows, noting each row's ``action``.
+def changes_after(base: DataFrame, changes: DataFrame, landed: DataFrame) -> DataFrame:
+    """The rows that differ from ``base`` once ``landed`` is merged on top of ``changes``, each with its ``action``.
 
     A landed row replaces the current one if it differs and is not older, so merging the same rows
     twice changes no event.
     """
-    stored = current.select("event_id", _version().alias("stored"))
-    offered = _current_versions(landed).withColumnRenamed("version", "offered")
+    offers = landed.where(F.isnotnull("event_id")).select("event_id", _version().alias("offered"))
+    touched = (
+        stacked(offers, changes.select("event_id", _version().alias("changed")))
+        .groupBy("event_id")
+        .agg(F.max("offered").alias("offered"), F.max("changed").alias("changed"))
+        .join(base.select("event_id", _version().alias("based")), "event_id", "left")
+        .withColumn("stored", F.coalesce("changed", "based"))
+    )
     not_older = F.isnull("stored.timestamp") | (F.col("offered.timestamp") >= F.col("stored.timestamp"))
     action = (
         F.when(F.isnull("stored"), "inserted")
@@ -47,23 +54,41 @@ def merged(current: DataFrame, landed: DataFrame) -> DataFrame:
         .otherwise("kept")
     )
     return (
-        stored.join(offered, "event_id", "full")
-        .withColumn("action", action)
-        .withColumn("version", F.when(F.col("action") == "kept", F.col("stored")).otherwise(F.col("offered")))
+        touched.withColumn("action", action)
+        .withColumn("version", F.when(F.col("action") == "kept", F.col("changed")).otherwise(F.col("offered")))
+        .where(F.isnotnull("version"))
         .select("event_id", "version.*", "action")
         .select(*EVENT_COLUMNS, "action")
     )
 
 
 def write_current(target: Schema, table: str, events: DataFrame) -> DataFrame:
-    """Write the events' current rows as a table. It is bucketed by id, so a merge shuffles only what landed."""
-    rows = current_rows(events).withColumn("action", F.lit("kept"))
-    return target.replace_table(table, rows, Buckets("event_id", lasting_partitions(target.spark)))
+    """Publish the events' current rows as ``table``, a view of a large base and a small table of changes.
+
+    The base is bucketed by id, so a merge shuffles only what landed and writes only the changes.
+    """
+    _replace_base(target, table, current_rows(events))
+    base, changes = (target.qualified(f"{table}_{part}") for part in ("base", "changes"))
+    unchanged = f"SELECT {', '.join(EVENT_COLUMNS)}, 'kept' AS action FROM {base} ANTI JOIN {changes} USING (event_id)"
+    return target.replace_view(table, f"{unchanged} UNION ALL SELECT * FROM {changes}")
+
+
+def merge_into(target: Schema, table: str, landed: DataFrame, fold_share: float = 0.25) -> DataFrame:
+    """Merge landed events into a table of current rows. If that fails, the table's events stay as they were.
+
+    Changes that have grown beyond ``fold_share`` of the base are first folded into it.
+    """
+    base, changes = f"{table}_base", f"{table}_changes"
+    if target.read(changes).count() > fold_share * target.read(base).count():
+        _replace_base(target, table, target.read(table).select(*EVENT_COLUMNS))
+    target.replace_table(changes, changes_after(target.read(base), target.read(changes), landed))
+    return target.read(table)
 
 
-def merge_into(target: Schema, table: str, landed: DataFrame) -> DataFrame:
-    """Merge landed events into a table of current rows. If that fails, the table stays as it was."""
-    return target.replace_table(table, merged(target.read(table), landed), target.layout(table))
+def _replace_base(target: Schema, table: str, rows: DataFrame) -> None:
+    buckets = Buckets("event_id", lasting_partitions(target.spark))
+    base = target.replace_table(f"{table}_base", rows.repartition(buckets.count, buckets.column), buckets)
+    target.replace_table(f"{table}_changes", base.limit(0).withColumn("action", F.lit("kept")))
 
 
 def _version() -> Column:

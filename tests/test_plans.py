@@ -9,16 +9,18 @@ from rigwatch.defaults import LAKE_TAKEN_AT, TODAY
 from rigwatch.functions.times import on_days
 from rigwatch.operators.codec import decode_events_of_type
 from rigwatch.operators.joins import BROADCAST_LIMIT_SETTING, as_lookup, join_groups
-from rigwatch.plans.lake.current_events import merge_into, merged, write_current
+from rigwatch.plans.lake.compaction import compact
+from rigwatch.plans.lake.current_events import changes_after, merge_into, write_current
 from rigwatch.plans.serving.history import flaky_leaderboard
 from rigwatch.plans.serving.live import rebuilt_hashes
 from rigwatch.plans.suites.flakiness import flaky_confidence_ranking
 from rigwatch.plans.warehouse.marts import daily_build_health, suite_flakiness
-from rigwatch.plans.warehouse.staging import staged_builds, staged_runs
+from rigwatch.plans.warehouse.refresh import refresh_warehouse
+from rigwatch.plans.warehouse.staging import RUNS, staged_builds, staged_runs
 from rigwatch.schema import BUILD
 from rigwatch.session import configured
 from rigwatch.sources.catalog import Schema
-from rigwatch.sources.dataset import fleet_events, landed_events, message_log
+from rigwatch.sources.dataset import event_lake, fleet_events, landed_events, message_log
 from rigwatch.workspace import unique_name
 
 
@@ -63,17 +65,30 @@ def test_partial_rebuilds_push_their_times_to_the_scan(spark, sample_dir, final_
     assert "GreaterThan(timestamp," in pushed_filters(final_plan(rebuilt_hashes(builds, LAKE_TAKEN_AT)))
 
 
-def test_a_merge_shuffles_only_the_landed_events(spark, sample_dir, final_plan):
+def test_the_seven_day_mart_skips_the_folders_of_older_dates(spark, hostile_dir, tmp_path, final_plan):
+    schema = Schema(spark, unique_name("pruning"))
+    compact(fleet_events(spark, hostile_dir), str(tmp_path / "fleet_events.parquet"))
+    refresh_warehouse(event_lake(hostile_dir), schema, schema, TODAY)
+    for runs in staged_runs(spark, str(tmp_path)), schema.read(RUNS.name):
+        assert re.search(r"PartitionFilters: \[[^]]*event_date#\d+ >= 2026-03-10", final_plan(suite_flakiness(runs, TODAY)))
+
+
+def test_a_merge_shuffles_and_writes_only_what_changed(spark, sample_dir, final_plan):
     target, landed = Schema(spark, unique_name("merge")), landed_events(spark, sample_dir)
     write_current(target, "current", fleet_events(spark, sample_dir))
-    plan = final_plan(merged(merge_into(target, "current", landed), landed))
+    base = target.read("current_base")
+    merged, changes = merge_into(target, "current", landed), target.read("current_changes")
+    assert set(target.read("current_base").inputFiles()) == set(base.inputFiles())
+    assert changes.count() == merged.where("action != 'kept'").count() < 0.1 * base.count()
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(changes_after(base, changes, landed))
     assert "Bucketed: true" in plan and plan.count("Exchange") == 1
 
 
 def test_filters_do_not_repeat_the_parsing_of_a_message(spark, sample_dir, final_plan):
     builds = decode_events_of_type(message_log(sample_dir).read(spark), BUILD, ["branch", "success"])
     plan = final_plan(builds.where("success AND branch = 'trunk'"))
-    assert plan.count("from_json") == 1
+    assert plan.count("from_json(ArrayType") == 1
     assert scanned_columns(plan) == ["topic", "msg_value"]
 
 
