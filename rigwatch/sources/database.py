@@ -2,18 +2,21 @@
 
 import re
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from rigwatch.session import configured
 from rigwatch.workspace import new_folder, unique_name
 
 URL_SETTING = "spark.rigwatch.database.url"
+CONNECTIONS_SETTING = "spark.rigwatch.database.connections"
 
 _JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
 _ROWS_PER_CALL = "10000"
+_LOAD_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -21,6 +24,7 @@ class Database:
     """A JDBC database. ``properties`` holds credentials and any other options of Spark's JDBC source.
 
     Schema and table names are quoted, as Spark quotes column names, so they keep their case.
+    ``max_connections`` is also the number of tasks that write or read a table.
     """
 
     spark: SparkSession
@@ -32,7 +36,8 @@ class Database:
     def from_session(cls, spark: SparkSession) -> "Database | None":
         """The database that the session's settings name, if any."""
         url = spark.conf.get(URL_SETTING, None)
-        return cls(spark, url) if url else None
+        connections = int(spark.conf.get(CONNECTIONS_SETTING, str(cls.max_connections)))
+        return cls(spark, url, max_connections=connections) if url else None
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
@@ -41,18 +46,31 @@ class Database:
             raise ValueError(f"executors cannot reach an embedded database; set {URL_SETTING} to a shared one")
         return cls(spark, f"jdbc:derby:{urlparse(new_folder(spark, 'database')).path};create=true")
 
-    def create_schema(self, schema: str) -> None:
-        """Create a schema if it is missing. Spark's JDBC writer cannot, but its JDBC catalog can."""
-        catalog = unique_name("database")
-        prefix = f"spark.sql.catalog.{catalog}"
-        options = {f"{prefix}.{name}": value for name, value in {"url": self.url, **self.properties}.items()}
-        with configured(self.spark, {prefix: _JDBC_CATALOG, **options}):
-            self.spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)", {"name": f"{catalog}.{schema}"})
+    def replace_table(self, schema: str, table: str, rows: DataFrame) -> int:
+        """Replace a table's rows, creating it and its schema if missing, and return how many were loaded.
 
-    def replace_table(self, schema: str, table: str, rows: DataFrame) -> None:
-        """Replace a table. Executors insert in parallel, one transaction per task."""
+        Executors fill a staging table, which one transaction then swaps in. So readers never see a
+        partial load, and a failed one leaves the earlier rows. An executor that is lost just after it
+        commits has its task run again, which doubles rows; the count reveals that, and the load is repeated.
+        """
+        self._in_catalog("CREATE SCHEMA IF NOT EXISTS {}", schema)
         options = {"batchsize": _ROWS_PER_CALL, "numPartitions": str(self.max_connections), **self.properties}
-        rows.write.jdbc(self.url, _qualified(schema, table), mode="overwrite", properties=options)
+        expected_rows = rows.count()
+        for _ in range(_LOAD_ATTEMPTS):
+            staging = unique_name(table)
+            try:
+                rows.write.jdbc(self.url, _qualified(schema, staging), properties=options)
+                if (loaded_rows := self.count_rows(schema, staging)) == expected_rows:
+                    self._swap_in(schema, table, staging, rows.columns)
+                    return loaded_rows
+            finally:
+                if staging in self.tables(schema):
+                    self._transact(f"DROP TABLE {_qualified(schema, staging)}")
+        raise RuntimeError(f"the database took {loaded_rows} rows instead of {expected_rows}")
+
+    def tables(self, schema: str) -> set[str]:
+        """The names of a schema's tables."""
+        return {row.tableName for row in self._in_catalog("SHOW TABLES IN {}", schema)}
 
     def count_rows(self, schema: str, table: str) -> int:
         """A table's row count, taken by the database itself."""
@@ -62,6 +80,40 @@ class Database:
         """A table's rows. ``slices`` are SQL conditions that divide it up; each is read by its own task."""
         return self._read(_qualified(schema, table), slices)
 
+    def _swap_in(self, schema: str, table: str, staging: str, columns: Sequence[str]) -> None:
+        """An existing table is refilled rather than dropped, which keeps its grants and the views on it."""
+        target, source = _qualified(schema, table), _qualified(schema, staging)
+        names = ", ".join(map(_qualified, columns))
+        if table in self.tables(schema):
+            self._transact(f"DELETE FROM {target}", f"INSERT INTO {target} ({names}) SELECT {names} FROM {source}")
+        elif self.url.startswith("jdbc:derby:"):
+            # Spark's own statement for Derby would lose the case of the name.
+            self._transact(f"RENAME TABLE {source} TO {_qualified(table)}")
+        else:
+            self._in_catalog(f"ALTER TABLE {{}}.`{staging}` RENAME TO `{schema}`.`{table}`", schema)
+
+    def _transact(self, *statements: str) -> None:
+        """Run SQL in the database, all or nothing."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.properties))
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _in_catalog(self, statement: str, schema: str) -> list[Row]:
+        """Run Spark SQL about a schema, which stands for ``{}``, in the database's own dialect."""
+        catalog = unique_name("database")
+        prefix = f"spark.sql.catalog.{catalog}"
+        options = {f"{prefix}.{name}": value for name, value in {"url": self.url, **self.properties}.items()}
+        with configured(self.spark, {prefix: _JDBC_CATALOG, **options}):
+            return self.spark.sql(statement.format(f"{catalog}.`{schema}`")).collect()
+
     def _read(self, relation: str, slices: Sequence[str] = ()) -> DataFrame:
         options = {"fetchsize": _ROWS_PER_CALL, **self.properties}
         return self.spark.read.jdbc(self.url, relation, predicates=list(slices) or None, properties=options)

@@ -15,16 +15,19 @@ from pyspark.sql import functions as F
 from rigwatch.plans.lake.compaction import compact, date_inventory
 from rigwatch.plans.lake.current_events import merge_into, write_current
 from rigwatch.plans.lake.quality import check_events
+from rigwatch.plans.serving.dashboard import dashboard_success_trend
+from rigwatch.plans.serving.history import serve_flaky_leaderboard, serve_platform_trends
 from rigwatch.plans.warehouse.incremental import flakiness_history, roll_forward, touched_days, update_build_mart
 from rigwatch.plans.warehouse.marts import daily_build_health, suite_flakiness
-from rigwatch.plans.warehouse.names import BUILD_MART, RAW_SCHEMA, RAW_TABLE
+from rigwatch.plans.warehouse.names import BUILD_MART, MART_SCHEMA, RAW_SCHEMA, RAW_TABLE, TEST_MART
 from rigwatch.plans.warehouse.raw import sync_raw
-from rigwatch.plans.warehouse.refresh import refresh_warehouse
+from rigwatch.plans.warehouse.refresh import refresh_marts, refresh_warehouse
 from rigwatch.plans.warehouse.relational import load_database, time_slices
 from rigwatch.plans.warehouse.staging import RUNS, staged_runs
 from rigwatch.schema import DEVICE_SCHEMA, EVENT_COLUMNS, EVENT_SCHEMA
+from rigwatch.session import configured
 from rigwatch.sources.catalog import Partitions, Schema
-from rigwatch.sources.database import Database
+from rigwatch.sources.database import CONNECTIONS_SETTING, URL_SETTING, Database
 from rigwatch.sources.dataset import event_lake, fleet_events, landed_events
 from rigwatch.sources.lake import LakeFolder, LakeTable
 from rigwatch.streaming.ingest import start_lake
@@ -82,6 +85,18 @@ def test_a_refresh_in_place_follows_a_streamed_lake_without_copying_it(spark, sc
     assert not spark.catalog.tableExists(schema.qualified(RAW_TABLE))
 
 
+def test_serving_changes_no_mart_and_needs_no_lake_when_given_one(spark, hostile_dir):
+    def mart_files():
+        return {path for name in (BUILD_MART, TEST_MART) for path in Schema(spark, MART_SCHEMA).read(name).inputFiles()}
+
+    refresh_marts(spark, hostile_dir)
+    before = mart_files()
+    for serve in serve_platform_trends, serve_flaky_leaderboard, dashboard_success_trend:
+        assert serve(spark, hostile_dir, today=date(2026, 2, 10)).count()
+        assert_rows(serve(spark, "no such folder", schema=MART_SCHEMA), serve(spark, hostile_dir))
+    assert mart_files() == before
+
+
 def test_a_table_can_change_its_columns_and_layout(spark, schema):
     schema.replace_table("sample", spark.range(3))
     with pytest.raises(ValueError, match="by partition"):
@@ -112,9 +127,11 @@ def test_a_failed_merge_leaves_the_table_readable_and_a_repeated_one_changes_no_
         merge_into(schema, "current", failing(landed))
     assert_rows(schema.read("current"), before)
 
-    once, twice = (merge_into(schema, "current", landed) for _ in range(2))
-    assert_rows(twice.select(*EVENT_COLUMNS), once.select(*EVENT_COLUMNS))
-    assert set(rows_of(twice, "action")) == {("kept",)}
+    once = merge_into(schema, "current", landed)
+    for fold_share, folded in [(1.0, False), (0.0, True)]:
+        again = merge_into(schema, "current", landed, fold_share)
+        assert_rows(again.select(*EVENT_COLUMNS), once.select(*EVENT_COLUMNS))
+        assert (set(rows_of(again, "action")), schema.read("current_changes").isEmpty()) == ({("kept",)}, folded)
 
 
 def test_an_incremental_update_rewrites_only_touched_dates(spark, schema):
@@ -196,6 +213,21 @@ def test_every_value_survives_the_database(spark, hostile_dir):
     assert_rows(database.read_table(RAW_SCHEMA, RAW_TABLE, slices), events)
 
 
+def test_a_failed_database_load_leaves_the_earlier_rows_and_no_staging_table(spark):
+    with configured(spark, {URL_SETTING: "jdbc:derby:memory:swap;create=true", CONNECTIONS_SETTING: "2"}):
+        database = Database.from_session(spark)
+    assert database.max_connections == 2
+    database.replace_table("marts", "rates", spark.range(3).select(F.col("id").cast("double")))
+
+    # The database refuses the last row, after others have been inserted.
+    refused = spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(float("nan")).alias("id"))
+    for rows in refused, spark.range(5).toDF("other_column"):
+        with pytest.raises(Exception, match="java.sql"):
+            database.replace_table("marts", "rates", rows)
+        assert_rows(database.read_table("marts", "rates"), [(0.0,), (1.0,), (2.0,)])
+        assert database.tables("marts") == {"rates"}
+
+
 def test_quality_report_gives_an_overall_verdict(spark):
     devices = frame(spark, [{"platform": "alpha", "hardware": "A1"}], DEVICE_SCHEMA)
     clean = [build("10:00:00", event_id="b1"), run("10:05:00", event_id="r1", build_event_id="b1")]
