@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from rigwatch.defaults import LATENESS
 from rigwatch.functions.rates import is_true
 from rigwatch.functions.times import period_start, shifted
-from rigwatch.operators.codec import decode_events_of_type
 from rigwatch.operators.joins import as_lookup
 from rigwatch.operators.sessions import with_session_start
 from rigwatch.registry import job
@@ -16,7 +15,7 @@ from rigwatch.schema import BUILD
 from rigwatch.sources.dataset import message_log
 from rigwatch.streaming.carry import CarriedState, Tables
 from rigwatch.streaming.runtime import DRAIN, run_together
-from rigwatch.streaming.windows import windowed
+from rigwatch.streaming.windows import streamed_events, windowed
 from rigwatch.workspace import checkpointed, new_folder
 
 SESSION_GAP = timedelta(minutes=10)
@@ -35,7 +34,7 @@ class BranchSessions(CarriedState):
 
     state_schema = """
         branch string, window_start timestamp, commit_sha string, first_ts timestamp, last_ts timestamp,
-        builds bigint, failures bigint, session_start timestamp
+        builds bigint, failures bigint, tracked_at timestamp, session_start timestamp
     """
     output_schema = """
         branch string, first_build_ts timestamp, last_build_ts timestamp, build_count bigint, failed_builds bigint,
@@ -43,10 +42,18 @@ class BranchSessions(CarriedState):
     """
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, path: str, gap: timedelta = SESSION_GAP, lateness: timedelta = LATENESS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        gap: timedelta = SESSION_GAP,
+        lateness: timedelta = LATENESS,
+        max_clock_lead: timedelta | None = None,
+    ):
         super().__init__(spark, path)
         self._gap = gap
         self._lateness = lateness
+        self._max_clock_lead = max_clock_lead
 
     def sessions(self) -> DataFrame:
         """All sessions, finished and open."""
@@ -55,12 +62,13 @@ class BranchSessions(CarriedState):
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         """Running totals per cell."""
-        builds = decode_events_of_type(messages, BUILD, ["timestamp", "branch", "commit_sha", "success"])
+        builds = streamed_events(messages, BUILD, ["branch", "commit_sha", "success"], self._max_clock_lead)
         figures = [
             F.min("timestamp").alias("first_ts"),
             F.max("timestamp").alias("last_ts"),
             F.count("*").alias("builds"),
             F.count_if(~is_true("success")).alias("failures"),
+            F.max("tracked_at").alias("tracked_at"),
         ]
         named = builds.where(F.isnotnull("branch"))
         return windowed(named, ["branch", "commit_sha"], figures, self._gap, lateness=self._lateness).drop("window_end")
@@ -72,9 +80,9 @@ class BranchSessions(CarriedState):
         cells = checkpointed(
             batch.unionByName(state.drop("session_start"))
             .groupBy(*_SLOT, "commit_sha")
-            .agg(*span, F.max("builds").alias("builds"), F.max("failures").alias("failures"))
+            .agg(*span, *(F.max(name).alias(name) for name in ("builds", "failures", "tracked_at")))
         )
-        earliest_accepted = cells.agg(period_start(shifted(F.max("last_ts"), -self._lateness), self._gap)).scalar()
+        earliest_accepted = cells.agg(period_start(shifted(F.max("tracked_at"), -self._lateness), self._gap)).scalar()
         session_end = F.max("last_ts").over(Window.partitionBy("branch", "session_start"))
         slots = with_session_start(cells.groupBy(*_SLOT).agg(*span), ["branch"], self._gap).select(
             *_SLOT, "session_start", (shifted(session_end, self._gap) < earliest_accepted).alias("finished")
@@ -94,9 +102,13 @@ def _summaries(cells: DataFrame) -> DataFrame:
 
 @job
 def stream_branch_sessions(
-    spark: SparkSession, data_dir: str, folder: str | None = None, gap: timedelta = SESSION_GAP
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    gap: timedelta = SESSION_GAP,
+    max_clock_lead: timedelta | None = None,
 ) -> DataFrame:
     """Find each branch's bursts of builds in the stream, with their size, failures and commits."""
-    tracker = BranchSessions(spark, folder or new_folder(spark, "branch_sessions"), gap)
+    tracker = BranchSessions(spark, folder or new_folder(spark, "branch_sessions"), gap, max_clock_lead=max_clock_lead)
     run_together(tracker.start(message_log(data_dir).stream(spark), DRAIN))
     return tracker.sessions()

@@ -1,6 +1,6 @@
 """Attach streamed test runs to their streamed builds, so that live results carry a branch and a commit."""
 
-from dataclasses import asdict, dataclass, field
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,12 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rigwatch.defaults import LATENESS, LIVE_TRIGGER
-from rigwatch.functions.columns import named
 from rigwatch.functions.times import EPOCH, HOUR, SECOND, shifted
-from rigwatch.operators.codec import decode_events_of_type
-from rigwatch.operators.sketches import hot_values
 from rigwatch.registry import job
-from rigwatch.schema import BUILD, DEVICE, TEST_RUN
+from rigwatch.schema import ARRIVAL, BUILD, DEVICE, TEST_RUN
+from rigwatch.session import lasting_partitions
 from rigwatch.sources.dataset import message_log
 from rigwatch.sources.versions import Snapshot
 from rigwatch.streaming.runtime import (
@@ -25,10 +23,10 @@ from rigwatch.streaming.runtime import (
     run_together,
     start_stream,
 )
+from rigwatch.streaming.windows import streamed_events
 from rigwatch.workspace import new_folder
 
-_SHORT_TEXT_VALUE = r'\s*:\s*"([^"]{1,256})"'
-_LANES = "much_tested array<string>, much_resent array<string>, count int"
+_LEAST_LANES = 4
 _MATCHES = {
     "build_event_id": "string",
     "build_ts": "timestamp",
@@ -44,93 +42,82 @@ _MATCHES = {
 }
 
 
-@dataclass(frozen=True)
-class Lanes:
-    """Which build ids the join spreads over ``count`` tasks instead of one.
+def laned_events(
+    messages: DataFrame, lanes: int, max_clock_lead: timedelta | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The builds, copied into every lane, and the test runs, each dealt into one.
 
-    For such an id, the side that has many messages is dealt out over the lanes and the other side
-    is copied into all of them. The matches are the same with any lanes.
+    Any build may become a soak test at any moment, so all are treated alike.
     """
-
-    much_tested: list[str] = field(default_factory=list)
-    much_resent: list[str] = field(default_factory=list)
-    count: int = 1
-
-    @classmethod
-    def for_log(cls, messages: DataFrame) -> "Lanes":
-        """Lanes for the ids that are hot in a retained log. A text search finds them well enough."""
-        text = F.col("msg_value").cast("string")
-        ids = (F.regexp_extract(text, f'"{name}"{_SHORT_TEXT_VALUE}', 1) for name in ("build_event_id", "event_id"))
-        tested, resent = (set(found) - {""} for found in hot_values(messages, *ids))
-        return cls(sorted(tested), sorted(resent - tested), 4 * messages.sparkSession.sparkContext.defaultParallelism)
-
-    def assign(self, build_id: str, *, to_runs: bool) -> Column:
-        """Generator: the lane or lanes of a run or of a build."""
-        dealt, copied = (self.much_tested, self.much_resent) if to_runs else (self.much_resent, self.much_tested)
-        return F.explode(
-            F.when(F.col(build_id).isin(dealt), F.array(F.pmod(F.hash("msg_offset"), self.count)))
-            .when(F.col(build_id).isin(copied), F.sequence(F.lit(0), F.lit(self.count - 1)))
-            .otherwise(F.array(F.lit(0)))
-        )
+    builds = (
+        streamed_events(messages, BUILD, ["event_id", *DEVICE, "branch", "commit_sha"], max_clock_lead)
+        .withColumnsRenamed({"event_id": "build_id", "timestamp": "build_ts"})
+        .withColumn("build_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    )
+    runs = (
+        streamed_events(messages, TEST_RUN, ["build_event_id", "event_id", "suite", "passed", "flaky"], max_clock_lead)
+        .withColumnsRenamed({"event_id": "test_event_id", "timestamp": "test_ts"})
+        .withColumn("run_lane", F.pmod(F.hash("msg_offset", "test_event_id", "test_ts"), lanes))
+    )
+    return builds.drop(*ARRIVAL), runs.drop(*ARRIVAL)
 
 
 def runs_with_builds(
-    messages: DataFrame, lanes: Lanes, within: timedelta = HOUR, lateness: timedelta = LATENESS
+    messages: DataFrame,
+    lanes: int,
+    within: timedelta = HOUR,
+    lateness: timedelta = LATENESS,
+    max_clock_lead: timedelta | None = None,
 ) -> DataFrame:
     """One row per test run and build of its id, where the run ended at most ``within`` after the build.
 
     Either may arrive first. Both are forgotten once the watermark shows that no partner can come.
+    The runs of one build spread over ``lanes`` tasks; the matches are the same with any number.
     """
-    build_fields = ["event_id", "timestamp", *DEVICE, "branch", "commit_sha"]
-    builds = (
-        decode_events_of_type(messages, BUILD, build_fields, keep=["msg_offset"])
-        .withColumnsRenamed({"event_id": "build_id", "timestamp": "build_ts"})
-        .withColumn("build_lane", lanes.assign("build_id", to_runs=False))
-    )
-    run_fields = ["build_event_id", "event_id", "timestamp", "suite", "passed", "flaky"]
-    runs = (
-        decode_events_of_type(messages, TEST_RUN, run_fields, keep=["msg_offset"])
-        .withColumnsRenamed({"event_id": "test_event_id", "timestamp": "test_ts"})
-        .withColumn("run_lane", lanes.assign("build_event_id", to_runs=True))
-    )
+    builds, runs = laned_events(messages, lanes, max_clock_lead)
+    # Events that are tracked at their arrival can be out of order by their lateness and the lead allowed.
+    slack = timedelta() if max_clock_lead is None else lateness + max_clock_lead
+    build_tracked = F.col("build_tracked")
     match = [
         F.col("build_id") == F.col("build_event_id"),
         F.col("build_lane") == F.col("run_lane"),
         F.col("test_ts").between(F.col("build_ts"), shifted("build_ts", within)),
-        F.col("test_ts_tracked").between(F.col("build_ts_tracked"), F.col("build_ts_tracked") + F.lit(within)),
+        F.col("run_tracked").between(build_tracked - F.lit(slack), build_tracked + F.lit(within + slack)),
     ]
-    return _tracked(builds, "build_ts", lateness).join(_tracked(runs, "test_ts", lateness), match).select(*_MATCHES)
+    joined = _tracked(builds, "build_tracked", lateness).join(_tracked(runs, "run_tracked", lateness), match)
+    return joined.select(*_MATCHES)
 
 
-def _tracked(events: DataFrame, instant: str, lateness: timedelta) -> DataFrame:
-    """Put a watermark on a copy of the time. The copy stays after 1970, where watermarks start."""
-    timed = events.where(F.isnotnull(instant)).drop("msg_offset")
-    tracked = timed.withColumn(f"{instant}_tracked", F.greatest(instant, F.lit(EPOCH + SECOND)))
-    return tracked.withWatermark(f"{instant}_tracked", interval_text(lateness))
+def _tracked(events: DataFrame, name: str, lateness: timedelta) -> DataFrame:
+    """Put a watermark on the tracked time, kept after 1970, where watermarks start."""
+    tracked = events.withColumn(name, F.greatest("tracked_at", F.lit(EPOCH + SECOND))).drop("tracked_at")
+    return tracked.withWatermark(name, interval_text(lateness))
 
 
 class BuildRuns:
     """A table of test runs with their builds, below ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, max_clock_lead: timedelta | None = None):
         self._spark = spark
         self._path = path
-        self._lanes = Snapshot(spark, f"{path}/lanes", _LANES)
+        self._max_clock_lead = max_clock_lead
 
-    def plan_lanes(self, retained_messages: DataFrame) -> None:
-        """Choose lanes from a retained log. State is filed by lane, so after the first start this does nothing."""
-        if not self._lanes.exists():
-            self._store_lanes(Lanes.for_log(retained_messages))
+    def lanes(self) -> int:
+        """The number of lanes. State is filed by lane, so the first start fixes it.
 
-    def lanes(self) -> Lanes:
-        """The lanes in force; without a plan, every build id has one."""
-        if not self._lanes.exists():
-            self._store_lanes(Lanes())
-        return Lanes(*self._lanes.read().first())
+        It is the root of the number of partitions. There, a lane of a build with a third of all runs
+        weighs about as much as a partition's share of the copied builds.
+        """
+        stored = Snapshot(self._spark, f"{self._path}/lanes", "lanes int")
+        if not stored.exists():
+            lanes = max(_LEAST_LANES, math.isqrt(lasting_partitions(self._spark)))
+            stored.replace(self._spark.range(1, numPartitions=1).select(F.lit(lanes).alias("lanes")))
+        return stored.read().first().lanes
 
     def start(self, messages: DataFrame, every: Trigger = LIVE_TRIGGER) -> StreamingQuery:
         """Start appending matches."""
-        matches, sink = runs_with_builds(messages, self.lanes()), parquet_folder(f"{self._path}/matches")
+        matches = runs_with_builds(messages, self.lanes(), max_clock_lead=self._max_clock_lead)
+        sink = parquet_folder(f"{self._path}/matches")
         return start_stream(matches, sink, f"{self._path}/checkpoint", every, settings=STATE_ON_DISK)
 
     def read(self) -> DataFrame:
@@ -138,16 +125,12 @@ class BuildRuns:
         schema = ", ".join(f"{name} {kind}" for name, kind in _MATCHES.items())
         return self._spark.read.schema(schema).parquet(f"{self._path}/matches")
 
-    def _store_lanes(self, lanes: Lanes) -> None:
-        values = {name: F.lit(value) for name, value in asdict(lanes).items()}
-        self._lanes.replace(self._spark.range(1, numPartitions=1).select(*named(values)).to(self._lanes.schema))
-
 
 @job
-def stream_build_test_join(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_build_test_join(
+    spark: SparkSession, data_dir: str, folder: str | None = None, max_clock_lead: timedelta | None = None
+) -> DataFrame:
     """Match each streamed test run with its streamed build, whichever arrives first."""
-    log = message_log(data_dir)
-    table = BuildRuns(spark, folder or new_folder(spark, "build_runs"))
-    table.plan_lanes(log.read(spark))
-    run_together(table.start(log.stream(spark), DRAIN))
+    table = BuildRuns(spark, folder or new_folder(spark, "build_runs"), max_clock_lead)
+    run_together(table.start(message_log(data_dir).stream(spark), DRAIN))
     return table.read()

@@ -12,7 +12,7 @@ from rigwatch.functions.rates import build_health, share
 from rigwatch.functions.times import EPOCH, MINUTE, SECOND, shifted
 from rigwatch.operators.codec import decode_events_of_type
 from rigwatch.registry import job
-from rigwatch.schema import BUILD, DEVICE, TEST_RUN
+from rigwatch.schema import ARRIVAL, BUILD, DEVICE, TEST_RUN
 from rigwatch.sources.dataset import message_log
 from rigwatch.sources.versions import BatchLog
 from rigwatch.streaming.runtime import DRAIN, Trigger, each_batch, interval_text, run_together, start_stream
@@ -22,6 +22,24 @@ FLAKE_WINDOW = timedelta(minutes=30)
 FLAKE_SLIDE = timedelta(minutes=5)
 
 
+def streamed_events(
+    messages: DataFrame, event_type: str, fields: Sequence[str], max_clock_lead: timedelta | None = None
+) -> DataFrame:
+    """The timed events of one type with their place in the log, and ``tracked_at``, the time that moves watermarks.
+
+    That is the event's own time, so one event dated far ahead closes every current window. With
+    ``max_clock_lead``, an event dated further past its arrival is tracked at its arrival instead. No
+    event is dropped, and one of unknown arrival is trusted. The query's progress counts the events
+    ``dated_ahead`` under the observed metric ``<event_type>_clocks``.
+    """
+    events = decode_events_of_type(messages, event_type, ["timestamp", *fields], ARRIVAL).dropna(subset="timestamp")
+    if max_clock_lead is None:
+        return events.withColumn("tracked_at", F.col("timestamp"))
+    is_ahead = F.col("timestamp") > shifted("received_at", max_clock_lead)
+    counted = events.observe(f"{event_type}_clocks", F.count_if(is_ahead).alias("dated_ahead"))
+    return counted.withColumn("tracked_at", F.when(is_ahead, F.col("received_at")).otherwise(F.col("timestamp")))
+
+
 def windowed(
     events: DataFrame,
     keys: Sequence[Column | str],
@@ -30,15 +48,15 @@ def windowed(
     slide: timedelta | None = None,
     lateness: timedelta = LATENESS,
 ) -> DataFrame:
-    """Aggregate events by ``window_start``, ``window_end`` and ``keys``.
+    """Aggregate :func:`streamed_events` by ``window_start``, ``window_end`` and ``keys``.
 
-    A window takes late events until the newest event time has passed its end by ``lateness``; then
-    it leaves the stream's state. Events without a time belong to no window.
+    A window takes late events until the newest tracked time has passed its end by ``lateness``; then
+    it leaves the stream's state.
 
     Spark's watermark starts at 1970 and would drop older windows even from the first batch. So the
     watermark is held against a closing time of the window that is never that early.
     """
-    timed = events.where(F.isnotnull("timestamp")).withColumn("_event_time", F.col("timestamp"))
+    timed = events.withColumn("_event_time", F.col("tracked_at"))
     tracked = timed.withWatermark("_event_time", interval_text(lateness))
     # Spark knows the column that a watermark applies to by this metadata.
     watermark = tracked.schema["_event_time"].metadata
@@ -53,16 +71,8 @@ def windowed(
 
 
 def streamed_builds(messages: DataFrame, max_clock_lead: timedelta | None = None) -> DataFrame:
-    """The builds among the messages, with the fields that live health is made from.
-
-    One build dated far ahead moves the watermark there and so closes every current minute.
-    ``max_clock_lead`` guards against that, by leaving out builds dated further past their arrival.
-    """
-    fields = ["timestamp", *DEVICE, "success", "duration_seconds"]
-    builds = decode_events_of_type(messages, BUILD, fields, keep=["received_at"])
-    if max_clock_lead is None:
-        return builds
-    return builds.where(F.col("timestamp") <= shifted("received_at", max_clock_lead))
+    """The builds among the messages, with the fields that live health is made from."""
+    return streamed_events(messages, BUILD, [*DEVICE, "success", "duration_seconds"], max_clock_lead)
 
 
 def minute_build_health(
@@ -73,10 +83,14 @@ def minute_build_health(
 
 
 def sliding_flake_rate(
-    messages: DataFrame, size: timedelta = FLAKE_WINDOW, slide: timedelta = FLAKE_SLIDE, lateness: timedelta = LATENESS
+    messages: DataFrame,
+    size: timedelta = FLAKE_WINDOW,
+    slide: timedelta = FLAKE_SLIDE,
+    lateness: timedelta = LATENESS,
+    max_clock_lead: timedelta | None = None,
 ) -> DataFrame:
     """The flake rate per suite and platform in overlapping windows."""
-    runs = decode_events_of_type(messages, TEST_RUN, ["timestamp", "suite", "platform", "flaky"])
+    runs = streamed_events(messages, TEST_RUN, ["suite", "platform", "flaky"], max_clock_lead)
     figures = [
         F.count("*").alias("total_runs"),
         F.count_if("flaky").alias("flaky_runs"),
@@ -103,18 +117,22 @@ class WindowTable:
 
 
 @job
-def stream_minute_build_health(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_minute_build_health(
+    spark: SparkSession, data_dir: str, folder: str | None = None, max_clock_lead: timedelta | None = None
+) -> DataFrame:
     """Keep each device's build count, success rate and mean duration per minute from the stream."""
-    minutes = minute_build_health(streamed_builds(message_log(data_dir).stream(spark)))
+    minutes = minute_build_health(streamed_builds(message_log(data_dir).stream(spark), max_clock_lead))
     table = WindowTable(minutes, DEVICE, folder or new_folder(spark, "minute_health"))
     run_together(table.start(DRAIN))
     return table.read()
 
 
 @job
-def stream_sliding_flake_rate(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def stream_sliding_flake_rate(
+    spark: SparkSession, data_dir: str, folder: str | None = None, max_clock_lead: timedelta | None = None
+) -> DataFrame:
     """Keep each suite's flake rate per platform over the last half hour, moving every five minutes."""
-    rates = sliding_flake_rate(message_log(data_dir).stream(spark))
+    rates = sliding_flake_rate(message_log(data_dir).stream(spark), max_clock_lead=max_clock_lead)
     table = WindowTable(rates, ["suite", "platform"], folder or new_folder(spark, "flake_rate"))
     run_together(table.start(DRAIN))
     return table.read()
