@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from rigwatch.defaults import LAKE_TRIGGER
 from rigwatch.operators.codec import decode_events
+from rigwatch.operators.joins import stacked
 from rigwatch.registry import job
 from rigwatch.schema import ARRIVAL, EVENT_COLUMNS, EVENT_SCHEMA, MESSAGE_SCHEMA
 from rigwatch.sources.dataset import message_log
@@ -15,20 +16,22 @@ from rigwatch.streaming.runtime import DRAIN, STATE_ON_DISK, Trigger, each_batch
 from rigwatch.workspace import new_folder
 
 
-def first_copies(messages: DataFrame) -> DataFrame:
-    """The first message of each event id, emitted in the batch that brings it. Needs update mode.
+def copies_and_new_ids(messages: DataFrame) -> DataFrame:
+    """Each batch's messages by ``event_id``, stacked on one row per id that says if it ``is_new``. Needs update mode.
 
-    ``dropDuplicates`` would keep an arbitrary one of a batch's copies, and send all copies of an id
-    to one task. An aggregate keeps the first to arrive and reduces the others before the shuffle.
-    An id is new for as long as only one batch time has been recorded for it.
+    Only the ids pass through the state, with the times of their first and last batch; an id is new
+    while those are the same. Unlike ``dropDuplicates``, this reduces an id's copies before the shuffle.
     """
     events = decode_events(messages, keep=ARRIVAL).where(F.isnotnull("event_id"))
     message = F.struct(*ARRIVAL, *(name for name in EVENT_COLUMNS if name != "event_id"))
-    ids = (
-        events.withColumn("batch_time", F.current_timestamp())
-        .groupBy("event_id")
-        .agg(F.min(message).alias("first"), (F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
+    ids = decode_events(messages, ["event_id"]).dropna().withColumn("batch_time", F.current_timestamp())
+    seen = ids.groupBy("event_id").agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+    return stacked(events.select("event_id", message.alias("message")), seen)
+
+
+def first_copies(batch: DataFrame) -> DataFrame:
+    """From one batch of :func:`copies_and_new_ids`, the message of each new id that arrived first."""
+    ids = batch.groupBy("event_id").agg(F.min("message").alias("first"), F.bool_or("is_new").alias("is_new"))
     return ids.where("is_new").select("event_id", "first.*").select(*EVENT_COLUMNS, "received_at")
 
 
@@ -41,8 +44,8 @@ class UniqueEvents:
 
     def start(self, messages: DataFrame, every: Trigger = LAKE_TRIGGER) -> StreamingQuery:
         """Start appending the events that no earlier message has brought."""
-        sink = each_batch(self._events.write)
-        return start_stream(first_copies(messages), sink, self._checkpoint, every, "update", STATE_ON_DISK)
+        sink = each_batch(lambda batch, batch_id: self._events.write(first_copies(batch), batch_id))
+        return start_stream(copies_and_new_ids(messages), sink, self._checkpoint, every, "update", STATE_ON_DISK)
 
     def read(self) -> DataFrame:
         """All events appended so far."""
