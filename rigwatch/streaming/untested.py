@@ -13,6 +13,7 @@ from rigwatch.operators.sessions import time_slots
 from rigwatch.registry import job
 from rigwatch.schema import BUILD, DEVICE, TEST_RUN
 from rigwatch.sources.dataset import message_log
+from rigwatch.sources.messages import MessageFolder
 from rigwatch.streaming.carry import CarriedState, Tables
 from rigwatch.streaming.runtime import DRAIN, run_together
 from rigwatch.workspace import checkpointed, new_folder
@@ -41,22 +42,31 @@ class UntestedBuilds(CarriedState):
 
     def __init__(self, spark: SparkSession, path: str, within: timedelta = TEST_WITHIN, lateness: timedelta = LATENESS):
         super().__init__(spark, path)
+        self._spark = spark
+        self._ticks = f"{path}/ticks"
         self._within = within
         self._lateness = lateness
 
-    def alerts(self, now: datetime) -> DataFrame:
-        """The alerts due by ``now``, with those that fell due since the last message came."""
-        appended, state = self.tables()
-        waiting = self._as_alerts(_of_kind(state, BUILD))
-        return appended.unionByName(waiting).where(self._is_judged("build_ts", F.lit(now)))
+    def tick(self, now: datetime) -> None:
+        """Move the clock on to ``now`` in the next batch, which must also bring all messages received until then.
+
+        A farm that falls silent sends nothing that would move it, so call this at intervals.
+        """
+        tick = self._spark.range(1, numPartitions=1).select(F.lit(now).alias("received_at"))
+        MessageFolder(self._ticks).send(tick)
+
+    def alerts(self) -> DataFrame:
+        """The alerts appended so far."""
+        return self.tables().output
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        """Every message, as each moves the clock; only runs and successful builds have a ``build_id``."""
+        """Every message and tick, as each moves the clock; only runs and successful builds have a ``build_id``."""
+        ticks = MessageFolder(f"{self._ticks}/*.parquet", pattern=None).stream(self._spark)
         fields = ["event_type", "event_id", "build_event_id", "success", "timestamp", *_DETAILS]
         is_run = F.col("event_type") == TEST_RUN
         is_good_build = (F.col("event_type") == BUILD) & F.col("success")
         build_id = F.when(is_run, F.col("build_event_id")).when(is_good_build, F.col("event_id"))
-        return decode_events(messages, fields, keep=["received_at"]).select(
+        return decode_events(messages.unionByName(ticks), fields, keep=["received_at"]).select(
             F.col("event_type").alias("kind"), build_id.alias("build_id"), "timestamp", *_DETAILS, "received_at"
         )
 
@@ -118,7 +128,11 @@ def _of_kind(rows: DataFrame, kind: str) -> DataFrame:
 def stream_untested_builds(
     spark: SparkSession, data_dir: str, folder: str | None = None, now: datetime = LOG_TAKEN_AT
 ) -> DataFrame:
-    """Raise an alert for each successful build that no test run followed within half an hour."""
+    """Raise an alert for each successful build that no test run followed within half an hour.
+
+    The log is taken to be complete up to ``now``. The result is the table of alerts as written.
+    """
     monitor = UntestedBuilds(spark, folder or new_folder(spark, "untested_builds"))
+    monitor.tick(now)
     run_together(monitor.start(message_log(data_dir).stream(spark), DRAIN))
-    return monitor.alerts(now)
+    return monitor.alerts()
