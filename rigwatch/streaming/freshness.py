@@ -1,114 +1,110 @@
-"""Measure how long builds take from the broker to the live view, and notice when the view goes stale."""
+"""Measure how long builds take from the broker to the live view, and notice when the view goes stale.
+
+The live job writes a receipt for every build that it takes up, also for those that come too late
+for their minute. The report starts from the broker's log and looks the receipts up, so it also sees
+the builds that the job never reached. A stalled job writes nothing, so poll the report from outside.
+"""
 
 import logging
-import time
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from rigwatch.defaults import LIVE_TRIGGER, LOG_TAKEN_AT
-from rigwatch.functions.rates import build_health, sum_or_zero
-from rigwatch.functions.times import MINUTE, period_end, seconds_between, utc_now
-from rigwatch.operators.joins import stacked
+from rigwatch.defaults import LOG_TAKEN_AT
+from rigwatch.functions.rates import is_true
+from rigwatch.functions.times import seconds_between, utc_now
+from rigwatch.operators.codec import decode_events_of_type
+from rigwatch.operators.joins import as_lookup, join_groups, stacked
 from rigwatch.registry import job
-from rigwatch.schema import DEVICE
-from rigwatch.sources.dataset import message_log
+from rigwatch.schema import BUILD, LOG, MESSAGE_KEY
+from rigwatch.sources.dataset import live_receipts, message_log
 from rigwatch.sources.live_store import DeviceStore
-from rigwatch.sources.versions import BatchLog
-from rigwatch.streaming.ingest import Clock
-from rigwatch.streaming.runtime import DRAIN, Trigger, each_batch, run_together, start_stream
-from rigwatch.streaming.windows import streamed_builds, windowed
+from rigwatch.streaming.ingest import receipt_log, start_live_store
+from rigwatch.streaming.runtime import DRAIN, run_together
+from rigwatch.streaming.windows import streamed_builds
 from rigwatch.workspace import checkpointed, new_folder
 
 SLOW_AFTER = timedelta(minutes=1)
 STALE_AFTER = timedelta(minutes=5)
+RECENT = timedelta(minutes=5)
 
-_TIMINGS = """
-    window_start timestamp, platform string, hardware string, build_count bigint, total_wait_seconds double,
-    max_wait_seconds double, refreshed_at timestamp, publish_seconds double
-"""
+FATES = ("shown", "too_late", "missed", "waiting")
 
 log = logging.getLogger(__name__)
 
 
-class FreshnessMonitor:
-    """Feeds a live store like the main job, and records below ``path`` how long that takes.
+def build_fates(messages: DataFrame, receipts: DataFrame, now: datetime) -> DataFrame:
+    """Each timed build that the broker had by ``now``, with its ``fate``, ``picked_up_at`` and ``visible_at``.
 
-    A build's latency has two parts: its wait at the broker until a batch picks it up, and the
-    measured time that the batch then needs to reach the store. A slow batch logs a warning at once.
-    A stale view has no batches to notice it, so poll :meth:`report` for that.
+    A build is ``shown`` from its first attempt that put it into the view, or else ``too_late`` from
+    the first that left it out. Without a finished attempt it is ``missed`` if the job has dealt with
+    a later build of the same log, and ``waiting`` otherwise.
     """
+    arrived = messages.where(F.isnull("received_at") | (F.col("received_at") <= now))
+    builds = decode_events_of_type(arrived, BUILD, ["timestamp"], keep=[*MESSAGE_KEY, "received_at"])
+    attempt = F.struct(is_true("too_late").alias("too_late"), "visible_at", "picked_up_at")
+    decisive = receipts.where(F.col("visible_at") <= now).groupBy(*MESSAGE_KEY).agg(F.min(attempt).alias("attempt"))
+    matched = checkpointed(join_groups(builds.dropna(subset="timestamp"), decisive, MESSAGE_KEY, "left"))
+
+    progress = matched.dropna(subset="attempt").groupBy(*LOG).agg(F.max("msg_offset").alias("reached"))
+    fate = (
+        F.when(~F.col("attempt.too_late"), "shown")
+        .when(F.col("attempt.too_late"), "too_late")
+        .when(F.col("msg_offset") < F.col("reached"), "missed")
+        .otherwise("waiting")
+    )
+    placed = join_groups(matched, as_lookup(progress), LOG, "left")
+    return placed.select(*MESSAGE_KEY, "received_at", "attempt.picked_up_at", "attempt.visible_at", fate.alias("fate"))
+
+
+def freshness_report(
+    messages: DataFrame,
+    receipts: DataFrame,
+    now: datetime,
+    recent: timedelta = RECENT,
+    slow_after: timedelta = SLOW_AFTER,
+    stale_after: timedelta = STALE_AFTER,
+) -> DataFrame:
+    """For each topic and the whole view: builds by fate, recent latency, and an ``alert`` of ``stale`` or ``slow``.
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        store: DeviceStore,
-        path: str,
-        clock: Clock = utc_now,
-        slow_after: timedelta = SLOW_AFTER,
-    ):
-        self._store = store
-        self._clock = clock
-        self._slow_seconds = slow_after.total_seconds()
-        self._checkpoint = f"{path}/checkpoint"
-        self._timings = BatchLog(spark, f"{path}/timings", _TIMINGS, ["window_start", *DEVICE])
-
-    def start(self, messages: DataFrame, every: Trigger = LIVE_TRIGGER) -> StreamingQuery:
-        """Follow live messages, which are picked up when their batch begins."""
-        return self._start(messages, F.current_timestamp(), every)
-
-    def replay(self, messages: DataFrame, every: timedelta = LIVE_TRIGGER) -> StreamingQuery:
-        """Drain a retained log, taking each message as picked up by the first trigger after it came."""
-        return self._start(messages, period_end("received_at", every), DRAIN)
-
-    def report(self, stale_after: timedelta = STALE_AFTER) -> DataFrame:
-        """Latency and age for each device and for the whole view, with an ``alert`` of ``stale``, ``slow`` or null."""
-        publishing = F.col("publish_seconds")
-        total_latency = F.sum(F.col("total_wait_seconds") + F.col("build_count") * publishing)
-        figures = [
-            sum_or_zero("build_count").alias("build_count"),
-            (total_latency / F.sum("build_count")).alias("avg_latency_seconds"),
-            F.max(F.col("max_wait_seconds") + publishing).alias("max_latency_seconds"),
-            F.max("refreshed_at").alias("refreshed_at"),
-            seconds_between(F.max("refreshed_at"), F.lit(self._clock())).alias("age_seconds"),
-        ]
-        timings = self._timings.read()
-        devices = timings.groupBy(F.lit("device").alias("scope"), *DEVICE).agg(*figures)
-        view = timings.agg(F.lit("view").alias("scope"), *figures)
-        is_stale = F.isnull("age_seconds") | (F.col("age_seconds") > stale_after.total_seconds())
-        alert = F.when(is_stale, "stale").when(F.col("max_latency_seconds") > self._slow_seconds, "slow")
-        return stacked(devices, view).withColumn("alert", alert)
-
-    def _start(self, messages: DataFrame, picked_up_at: Column, every: Trigger) -> StreamingQuery:
-        builds = streamed_builds(messages).withColumn("picked_up_at", picked_up_at)
-        wait = seconds_between("received_at", "picked_up_at")
-        figures = [
-            *build_health(),
-            F.sum(wait).alias("total_wait_seconds"),
-            F.max(wait).alias("max_wait_seconds"),
-            F.max("picked_up_at").alias("refreshed_at"),
-        ]
-        minutes = windowed(builds, DEVICE, figures, MINUTE)
-        return start_stream(minutes, each_batch(self._publish), self._checkpoint, every, "update")
-
-    def _publish(self, batch: DataFrame, batch_id: int) -> None:
-        started = time.monotonic()
-        minutes = checkpointed(batch)
-        self._store.upsert(minutes, self._clock())
-        publish_seconds = time.monotonic() - started
-        self._timings.write(minutes.withColumn("publish_seconds", F.lit(publish_seconds)), batch_id)
-
-        latency = (minutes.agg(F.max("max_wait_seconds")).first()[0] or 0) + publish_seconds
-        if latency > self._slow_seconds:
-            log.warning("live freshness: builds of batch %d took up to %.0f seconds to show", batch_id, latency)
-
-
-def log_alerts(report: DataFrame) -> None:
-    """Warn once for each kind of alert in a freshness report."""
+    Latency runs from the broker's receipt to the end of the decisive attempt, and is never below
+    zero; the wait is its part before pick-up. Both cover the builds settled in the ``recent`` period,
+    late ones included, so an alert clears once the job is prompt again. A build that is still waiting
+    makes its topic slow and then stale. The view is also stale if it has not changed for that long.
+    """
+
+    def elapsed(until: Column | str, among: Column) -> Column:
+        seconds = seconds_between("received_at", until)
+        return F.when(among, F.when(seconds < 0, 0.0).otherwise(seconds))
+
+    fate, is_recent = F.col("fate"), F.col("visible_at") > now - recent
+    figures = [
+        F.count("*").alias("build_count"),
+        *(F.count_if(fate == name).alias(f"{name}_builds") for name in FATES),
+        F.count_if(is_recent).alias("recent_builds"),
+        F.avg(elapsed("picked_up_at", is_recent)).alias("avg_wait_seconds"),
+        F.avg(elapsed("visible_at", is_recent)).alias("avg_latency_seconds"),
+        F.max(elapsed("visible_at", is_recent)).alias("max_latency_seconds"),
+        F.max(elapsed(F.lit(now), fate == "waiting")).alias("oldest_waiting_seconds"),
+        F.max(F.when(fate == "shown", F.col("visible_at"))).alias("refreshed_at"),
+    ]
+    fates = build_fates(messages, receipts, now)
+    topics = fates.groupBy(F.lit("topic").alias("scope"), "topic").agg(*figures)
+    view = fates.agg(F.lit("view").alias("scope"), *figures)
+
+    unchanged = (F.col("scope") == "view") & F.coalesce(F.col("refreshed_at") < now - stale_after, F.lit(True))
+    is_stale = unchanged | (F.col("oldest_waiting_seconds") > stale_after.total_seconds())
+    is_slow = F.greatest("max_latency_seconds", "oldest_waiting_seconds") > slow_after.total_seconds()
+    return stacked(topics, view).withColumn("alert", F.when(is_stale, "stale").when(is_slow, "slow"))
+
+
+def with_logged_alerts(report: DataFrame) -> DataFrame:
+    """Compute a freshness report, warn once for each kind of alert in it, and return it."""
+    report = checkpointed(report)
     for scope, alert, count in report.dropna(subset="alert").groupBy("scope", "alert").count().collect():
-        log.warning("live freshness: %s for %s", alert, "the whole view" if scope == "view" else f"{count} device(s)")
+        log.warning("live freshness: %s for %s", alert, "the whole view" if scope == "view" else f"{count} topic(s)")
+    return report
 
 
 @job
@@ -119,10 +115,26 @@ def stream_live_freshness(
     now: datetime = LOG_TAKEN_AT,
     stale_after: timedelta = STALE_AFTER,
 ) -> DataFrame:
-    """Report how long builds took to reach the live view, and alert on what has gone stale."""
-    folder = folder or new_folder(spark, "freshness")
-    monitor = FreshnessMonitor(spark, DeviceStore(spark, f"{folder}/live"), folder, clock=lambda: now)
-    run_together(monitor.replay(message_log(data_dir).stream(spark)))
-    report = monitor.report(stale_after=stale_after)
-    log_alerts(report)
-    return report
+    """Run the live job on the log with receipts, and report how long its builds really took to show.
+
+    The clock reads ``now`` when the job starts and then runs on. A retained log is a backlog, so
+    the builds' wait is their age at that moment, and the rest of their latency is the job's own.
+    """
+    folder, behind = folder or new_folder(spark, "freshness"), utc_now() - now
+
+    def clock() -> datetime:
+        return utc_now() - behind
+
+    source, store = message_log(data_dir), DeviceStore(spark, f"{folder}/live")
+    builds, receipts = streamed_builds(source.stream(spark)), receipt_log(spark, f"{folder}/receipts")
+    run_together(start_live_store(builds, store, f"{folder}/checkpoint", DRAIN, clock=clock, receipts=receipts))
+    return with_logged_alerts(freshness_report(source.read(spark), receipts.read(), clock(), stale_after=stale_after))
+
+
+@job
+def recorded_live_freshness(
+    spark: SparkSession, data_dir: str, now: datetime = LOG_TAKEN_AT, recent: timedelta = RECENT
+) -> DataFrame:
+    """Report from a standing live job's exported receipts how fresh its view was at any moment."""
+    messages = message_log(data_dir).read(spark)
+    return with_logged_alerts(freshness_report(messages, live_receipts(spark, data_dir), now, recent))

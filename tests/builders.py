@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rigwatch.plans.warehouse.staging import BUILDS, RUNS
-from rigwatch.schema import BUILD, DEVICE_SCHEMA, EVENT_SCHEMA, HASH_SCHEMA, MESSAGE_SCHEMA, TEST_RUN
+from rigwatch.schema import BUILD, DEVICE_SCHEMA, EVENT_SCHEMA, HASH_SCHEMA, MESSAGE_SCHEMA, RECEIPT_SCHEMA, TEST_RUN
 from rigwatch.sources.messages import MessageFolder
 
 SCHEMAS = {
@@ -21,6 +21,7 @@ SCHEMAS = {
     "landed_events": EVENT_SCHEMA,
     "fleet_messages": MESSAGE_SCHEMA,
     "live_hashes": HASH_SCHEMA,
+    "live_receipts": RECEIPT_SCHEMA,
     "device_types": DEVICE_SCHEMA,
 }
 

@@ -47,18 +47,19 @@ _MISTYPED_FIELDS = [
 
 
 def hostile_tables(seed: int) -> dict[str, list[dict]]:
-    """The five tables of a data folder."""
+    """The tables of a data folder."""
     rng = random.Random(seed)
     lake = _with_copies(rng, [_event(rng, _near(rng, at(rng.choice(_LAKE_MOMENTS)))) for _ in range(1500)])
     landed = [_event(rng, _near(rng, at(rng.choice(_LAKE_MOMENTS[4:])))) for _ in range(200)]
     devices = [("alpha", "A1"), ("alpha", "B2"), ("Beta", "A1"), ("alpha", "b:A1"), ("alpha", "edge"), ("quiet", "Q1")]
-    return {
+    tables = {
         "fleet_events": [*lake, *_edge_events(), {}, {}],
         "landed_events": _with_copies(rng, landed + rng.sample(lake, 100)) + _edge_corrections(),
         "fleet_messages": _messages(rng, lake) + _edge_messages(),
         "live_hashes": _hashes(rng),
         "device_types": [{"platform": platform, "hardware": hardware} for platform, hardware in devices],
     }
+    return {**tables, "live_receipts": _receipts(rng, tables["fleet_messages"])}
 
 
 def punctual_messages(seed: int) -> list[dict]:
@@ -156,6 +157,17 @@ def _messages(rng: random.Random, lake: list[dict]) -> list[dict]:
     return messages
 
 
+def _receipts(rng: random.Random, messages: list[dict]) -> list[dict]:
+    """No, one or several attempts per message, some failed, stalled, or dated before the message came."""
+    receipts = []
+    for taken in rng.choices(messages, k=2 * len(messages)):
+        picked_up = taken["received_at"] + timedelta(seconds=rng.choice([-30, 0, 5, 5, 300, 1800]))
+        visible = rng.choice([picked_up, picked_up + timedelta(seconds=2.5), None])
+        outcome = {"picked_up_at": picked_up, "visible_at": visible, "too_late": rng.choice([True, False, False, None])}
+        receipts.append({**taken, "msg_offset": taken["msg_offset"] + (rng.random() < 0.02), **outcome})
+    return receipts
+
+
 def _spelling(rng: random.Random, event: dict) -> bytes:
     """One of several equivalent ways to write an event."""
     plain = payload(event)

@@ -1,6 +1,5 @@
 """Streams across several batches, restarts and crashes."""
 
-import time
 from datetime import timedelta
 from operator import itemgetter
 
@@ -9,23 +8,33 @@ import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
 from rigwatch.functions.times import utc_now
+from rigwatch.plans.messages.replay import publish_events
 from rigwatch.registry import all_jobs, plain_sql
 from rigwatch.schema import ARRIVAL, DEVICE, MESSAGE_SCHEMA
+from rigwatch.session import configured
 from rigwatch.sources.lake import LakeFolder
 from rigwatch.sources.live_store import DeviceStore
 from rigwatch.sources.messages import MessageFolder
 from rigwatch.streaming.branch_sessions import BranchSessions
 from rigwatch.streaming.build_runs import BuildRuns
-from rigwatch.streaming.freshness import FreshnessMonitor, stream_live_freshness
-from rigwatch.streaming.ingest import IngestSettings, run_ingest, start_lake, stream_raw_lake, stream_raw_table
+from rigwatch.streaming.dedupe import UniqueEvents
+from rigwatch.streaming.freshness import freshness_report, stream_live_freshness
+from rigwatch.streaming.ingest import (
+    IngestSettings,
+    receipt_log,
+    run_ingest,
+    start_lake,
+    stream_raw_lake,
+    stream_raw_table,
+)
 from rigwatch.streaming.key_lives import KeyLives
 from rigwatch.streaming.quarantine import Quarantine
 from rigwatch.streaming.runtime import DRAIN, run_together
 from rigwatch.streaming.streaks import FailureStreaks
-from rigwatch.streaming.untested import UntestedBuilds
+from rigwatch.streaming.untested import UntestedBuilds, stream_untested_builds
 from rigwatch.streaming.windows import WindowTable, minute_build_health, streamed_builds
 from rigwatch.workspace import unique_name
-from tests.builders import Inbox, arrow_table, at, build, message, run, utc, write_data_folder
+from tests.builders import Inbox, arrow_table, at, build, frame, message, run, utc, write_data_folder
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.hostile import hostile_tables, punctual_messages
 
@@ -49,6 +58,8 @@ WATERMARKED = [
     "stream_untested_builds",
 ]
 
+LEAD = timedelta(minutes=5)
+
 
 @pytest.fixture
 def inbox(tmp_path):
@@ -86,7 +97,9 @@ def test_three_runs_and_a_crash_give_the_same_result_as_one_batch(spark, tmp_pat
         pq.write_table(arrow_table(delivery, MESSAGE_SCHEMA), f"{data_dir}/fleet_messages.parquet/new-{part}.parquet")
         if part == 2:
             forget_last_commit(tmp_path / "job")
-        result = job(spark, data_dir, folder=str(tmp_path / "job"))
+        # This job takes the log to be complete up to the time that it is given.
+        so_far = {"now": utc(str(delivery[-1]["received_at"]))} if job is stream_untested_builds and part < 2 else {}
+        result = job(spark, data_dir, folder=str(tmp_path / "job"), **so_far)
     assert not result.isEmpty()
     assert_matches_sql(result, plain_sql(job), data_dir)
 
@@ -106,7 +119,7 @@ def test_a_late_build_revises_its_minute_until_the_minute_closes(spark, inbox, t
     assert counts_after("12:00:40", "12:01:00", None) == ({"12:01": 3, "12:02": 2, "12:12": 1}, 2)
 
 
-@pytest.mark.parametrize(("max_clock_lead", "live_hardware"), [(None, "wrong clock"), (timedelta(minutes=5), "A1")])
+@pytest.mark.parametrize(("max_clock_lead", "live_hardware"), [(None, ["wrong clock"]), (LEAD, ["A1", "wrong clock"])])
 def test_a_build_from_the_future_closes_current_minutes_unless_guarded_against(
     spark, inbox, tmp_path, max_clock_lead, live_hardware
 ):
@@ -116,7 +129,37 @@ def test_a_build_from_the_future_closes_current_minutes_unless_guarded_against(
     for event in build("2027-03-18 12:00", hardware="wrong clock"), build("12:00"):
         inbox.deliver([message(event, "12:00")])
         run_ingest(spark, settings)
-    assert (lake.read(spark).count(), rows_of(store.read(utc_now()), "hardware")) == (2, [(live_hardware,)])
+    assert lake.read(spark).count() == 2
+    assert_rows(store.read(utc_now()).select("hardware"), zip(live_hardware))
+
+
+def test_the_clock_guard_keeps_replayed_builds_that_have_no_arrival_time(spark, inbox, tmp_path):
+    lake, store = LakeFolder(str(tmp_path / "lake")), DeviceStore(spark, str(tmp_path / "live"))
+    publish_events(frame(spark, [build("12:00")] * 3), inbox.source)
+    run_ingest(spark, IngestSettings(inbox.source, lake, store, str(tmp_path / "at"), DRAIN, DRAIN, max_clock_lead=LEAD))
+    assert rows_of(store.read(utc_now()), "build_count") == [(3,)]
+
+
+@pytest.mark.parametrize("name", ["stream_sliding_flake_rate", "stream_branch_sessions", "stream_build_test_join"])
+def test_a_guarded_stream_loses_neither_future_nor_punctual_events(spark, tmp_path, name):
+    deliveries = {
+        "11:50": [build("11:50", event_id="before", branch="trunk")],
+        "11:51": [run("2027-03-18 12:01", build_event_id="ahead"), build("2027-03-18 12:00", branch="trunk")],
+        "11:55": [build("2027-03-18 12:00", event_id="ahead"), build("11:55", event_id="after", branch="trunk")]
+        + [run("11:55", build_event_id=tested) for tested in ("before", "after")],
+    }
+    data_dir, job = write_data_folder(tmp_path / "data"), all_jobs()[name]
+    for part, (received, events) in enumerate(deliveries.items()):
+        messages = arrow_table((message(event, received) for event in events), MESSAGE_SCHEMA)
+        pq.write_table(messages, f"{data_dir}/fleet_messages.parquet/new-{part}.parquet")
+        result = job(spark, data_dir, folder=str(tmp_path / "job"), max_clock_lead=LEAD)
+    assert_matches_sql(result, plain_sql(job), data_dir)
+
+
+def test_the_clock_guard_counts_the_events_dated_ahead(spark, feed, tmp_path):
+    tracker = BranchSessions(spark, str(tmp_path / "sessions"), max_clock_lead=LEAD)
+    progress = feed(tracker, *(message(build(time, branch="trunk"), "12:00") for time in ("12:05", "12:05:01", "18:00")))
+    assert progress.observedMetrics["build_clocks"]["dated_ahead"] == 2
 
 
 def test_a_standing_query_takes_up_new_files_one_batch_each(spark, inbox, tmp_path):
@@ -197,6 +240,21 @@ def test_a_waiting_build_is_judged_once_and_only_after_its_deadline(spark, feed,
     assert appended_after("12:00:00", *builds) == ([("untested",)], 0)
 
 
+def test_a_silent_farm_has_its_alerts_written_once_when_they_fall_due(spark, tmp_path):
+    data_dir = write_data_folder(tmp_path / "data", fleet_messages=[message(build("11:00", event_id="last"), "11:00")])
+    folder = str(tmp_path / "job")
+    for now, alerts in [("11:40:00", []), ("11:40:01", [("last",)]), ("13:00:00", [("last",)])]:
+        assert rows_of(stream_untested_builds(spark, data_dir, folder, utc(now)), "event_id") == alerts
+        assert rows_of(spark.read.parquet(f"{folder}/output/*"), "event_id") == alerts
+
+
+def test_deduplication_remembers_only_ids(spark, feed, tmp_path):
+    feed(UniqueEvents(spark, str(tmp_path / "unique")), message(build("12:00", event_id="e1", branch="work/long")))
+    state = spark.read.format("statestore").load(str(tmp_path / "unique" / "checkpoint"))
+    assert rows_of(state, "key.event_id") == [("e1",)]
+    assert {kind for _, kind in state.select("value.*").dtypes} == {"timestamp"}
+
+
 def test_a_late_build_joins_two_open_sessions_and_finished_ones_leave_the_state(spark, feed, tmp_path):
     def sessions_after(*times):
         tracker = BranchSessions(spark, str(tmp_path / "sessions"))
@@ -222,47 +280,55 @@ def test_expired_keys_leave_the_live_keys(spark, feed, tmp_path):
     )
 
 
-def test_busy_builds_are_spread_over_lanes_that_outlast_a_restart(spark, inbox, feed, tmp_path):
-    soak = [build("12:00", event_id="soak"), *[run("12:05", build_event_id="soak")] * 300]
-    resent = [*[build("12:00", event_id="resent")] * 200, run("12:05", build_event_id="resent")]
-    inbox.deliver(map(message, soak + resent))
-    first = BuildRuns(spark, str(tmp_path / "matches"))
-    first.plan_lanes(inbox.source.read(spark))
-    feed(first)
+def test_a_build_that_turns_hot_after_a_restart_is_spread_over_tasks(spark, feed, tmp_path):
+    soak, path = "soak" * 100, str(tmp_path / "matches")
+    feed(BuildRuns(spark, path), message(build("12:00", event_id=soak)))
+    with configured(spark, {"spark.sql.shuffle.partitions": "100"}):
+        table = BuildRuns(spark, path)
+        feed(table, *(message(run("12:05", build_event_id=soak)) for _ in range(400)))
+    per_task = [rows for _, rows in rows_of(table.read().groupBy("_metadata.file_path").count())]
+    assert sum(per_task) == 400 and len(per_task) > 2
 
-    table = BuildRuns(spark, str(tmp_path / "matches"))
-    table.plan_lanes(inbox.source.read(spark).limit(0))
-    assert (table.lanes().much_tested, table.lanes().much_resent) == (["soak"], ["resent"])
-    feed(table, message(build("12:00", event_id="soak")), message(run("13:00", build_event_id="resent")))
-    assert_rows(table.read().groupBy("build_event_id").count(), [("soak", 600), ("resent", 400)])
+    feed(table, message(build("12:00", event_id=soak)))
+    assert table.read().count() == 800
 
 
 def test_the_join_forgets_events_that_can_no_longer_match(spark, feed, tmp_path):
     table = BuildRuns(spark, str(tmp_path / "matches"))
     for name, moment in [("old", "10:00"), ("new", "12:00"), ("newer", "12:01")]:
         progress = feed(table, message(run(moment, build_event_id=name)), message(build(moment, event_id=name)))
-    assert (table.read().count(), progress.stateOperators[0].numRowsTotal) == (3, 4)
+    assert (table.read().count(), progress.stateOperators[0].numRowsTotal) == (3, 2 + 2 * table.lanes())
 
 
-def test_freshness_of_a_replay_adds_the_trigger_wait_and_flags_quiet_devices(spark, tmp_path):
-    messages = [message(build("11:59"), "11:59:01"), message(build("11:00", hardware="B2"), "11:00:10")]
-    data_dir = write_data_folder(tmp_path, fleet_messages=messages)
-    started = time.monotonic()
-    report = stream_live_freshness(spark, data_dir)
-    elapsed = time.monotonic() - started
+def test_freshness_of_a_replay_is_the_age_of_the_backlog_plus_the_measured_run(spark, tmp_path, caplog):
+    messages = [message(build("11:59"), "11:59:00"), message(build("11:00"), "11:00:00"), message(run("11:00"))]
+    data_dir, started = write_data_folder(tmp_path, fleet_messages=messages), utc_now()
+    view = stream_live_freshness(spark, data_dir).where("scope = 'view'").first()
+    elapsed = (utc_now() - started).total_seconds()
+    assert (view.build_count, view.shown_builds, view.alert) == (2, 2, "slow")
+    assert 1830 < view.avg_wait_seconds < view.avg_latency_seconds < 1830 + elapsed
+    assert "slow for the whole view" in caplog.text
 
-    assert_rows(
-        report.select("scope", "hardware", "build_count", "age_seconds", "alert"),
-        [("device", "A1", 1, 45.0, None), ("device", "B2", 1, 3585.0, "stale"), ("view", None, 2, 45.0, None)],
-    )
-    latency = dict(rows_of(report, "hardware", "max_latency_seconds"))
-    assert 14 < latency["A1"] < 14 + elapsed and 5 < latency["B2"] < 5 + elapsed
 
-
-def test_freshness_of_a_live_stream_notices_a_backlog(spark, feed, tmp_path, caplog):
-    store = DeviceStore(spark, str(tmp_path / "live"))
-    monitor = FreshnessMonitor(spark, store, str(tmp_path / "freshness"))
-    feed(monitor, message(build("12:00"), received_at=utc_now() - timedelta(minutes=2)))
-    assert set(rows_of(monitor.report(), "alert")) == {("slow",)}
-    assert "builds of batch 0 took up to" in caplog.text
-    assert store.read(utc_now()).count() == 1
+def test_a_backlog_alerts_even_if_it_comes_too_late_and_the_alert_clears(spark, inbox, tmp_path):
+    lake, store = LakeFolder(str(tmp_path / "lake")), DeviceStore(spark, str(tmp_path / "live"))
+    receipts = receipt_log(spark, str(tmp_path / "receipts"))
+
+    def ingest(now):
+        places = inbox.source, lake, store, str(tmp_path / "checkpoints")
+        run_ingest(spark, IngestSettings(*places, DRAIN, DRAIN, clock=lambda: utc(now), receipts=receipts))
+
+    def view(now):
+        report = freshness_report(inbox.source.read(spark), receipts.read(), utc(now)).where("scope = 'view'")
+        return rows_of(report, "shown_builds", "too_late_builds", "waiting_builds", "max_latency_seconds", "alert")[0]
+
+    inbox.deliver([message(build("11:30"), "11:30:00")])
+    ingest("11:30:05")
+    inbox.deliver([message(build("11:01"), "11:01:00", msg_partition=1)])
+    assert view("11:30:30") == (1, 0, 1, 5.0, "stale")
+    ingest("11:31:00")
+    assert view("11:31:00") == (1, 1, 0, 1800.0, "slow")
+    inbox.deliver([message(build("11:36"), "11:36:00")])
+    ingest("11:36:02")
+    assert view("11:36:10") == (2, 1, 0, 2.0, None)
+    assert view("11:41:03") == (2, 1, 0, None, "stale")
