@@ -9,23 +9,27 @@ from datetime import date, datetime, timedelta, timezone
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from rigwatch.defaults import WEEK_DAYS
 from rigwatch.functions.times import utc_now
+from rigwatch.plans.lake.archive import archive_events
+from rigwatch.plans.lake.compaction import FILE_BYTES, compact
 from rigwatch.plans.messages.replay import publish_events
 from rigwatch.plans.serving.dashboard import dashboard_panels
-from rigwatch.plans.serving.live import live_health
+from rigwatch.plans.serving.live import live_health, look_up_devices, one_device
 from rigwatch.plans.warehouse.names import BUILD_MART, MART_SCHEMA, RAW_SCHEMA, TEST_MART
 from rigwatch.plans.warehouse.refresh import refresh_warehouse
-from rigwatch.plans.warehouse.relational import load_database
+from rigwatch.plans.warehouse.relational import load_database, publish_marts
 from rigwatch.registry import Job, all_jobs
 from rigwatch.session import build_session
 from rigwatch.sources.catalog import Schema
 from rigwatch.sources.database import URL_SETTING, Database
-from rigwatch.sources.lake import Lake, LakeFolder, LakeTable
+from rigwatch.sources.lake import Lake, LakeFolder, LakeLoads, LakeTable
 from rigwatch.sources.live_store import HashStore, send_hashes
 from rigwatch.sources.messages import Broker, KafkaTopics, MessageFolder
-from rigwatch.streaming.ingest import IngestSettings, run_ingest
+from rigwatch.streaming.freshness import freshness_report, with_logged_alerts
+from rigwatch.streaming.ingest import IngestSettings, receipt_log, run_ingest
 from rigwatch.streaming.runtime import DRAIN
 
 
@@ -47,6 +51,7 @@ def job_parameters(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
         date: date.fromisoformat,
         datetime: _instant,
         timedelta: _seconds,
+        timedelta | None: _seconds,
     }
     settable = {
         name: readers[parameter.annotation]
@@ -89,7 +94,12 @@ def _ingest(options: argparse.Namespace) -> None:
         mirror = partial(send_hashes, connect=partial(redis.Redis.from_url, options.redis))
     store = HashStore(spark, options.live_store, mirror=mirror)
     settings = IngestSettings(
-        _broker(options), _lake(options), store, options.checkpoints, max_clock_lead=options.max_clock_lead
+        _broker(options),
+        _lake(spark, options),
+        store,
+        options.checkpoints,
+        max_clock_lead=options.max_clock_lead,
+        receipts=options.receipts and receipt_log(spark, options.receipts),
     )
     run_ingest(spark, replace(settings, lake_trigger=DRAIN, live_trigger=DRAIN) if options.once else settings)
 
@@ -98,7 +108,7 @@ def _refresh(options: argparse.Namespace) -> None:
     """Rebuild the raw table, the staging views and the marts from the lake."""
     spark = build_session("rigwatch-refresh")
     raw, target = (Schema(spark, name, options.root) for name in (RAW_SCHEMA, options.schema))
-    refresh = refresh_warehouse(_lake(options), raw, target, options.today, copy_lake=not options.in_place)
+    refresh = refresh_warehouse(_lake(spark, options), raw, target, options.today, copy_lake=not options.in_place)
     if refresh.violations and options.strict:
         raise SystemExit("the marts have nulls in required columns")
 
@@ -113,18 +123,60 @@ def _dashboard(options: argparse.Namespace) -> None:
         _deliver(panel, options.output and f"{options.output}/{name}")
 
 
+def _lookup(options: argparse.Namespace) -> None:
+    """Look up one device's live health."""
+    spark = build_session("rigwatch-lookup")
+    device = one_device(spark, options.platform, options.hardware)
+    _deliver(look_up_devices(HashStore(spark, options.live_store).read(), device, utc_now()), options.output)
+
+
+def _freshness(options: argparse.Namespace) -> None:
+    """Report how fresh the live view is, and exit with an error if it is slow or stale."""
+    spark = build_session("rigwatch-freshness")
+    receipts = receipt_log(spark, options.receipts).read()
+    report = with_logged_alerts(freshness_report(_broker(options).read(spark), receipts, utc_now()))
+    _deliver(report, options.output)
+    if not report.dropna(subset="alert").isEmpty():
+        raise SystemExit("the live view is slow or stale")
+
+
 def _publish(options: argparse.Namespace) -> None:
     """Replay the lake's events as messages."""
-    publish_events(_lake(options).read(build_session("rigwatch-publish")), _broker(options))
+    spark = build_session("rigwatch-publish")
+    publish_events(_lake(spark, options).read(spark), _broker(options))
 
 
 def _export(options: argparse.Namespace) -> None:
     """Replace the raw table of a JDBC database with the lake."""
     spark = build_session("rigwatch-export")
-    database = Database.from_session(spark)
-    if database is None:
-        raise SystemExit(f"set {URL_SETTING} to the database's JDBC URL")
-    load_database(_lake(options).read(spark), database)
+    load_database(_lake(spark, options).read(spark), _database(spark))
+
+
+def _export_marts(options: argparse.Namespace) -> None:
+    """Replace the marts of a JDBC database with those of the catalog."""
+    spark = build_session("rigwatch-export-marts")
+    marts = Schema(spark, options.schema)
+    publish_marts(marts.read(BUILD_MART), marts.read(TEST_MART), _database(spark), options.schema)
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Copy the lake into a new one with few files per date."""
+    spark = build_session("rigwatch-compact")
+    compact(_lake(spark, options).read(spark), options.target, options.file_bytes)
+
+
+def _archive(options: argparse.Namespace) -> None:
+    """Move the lake's old events to an archive."""
+    spark = build_session("rigwatch-archive")
+    lake, archive = LakeLoads(*_table(spark, options.lake)), LakeLoads(*_table(spark, options.archive, options.root))
+    archive_events(lake, archive, utc_now().date(), options.days)
+
+
+def _superseded(options: argparse.Namespace) -> None:
+    """List the folders that a table no longer reads, for your retention job."""
+    schema, table = _table(build_session("rigwatch-superseded"), options.table, options.root)
+    for folder in schema.superseded(table, options.keep):
+        print(folder)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:
@@ -138,7 +190,20 @@ def _broker(options: argparse.Namespace) -> Broker:
     return KafkaTopics(options.kafka) if options.kafka else MessageFolder(options.messages)
 
 
-def _lake(options: argparse.Namespace) -> Lake:
+def _database(spark: SparkSession) -> Database:
+    if (database := Database.from_session(spark)) is None:
+        raise SystemExit(f"set {URL_SETTING} to the database's JDBC URL")
+    return database
+
+
+def _table(spark: SparkSession, name: str, root: str | None = None) -> tuple[Schema, str]:
+    schema, _, table = name.rpartition(".")
+    return Schema(spark, schema or RAW_SCHEMA, root), table
+
+
+def _lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
+    if options.lake_loads:
+        return LakeLoads(*_table(spark, options.lake_loads))
     return LakeTable(options.lake_table, options.lake_format) if options.lake_table else LakeFolder(options.lake)
 
 
@@ -159,6 +224,7 @@ def _parser() -> argparse.ArgumentParser:
     either = lake.add_mutually_exclusive_group(required=True)
     either.add_argument("--lake", metavar="PATH", help="the lake as a Parquet folder")
     either.add_argument("--lake-table", metavar="NAME", help="the lake as a catalog table")
+    either.add_argument("--lake-loads", metavar="NAME", help="the lake as a table of loads, which can be archived")
     lake.add_argument("--lake-format", default="parquet", help="that table's format, such as iceberg")
     marts.add_argument("--schema", default=MART_SCHEMA, help="the schema of the staging views and marts")
     marts.add_argument("--today", type=date.fromisoformat, default=utc_now().date(), help="by default the UTC date")
@@ -182,14 +248,33 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--checkpoints", metavar="PATH", required=True, help="where the job saves its progress")
     ingest.add_argument("--redis", metavar="URL", help="also send every changed hash to this Redis server")
     ingest.add_argument(
-        "--max-clock-lead", type=_seconds, metavar="SECONDS", help="keep builds dated further ahead out of live health"
+        "--max-clock-lead", type=_seconds, metavar="SECONDS", help="builds dated further ahead close no minute"
     )
+    ingest.add_argument("--receipts", metavar="PATH", help="record here when each build was taken up and shown")
     ingest.add_argument("--once", action="store_true", help="stop when the messages that have arrived are done")
     refresh = add("refresh", _refresh, lake, marts)
-    refresh.add_argument("--root", metavar="PATH", required=True, help="the folder for the tables' files")
+    refresh.add_argument("--root", metavar="PATH", help="the folder for the tables' files")
     refresh.add_argument("--in-place", action="store_true", help="read the lake where it lies instead of copying it")
     refresh.add_argument("--strict", action="store_true", help="exit with an error if a check finds violations")
     add("dashboard", _dashboard, store, marts, output)
     add("publish", _publish, lake, broker)
     add("export", _export, lake)
+    add("export-marts", _export_marts, marts)
+    lookup = add("lookup", _lookup, store, output)
+    lookup.add_argument("platform")
+    lookup.add_argument("hardware")
+    freshness = add("freshness", _freshness, broker, output)
+    freshness.add_argument("--receipts", metavar="PATH", required=True, help="the receipts that ingest writes")
+    compaction = add("compact", _compact, lake)
+    compaction.add_argument("target", help="the new lake folder")
+    compaction.add_argument("--file-bytes", type=int, default=FILE_BYTES, help="the size at which a date is split")
+    archive = add("archive", _archive)
+    archive.add_argument("lake", help="the name given to --lake-loads")
+    archive.add_argument("archive", help="the archive's table, created if missing")
+    archive.add_argument("--root", metavar="PATH", help="the folder for the archive's files")
+    archive.add_argument("--days", type=int, default=WEEK_DAYS, help="how many past dates stay in the lake")
+    superseded = add("superseded", _superseded)
+    superseded.add_argument("table")
+    superseded.add_argument("--root", metavar="PATH", help="the folder for the table's files")
+    superseded.add_argument("--keep", type=int, default=2, help="leave out this many of the newest writes")
     return parser

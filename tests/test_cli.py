@@ -7,13 +7,13 @@ from pathlib import Path
 import pytest
 
 from rigwatch import cli
-from rigwatch.plans.serving.live import serve_live_build_health
+from rigwatch.plans.serving.live import serve_live_build_health, serve_live_lookup
 from rigwatch.registry import all_jobs
 from rigwatch.session import configured
 from rigwatch.sources.database import URL_SETTING, Database
 from rigwatch.sources.lake import LakeFolder
 from rigwatch.workspace import unique_name
-from tests.builders import build, frame, run
+from tests.builders import Inbox, build, frame, message, run, stored_hash, write_data_folder
 from tests.comparison import rows_of
 
 
@@ -55,17 +55,45 @@ def test_events_travel_from_the_broker_to_the_dashboard_and_the_database(spark,
 
     events = [build("12:00:00"), build("12:00:30", success=False), run("12:05:00", suite=None, flaky=True)]
     LakeFolder(str(tmp_path / "archive")).append(frame(spark, events))
-    marts = f"--schema={unique_name('marts')}", "--today=2026-03-18"
+    schema = unique_name("marts")
+    marts = f"--schema={schema}", "--today=2026-03-18"
 
     command("publish", lake="archive", messages="log")
-    command("ingest", "--once", messages="log", lake="lake", live_store="live", checkpoints="checkpoints")
-    command("refresh", *marts, lake="lake", root="tables")
+    command("ingest", "--once", messages="log", lake="lake", live_store="live", checkpoints="at", receipts="receipts")
+    command("freshness", messages="log", receipts="receipts")
+    command("lookup", "alpha", "A1", live_store="live", output="device")
+    command("compact", str(tmp_path / "compacted"), lake="lake")
+    command("refresh", *marts, lake="compacted", root="tables")
     command("dashboard", *marts, live_store="live", output="panels")
     with configured(spark, {URL_SETTING: "jdbc:derby:memory:export;create=true"}):
         command("export", lake="lake")
+        command("export-marts", *marts)
         assert Database.from_session(spark).count_rows("raw", "fleet_events") == len(events)
+        assert Database.from_session(spark).tables(schema) == {"fct_build_health", "fct_test_health"}
+    assert rows_of(spark.read.parquet(str(tmp_path / "device")), "status", "build_count") == [(200, 2)]
 
     for panel, label in {"stat_cards": "50.0%", "live_table": "50.0%", "flaky_leaderboard": "100.0%"}.items():
         assert rows_of(spark.read.parquet(str(tmp_path / "panels" / panel)), "rate_label") == [(label,)]
     with pytest.raises(SystemExit, match="nulls in required columns"):
         command("refresh", "--strict", *marts, lake="lake", root="tables")
+
+
+def test_a_lake_of_loads_is_streamed_into_and_archived(spark, tmp_path, capsys):
+    inbox, schema = Inbox(tmp_path / "log"), unique_name("stores")
+    inbox.deliver([message(build("2020-01-01 00:00")), message(build(None))])
+    folders = f"--messages={tmp_path / 'log'}", f"--live-store={tmp_path / 'live'}", f"--checkpoints={tmp_path / 'at'}"
+    cli.main(["ingest", "--once", f"--lake-loads={schema}.lake", *folders])
+    cli.main(["archive", f"{schema}.lake", f"{schema}.archive"])
+    assert [spark.table(f"{schema}.{name}").count() for name in ("lake", "archive")] == [1, 1]
+    cli.main(["superseded", f"{schema}.lake", "--keep=0"])
+    assert [line.split("/")[-2] for line in capsys.readouterr().out.splitlines()] == ["event_date=2020-01-01"]
+
+
+def test_a_device_is_answered_once_whether_listed_twice_or_named(spark, tmp_path):
+    hashes = [stored_hash("live:build_health:alpha:Proto", "09:30", build_count="4")]
+    data_dir = write_data_folder(tmp_path, live_hashes=hashes, device_types=[{"platform": "alpha", "hardware": "A1"}] * 2)
+    requests = [{}, {"platform": "alpha", "hardware": "Proto"}, {"platform": "alpha", "hardware": "proto"}]
+    answers = [rows_of(serve_live_lookup(spark, data_dir, **device), "status", "build_count") for device in requests]
+    assert answers == [[(404, None)], [(200, 4)], [(404, None)]]
+    with pytest.raises(ValueError, match="both platform and hardware"):
+        serve_live_lookup(spark, data_dir, platform="alpha")
