@@ -1,11 +1,12 @@
 """Shared fixtures. ``TEST_DATA_DIR`` names the folder that holds the sample data folders."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from rigwatch.registry import all_jobs
 from rigwatch.session import build_session
 from tests.builders import write_data_folder
 from tests.hostile import hostile_tables
@@ -51,3 +52,13 @@ def hostile_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_data_folder(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def answer(spark, tmp_path) -> Callable[..., DataFrame]:
+    """Run a job by its name on a data folder with just the given rows."""
+
+    def run_job(name: str, events: list[dict] | None = None, **tables: list[dict]) -> DataFrame:
+        return all_jobs()[name](spark, write_data_folder(tmp_path / name, fleet_events=events or [], **tables))
+
+    return run_job
