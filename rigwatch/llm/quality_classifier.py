@@ -5,7 +5,7 @@ truncated singular value decomposition of the examples' weighted terms gives the
 examples' vectors are broadcast, and every document is compared with all of them, exactly, in blocks.
 """
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -46,8 +46,8 @@ class Neighbours:
     def embed(self, terms: np.ndarray) -> np.ndarray:
         return _unit_rows(terms @ self.projection)
 
-    def vote(self, vectors: np.ndarray, k: int) -> np.ndarray:
-        """The mean label of the ``k`` nearest examples and all tied with them, weighted by positive cosine."""
+    def vote(self, vectors: np.ndarray, k: int, sharpness: float = 1.0) -> np.ndarray:
+        """The mean label of the ``k`` nearest examples and all tied with them, weighted by a power of the cosine."""
         scores = np.full(len(vectors), self.labels.mean() if len(self.labels) else 0.5)
         if not (k := min(k, len(self.labels))):
             return scores
@@ -55,7 +55,7 @@ class Neighbours:
         for top in range(0, len(vectors), height):
             cosines = vectors[top : top + height] @ self.vectors.T
             row, example = np.nonzero(cosines >= np.partition(cosines, -k, axis=1)[:, [-k]])
-            weights = np.maximum(cosines[row, example], 0)
+            weights = np.maximum(cosines[row, example], 0, dtype=np.float64) ** sharpness
             good, cast = np.bincount(row, weights * self.labels[example]), np.bincount(row, weights)
             np.divide(good, cast, out=scores[top : top + height], where=cast > 0)
         return scores
@@ -112,16 +112,18 @@ def fit_neighbours(docs: DataFrame, labels: DataFrame, max_examples: int = 8192,
     return Neighbours(projection, _unit_rows(terms @ projection), table["label"].to_numpy())
 
 
-def score_quality(docs: DataFrame, neighbours: Neighbours, k: int = 25) -> DataFrame:
+def score_quality(docs: DataFrame, neighbours: Neighbours, k: int = 10, sharpness: float = 32.0) -> DataFrame:
     """``doc_id`` and a ``score`` from 0 to 1: one row per input row, from its text alone.
 
-    A null text and one without words score 0. A text that resembles no example gets the mean label,
-    or 0.5 if there are no examples.
+    All texts share their commonest terms, so cosines crowd near 1. Raising them to ``sharpness``
+    lets a few close examples of a rare kind of junk outvote many distant ones. A null text and one
+    without words score 0. A text with no positive cosine gets the mean label, or 0.5 without examples.
     """
+    examples = docs.sparkSession.sparkContext.broadcast(astuple(neighbours))
 
     def score(chunk: pa.RecordBatch) -> dict:
-        terms = term_weights(chunk["text"])
-        return {"doc_id": chunk["doc_id"], "score": neighbours.vote(neighbours.embed(terms), k) * terms.any(axis=1)}
+        terms, voters = term_weights(chunk["text"]), Neighbours(*examples.value)
+        return {"doc_id": chunk["doc_id"], "score": voters.vote(voters.embed(terms), k, sharpness) * terms.any(axis=1)}
 
     return map_chunks(id_and_text(docs), score, "doc_id bigint, score double")
 

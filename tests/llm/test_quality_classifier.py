@@ -51,9 +51,11 @@ def test_awkward_rows_and_labels_have_defined_scores(spark, awkward, empty):
     assert score_quality(empty, neighbours).isEmpty()
 
 
-def test_held_out_documents_of_the_sample_are_classified(spark, large_dir):
-    truth = {row["doc_id"]: row["quality"] for row in sample_table(large_dir, "labels")}
-    predictions = rows_of(quality_predictions(spark, large_dir))
+@pytest.mark.parametrize("folder", ["sample_dir", "large_dir"])
+def test_held_out_documents_of_the_sample_are_classified(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    truth = {row["doc_id"]: row["quality"] for row in sample_table(data_dir, "labels")}
+    predictions = rows_of(quality_predictions(spark, data_dir))
     assert all(held_out == (zlib.crc32(b"%d" % at) % 5 == 0) for at, held_out, _, _ in predictions)
     assert all(0 <= score <= 1 and predicted == (score >= 0.3) for _, _, score, predicted in predictions)
     for label, least_recall in [(1, 0.99), (0, 0.9)]:
