@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -64,9 +64,14 @@ class Ragged:
         return pa.ListArray.from_arrays(self.offsets.astype(np.int32), self.values)
 
 
-def id_and_text(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and ``text``, in the types that the NumPy steps expect."""
-    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+def valid_text() -> Column:
+    """The ``text`` column with any broken UTF-8 replaced, which Spark tolerates and Arrow does not."""
+    return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+
+
+def id_and_text(docs: DataFrame, *more: Column) -> DataFrame:
+    """Only ``doc_id`` and ``text`` as the NumPy steps expect them, and the columns given."""
+    return docs.select(F.col("doc_id").cast("bigint"), valid_text(), *more)
 
 
 def chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = _CHUNK_BYTES) -> Iterator[pa.RecordBatch]:

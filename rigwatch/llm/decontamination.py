@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rigwatch.llm.alignment import MATCH, smith_waterman
-from rigwatch.llm.batches import Ragged, gram_hashes, id_and_text, map_chunks, plain_word_hashes
+from rigwatch.llm.batches import Ragged, gram_hashes, id_and_text, map_chunks, plain_word_hashes, valid_text
 from rigwatch.llm.corpus import benchmark_items, documents, lookup_table, without
 from rigwatch.operators.joins import sized_for_join
 from rigwatch.workspace import saved
@@ -78,9 +78,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     ``items`` has ``item_id`` and ``text``. Case and punctuation are ignored. Similarity is the
     alignment's score over that of an exact copy; words count from 0, the end excluded. Null texts
     and items shorter than a seed match nothing. Rows that share an id or have none are told apart
-    by ``version``, a hash of their text; repeated documents are reported as often as they occur.
+    by ``version``, a hash of their text; a repeated row is reported once.
     """
-    texts = id_and_text(docs)
+    texts = id_and_text(docs, F.xxhash64("text").alias("version"))
     items = saved(_tokenised(items, rules))
     seeds = saved(_rare_seeds(items, texts, rules))
     reach = math.ceil(_STRETCH * (items.agg(F.max(F.size("item_words"))).first()[0] or 0))
@@ -96,7 +96,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
 
     found = passages.join(lookup_table(leaks), "passage")
     spans = ((F.col("offset") + F.col(end)).alias(f"{end}_word") for end in ("start", "end"))
-    return found.select("doc_id", "version", "item_id", "similarity", *spans)
+    return found.select("doc_id", "version", "item_id", "similarity", *spans).distinct()
 
 
 def _tokenised(items: DataFrame, rules: LeakRules) -> DataFrame:
@@ -106,7 +106,7 @@ def _tokenised(items: DataFrame, rules: LeakRules) -> DataFrame:
         return {"item_id": chunk["item_id"], "item_words": _signed(words), "item_grams": _signed(grams)}
 
     schema = f"item_id {dict(items.dtypes)['item_id']}, item_words array<bigint>, item_grams array<bigint>"
-    tokenised = map_chunks(items.select("item_id", F.col("text").cast("string")), tokenise, schema)
+    tokenised = map_chunks(items.select("item_id", valid_text()), tokenise, schema)
     return tokenised.withColumn("item", F.xxhash64("item_id", "item_words")).dropDuplicates(["item"])
 
 
@@ -140,7 +140,7 @@ def _corpus_counts(texts: DataFrame, wanted: _HashFilter) -> DataFrame:
         values, counts = pc.value_counts(pa.array(words.view(np.int64), mask=~wanted.passes(words))).flatten()
         return {"word": values, "n": counts}
 
-    return map_chunks(texts, count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+    return map_chunks(texts.select("text"), count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def _passages(texts: DataFrame, seeds: _HashFilter, reach: int, rules: LeakRules) -> DataFrame:
@@ -169,7 +169,7 @@ def _passages(texts: DataFrame, seeds: _HashFilter, reach: int, rules: LeakRules
         }
 
     schema = "doc_id bigint, version bigint, offset bigint, words array<bigint>, grams array<bigint>, places array<bigint>"
-    passages = map_chunks(texts.withColumn("version", F.xxhash64("text")), cut, schema)
+    passages = map_chunks(texts, cut, schema)
     return passages.withColumn("passage", F.xxhash64("words", "places"))
 
 

@@ -16,7 +16,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigwatch.llm.batches import SPACE, Ragged, arrow_layout, byte_map, chunks, id_and_text, map_chunks, plain, text_bytes
+from rigwatch.llm.batches import (
+    SPACE,
+    Ragged,
+    arrow_layout,
+    byte_map,
+    chunks,
+    id_and_text,
+    map_chunks,
+    plain,
+    text_bytes,
+    valid_text,
+)
 from rigwatch.llm.corpus import documents, fold
 
 UNDETERMINED = "und"
@@ -45,7 +56,7 @@ def fit_languages(examples: DataFrame, hash_bits: int = 17) -> LanguageModel:
     The model has ``2 ** hash_bits`` cells per language however large the corpus is. As every task
     gets a copy, more than 2 ** 24 cells in all are refused.
     """
-    examples = examples.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
+    examples = examples.select(F.col("lang").cast("string"), valid_text()).dropna()
     most = _MAX_MODEL_CELLS >> hash_bits
     languages = sorted(lang for (lang,) in examples.select("lang").distinct().take(most + 1))
     if len(languages) > most:

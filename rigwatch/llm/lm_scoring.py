@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rigwatch.llm.batches import Ragged, arrow_layout, map_chunks, mix, occurrences, word_hashes
+from rigwatch.llm.batches import Ragged, arrow_layout, id_and_text, map_chunks, mix, occurrences, word_hashes
 from rigwatch.llm.corpus import documents, lookup_table, quality_labels
 from rigwatch.workspace import saved
 
@@ -48,8 +48,7 @@ def cross_entropy_difference(
     more like the target. They are null for texts without words, and for all if the target has none.
     ``block_bytes`` and ``shard_bytes`` of text bound the memory of a task, and change no result.
     """
-    in_target = F.coalesce(is_target, F.lit(False)).alias("in_target")
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"), in_target)
+    texts = id_and_text(docs, F.coalesce(is_target, F.lit(False)).alias("in_target"))
     vocabulary = _vocabulary(texts.where("in_target"), min_count, block_bytes)
     shards = min((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes + 1, 2 ** (64 - 2 * _ID_BITS))
     blocks = saved(_blocks(texts, vocabulary, block_bytes))
