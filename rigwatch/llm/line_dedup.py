@@ -14,12 +14,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rigwatch.functions.columns import computed_once
 from rigwatch.llm.alignment import patience_diff
 from rigwatch.llm.corpus import WORD, documents, lookup_table, once, packed, positions
 from rigwatch.workspace import saved
 
 # A row is known by its id and a hash of its text, so that rows which share an id are not confused.
 _ROW = ["doc_id", "version"]
+_SIDES = ("new", "old")
 
 
 def repeated_lines(docs: DataFrame, min_chars: int = 40, max_rare: int = 64) -> DataFrame:
@@ -33,64 +35,99 @@ def repeated_lines(docs: DataFrame, min_chars: int = 40, max_rare: int = 64) ->
     outlines = saved(_outlines(docs, min_chars))
     held = outlines.select("doc_id", F.explode(F.array_distinct("lines")).alias("line"))
     holders = held.groupBy("line").agg(F.min("doc_id").alias("earliest"), F.count("*").alias("holders"))
-    lines = outlines.select(*_ROW, "is_long", F.posexplode("lines").alias("number", "line"))
-    lines = lines.withColumn("is_long", F.col("is_long")[F.col("number")])
-    repeats = lines.join(lookup_table(holders.where(F.col("holders") > 1)), "line")
-    repeats = saved(repeats.where(F.col("doc_id") > F.col("earliest")).drop("line"))
-
-    is_rare = F.col("holders") <= max_rare
-    pairs = repeats.where(is_rare & F.col("is_long")).select(*_ROW, "earliest").distinct()
-    blocks = _aligned_blocks(pairs, outlines).unionByName(_frequent_runs(repeats.where(~is_rare)))
+    shared, is_rare = lookup_table(holders.where(F.col("holders") > 1)), F.col("holders") <= max_rare
+
+    overlaps = _overlaps(saved(_long_lines(outlines).join(shared, "line").where(is_rare)))
+    lines = outlines.select(*_ROW, F.posexplode("lines").alias("number", "line"))
+    frequent = lines.join(shared, "line").where(~is_rare & (F.col("doc_id") > F.col("earliest")))
+    blocks = _aligned_blocks(overlaps, outlines).unionByName(_frequent_runs(frequent))
     numbers = blocks.select(*_ROW, F.explode_outer("cut").alias("number"))
     return numbers.groupBy(*_ROW).agg(F.sort_array(F.collect_set("number")).alias("cut"))
 
 
 def _outlines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """Each document as the hashes of its lines, which is all that is shuffled."""
+    """Each document as the hashes of its lines, which is all that is shuffled. Long lines have odd hashes."""
+
+    def hashed(line: Column) -> Column:
+        return F.shiftleft(F.xxhash64(line), 1) + (F.length(line) >= min_chars).cast("int")
+
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r\x0b\x0c")))
-    split = docs.dropna(subset=["doc_id", "text"]).select("doc_id", _version().alias("version"), trimmed.alias("lines"))
-    return split.select(
-        *_ROW,
-        F.transform("lines", lambda line: F.xxhash64(line)).alias("lines"),
-        F.transform("lines", lambda line: F.length(line) >= min_chars).alias("is_long"),
-    ).dropDuplicates(_ROW)
+    outline = _version().alias("version"), F.transform(trimmed, hashed).alias("lines")
+    return docs.dropna(subset=["doc_id", "text"]).select("doc_id", *outline).dropDuplicates(_ROW)
+
+
+def _is_long(line):
+    return line % 2 != 0
 
 
 def _version() -> Column:
     return F.xxhash64("text")
 
 
-def _aligned_blocks(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
+def _long_lines(outlines: DataFrame) -> DataFrame:
+    """Each long ``line``, with the ``start`` and ``end`` of the stretch of short lines around it."""
+    lines, order = F.col("lines"), F.col("order")
+    numbered = outlines.withColumn("numbers", F.filter(positions(F.size(lines)), lambda at: _is_long(lines[at])))
+    return numbered.select("*", F.posexplode_outer("numbers").alias("order", "number")).select(
+        *_ROW,
+        lines[F.col("number")].alias("line"),
+        F.coalesce(F.get("numbers", order - 1) + 1, F.lit(0)).alias("start"),
+        F.coalesce(F.get("numbers", order + 1), F.size(lines)).alias("end"),
+    )
+
+
+def _overlaps(seeds: DataFrame) -> DataFrame:
+    """Pairs of a ``new`` and an ``old`` row, each with the stretch that their seeds span.
+
+    Only those stretches are aligned, so a long page that quotes thousands of others is not read once for each.
+    """
+    place = F.struct(*_ROW, "start", "end")
+    sources = seeds.where(F.col("doc_id") == F.col("earliest")).groupBy("line").agg(F.min(place).alias("old"))
+    repeats = seeds.where(F.col("doc_id") > F.col("earliest")).select("line", place.alias("new"))
+
+    def stretch(side: str) -> Column:
+        row = (F.col(f"{side}_{key}").alias(key) for key in _ROW)
+        return F.struct(*row, F.min(f"{side}.start").alias("start"), F.max(f"{side}.end").alias("end")).alias(side)
+
+    keys = {f"{side}_{key}": F.col(side)[key] for side in _SIDES for key in _ROW}
+    return repeats.join(sources, "line").withColumns(keys).groupBy(*keys).agg(*map(stretch, _SIDES)).select(*_SIDES)
+
+
+def _aligned_blocks(overlaps: DataFrame, outlines: DataFrame) -> DataFrame:
     @F.arrow_udf("array<int>")
-    def common(new: pa.Array, is_long: pa.Array, old: pa.Array) -> pa.Array:
-        rows = ([cell.values.to_numpy(zero_copy_only=False).tolist() for cell in row] for row in zip(new, is_long, old))
-        return pa.array([list(_common_lines(*row)) for row in rows], pa.list_(pa.int32()))
+    def common(new: pa.Array, old: pa.Array) -> pa.Array:
+        pairs = ((mine.values.to_numpy().tolist(), theirs.values.to_numpy().tolist()) for mine, theirs in zip(new, old))
+        return pa.array([list(_common_lines(*pair)) for pair in pairs], pa.list_(pa.int32()))
 
-    earlier = outlines.select(F.col("doc_id").alias("earliest"), F.col("lines").alias("earlier_lines"))
-    paired = pairs.join(earlier, "earliest").join(outlines, _ROW)
-    return paired.select(*_ROW, common("lines", "is_long", "earlier_lines").alias("cut"))
+    for side in _SIDES:
+        place = F.col(side)
+        stretch = computed_once(F.slice("lines", place["start"] + 1, place["end"] - place["start"]))
+        with_outline = overlaps.join(outlines, [place[key] == F.col(key) for key in _ROW])
+        overlaps = with_outline.select(*overlaps.columns, stretch.alias(f"{side}_lines"))
+    cut = F.transform(common("new_lines", "old_lines"), lambda number: number + F.col("new.start"))
+    return overlaps.select(*(f"new.{key}" for key in _ROW), cut.alias("cut"))
 
 
-def _common_lines(new: list[int], is_long: list[bool], old: list[int]) -> Iterator[int]:
-    """The lines of the common blocks. A block that was moved lies off the diff's chain, and is grown from a long line."""
+def _common_lines(new: list[int], old: list[int]) -> Iterator[int]:
+    """The lines of the common blocks. A moved block lies off the diff's chain, and is grown from its long line."""
     partner = dict(patience_diff(new, old))
     place = {line: j for j, line in enumerate(old)}
     for seed, line in enumerate(new):
-        if is_long[seed] and seed not in partner and line in place:
+        if _is_long(line) and seed not in partner and line in place:
             for step, i, j in ((1, seed, place[line]), (-1, seed - 1, place[line] - 1)):
                 while 0 <= i < len(new) and 0 <= j < len(old) and i not in partner and new[i] == old[j]:
                     partner[i] = j
                     i, j = i + step, j + step
     for shift, numbers in groupby(range(len(new)), key=lambda i: partner[i] - i if i in partner else None):
         block = list(numbers)
-        if shift is not None and any(is_long[i] for i in block):
+        if shift is not None and any(_is_long(new[i]) for i in block):
             yield from block
 
 
 def _frequent_runs(repeats: DataFrame) -> DataFrame:
     run = F.col("number") - F.row_number().over(Window.partitionBy(*_ROW).orderBy("number"))
     runs = repeats.withColumn("run", run).groupBy(*_ROW, "run")
-    runs = runs.agg(F.collect_list("number").alias("cut"), F.bool_or("is_long").alias("has_long_line"))
+    runs = runs.agg(F.collect_list("number").alias("cut"), F.bool_or(_is_long(F.col("line"))).alias("has_long_line"))
     return runs.where("has_long_line").select(*_ROW, "cut")
 
 

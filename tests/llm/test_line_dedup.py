@@ -56,6 +56,13 @@ def test_each_long_line_ends_up_in_one_document_wherever_rarity_ends(spark, max_
     assert_long_lines_stay_only_where_they_came_first(texts, dict(rows_of(result, "doc_id", "text")))
 
 
+def test_a_page_that_quotes_thousands_and_one_that_thousands_quote_take_linear_work(spark):
+    quotes = [f"{number} {prose(number % 7, 10)}" for number in range(40_000)]
+    texts = [*quotes[:20_000], "\n".join(quotes), *quotes[20_000:]]
+    removed = rows_of(dedup_lines(corpus(spark, texts)).orderBy("doc_id"), "lines_removed")
+    assert removed == [(0,)] * 20_000 + [(20_000,)] + [(1,)] * 20_000
+
+
 def test_awkward_rows_pass_through_and_can_be_sources(spark, awkward, empty):
     assert_rows(drop_repeated_lines(awkward), awkward)
     assert drop_repeated_lines(awkward).dtypes == awkward.dtypes
