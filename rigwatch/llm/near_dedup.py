@@ -60,14 +60,14 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash(), tile_shingles:
 
 
 def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFrame:
-    """One row of each group of :func:`near_duplicates`, with all its columns; of a repeated id, one row stays."""
+    """The kept rows of :func:`near_duplicates` with all their columns; of rows with the same id and text, one."""
     verdicts = near_duplicates(docs, method).dropna(subset="doc_id").groupBy("doc_id", "kept").count()
     exceptions = saved(verdicts.where(~F.col("kept") | (F.col("count") > 1)))
     plain = without(docs, exceptions, doc_id=F.col("doc_id").cast("bigint"))
     if (repeated := exceptions.where("kept")).isEmpty():
         return plain
-    rows = packed(docs, doc_id=F.col("doc_id")).join(repeated, "doc_id")
-    chosen = rows.groupBy("doc_id").agg(F.max_by("row", F.to_json("row")).alias("row"))
+    rows = packed(docs, doc_id=F.col("doc_id"), version=F.xxhash64("text")).join(repeated, "doc_id")
+    chosen = rows.groupBy("doc_id", "version").agg(F.max_by("row", F.to_json("row")).alias("row"))
     return plain.union(chosen.select("row.*"))
 
 
