@@ -87,7 +87,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     passages = saved(_passages(texts, _HashFilter.of(seeds.select("gram")), reach, rules))
 
     distinct = saved(passages.select("passage", "words", "grams", "places").dropDuplicates(["passage"]))
-    hits = distinct.select("passage", F.inline(F.arrays_zip(F.col("grams").alias("gram"), F.col("places").alias("place"))))
+    hits = distinct.select("passage", F.inline(F.arrays_zip("grams", "places")).alias("gram", "place"))
     item_start = F.col("place") - F.col("item_place")
     pairs = hits.join(sized_for_join(seeds), "gram").groupBy("passage", "item")
     pairs = pairs.agg(F.min(item_start).alias("first"), F.max(item_start).alias("last"))
@@ -168,8 +168,8 @@ def _passages(texts: DataFrame, seeds: _HashFilter, reach: int, rules: LeakRules
             "places": Ragged(place - np.repeat(start, np.diff(bounds)), bounds).to_arrow(),
         }
 
-    schema = "doc_id bigint, version bigint, offset bigint, words array<bigint>, grams array<bigint>, places array<bigint>"
-    passages = map_chunks(texts, cut, schema)
+    lists = "words array<bigint>, grams array<bigint>, places array<bigint>"
+    passages = map_chunks(texts, cut, f"doc_id bigint, version bigint, offset bigint, {lists}")
     return passages.withColumn("passage", F.xxhash64("words", "places"))
 
 
@@ -178,7 +178,7 @@ def _aligned(pairs: DataFrame, rules: LeakRules) -> DataFrame:
 
     @F.arrow_udf("array<bigint>")
     def align(items: pa.Array, passages: pa.Array) -> pa.Array:
-        found = [smith_waterman(item.values.to_numpy(), words.values.to_numpy()) for item, words in zip(items, passages)]
+        found = [smith_waterman(*(words.values.to_numpy() for words in pair)) for pair in zip(items, passages)]
         return pa.array(found, pa.list_(pa.int64()))
 
     length = F.size("item_words")

@@ -90,7 +90,8 @@ def _banded(rows: DataFrame, width: int, stride: int, bands: int) -> DataFrame:
     windows = rows.withColumn("start", F.explode(positions(count))).withColumn("start", F.col("start") * stride)
     members = {f"member_{step}": F.get("shingles", F.least(F.col("start") + step, size - 1)) for step in range(width)}
     seeded = windows.withColumns(members).withColumn("seed", F.explode(F.lit(list(range(bands)))))
-    return seeded.withColumn("band", F.least(*(F.xxhash64("seed", member) for member in members))).drop("seed", *members)
+    least_hash = F.least(*(F.xxhash64("seed", member) for member in members))
+    return seeded.withColumn("band", least_hash).drop("seed", *members)
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:

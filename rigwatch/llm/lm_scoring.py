@@ -50,7 +50,8 @@ def cross_entropy_difference(
     """
     texts = id_and_text(docs, F.coalesce(is_target, F.lit(False)).alias("in_target"))
     vocabulary = _vocabulary(texts.where("in_target"), min_count, block_bytes)
-    shards = min((texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes + 1, 2 ** (64 - 2 * _ID_BITS))
+    corpus_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shards = min(corpus_bytes // shard_bytes + 1, 2 ** (64 - 2 * _ID_BITS))
     blocks = saved(_blocks(texts, vocabulary, block_bytes))
     totals = tuple(total or 0 for total in blocks.agg(F.sum("target_tokens"), F.sum("all_tokens")).first())
     answers = _shard_totals(_block_counts(blocks, shards))
@@ -111,9 +112,8 @@ class _Block:
     def counts(self) -> np.ndarray:
         """How often each key occurs in the block's target texts, and in all."""
         in_target = self.codes[:, np.repeat(self.in_target, self.tokens.sizes)]
-        return np.stack([np.bincount(codes.ravel(), minlength=len(self.keys)) for codes in (in_target, self.codes)])[
-            :, self.order
-        ]
+        tallies = (np.bincount(codes.ravel(), minlength=len(self.keys)) for codes in (in_target, self.codes))
+        return np.stack([tally[self.order] for tally in tallies])
 
 
 def _block_counts(blocks: DataFrame, shards: int) -> DataFrame:

@@ -184,7 +184,7 @@ class _Comparer:
 
 def _verified(cells: DataFrame, method: MinHash, in_bands: bool) -> DataFrame:
     """Per cell, the documents of the pairs that pass the sketch test; the left one lists the right as ``partners``."""
-    schema = "bucket bigint, left_tile bigint, right_tile bigint, doc_id bigint, component bigint, partners array<bigint>"
+    schema = ", ".join(f"{name} bigint" for name in (*_CELL, "doc_id", "component")) + ", partners array<bigint>"
     layout = arrow_layout(schema)
 
     def verify(key: tuple, cell: pa.Table) -> pa.Table:
@@ -203,7 +203,8 @@ def _verified(cells: DataFrame, method: MinHash, in_bands: bool) -> DataFrame:
         pairs = np.nonzero(passes)
         first, second = left[pairs[0]], right[pairs[1]]
         partners = Ragged(ids[second], np.searchsorted(first, np.arange(len(cell) + 1))).to_arrow()
-        return cell.append_column("partners", partners).select(layout.names).take(np.union1d(first, second)).cast(layout)
+        listed = cell.append_column("partners", partners).select(layout.names)
+        return listed.take(np.union1d(first, second)).cast(layout)
 
     return cells.groupBy(*_CELL).applyInArrow(verify, schema)
 

@@ -8,7 +8,7 @@ WITH RECURSIVE worded AS (
 ), shingles AS (
     SELECT DISTINCT
         doc_id,
-        unnest([array_to_string(words[place:place + 4], ' ') FOR place IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM worded
     WHERE len(words) > 0
 ), sizes AS (

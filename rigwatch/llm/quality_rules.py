@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rigwatch.functions.columns import named
 from rigwatch.llm.corpus import WORD, documents, lookup_table, once, without, word_windows, words
 from rigwatch.operators.joins import join_groups
 from rigwatch.workspace import saved
@@ -58,9 +59,8 @@ def measure(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    parts = docs.select(
-        "doc_id", *_GROUP, _content().alias("content"), text.alias("text"), words(text).alias("words"), lines.alias("lines")
-    )
+    derived = {"content": _content(), "text": text, "words": words(text), "lines": lines}
+    parts = docs.select("doc_id", *_GROUP, *named(derived))
     counts = {
         "n_words": F.size("words"),
         "word_chars": F.length(F.concat_ws("", "words")),

@@ -16,7 +16,7 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 # Names that the operators use for their own columns.
 CLASHING = (
     *("row", "key", "count", "n", "size", "rate", "draw", "words", "lines", "cut", "version", "content", "kept"),
-    *("score", "label", "spans", "start", "band", "shingles", "bucket", "component", "item_id", "odd name.with `ticks`"),
+    *("score", "label", "spans", "start", "band", "shingles", "bucket", "component", "item_id", "odd name.`x`"),
 )
 
 

@@ -43,7 +43,8 @@ def test_chunks_are_bounded_and_keep_every_text_whole():
     batch = pa.record_batch({"text": ["a" * 3000] * 10 + ["b" * 50_000] + [None] * 100})
     parts = list(chunks([batch, batch.slice(0, 0)], 10_000))
     assert pa.Table.from_batches(parts) == pa.table(batch)
-    assert all(len(part) <= 20 and sum(len(text or "") for text in part["text"].to_pylist()[1:]) < 10_000 for part in parts)
+    for part in parts:
+        assert len(part) <= 20 and sum(len(text or "") for text in part["text"].to_pylist()[1:]) < 10_000
 
 
 def best_local_score(item, passage):

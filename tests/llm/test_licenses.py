@@ -10,7 +10,10 @@ from tests.llm.corpora import corpus, edited, physical_plan, prose, sample_table
 
 def test_every_template_is_found_at_every_offset_of_the_windows(spark):
     cases = [(template, offset) for template in TEMPLATES for offset in range(14)]
-    texts = [f"{prose(at, offset)} {t.text.upper()}. {prose(-at, offset % 3 * 5)}" for at, (t, offset) in enumerate(cases)]
+    texts = [
+        f"{prose(at, offset)} {template.text.upper()}. {prose(-at, offset % 3 * 5)}"
+        for at, (template, offset) in enumerate(cases)
+    ]
     found = find_licenses(corpus(spark, texts))
     assert_rows(found.drop("near_word"), [(at, template.license, 1.0) for at, (template, _) in enumerate(cases)])
     assert "Python" not in physical_plan(found)
@@ -33,7 +36,8 @@ def test_edited_notices_match_by_their_exact_containment(spark):
 def test_scattered_fragments_are_no_notice_but_two_notices_are_two(spark):
     scattered = f"GNU General Public License {prose(1, 60)} Public License, version 3"
     dual = f"Released under the MIT license. {prose(2, 30)} Or the Apache License (version 2.0), as you like."
-    assert_rows(find_licenses(corpus(spark, [scattered, dual])).select("doc_id", "license"), [(1, "MIT"), (1, "Apache-2.0")])
+    found = find_licenses(corpus(spark, [scattered, dual]))
+    assert_rows(found.select("doc_id", "license"), [(1, "MIT"), (1, "Apache-2.0")])
 
 
 def test_bands_follow_from_the_worst_case():

@@ -64,6 +64,7 @@ def test_awkward_rows_get_one_row_each_and_wordless_ones_no_score(awkward, empty
 
 
 def test_junk_in_the_sample_scores_worse_than_good_text(spark, sample_dir):
-    scores, labels = dict(rows_of(target_likeness(spark, sample_dir), "doc_id", "score")), sample_table(sample_dir, "labels")
+    scores = dict(rows_of(target_likeness(spark, sample_dir), "doc_id", "score"))
+    labels = sample_table(sample_dir, "labels")
     good, junk = ([scores[row["doc_id"]] for row in labels if row["quality"] == label] for label in (1, 0))
     assert sum(score > median(good) for score in junk) >= 0.9 * len(junk)

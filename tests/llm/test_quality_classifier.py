@@ -43,7 +43,8 @@ def test_junk_is_told_from_prose_by_a_bounded_repeatable_sample(spark):
 
 
 def test_awkward_rows_and_labels_have_defined_scores(spark, awkward, empty):
-    neighbours = fit_neighbours(awkward, labelled(spark, [(0, 0), (1, 0), (3, None), (None, 0), (5, 1), (5, 1), (6, 1)]))
+    labels = labelled(spark, [(0, 0), (1, 0), (3, None), (None, 0), (5, 1), (5, 1), (6, 1)])
+    neighbours = fit_neighbours(awkward, labels)
     assert neighbours.labels.tolist() == [1, 1]
     wordless, others = (0, 1, 2, None), (3, 4, 5, 5, 6, 6, None)
     for fitted, score in [(neighbours, 1.0), (fit_neighbours(empty, labelled(spark, [])), 0.5)]:
@@ -59,5 +60,5 @@ def test_held_out_documents_of_the_sample_are_classified(spark, request, folder)
     assert all(held_out == (zlib.crc32(b"%d" % at) % 5 == 0) for at, held_out, _, _ in predictions)
     assert all(0 <= score <= 1 and predicted == (score >= 0.3) for _, _, score, predicted in predictions)
     for label, least_recall in [(1, 0.99), (0, 0.9)]:
-        right = [predicted == label for at, held_out, _, predicted in predictions if held_out and truth.get(at) == label]
+        right = [guess == label for at, held_out, _, guess in predictions if held_out and truth.get(at) == label]
         assert sum(right) >= least_recall * len(right)
