@@ -91,7 +91,8 @@ def test_a_lake_of_loads_is_streamed_into_and_archived(spark, tmp_path, capsys):
 
 def test_a_device_is_answered_once_whether_listed_twice_or_named(spark, tmp_path):
     hashes = [stored_hash("live:build_health:alpha:Proto", "09:30", build_count="4")]
-    data_dir = write_data_folder(tmp_path, live_hashes=hashes, device_types=[{"platform": "alpha", "hardware": "A1"}] * 2)
+    listed = [{"platform": "alpha", "hardware": "A1"}] * 2
+    data_dir = write_data_folder(tmp_path, live_hashes=hashes, device_types=listed)
     requests = [{}, {"platform": "alpha", "hardware": "Proto"}, {"platform": "alpha", "hardware": "proto"}]
     answers = [rows_of(serve_live_lookup(spark, data_dir, **device), "status", "build_count") for device in requests]
     assert answers == [[(404, None)], [(200, 4)], [(404, None)]]

@@ -67,8 +67,8 @@ def test_an_unreadable_field_is_null_and_its_neighbours_survive(spark, field, va
 def test_a_number_in_a_string_field_keeps_its_own_spelling(spark):
     numbers = ["25.10", "1234567e12", "12345e6789", "-1E+999", "1e-999", "-0", "0", "0.10000000000000000001", "1" * 30]
     values = {number: number for number in numbers} | {'"2.50"': "2.50", '"\\"Infinity\\""': '"Infinity"'}
-    payloads = [f'{{"branch": "a \\" 1.50", "commit_sh\\u0061":{text},"queue_seconds":1.50}}'.encode() for text in values]
-    decoded = decode_events(log_of(spark, *payloads), ["branch", "commit_sha", "queue_seconds"])
+    payloads = [f'{{"branch": "a \\" 1.50", "commit_sh\\u0061":{text},"queue_seconds":1.50}}' for text in values]
+    decoded = decode_events(log_of(spark, *map(str.encode, payloads)), ["branch", "commit_sha", "queue_seconds"])
     assert rows_of(decoded) == [('a " 1.50', value, 1.5) for value in values.values()]
 
 

@@ -34,7 +34,12 @@ def test_lateness_is_judged_by_all_earlier_deliveries_only(answer):
     messages = [message(build(time), received) for received, times in deliveries.items() for time in times]
     assert_rows(
         answer("stream_late_build_policy", fleet_messages=[*messages, message(run("12:00"), "10:00")]),
-        [(at("10:21"), *A1, 1, 1, 0), (at("09:01"), *A1, 1, 1, 1), (at("10:10"), *A1, 0, 0, 1), (at("10:11"), *A1, 2, 2, 0)],
+        [
+            (at("10:21"), *A1, 1, 1, 0),
+            (at("09:01"), *A1, 1, 1, 1),
+            (at("10:10"), *A1, 0, 0, 1),
+            (at("10:11"), *A1, 2, 2, 0),
+        ],
     )
 
 
@@ -75,8 +80,10 @@ def test_each_run_lies_in_six_sliding_windows(answer):
 
 
 def test_gaps_lie_between_the_offsets_of_one_log(answer):
-    messages = [message(None, time, msg_offset=offset) for offset, time in [(90_000, "10:00"), (5, "10:01"), (6, "10:02")]]
-    messages += [message(None, msg_offset=7, msg_partition=1), *(message(None, topic="x", msg_offset=n) for n in (1, 9))]
+    received = {90_000: "10:00", 5: "10:01", 6: "10:02"}
+    messages = [message(None, time, msg_offset=offset) for offset, time in received.items()]
+    messages += [message(None, topic="other", msg_offset=offset) for offset in (1, 9)]
+    messages.append(message(None, msg_offset=7, msg_partition=1))
     expected = [(TOPIC, 0, 7, 89_999, 89_993, at("10:02"), at("10:00"))]
     assert_rows(answer("topic_offset_gaps", fleet_messages=messages), expected)
 

@@ -70,7 +70,8 @@ def test_the_seven_day_mart_skips_the_folders_of_older_dates(spark, hostile_dir,
     compact(fleet_events(spark, hostile_dir), str(tmp_path / "fleet_events.parquet"))
     refresh_warehouse(event_lake(hostile_dir), schema, schema, TODAY)
     for runs in staged_runs(spark, str(tmp_path)), schema.read(RUNS.name):
-        assert re.search(r"PartitionFilters: \[[^]]*event_date#\d+ >= 2026-03-10", final_plan(suite_flakiness(runs, TODAY)))
+        plan = final_plan(suite_flakiness(runs, TODAY))
+        assert re.search(r"PartitionFilters: \[[^]]*event_date#\d+ >= 2026-03-10", plan)
 
 
 def test_a_merge_shuffles_and_writes_only_what_changed(spark, sample_dir, final_plan):

@@ -136,7 +136,8 @@ def test_a_build_from_the_future_closes_current_minutes_unless_guarded_against(
 def test_the_clock_guard_keeps_replayed_builds_that_have_no_arrival_time(spark, inbox, tmp_path):
     lake, store = LakeFolder(str(tmp_path / "lake")), DeviceStore(spark, str(tmp_path / "live"))
     publish_events(frame(spark, [build("12:00")] * 3), inbox.source)
-    run_ingest(spark, IngestSettings(inbox.source, lake, store, str(tmp_path / "at"), DRAIN, DRAIN, max_clock_lead=LEAD))
+    checkpoints = str(tmp_path / "checkpoints")
+    run_ingest(spark, IngestSettings(inbox.source, lake, store, checkpoints, DRAIN, DRAIN, max_clock_lead=LEAD))
     assert rows_of(store.read(utc_now()), "build_count") == [(3,)]
 
 
@@ -158,7 +159,8 @@ def test_a_guarded_stream_loses_neither_future_nor_punctual_events(spark, tmp_pa
 
 def test_the_clock_guard_counts_the_events_dated_ahead(spark, feed, tmp_path):
     tracker = BranchSessions(spark, str(tmp_path / "sessions"), max_clock_lead=LEAD)
-    progress = feed(tracker, *(message(build(time, branch="trunk"), "12:00") for time in ("12:05", "12:05:01", "18:00")))
+    builds = [build(time, branch="trunk") for time in ("12:05", "12:05:01", "18:00")]
+    progress = feed(tracker, *(message(event, "12:00") for event in builds))
     assert progress.observedMetrics["build_clocks"]["dated_ahead"] == 2
 
 

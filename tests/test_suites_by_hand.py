@@ -16,11 +16,13 @@ def failures(**builds_by_suite):
 
 def test_pairs_count_distinct_builds_with_known_failures(answer):
     others = [run(None, suite="c", build_event_id="1", passed=None), run(None, suite="a", build_event_id="1")]
-    assert_rows(answer("suite_cofailure_pairs", failures(a="1123", B="124", c="5") + others), [("B", "a", 3, 3, 2, 0.5)])
+    events = failures(a="1123", B="124", c="5") + others
+    assert_rows(answer("suite_cofailure_pairs", events), [("B", "a", 3, 3, 2, 0.5)])
 
 
 def test_groups_need_two_common_builds_and_one_percent(answer):
-    events = failures(wide=range(200), edge=[0, 1], chain=[198, 199, 0], once=[5], wider=range(300, 501), short=[300, 301])
+    events = failures(wide=range(200), edge=[0, 1], chain=[198, 199, 0], once=[5])
+    events += failures(wider=range(300, 501), short=[300, 301])
     assert_rows(
         answer("cofailure_suite_groups", events),
         [("wide", "chain", 3, 200), ("edge", "chain", 3, 2), ("chain", "chain", 3, 3)]
@@ -39,7 +41,10 @@ def test_a_repeated_build_does_not_multiply_its_runs(answer):
     ]
     assert_rows(
         answer("build_test_outcomes", events),
-        [("b", at("10:00"), True, 3, 1, 2, 2, 1, 5.0, at("09:00")), ("untested", None, False, 0, 0, 0, 0, 0, None, None)],
+        [
+            ("b", at("10:00"), True, 3, 1, 2, 2, 1, 5.0, at("09:00")),
+            ("untested", None, False, 0, 0, 0, 0, 0, None, None),
+        ],
     )
 
 
@@ -52,7 +57,10 @@ def test_unknown_flags_stay_in_the_daily_denominators(answer):
     ]
     assert_rows(
         answer("daily_suite_health", events),
-        [(date(2026, 3, 18), "Smoke", "alpha", 3, 1 / 3, 2 / 3, 1 / 3, 9.0), (None, None, "alpha", 1, 1.0, 0.0, 0.0, None)],
+        [
+            (date(2026, 3, 18), "Smoke", "alpha", 3, 1 / 3, 2 / 3, 1 / 3, 9.0),
+            (None, None, "alpha", 1, 1.0, 0.0, 0.0, None),
+        ],
     )
 
 
@@ -112,7 +120,11 @@ def test_wasted_time_ties_after_rounding_with_nulls_last(answer):
     ]
     assert_rows(
         answer("wasted_test_time", events),
-        [(1, "c", *A1, 1, 50.0, 57.0, 0.5), (2, "b", *A1, 1, 24.999, 24.999, 0.74999), (3, None, *A1, 1, 25.001, 25.001, 1.0)],
+        [
+            (1, "c", *A1, 1, 50.0, 57.0, 0.5),
+            (2, "b", *A1, 1, 24.999, 24.999, 0.74999),
+            (3, None, *A1, 1, 25.001, 25.001, 1.0),
+        ],
     )
 
 
