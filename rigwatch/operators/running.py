@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from rigwatch.functions.columns import named
 from rigwatch.functions.times import SECOND, floor_divide, period_start
-from rigwatch.operators.sketches import hot_values
 
 _TIME_PER_SLICE = timedelta(minutes=5)
 _NUMBERS_PER_SLICE = 16_384
+_BURST_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -53,13 +53,16 @@ def running_min(value: Column) -> Running:
     return Running(value, F.min, F.least)
 
 
-def time_slice(events: DataFrame, instant: str) -> Column:
+def time_slice(events: DataFrame, instant: str, burst_rows: int = _BURST_ROWS) -> Column:
     """Slices for rows in time order: five minutes long, or one second where these ``events`` come in a burst.
 
-    Merge the rows of each instant first. A second then has a million rows at most, whatever the burst.
+    A burst is more than ``burst_rows`` in five minutes, however large the table is, so at most one
+    number per five minutes of the calendar is collected. Merge the rows of each instant first. A
+    second then has a million rows at most.
     """
     period = period_start(instant, _TIME_PER_SLICE)
-    (bursts,) = hot_values(events, F.unix_micros(period))
+    sizes = events.groupBy(F.unix_micros(period)).count()
+    bursts = [start for start, _ in sizes.where(F.col("count") > burst_rows).collect()]
     return F.when(F.unix_micros(period).isin(bursts), period_start(instant, SECOND)).otherwise(period)
 
 

@@ -1,13 +1,10 @@
-"""Aggregate with sketches, and find the hot values that decide how work is divided."""
+"""Aggregate with sketches."""
 
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_HOT_VALUES = 200
-
 _MERGE_LANES = 256
 
 # An aggregate of rows, and the aggregate that merges its results.
@@ -20,28 +17,6 @@ def merged_in_two_levels(rows: DataFrame, keys: Sequence[str], figures: Mapping[
     Every scanning task yields a sketch per group, and a plain aggregation would send all of a busy
     group's sketches to one task. Here they are first merged in lanes, each fed by a share of the tasks.
     """
-    lanes = rows.groupBy(*keys, _lane()).agg(*(figure.alias(name) for name, (figure, _) in figures.items()))
+    lane = F.spark_partition_id() % _MERGE_LANES
+    lanes = rows.groupBy(*keys, lane).agg(*(figure.alias(name) for name, (figure, _) in figures.items()))
     return lanes.groupBy(*keys).agg(*(merge(name).alias(name) for name, (_, merge) in figures.items()))
-
-
-def hot_values(rows: DataFrame, *columns: Column) -> tuple[list, ...]:
-    """For each column, the values that fill more than about ``1 / MAX_HOT_VALUES`` of the rows.
-
-    One short list of frequent values is collected per lane, and there is a fixed number of lanes.
-    """
-
-    def frequent(column: Column) -> Column:
-        entries = F.call_function("approx_top_k", column, F.lit(MAX_HOT_VALUES), F.lit(10 * MAX_HOT_VALUES))
-        return F.filter(entries, lambda entry: entry["item"].isNotNull() & (entry["count"] > 1))
-
-    lanes = rows.groupBy(_lane()).agg(F.count("*").alias("rows"), F.struct(*map(frequent, columns)).alias("lists"))
-    row_count, tallies = 0, [Counter() for _ in columns]
-    for lane in lanes.collect():
-        row_count += lane.rows
-        for tally, entries in zip(tallies, lane.lists):
-            tally.update(dict(entries))
-    return tuple([value for value, count in tally.items() if count * MAX_HOT_VALUES > row_count] for tally in tallies)
-
-
-def _lane() -> Column:
-    return F.spark_partition_id() % _MERGE_LANES

@@ -19,7 +19,6 @@ from rigwatch.operators.ranking import nulls_last, top_rows_per_group, with_grou
 from rigwatch.operators.running import running_max, running_min, running_sum, time_slice, with_running
 from rigwatch.operators.sessions import time_slots, with_session_start
 from rigwatch.operators.shapes import Shape, ShapeError
-from rigwatch.operators.sketches import hot_values
 from rigwatch.session import configured
 from tests.comparison import assert_rows, rows_of
 
@@ -75,21 +74,20 @@ def test_running_figures_equal_a_plain_window_for_any_slice_width(table, width,
     assert_rows(sliced, table.select("*", *plain))
 
 
-def test_hot_values_are_found_across_partitions_some_of_which_are_empty(spark):
-    rows = spark.range(0, 60_000, numPartitions=12).where("id < 30000")
-    a_third, half_null = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")), F.when(F.col("id") < 15_000, "x")
-    with configured(spark, KEEP_PARTITIONS):
-        assert hot_values(rows, a_third, half_null, F.col("id")) == ([-1], ["x"], [])
-
-
 def test_time_slices_keep_their_order_and_split_a_burst(spark):
     a_third_in_one_minute = F.when(F.col("id") % 3 == 0, 600_000 + F.col("id") / 500).otherwise(F.col("id") * 40)
     events = spark.range(30_000).select(F.timestamp_seconds(a_third_in_one_minute).alias("time"))
-    slices = [number for (number,) in rows_of(events.orderBy("time").select(time_slice(events, "time")))]
+    slices = [number for (number,) in rows_of(events.orderBy("time").select(time_slice(events, "time", 200)))]
     assert slices == sorted(slices)
     assert max(Counter(slices).values()) < 200 and len(set(slices)) < 4100
 
 
+def test_a_burst_is_split_however_small_its_share_of_the_table(spark):
+    events = spark.range(90_000).select(F.timestamp_seconds("id").alias("time"))
+    slices = [events.select(time_slice(events, "time", burst_rows)).distinct().count() for burst_rows in (300, 299)]
+    assert slices == [300, 90_000]
+
+
 def test_positions_run_on_across_partitions(spark, table, samples):
     with configured(spark, KEEP_PARTITIONS):
         ranked = with_position(table, [*nulls_last("key"), F.desc("number")])
