@@ -32,7 +32,8 @@ def exact_percentiles(
     counts = counts or {}
     # As grouping keys the conditions cannot be pruned, so both readers share one shuffle of the histogram.
     histogram = _banded(rows.groupBy(*keys, *_bin(value, counts)).agg(F.count("*").alias("_rows")))
-    return _read_off(histogram, _wanted_bands(histogram, keys, fractions.values(), counts), keys, fractions, counts)
+    bands = _wanted_bands(histogram, keys, fractions.values(), counts)
+    return _read_off(join_groups(histogram, bands, [*keys, "_band"]), keys, fractions, counts)
 
 
 def histogram_percentiles(
@@ -50,7 +51,8 @@ def histogram_percentiles(
     counts = counts or {}
     histogram = _banded(bins.select(*keys, *_bin(value, counts), F.col("count").alias("_rows")))
     bands = as_lookup(_wanted_bands(histogram, keys, fractions.values(), counts))
-    return _read_off(histogram, bands, keys, fractions, counts)
+    in_bands = join_groups(histogram, bands, [*keys, "_band"]).groupBy(*bands.columns, "_value")
+    return _read_off(in_bands.agg(F.sum("_rows").alias("_rows")), keys, fractions, counts)
 
 
 def _bin(value: str, counts: Mapping[str, Column]) -> list[Column]:
@@ -91,13 +93,11 @@ def _wanted_bands(
 
 
 def _read_off(
-    histogram: DataFrame, bands: DataFrame, keys: Sequence[str], fractions: Mapping[str, float], counts: Iterable[str]
+    in_bands: DataFrame, keys: Sequence[str], fractions: Mapping[str, float], counts: Iterable[str]
 ) -> DataFrame:
     """Rank the values inside the wanted bands, and pick each percentile's neighbours from them."""
     in_band = Window.partitionBy(*keys, "_band").orderBy("_value").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = join_groups(histogram, bands, [*keys, "_band"]).withColumn(
-        "_rows_through", F.col("_rows_below") + F.sum("_rows").over(in_band)
-    )
+    ranked = in_bands.withColumn("_rows_through", F.col("_rows_below") + F.sum("_rows").over(in_band))
     return ranked.groupBy(*keys, "row_count", "mean", *counts).agg(
         *(_interpolated(fraction).alias(name) for name, fraction in fractions.items())
     )
