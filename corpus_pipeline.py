@@ -5,6 +5,8 @@ last return the columns that they were given. The operators' docstrings say what
 repeated rows and ties; an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rigwatch.llm.corpus import benchmark_items, documents
@@ -13,6 +15,7 @@ from rigwatch.llm.line_dedup import drop_repeated_lines
 from rigwatch.llm.mixing import mix_sources, rotating_rates
 from rigwatch.llm.near_dedup import drop_near_duplicates
 from rigwatch.llm.quality_rules import drop_low_quality
+from rigwatch.session import build_session
 from rigwatch.workspace import saved
 
 
@@ -56,3 +59,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the training mix")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.corpus_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
