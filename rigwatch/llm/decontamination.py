@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rigwatch.llm.alignment import MATCH, smith_waterman
 from rigwatch.llm.batches import Ragged, gram_hashes, id_and_text, map_chunks, plain_word_hashes, valid_text
 from rigwatch.llm.corpus import benchmark_items, documents, lookup_table, without
-from rigwatch.operators.joins import sized_for_join
+from rigwatch.operators.joins import join_groups, sized_for_join
 from rigwatch.workspace import saved
 
 # An edited copy may be this many times as long as its item.
@@ -209,6 +209,6 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     leaks = find_leaks(docs, benchmark_items(spark, data_dir)).groupBy("doc_id")
     closest = F.max(F.struct("similarity", "item_id", "start_word", "end_word")).alias("closest")
     leaks = leaks.agg(F.count_distinct("item_id").alias("n_items"), closest)
-    report = docs.select("doc_id").join(leaks, "doc_id", "left")
+    report = join_groups(docs.select("doc_id"), leaks, ["doc_id"], "left")
     report = report.select("doc_id", F.col("closest").isNotNull().alias("contaminated"), "n_items", "closest.*")
     return report.fillna({"n_items": 0, "similarity": 0.0})

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rigwatch.llm.corpus import documents, positions, word_windows
 from rigwatch.llm.license_templates import TEMPLATES, Template
+from rigwatch.operators.joins import join_groups
 
 SHINGLE_WORDS = 3
 WINDOW = 8
@@ -103,5 +104,5 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join(F.sort_array(F.collect_list("license")), ",").alias("licenses"),
         F.max("containment").alias("containment"),
     )
-    report = docs.select("doc_id").join(found, "doc_id", "left")
+    report = join_groups(docs.select("doc_id"), found, ["doc_id"], "left")
     return report.fillna({"n_licenses": 0, "licenses": "", "containment": 0.0})

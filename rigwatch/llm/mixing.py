@@ -56,8 +56,7 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     The draw is a hash of the seed and the id (or the text, without an id), so reruns and retried
     tasks agree and repeated rows fare alike. Documents without words are mixed like any other.
     """
-    identity = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text"))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 11) / float(2**53)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), _identity()), 11) / float(2**53)
     drawn = packed(docs, source=F.col("source"), draw=draw)
     rated = join_groups(drawn, rates.select("source", "rate"), ["source"])
     copies = (F.floor("rate") + (F.col("draw") < F.col("rate") % 1).cast("int")).cast("int")
@@ -72,6 +71,10 @@ def rotating_rates(docs: DataFrame) -> DataFrame:
     return repetition_rates(sizes, ranked.select("source", ((F.col("position") - 1) % 3 + 1).alias("weight")))
 
 
+def _identity() -> Column:
+    return F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text")).alias("identity")
+
+
 def _size() -> Column:
     return F.size(words(F.col("text"))).cast("bigint")
 
@@ -80,8 +83,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the corpus by the standard recipe, and report per document how many of its words the mix takes."""
     docs = documents(spark, data_dir)
     rates = rotating_rates(docs)
-    emitted = mix_sources(docs, rates).groupBy("doc_id").agg(F.count("*").alias("copies"))
-    sized = join_groups(docs.select("doc_id", "source", _size().alias("size")), rates, ["source"])
-    mixed = sized.join(emitted, "doc_id", "left").fillna({"copies": 0})
+    emitted = mix_sources(docs, rates).groupBy(_identity(), "source").agg((F.max("copy") + 1).alias("copies"))
+    sized = join_groups(docs.select("doc_id", _identity(), "source", _size().alias("size")), rates, ["source"])
+    mixed = join_groups(sized, emitted, ["identity", "source"], "left").fillna({"copies": 0})
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")
