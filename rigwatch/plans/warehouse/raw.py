@@ -22,7 +22,8 @@ log = logging.getLogger(__name__)
 def load_raw(lake: Lake, raw: Schema) -> int:
     """Replace the raw table with the whole lake, divided by date, and return the number of rows loaded."""
     events = lake.read_dated(raw.spark).select(*EVENT_COLUMNS, EVENT_DATE)
-    loaded_rows = raw.replace_table(RAW_TABLE, events, Partitions(EVENT_DATE)).count()
+    by_date = Partitions(EVENT_DATE, clustered=not lake.is_flat(raw.spark))
+    loaded_rows = raw.replace_table(RAW_TABLE, events, by_date).count()
     log.info("%s now holds %d rows", raw.qualified(RAW_TABLE), loaded_rows)
     return loaded_rows
 

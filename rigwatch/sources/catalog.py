@@ -2,6 +2,7 @@
 
 import json
 import threading
+from collections import defaultdict, deque
 from collections.abc import Collection
 from dataclasses import dataclass
 from posixpath import basename, dirname
@@ -11,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from rigwatch.session import PRUNABLE_TIMESTAMPS, configured
-from rigwatch.sources.files import absolute, matching
+from rigwatch.sources.files import absolute, locate, matching
 from rigwatch.workspace import UNIQUE_SUFFIX, shared_folder, unique_name
 
 ROOT_SETTING = "spark.rigwatch.warehouse.root"
+COPIES_SETTING = "spark.rigwatch.warehouse.keepCopies"
 
 # How Spark spells a null value in the name of a partition's folder.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -22,15 +24,23 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A catalog change takes several statements, which jobs on other threads must not come between.
 _changing = threading.RLock()
 
+# Per table, the whole copies that this process has written, oldest first. No other folder is ever removed.
+_own_copies: dict[str, deque[str]] = defaultdict(deque)
+
 
 @dataclass(init=False)
 class Partitions:
-    """One folder per combination of values of some columns, each of which can be replaced alone."""
+    """One folder per combination of values of some columns, each of which can be replaced alone.
+
+    A write shuffles the rows, which gives a small partition one file and splits a large one among
+    tasks. Rows that are ``clustered`` by these columns already are written where they lie.
+    """
 
     columns: tuple[str, ...]
 
-    def __init__(self, *columns: str):
+    def __init__(self, *columns: str, clustered: bool = False):
         self.columns = columns
+        self.clustered = clustered
 
     def clause(self) -> str:
         """How ``CREATE TABLE`` declares this layout."""
@@ -78,7 +88,8 @@ class Schema:
 
     A table or partition is replaced by writing a new folder and then pointing the catalog at it. A
     write that fails leaves the table as it was, a table may be rebuilt from itself, and running
-    readers keep their files. No file is ever deleted; :meth:`superseded` lists those that can go.
+    readers keep their files. With the copies setting, a process keeps only that many of the copies
+    that it wrote itself. What earlier processes wrote stays, and :meth:`superseded` lists it.
     """
 
     spark: SparkSession
@@ -118,7 +129,11 @@ class Schema:
 
     def replace_table(self, table: str, rows: DataFrame, layout: Layout = None) -> DataFrame:
         """Make ``rows`` the whole content of a table, and return them as read back."""
-        return self.attach_table(table, self._write(table, rows, layout), rows.schema, layout).select(*rows.columns)
+        folder = self._write(table, rows, layout)
+        with _changing:
+            replaced = self.attach_table(table, folder, rows.schema, layout)
+            self._retire_own_copies(table, folder)
+        return replaced.select(*rows.columns)
 
     def replace_partitions(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace only the partitions for which ``rows`` has rows, and return the whole table."""
@@ -179,6 +194,13 @@ class Schema:
         if isinstance(layout, Partitions) and self.layout(table):
             self.spark.catalog.recoverPartitions(name)
 
+    def _retire_own_copies(self, table: str, newest: str) -> None:
+        copies, keep = _own_copies[f"{self._folder()}/{table}"], self.spark.conf.get(COPIES_SETTING, None)
+        copies.append(newest)
+        while keep and len(copies) > max(int(keep), 1):
+            file_system, own_folder = locate(self.spark, copies.popleft())
+            file_system.delete(own_folder, True)
+
     def _require_external(self, table: str) -> None:
         if self._details(table)["type"] != "EXTERNAL":
             raise ValueError(f"{self.qualified(table)} is not an external table, so a drop could delete its files")
@@ -189,8 +211,8 @@ class Schema:
         with configured(self.spark, PRUNABLE_TIMESTAMPS):
             match layout:
                 case Partitions(columns):
-                    # Rebalancing gives a small partition one file and splits a large one among tasks.
-                    rows.hint("rebalance", *columns).write.partitionBy(*columns).parquet(folder)
+                    gathered = rows if layout.clustered else rows.hint("rebalance", *columns)
+                    gathered.write.partitionBy(*columns).parquet(folder)
                 case Buckets(column, count):
                     # Spark writes buckets only into a table. Dropping that external table leaves its files.
                     self.create()

@@ -4,6 +4,7 @@ Every form reads back as the 16 event columns. ``read_dated`` adds ``event_date`
 divided by date, a filter on that column skips the other dates' folders.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -30,20 +31,24 @@ def with_event_date(events: DataFrame) -> DataFrame:
     return events.withColumn(EVENT_DATE, day)
 
 
-class Lake:
+class Lake(ABC):
     """What all forms of the lake offer."""
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All events committed so far."""
         return self.read_dated(spark).select(*EVENT_COLUMNS)
 
+    @abstractmethod
     def read_dated(self, spark: SparkSession) -> DataFrame:
         """The same with ``event_date``."""
-        raise NotImplementedError
 
+    @abstractmethod
+    def is_flat(self, spark: SparkSession) -> bool:
+        """Whether the lake's files mix dates."""
+
+    @abstractmethod
     def sink(self, events: DataFrame) -> LakeSink:
         """How a stream appends these events exactly once."""
-        raise NotImplementedError
 
 
 @dataclass(frozen=True)
@@ -59,7 +64,6 @@ class LakeFolder(Lake):
         return with_event_date(spark.read.schema(EVENT_SCHEMA).parquet(self.path))
 
     def is_flat(self, spark: SparkSession) -> bool:
-        """Whether the lake has files but no date folders."""
         return holds_files(spark, self.path)
 
     def append(self, events: DataFrame) -> None:
@@ -88,6 +92,9 @@ class LakeTable(Lake):
         spark.catalog.refreshTable(self.name)
         return with_event_date(spark.table(self.name))
 
+    def is_flat(self, spark: SparkSession) -> bool:
+        return EVENT_DATE not in spark.table(self.name).columns
+
     def sink(self, events: DataFrame) -> LakeSink:
         options = {"path": self.location} if self.location else {}
         return events, lambda writer: writer.options(**options).format(self.table_format).toTable(self.name)
@@ -108,6 +115,9 @@ class LakeLoads(Lake):
         spark.catalog.refreshTable(self.name)
         return spark.table(self.name)
 
+    def is_flat(self, spark: SparkSession) -> bool:
+        return False
+
     def append(self, events: DataFrame, load: str | None = None) -> None:
         """Add a batch of events. Adding a named ``load`` again adds only what an earlier try left out."""
         self.add_partitions(with_event_date(events).withColumn(LOAD, F.lit(load or unique_name("load"))))

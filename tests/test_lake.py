@@ -12,7 +12,7 @@ from rigwatch.plans.warehouse.raw import sync_raw
 from rigwatch.registry import all_jobs, plain_sql
 from rigwatch.schema import EVENT_COLUMNS, EVENT_SCHEMA
 from rigwatch.session import configured
-from rigwatch.sources.catalog import ROOT_SETTING, Schema
+from rigwatch.sources.catalog import COPIES_SETTING, ROOT_SETTING, Schema
 from rigwatch.sources.lake import LakeFolder, LakeLoads
 from rigwatch.workspace import unique_name
 from tests.builders import arrow_table, build, frame, write_data_folder
@@ -112,3 +112,14 @@ def test_tables_lie_below_the_root_setting_and_old_copies_are_listed_but_not_del
         listed = {keep: Schema(spark, name).superseded("mart", keep) for keep in (0, 2)}
     assert [spark.read.parquet(folder).count() for folder in listed[2]] == [1, 2, 3]
     assert (len(listed[0]), len(list((root / name).iterdir())), copies[0].count()) == (4, 6, 1)
+
+
+def test_a_process_keeps_the_set_number_of_its_own_copies_and_touches_no_others(spark, tmp_path):
+    schema = Schema(spark, unique_name("retained"), str(tmp_path))
+    earlier = tmp_path / schema.name / unique_name("mart")
+    spark.range(9).write.parquet(str(earlier))
+    schema.attach_table("mart", str(earlier), spark.range(1).schema)
+    with configured(spark, {COPIES_SETTING: "2"}):
+        for size in range(1, 6):
+            schema.replace_table("mart", spark.range(size))
+    assert sorted(pq.read_table(folder).num_rows for folder in earlier.parent.iterdir()) == [4, 5, 9]
