@@ -7,12 +7,14 @@ crash takes the place of its earlier attempt, so each batch takes effect exactly
 
 from collections import deque
 from collections.abc import Iterable, Sequence
+from datetime import datetime, timedelta
 from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from rigwatch.functions.times import HOUR, utc_now
 from rigwatch.sources import files
 from rigwatch.workspace import unique_name
 
@@ -84,26 +86,35 @@ class BatchLog(_VersionedFolder):
 
     Every eighth batch folds the ones before it into its own folder, ``<version>_<first>_<attempt>``,
     so a read opens at most 21 folders and one more per 512 batches. Of the folded folders, this
-    object removes those that it wrote itself, one fold later for the sake of slow readers.
+    object removes those that it wrote itself, once running readers have had a ``grace`` period.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str] = (),
+        grace: timedelta = HOUR,
+    ):
         super().__init__(spark, path, schema)
         self.keys = keys
-        self._written: set[str] = set()
+        self._grace = grace
+        # This object's own folders, each with the time since which it has been out of use.
+        self._written: dict[str, datetime | None] = {}
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Record one batch. Fits ``foreachBatch`` as it is."""
         stamped = rows.select(*self.schema.names, F.lit(batch_id).cast("bigint").alias("batch_id"))
         first = batch_id + 1 - next((span for span in _FOLD_SPANS if (batch_id + 1) % span == 0), 1)
         if first == batch_id:
-            self._written.add(self._write(stamped, batch_id))
+            self._written[self._write(stamped, batch_id)] = None
             return
         current = self._current_folders(before=batch_id)
         self._remove_own(keep=current.values())
         if folded := [folder for version, folder in current.items() if version >= first]:
             stamped = self._newest(stamped.union(self._stored(folded))).hint("rebalance")
-        self._written.add(self._write(stamped, f"{batch_id}_{first}"))
+        self._written[self._write(stamped, f"{batch_id}_{first}")] = None
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all complete batches, or of those below ``before``; with keys, each key's newest."""
@@ -131,8 +142,10 @@ class BatchLog(_VersionedFolder):
         return rows.groupBy(*self.keys).agg(F.max_by(values, "batch_id").alias("newest")).select(*self.keys, "newest.*")
 
     def _remove_own(self, keep: Iterable[str]) -> None:
-        kept = set(map(basename, keep))
+        kept, now = set(map(basename, keep)), utc_now()
         for folder in [folder for folder in self._written if basename(folder) not in kept]:
-            file_system, own_folder = files.locate(self.spark, folder)
-            file_system.delete(own_folder, True)
-            self._written.remove(folder)
+            unused_since = self._written[folder] = self._written[folder] or now
+            if now - unused_since >= self._grace:
+                file_system, own_folder = files.locate(self.spark, folder)
+                file_system.delete(own_folder, True)
+                del self._written[folder]
