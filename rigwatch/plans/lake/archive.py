@@ -1,6 +1,7 @@
 """Keep the lake small by moving old events to an archive, without losing any history."""
 
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ def archive_events(lake: LakeLoads, archive: LakeLoads, today: date, days: int =
     """
     spark, first_kept = lake.schema.spark, today - days * DAY
     old = {name for name, day in _dated_partitions(lake).items() if day < first_kept}
-    archived = _dated_partitions(archive) if spark.catalog.tableExists(archive.name) else {}
+    archived = _dated_partitions(archive) if archive.exists() else {}
     archive.add_partitions(lake.read_dated(spark).where(_is_among(old - set(archived))))
     lake.schema.drop_partitions(lake.table, old & set(_dated_partitions(archive)))
 
@@ -33,8 +34,8 @@ def archive_events(lake: LakeLoads, archive: LakeLoads, today: date, days: int =
 def event_history(lake: LakeLoads, archive: LakeLoads) -> DataFrame:
     """The events of both stores with their ``event_date``, each once even while a move is half done."""
     spark = lake.schema.spark
-    in_lake = _is_among(set(_dated_partitions(lake)))
-    return lake.read_dated(spark).unionByName(archive.read_dated(spark).where(~in_lake)).drop(LOAD)
+    events, in_lake = lake.read_dated(spark), _is_among(set(_dated_partitions(lake)))
+    return (events.unionByName(archive.read_dated(spark).where(~in_lake)) if archive.exists() else events).drop(LOAD)
 
 
 def _dated_partitions(store: LakeLoads) -> dict[str, date]:
@@ -44,7 +45,8 @@ def _dated_partitions(store: LakeLoads) -> dict[str, date]:
 
 
 def _is_among(partitions: set[str]) -> Column:
-    return F.concat(F.lit(f"{EVENT_DATE}="), EVENT_DATE, F.lit(f"/{LOAD}="), LOAD).isin(sorted(partitions))
+    name = F.concat(F.lit(f"{EVENT_DATE}="), EVENT_DATE, F.lit(f"/{LOAD}="), LOAD)
+    return name.isin(sorted(map(unquote, partitions)))
 
 
 def _tally(events: DataFrame, name: str) -> DataFrame:

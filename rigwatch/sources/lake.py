@@ -69,8 +69,9 @@ class LakeFolder(Lake):
     def append(self, events: DataFrame) -> None:
         """Add a batch of events as new files."""
         rows, columns = self._arranged(events)
+        gathered = rows.hint("rebalance", *columns) if columns else rows
         with configured(events.sparkSession, PRUNABLE_TIMESTAMPS):
-            rows.hint("rebalance", *columns).write.mode("append").partitionBy(columns).parquet(self.path)
+            gathered.write.mode("append").partitionBy(columns).parquet(self.path)
 
     def sink(self, events: DataFrame) -> LakeSink:
         rows, columns = self._arranged(events)
@@ -118,13 +119,17 @@ class LakeLoads(Lake):
     def is_flat(self, spark: SparkSession) -> bool:
         return False
 
+    def exists(self) -> bool:
+        """Whether anything has been added yet."""
+        return self.schema.spark.catalog.tableExists(self.name)
+
     def append(self, events: DataFrame, load: str | None = None) -> None:
         """Add a batch of events. Adding a named ``load`` again adds only what an earlier try left out."""
         self.add_partitions(with_event_date(events).withColumn(LOAD, F.lit(load or unique_name("load"))))
 
     def add_partitions(self, rows: DataFrame) -> None:
         """Add the partitions of rows that already have their date and load, creating the table if it is missing."""
-        if self.schema.spark.catalog.tableExists(self.name):
+        if self.exists():
             self.schema.add_partitions(self.table, rows)
         else:
             self.schema.replace_table(self.table, rows, Partitions(EVENT_DATE, LOAD))

@@ -80,10 +80,9 @@ def test_an_archive_run_that_stopped_halfway_loses_and_doubles_nothing(spark, st
         patch.setattr(Schema, failing_step, stop)
         archive_events(lake, archive, TODAY)
     assert_rows(lake.read(spark), frame(spark, EVENTS))
-    if spark.catalog.tableExists(archive.name):
-        assert event_history(lake, archive).count() == len(EVENTS)
+    assert event_history(lake, archive).count() == len(EVENTS)
 
-    lake.append(frame(spark, EVENTS))
+    lake.append(frame(spark, EVENTS), load="late: 10/03")
     archive_events(lake, archive, TODAY)
     assert_rows(archive.read(spark), frame(spark, EVENTS[:3] * 2))
     assert_rows(lake.read(spark), frame(spark, EVENTS[3:] * 2))
