@@ -18,16 +18,17 @@ from pyspark.sql import functions as F
 from rigwatch.workspace import saved
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, edges_per_task: int = 500_000) -> DataFrame:
     """``node`` and ``component`` for every node that is linked to another.
 
     ``links`` has two non-null columns of one plain type, one for each end. A component is named
-    after one of its own nodes, so an unlinked node can safely stand for itself.
+    after one of its own nodes, so an unlinked node can safely stand for itself. Small partitions are
+    read together up to about ``edges_per_task``, since a larger one merges more in each pass.
     """
     edges = saved(_simple_edges(links.toDF("a", "b")))
     levels = []
-    while not edges.isEmpty():
-        leaders = saved(_leaders(edges, seed=len(levels)))
+    while remaining := edges.count():
+        leaders = saved(_leaders(edges.coalesce(remaining // edges_per_task + 1), seed=len(levels)))
         levels.append(leaders)
         edges = saved(_simple_edges(_follow(_follow(edges, "a", leaders), "b", leaders)))
     if not levels:

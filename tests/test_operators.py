@@ -114,12 +114,13 @@ def test_a_pause_of_exactly_the_gap_continues_a_session(spark):
     assert_rows(starts, [(0,), (180,), (301,)])
 
 
-def test_components_follow_long_chains_and_hubs(spark):
+@pytest.mark.parametrize("edges_per_task", [10, 1000])
+def test_components_follow_long_chains_and_hubs(spark, edges_per_task):
     chain = random.Random(3).sample(range(300), 300)
     parts = [chain, list(range(1000, 1200)), [2000, 2001]]
     links = [*pairwise(chain), *((1100, spoke) for spoke in parts[1]), (2000, 2001), (2001, 2000), (3000, 3000)]
     members = defaultdict(set)
-    for node, component in rows_of(connected_components(spark.createDataFrame(links, "a int, b int"))):
+    for node, component in rows_of(connected_components(spark.createDataFrame(links, "a int, b int"), edges_per_task)):
         members[component].add(node)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, parts))
     assert all(component in nodes for component, nodes in members.items())
