@@ -3,12 +3,12 @@
 No step lists the pairs of a bucket, and none has a cap:
 
 1. Documents with the same shingle set collapse into one.
-2. Each member of a bucket is compared with the bucket's hub. That settles a group of near copies in
-   linear work, however large it is.
-3. Where a bucket still holds several components, those outside its largest one are compared with
-   all its members. Crowds that share only boilerplate are first thinned by an exact bound.
+2. The most central member of a bucket is its hub, and the buckets of one hub form a star. Comparing
+   each member with its hub settles a group of near copies in linear work, however large it is.
+3. Where a star still holds several components, those outside its largest one are compared with all
+   its members. An exact bound first sets aside the documents that share only boilerplate.
 
-Comparisons run in cells of two bounded tiles each, so a hot bucket spreads over many tasks.
+Comparisons run in cells of two bounded tiles each, so a hot star spreads over many tasks.
 """
 
 import numpy as np
@@ -23,11 +23,10 @@ from rigwatch.llm.minhash import MinHash
 from rigwatch.operators.components import connected_components
 from rigwatch.workspace import saved
 
-_CELL = ["bucket", "left_tile", "right_tile"]
+_CELL = ["hub", "left_tile", "right_tile"]
 _TILE_SHINGLES = 250_000
 # What a document weighs in a tile beyond its shingles; this bounds a tile's number of documents.
 _DOCUMENT_WEIGHT = 500
-_CROWD = 64
 
 
 def near_duplicates(docs: DataFrame, method: MinHash = MinHash(), tile_shingles: int = _TILE_SHINGLES) -> DataFrame:
@@ -39,18 +38,18 @@ def near_duplicates(docs: DataFrame, method: MinHash = MinHash(), tile_shingles:
     id are one document; if their texts differ, near copies are confirmed on the greatest.
     """
     texts = id_and_text(docs)
-    sketches = _with_original(saved(_sketched(texts, method)))
+    sketches = saved(_sketched(texts, method, "n_shingles bigint, fingerprint binary, bands array<bigint>"))
+    sketches = _with_original(sketches)
     originals = sketches.where((F.col("doc_id") == F.col("original")) & (F.col("n_shingles") > 0))
-    members = _shared_buckets(originals)
-    involved = lookup_table(members.select("doc_id").distinct())
+    stars = saved(_stars(_shared_buckets(originals)))
+    involved = lookup_table(stars.select("doc_id").distinct())
     candidates = texts.join(involved, "doc_id").groupBy("doc_id").agg(F.max("text").alias("text"))
-    comparer = _Comparer(saved(_sketched(candidates, method, keep_text=True)), method, tile_shingles)
+    comparer = _Comparer(saved(_sketched(candidates, method, "odd array<bigint>, text string")), method, tile_shingles)
 
-    spokes = _with_hub(members).where(F.col("doc_id") != F.col("hub"))
-    components = saved(connected_components(comparer.links(_stars(spokes), in_bands=False)))
-    missed = saved(comparer.links(comparer.without_loners(_unsettled(spokes, components)), in_bands=True))
-    if not missed.isEmpty():
-        components = saved(connected_components(components.union(missed)))
+    hubs_probing = stars.withColumns({"component": F.col("doc_id"), "probe": F.col("doc_id") == F.col("hub")})
+    settled = connected_components(comparer.links(hubs_probing))
+    missed = comparer.links(comparer.without_loners(_unsettled(stars, settled)))
+    components = connected_components(settled.union(missed))
 
     names = lookup_table(components.groupBy("component").agg(F.min("node").alias("least")))
     named = lookup_table(components.join(names, "component").select(F.col("node").alias("original"), "least"))
@@ -71,7 +70,7 @@ def drop_near_duplicates(docs: DataFrame, method: MinHash = MinHash()) -> DataFr
     return plain.union(chosen.select("row.*"))
 
 
-def _sketched(texts: DataFrame, method: MinHash, keep_text: bool = False) -> DataFrame:
+def _sketched(texts: DataFrame, method: MinHash, columns: str) -> DataFrame:
     def sketch(chunk: pa.RecordBatch) -> dict:
         shingles = method.shingles(chunk["text"])
         signatures = method.signatures(shingles)
@@ -85,8 +84,7 @@ def _sketched(texts: DataFrame, method: MinHash, keep_text: bool = False) -> Dat
             "odd": as_lists(method.odd_sketches(signatures)),
         }
 
-    extra = "odd array<bigint>, text string" if keep_text else "fingerprint binary"
-    return map_chunks(texts, sketch, f"doc_id bigint, n_shingles bigint, bands array<bigint>, {extra}", 2**19)
+    return map_chunks(texts, sketch, f"doc_id bigint, {columns}", 2**19)
 
 
 def _with_original(sketches: DataFrame) -> DataFrame:
@@ -105,101 +103,86 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     return saved(members.withColumn("pull", F.sum("count").over(Window.partitionBy("doc_id"))).drop("count"))
 
 
-def _with_hub(members: DataFrame) -> DataFrame:
-    central = members.groupBy("bucket").agg(F.max(F.struct("pull", "doc_id", "n_shingles")).alias("central"))
-    hubs = central.select("bucket", F.col("central.doc_id").alias("hub"), F.col("central.n_shingles").alias("hub_size"))
-    return members.join(lookup_table(hubs), "bucket")
+def _stars(members: DataFrame) -> DataFrame:
+    """Each ``hub`` with the members of all buckets that it leads, itself included."""
+    hubs = members.groupBy("bucket").agg(F.max(F.struct("pull", "doc_id"))["doc_id"].alias("hub"))
+    return members.join(lookup_table(hubs), "bucket").select("hub", "doc_id", "n_shingles").distinct()
 
 
-def _stars(spokes: DataFrame) -> DataFrame:
-    """One bucket per hub, in which the hub is the only probe."""
-    hub = F.struct(F.col("hub").alias("doc_id"), F.col("hub_size").alias("n_shingles"), F.lit(True).alias("probe"))
-    spoke = F.struct("doc_id", "n_shingles", F.lit(False).alias("probe"))
-    stars = spokes.select(F.col("hub").alias("bucket"), F.inline(F.array(hub, spoke))).distinct()
-    return saved(stars.withColumn("component", F.col("doc_id")))
-
-
-def _unsettled(spokes: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of buckets that hold several components. Those outside the largest one are probes."""
+def _unsettled(stars: DataFrame, components: DataFrame) -> DataFrame:
+    """The stars that hold several components besides their hub. Members outside the largest one are probes."""
+    spokes = stars.where(F.col("doc_id") != F.col("hub"))
     placed = spokes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    placed = placed.select("bucket", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
-    parts = placed.groupBy("bucket", "component").count().groupBy("bucket")
+    placed = placed.withColumn("component", F.coalesce("component", "doc_id"))
+    parts = placed.groupBy("hub", "component").count().groupBy("hub")
     parts = parts.agg(F.count("*").alias("n"), F.max(F.struct("count", "component"))["component"].alias("largest"))
-    split = placed.join(lookup_table(parts.where(F.col("n") > 1)), "bucket")
+    split = placed.join(lookup_table(parts.where(F.col("n") > 1)), "hub")
     return saved(split.withColumn("probe", F.col("component") != F.col("largest")).drop("n", "largest"))
 
 
 class _Comparer:
-    """Compares the probes of each bucket with all its members.
+    """Compares the probes of each star with all its members.
 
-    Members are rows of ``bucket``, ``doc_id``, ``n_shingles``, ``component`` and ``probe``.
+    Members are rows of ``hub``, ``doc_id``, ``n_shingles``, ``component`` and ``probe``.
     """
 
     def __init__(self, candidates: DataFrame, method: MinHash, tile_shingles: int) -> None:
-        self.sketches = candidates.select("doc_id", "bands", "odd")
+        self.sketches = candidates.select("doc_id", "odd")
         self.texts = candidates.select("doc_id", "text")
         self.method = method
         self.tile_shingles = tile_shingles
 
-    def links(self, members: DataFrame, in_bands: bool) -> DataFrame:
+    def links(self, members: DataFrame) -> DataFrame:
         """Enough confirmed links between components to connect them as all links would."""
         cells = self._cells(members).join(self.sketches, "doc_id")
-        return _confirmed(_verified(cells, self.method, in_bands).join(self.texts, "doc_id"), self.method)
+        return _confirmed(_verified(cells, self.method).join(self.texts, "doc_id"), self.method)
 
     def without_loners(self, members: DataFrame) -> DataFrame:
-        """Thin the crowded buckets. A document that shares too few shingles with all crowds together links in none."""
+        """A document that shares too few shingles with all other components together can link with none of them."""
         method = self.method
 
         def shingle_rows(chunk: pa.RecordBatch) -> dict:
             shingles = method.shingles(chunk["text"])
-            return {"doc_id": chunk["doc_id"].take(shingles.owners), "shingle": shingles.values.view(np.int64)}
-
-        crowds = lookup_table(members.where("probe").groupBy("bucket").count().where(F.col("count") > _CROWD))
-        if crowds.isEmpty():
-            return members
-        crowded = self.texts.join(members.join(crowds, "bucket").select("doc_id").distinct(), "doc_id")
-        holders = map_chunks(crowded, shingle_rows, "doc_id bigint, shingle bigint").groupBy("shingle")
-        private = holders.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n")).where(F.col("n") == 1)
-        private = lookup_table(private.groupBy("doc_id").agg(F.count("*").alias("private")))
-        judged = members.join(crowds, "bucket", "left").join(private, "doc_id", "left").fillna({"private": 0})
-        may_link = method.reaches(F.col("n_shingles") - F.col("private"), F.col("n_shingles"))
-        return saved(judged.where(F.col("count").isNull() | may_link).select(members.columns))
+            holders = chunk.drop_columns("text").take(shingles.owners)
+            return {**dict(zip(holders.column_names, holders.columns)), "shingle": shingles.values.view(np.int64)}
+
+        texts = self.texts.join(members.select("doc_id", "component").distinct(), "doc_id")
+        held = map_chunks(texts, shingle_rows, "doc_id bigint, component bigint, shingle bigint")
+        spread = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("crosses"))
+        shared = held.join(saved(spread.where("crosses")), "shingle").groupBy("doc_id").count()
+        may_link = method.reaches(F.col("count"), F.col("n_shingles"))
+        return saved(members.join(shared, "doc_id").where(may_link).drop("count"))
 
     def _cells(self, members: DataFrame) -> DataFrame:
-        """Deal each bucket's probes and other members into tiles, and copy every tile to the cells that need it."""
+        """Deal each star's probes and other members into tiles, and copy every tile to the cells that need it."""
 
         def tiles(among):
             weight = F.when(among, F.col("n_shingles") + _DOCUMENT_WEIGHT).otherwise(0)
             return F.ceil(F.sum(weight) / self.tile_shingles)
 
         probe, draw = F.col("probe"), F.xxhash64("doc_id")
-        shapes = members.groupBy("bucket").agg(tiles(probe).alias("probing"), tiles(~probe).alias("resting"))
-        dealt = members.join(lookup_table(shapes.where(F.col("probing") > 0)), "bucket")
+        shapes = members.groupBy("hub").agg(tiles(probe).alias("probing"), tiles(~probe).alias("resting"))
+        dealt = members.join(lookup_table(shapes.where(F.col("probing") > 0)), "hub")
         tile = F.when(probe, F.pmod(draw, "probing")).otherwise(F.col("probing") + F.pmod(draw, "resting"))
         others = F.sequence(F.lit(0), F.col("probing") + F.when(probe, F.col("resting")).otherwise(0) - 1)
         copied = dealt.withColumn("tile", tile).withColumn("other", F.explode(others))
         sides = F.least("tile", "other").alias("left_tile"), F.greatest("tile", "other").alias("right_tile")
-        return copied.select("bucket", *sides, "tile", "doc_id", "n_shingles", "component")
+        return copied.select("hub", *sides, "tile", "doc_id", "n_shingles", "component")
 
 
-def _verified(cells: DataFrame, method: MinHash, in_bands: bool) -> DataFrame:
+def _verified(cells: DataFrame, method: MinHash) -> DataFrame:
     """Per cell, the documents of the pairs that pass the sketch test; the left one lists the right as ``partners``."""
     schema = ", ".join(f"{name} bigint" for name in (*_CELL, "doc_id", "component")) + ", partners array<bigint>"
     layout = arrow_layout(schema)
 
     def verify(key: tuple, cell: pa.Table) -> pa.Table:
-        bucket, left_tile, right_tile = (part.as_py() for part in key)
+        _, left_tile, right_tile = (part.as_py() for part in key)
         ids, tile, size, component = (cell[name].to_numpy() for name in ("doc_id", "tile", "n_shingles", "component"))
         left, right = np.flatnonzero(tile == left_tile), np.flatnonzero(tile == right_tile)
         odd = as_matrix(cell["odd"], method.sketch_bits // 64)
         passes = method.estimates(odd[left], odd[right]) >= method.least_estimate
         passes &= (np.less if left_tile == right_tile else np.not_equal).outer(component[left], component[right])
         passes &= method.reaches(size[left, None], size[right]) & method.reaches(size[right], size[left, None])
-        if in_bands:
-            # A pair that shares several bands is left to the first of them.
-            bands = as_matrix(cell["bands"], method.bands)
-            for earlier in bands.T[: np.argmax((bands == bucket).any(axis=0))]:
-                passes &= earlier[left, None] != earlier[right]
         pairs = np.nonzero(passes)
         first, second = left[pairs[0]], right[pairs[1]]
         partners = Ragged(ids[second], np.searchsorted(first, np.arange(len(cell) + 1))).to_arrow()
