@@ -99,7 +99,8 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     """The members of all buckets of two or more. ``pull`` adds up a document's buckets, so central ones have most."""
     banded = originals.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     shared = lookup_table(banded.groupBy("bucket").count().where(F.col("count") > 1))
-    members = banded.join(shared, "bucket").distinct()
+    # Regrouping by document straight after the join lets Spark split a hot bucket in it.
+    members = banded.join(shared, "bucket").repartition("doc_id").distinct()
     return saved(members.withColumn("pull", F.sum("count").over(Window.partitionBy("doc_id"))).drop("count"))
 
 
