@@ -204,11 +204,12 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, rules: LeakRules = Leak
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every document whether benchmark items leaked into it, how many, and the closest one."""
+    """Tell for every document whether benchmark items leaked into it, which, and where the closest one lies."""
     docs = documents(spark, data_dir)
     leaks = find_leaks(docs, benchmark_items(spark, data_dir)).groupBy("doc_id")
     closest = F.max(F.struct("similarity", "item_id", "start_word", "end_word")).alias("closest")
-    leaks = leaks.agg(F.count_distinct("item_id").alias("n_items"), closest)
+    items = F.sort_array(F.collect_set("item_id"))
+    leaks = leaks.agg(F.size(items).alias("n_items"), F.array_join(items, ",").alias("items"), closest)
     report = join_groups(docs.select("doc_id"), leaks, ["doc_id"], "left")
-    report = report.select("doc_id", F.col("closest").isNotNull().alias("contaminated"), "n_items", "closest.*")
-    return report.fillna({"n_items": 0, "similarity": 0.0})
+    report = report.select("doc_id", F.isnotnull("closest").alias("contaminated"), "n_items", "items", "closest.*")
+    return report.fillna({"n_items": 0, "items": "", "similarity": 0.0})
