@@ -33,6 +33,16 @@ class Ragged:
         offsets = np.concatenate([[0], np.cumsum(sizes)])
         return cls(np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes), offsets)
 
+    @classmethod
+    def unpacked(cls, cells: pa.BinaryArray) -> "Ragged":
+        """The rows that :meth:`packed` made these cells from."""
+        cells = cells.cast(pa.binary())
+        bounds = np.frombuffer(cells.buffers()[1], np.int32)[cells.offset : cells.offset + len(cells) + 1]
+        data = np.frombuffer(cells.buffers()[2], np.uint8)[bounds[0] : bounds[-1]]
+        digits = cls.ranges(0, np.diff(np.flatnonzero(data > 127), prepend=-1))
+        values = digits.sums((data & 127) << 7 * digits.values.view(np.uint64))
+        return cls(values, np.searchsorted(digits.offsets, bounds - bounds[0]))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 
@@ -63,6 +73,15 @@ class Ragged:
     def to_arrow(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(self.offsets.astype(np.int32), self.values)
 
+    def packed(self) -> pa.BinaryArray:
+        """Rows of whole numbers from 0 up as bytes: seven bits to a byte, with the eighth set on a number's last."""
+        values = self.values.astype(np.uint64)
+        digits = Ragged.ranges(0, 1 + np.searchsorted(128 ** np.arange(1, 10, dtype=np.uint64), values, "right"))
+        data = (np.repeat(values, digits.sizes) >> 7 * digits.values.view(np.uint64)).astype(np.uint8) & 127
+        data[digits.offsets[1:] - 1] |= 128
+        buffers = map(pa.py_buffer, (digits.offsets[self.offsets].astype(np.int32), data))
+        return pa.BinaryArray.from_buffers(pa.binary(), len(self), [None, *buffers])
+
 
 def valid_text() -> Column:
     """The ``text`` column with any broken UTF-8 replaced, which Spark tolerates and Arrow does not."""

@@ -4,11 +4,11 @@ A target and a background bigram model share one vocabulary, one smoothing and o
 counts cover every token of the corpus and never sit in one place. Documents are stored in blocks of
 word ids. Each block sends its distinct n-grams and their counts to hash shards, so that a frequent
 n-gram costs one entry per block. The shards add them up and answer with the totals, and each block
-then scores its own tokens. Entries travel packed, one row per block and shard.
+then scores its own tokens. Entries travel packed, one row per block and shard. No step loops over
+those rows, so however many shards there are, the cost stays below that of a row per n-gram.
 """
 
-import uuid
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -52,7 +52,7 @@ def cross_entropy_difference(
     vocabulary = _vocabulary(texts.where("in_target"), min_count, block_bytes)
     corpus_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = min(corpus_bytes // shard_bytes + 1, 2 ** (64 - 2 * _ID_BITS))
-    blocks = saved(_blocks(texts, vocabulary, block_bytes))
+    blocks = _blocks(texts, vocabulary, block_bytes)
     totals = tuple(total or 0 for total in blocks.agg(F.sum("target_tokens"), F.sum("all_tokens")).first())
     answers = _shard_totals(_block_counts(blocks, shards))
     return _scored(blocks, answers, shards, totals, len(vocabulary) + _UNKNOWN, prior_weight)
@@ -73,34 +73,33 @@ def _vocabulary(target: DataFrame, min_count: int, block_bytes: int) -> np.ndarr
 
 
 def _blocks(texts: DataFrame, vocabulary: np.ndarray, block_bytes: int) -> DataFrame:
-    """One row per block of documents. Its name is random, so the rows must be stored before they are used."""
+    """One row per block of documents, with each document's word ids and an edge after the last."""
     index = pd.Index(vocabulary)
 
     def encode(chunk: pa.RecordBatch) -> dict:
         words = word_hashes(chunk["text"])
-        ids = index.get_indexer(words.values.view(np.int64)) + _UNKNOWN + 1
-        sizes = words.sizes + (words.sizes > 0)
+        ids, has_words = index.get_indexer(words.values.view(np.int64)) + _UNKNOWN + 1, words.sizes > 0
+        edges = np.append(0, np.cumsum(has_words))
+        tokens = Ragged(np.insert(ids, words.offsets[1:][has_words], _EDGE), words.offsets + edges)
         return {
-            "block": [uuid.uuid4().hex],
             "doc_ids": [chunk["doc_id"]],
             "in_target": [chunk["in_target"]],
-            "sizes": [sizes],
-            "tokens": [_pack(np.insert(ids, words.offsets[1:][words.sizes > 0], _EDGE))],
-            "target_tokens": [sizes[chunk["in_target"].to_numpy(zero_copy_only=False)].sum()],
-            "all_tokens": [sizes.sum()],
+            "tokens": [tokens.packed()],
+            "target_tokens": [tokens.sizes[chunk["in_target"].to_numpy(zero_copy_only=False)].sum()],
+            "all_tokens": [len(tokens.values)],
         }
 
-    lists = "doc_ids array<bigint>, in_target array<boolean>, sizes array<bigint>"
-    schema = f"block string, {lists}, tokens binary, target_tokens bigint, all_tokens bigint"
-    return map_chunks(texts, encode, schema, block_bytes)
+    lists = "doc_ids array<bigint>, in_target array<boolean>, tokens array<binary>"
+    blocks = map_chunks(texts, encode, f"{lists}, target_tokens bigint, all_tokens bigint", block_bytes)
+    return saved(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
 class _Block:
     """A stored block, unpacked. Its distinct n-grams are sorted by shard, which their leading bits hold."""
 
-    def __init__(self, row: pa.RecordBatch | pa.Table, shards: int) -> None:
+    def __init__(self, row: pa.Table, shards: int) -> None:
         self.in_target = row["in_target"][0].values.to_numpy(zero_copy_only=False)
-        self.tokens = Ragged(_unpack(row["tokens"][0]), np.append(0, np.cumsum(row["sizes"][0].values)))
+        self.tokens = Ragged.unpacked(row["tokens"][0].values)
         # Every text ends in an edge, which is thereby the context of the next text's first word.
         self.bigrams = Ragged(np.roll(self.tokens.values, 1) << _ID_BITS | self.tokens.values, self.tokens.offsets)
         codes, grams = pd.factorize(np.append(_NO_CONTEXT << _ID_BITS | self.tokens.values, self.bigrams.values))
@@ -113,43 +112,38 @@ class _Block:
         """How often each key occurs in the block's target texts, and in all."""
         in_target = self.codes[:, np.repeat(self.in_target, self.tokens.sizes)]
         tallies = (np.bincount(codes.ravel(), minlength=len(self.keys)) for codes in (in_target, self.codes))
-        return np.stack([tally[self.order] for tally in tallies])
+        return np.column_stack([tally[self.order] for tally in tallies])
 
 
 def _block_counts(blocks: DataFrame, shards: int) -> DataFrame:
-    schema = "block string, shard bigint, keys binary, counts binary"
+    """Per block and shard, the steps between its sorted keys, and the two counts of each key."""
+    schema = "block bigint, shard bigint, steps binary, counts binary"
     layout = arrow_layout(schema)
 
-    def count(batches):
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(number, 1) for batch in batches for number in range(len(batch))):
-            block = _Block(row, shards)
-            counts, shard = block.counts(), (block.keys >> 2 * _ID_BITS).view(np.int64)
-            parts = [
-                {
-                    "block": row["block"][0],
-                    "shard": shard[start],
-                    "keys": _pack(np.diff(block.keys[start:end], prepend=np.uint64(0))),
-                    "counts": _pack(counts[:, start:end]),
-                }
-                for start, end in pairwise([*np.flatnonzero(np.diff(shard, prepend=-1)), len(shard)])
-            ]
-            yield pa.RecordBatch.from_pylist(parts, layout)
-
-    return blocks.select("block", "in_target", "sizes", "tokens").mapInArrow(count, schema)
+            block = _Block(pa.table(row), shards)
+            shard, keys = np.divmod(block.keys, 2 ** (2 * _ID_BITS))
+            starts = np.flatnonzero(np.diff(shard.view(np.int64), prepend=-1))
+            steps, bounds = np.diff(keys, prepend=np.uint64(0)), np.append(starts, len(keys))
+            steps[starts] = keys[starts]
+            packed = Ragged(steps, bounds).packed(), Ragged(block.counts().ravel(), 2 * bounds).packed()
+            yield pa.record_batch([pa.repeat(row["block"][0], len(starts)), shard[starts], *packed], schema=layout)
+
+    return blocks.select("block", "in_target", "tokens").mapInArrow(count, schema)
 
 
 def _shard_totals(counts: DataFrame) -> DataFrame:
     """Answer each block with the corpus-wide counts of the n-grams that it sent, in the same order."""
-    schema = "block string, shard bigint, totals binary"
+    schema = "block bigint, shard bigint, totals binary"
     layout = arrow_layout(schema)
 
     def add_up(shard: pa.Table) -> pa.Table:
-        keys = [np.cumsum(_unpack(packed)) for packed in shard["keys"]]
-        codes, _ = pd.factorize(np.concatenate(keys))
-        sent = np.hstack([_unpack(packed).reshape(2, -1) for packed in shard["counts"]])
-        totals = np.stack([np.bincount(codes, weights).astype(np.uint64)[codes] for weights in sent])
-        answers = np.hsplit(totals, np.cumsum([len(part) for part in keys])[:-1])
-        return pa.table([shard["block"], shard["shard"], [_pack(answer) for answer in answers]], schema=layout)
+        steps, sent = (Ragged.unpacked(shard[name].combine_chunks()) for name in ("steps", "counts"))
+        walked, starts = np.cumsum(steps.values), steps.offsets[:-1]
+        codes, _ = pd.factorize(walked - np.repeat(walked[starts] - steps.values[starts], steps.sizes))
+        totals = np.column_stack([np.bincount(codes, sent.values[model::2])[codes] for model in (0, 1)])
+        return pa.table([shard["block"], shard["shard"], Ragged(totals.ravel(), sent.offsets).packed()], schema=layout)
 
     return counts.groupBy("shard").applyInArrow(add_up, schema)
 
@@ -165,7 +159,8 @@ def _scored(
         sizes = block.tokens.sizes
         counts = np.zeros((2, len(block.keys)))
         if len(answered):
-            counts[:, block.order] = np.hstack([_unpack(p).reshape(2, -1) for p in answered.sort_by("shard")["totals"]])
+            in_order = Ragged.unpacked(answered.sort_by("shard")["totals"].combine_chunks())
+            counts[:, block.order] = in_order.values.reshape(-1, 2).T
         own = np.stack([occurrences(block.tokens), occurrences(block.bigrams)])
         target_mass = totals[0] - sizes * block.in_target
 
@@ -188,18 +183,6 @@ def _scored(
     return scored.select("doc_id", "in_target", "n_tokens", *losses)
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """Non-negative integers, compressed byte plane by byte plane, so that their leading zeros cost nothing."""
-    planes = np.ascontiguousarray(numbers, "<u8").reshape(-1, 1).view(np.uint8).T
-    return numbers.size.to_bytes(8) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
-
-
-def _unpack(cell: pa.BinaryScalar) -> np.ndarray:
-    packed = cell.as_py()
-    planes = pa.decompress(packed[8:], 8 * int.from_bytes(packed[:8]), "zstd", asbytes=True)
-    return np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
-
-
 def target_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how much more every document resembles those labelled as good than the corpus as a whole."""
     good = quality_labels(spark, data_dir).where(F.col("label") == 1).distinct()

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from rigwatch.llm.alignment import GAP, MATCH, MISMATCH, patience_diff, smith_waterman
-from rigwatch.llm.batches import chunks, gram_hashes, occurrences, plain_word_hashes, word_hashes
+from rigwatch.llm.batches import Ragged, chunks, gram_hashes, occurrences, plain_word_hashes, word_hashes
 from tests.llm.corpora import split_words
 
 repeatable = settings(deadline=None, derandomize=True, database=None)
@@ -34,6 +34,14 @@ def test_equal_words_and_grams_and_only_those_hash_alike(batch):
     assert_one_to_one(gram_hashes(hashes, 3, keep_short=True), with_short)
 
 
+@repeatable
+@given(st.lists(st.lists(st.integers(0, 2**64 - 1) | st.sampled_from([127, 128, 2**14]), max_size=5), min_size=2))
+def test_packed_rows_unpack_to_themselves(rows):
+    values = np.array([value for row in rows for value in row], np.uint64)
+    unpacked = Ragged.unpacked(Ragged(values, np.cumsum([0, *map(len, rows)])).packed().slice(1))
+    assert [unpacked[row].tolist() for row in range(len(unpacked))] == rows[1:]
+
+
 def test_plain_words_ignore_case_and_punctuation():
     hashes = plain_word_hashes(pa.array(["“Élan”, WON’T—stop…42!", "élan won't stop 42"]))
     assert hashes[0].tolist() == hashes[1].tolist() and len(hashes[0]) == 5
