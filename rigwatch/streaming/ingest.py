@@ -63,10 +63,14 @@ def start_live_store(
 ) -> StreamingQuery:
     """Offer the minutes that each batch of streamed builds changes to the live store.
 
+    A build counts in the minute at which it is tracked. Under the clock guard, one dated far ahead
+    thus counts on arrival, and does not pin its device to a minute that no later build could replace.
+
     With ``receipts``, every build also passes by the watermark unaggregated, and gets a receipt with
     the times at which its batch began and had reached the store. It came too late if the batch did
     not change its minute.
     """
+    builds = builds.withColumn("timestamp", F.col("tracked_at"))
     minutes = minute_build_health(builds, store.keys(), lateness)
     if receipts is None:
         upsert = each_batch(lambda changed, _: store.upsert(changed, clock()))

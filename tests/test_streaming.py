@@ -119,9 +119,12 @@ def test_a_late_build_revises_its_minute_until_the_minute_closes(spark, inbox, t
     assert counts_after("12:00:40", "12:01:00", None) == ({"12:01": 3, "12:02": 2, "12:12": 1}, 2)
 
 
-@pytest.mark.parametrize(("max_clock_lead", "live_hardware"), [(None, ["wrong clock"]), (LEAD, ["A1", "wrong clock"])])
+@pytest.mark.parametrize(
+    ("max_clock_lead", "live_minutes"),
+    [(None, {"wrong clock": at("2027-03-18 12:01")}), (LEAD, {"A1": at("12:01"), "wrong clock": at("12:01")})],
+)
 def test_a_build_from_the_future_closes_current_minutes_unless_guarded_against(
-    spark, inbox, tmp_path, max_clock_lead, live_hardware
+    spark, inbox, tmp_path, max_clock_lead, live_minutes
 ):
     lake, store = LakeFolder(str(tmp_path / "lake")), DeviceStore(spark, str(tmp_path / "live"))
     checkpoints = str(tmp_path / "checkpoints")
@@ -130,7 +133,7 @@ def test_a_build_from_the_future_closes_current_minutes_unless_guarded_against(
         inbox.deliver([message(event, "12:00")])
         run_ingest(spark, settings)
     assert lake.read(spark).count() == 2
-    assert_rows(store.read(utc_now()).select("hardware"), zip(live_hardware))
+    assert_rows(store.read(utc_now()).select("hardware", "window_end"), live_minutes.items())
 
 
 def test_the_clock_guard_keeps_replayed_builds_that_have_no_arrival_time(spark, inbox, tmp_path):
