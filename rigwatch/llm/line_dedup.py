@@ -5,6 +5,8 @@ The pair is aligned by patience diff, and their common blocks leave the later do
 blank lines inside them included. Lines with many holders, such as boilerplate or those of mass
 copies, would make one document the partner of all. They need no partner: runs of them leave every
 holder but the earliest. Either way, each long line ends up in exactly one document.
+
+Lists, verse and source code may have no long line. There, a run of short lines stands in for one.
 """
 
 from collections.abc import Iterator
@@ -16,40 +18,58 @@ from pyspark.sql import functions as F
 
 from rigwatch.functions.columns import computed_once
 from rigwatch.llm.alignment import patience_diff
+from rigwatch.llm.batches import arrow_layout
 from rigwatch.llm.corpus import WORD, documents, lookup_table, once, packed, positions
+from rigwatch.operators.joins import stacked
 from rigwatch.workspace import saved
 
 # A row is known by its id and a hash of its text, so that rows which share an id are not confused.
 _ROW = ["doc_id", "version"]
 _SIDES = ("new", "old")
+_RUNS = "array<struct<line: bigint, start: int, end: int>>"
 
 
-def repeated_lines(docs: DataFrame, min_chars: int = 40, max_rare: int = 64) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_chars: int = 40, max_rare: int = 64, min_run_chars: int = 120) -> DataFrame:
     """``doc_id``, ``version`` and the line numbers to ``cut``, from 0, for each document that loses lines.
 
     Lines end at ``\\n`` and are compared without surrounding white space. Earlier means a smaller
-    id. A block is cut only if it has a line of ``min_chars`` or more; a line is rare if at most
-    ``max_rare`` rows hold it. Rows with the same id take nothing from each other, repeats within
-    the earliest holder stay, and rows without an id or a text take no part.
+    id. A block is cut only if it has a line of ``min_chars`` or more, or shorter ones that add up
+    to ``min_run_chars``; a line or a run is rare if at most ``max_rare`` rows hold it. Rows with the
+    same id take nothing from each other, repeats within the earliest holder stay, and rows without
+    an id or a text take no part.
     """
+    if min_run_chars < 1:
+        raise ValueError("min_run_chars must be positive")
     outlines = saved(_outlines(docs, min_chars))
-    held = outlines.select("doc_id", F.explode(F.array_distinct("lines")).alias("line"))
+    run_lists = saved(_run_lists(outlines, min_run_chars))
+    runs = run_lists.select(*_ROW, F.inline("runs"))
+    listed = outlines.select("doc_id", "lines").union(run_lists.select("doc_id", "runs.line"))
+    held = listed.select("doc_id", F.explode(F.array_distinct("lines")).alias("line"))
     holders = held.groupBy("line").agg(F.min("doc_id").alias("earliest"), F.count("*").alias("holders"))
     shared, is_rare = lookup_table(holders.where(F.col("holders") > 1)), F.col("holders") <= max_rare
 
-    overlaps = _overlaps(saved(_long_lines(outlines).join(shared, "line").where(is_rare)))
+    overlaps = _overlaps(saved(_long_lines(outlines).unionByName(runs).join(shared, "line").where(is_rare)))
     lines = outlines.select(*_ROW, F.posexplode("lines").alias("number", "line"))
-    frequent = lines.join(shared, "line").where(~is_rare & (F.col("doc_id") > F.col("earliest")))
-    blocks = _aligned_blocks(overlaps, outlines).unionByName(_frequent_runs(frequent))
+    is_frequent_repeat = ~is_rare & (F.col("doc_id") > F.col("earliest"))
+    whole_run = F.sequence("start", F.col("end") - 1).alias("cut")
+    blocks = stacked(
+        _aligned_blocks(overlaps, outlines, min_run_chars),
+        _frequent_runs(lines.join(shared, "line").where(is_frequent_repeat)),
+        runs.join(shared, "line").where(is_frequent_repeat).select(*_ROW, whole_run),
+    )
     numbers = blocks.select(*_ROW, F.explode_outer("cut").alias("number"))
     return numbers.groupBy(*_ROW).agg(F.sort_array(F.collect_set("number")).alias("cut"))
 
 
 def _outlines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """Each document as the hashes of its lines, which is all that is shuffled. Long lines have odd hashes."""
+    """Each document as the hashes of its lines, which is all that is shuffled.
+
+    Long lines have odd hashes. The last byte of a short line's hash is twice its length.
+    """
 
     def hashed(line: Column) -> Column:
-        return F.shiftleft(F.xxhash64(line), 1) + (F.length(line) >= min_chars).cast("int")
+        short = F.shiftleft(F.xxhash64(line), 8) + 2 * F.least(F.length(line), F.lit(127))
+        return F.when(F.length(line) >= min_chars, F.shiftleft(F.xxhash64(line), 1) + 1).otherwise(short)
 
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r\x0b\x0c")))
     outline = _version().alias("version"), F.transform(trimmed, hashed).alias("lines")
@@ -60,6 +80,10 @@ def _is_long(line):
     return line % 2 != 0
 
 
+def _short_length(line: int) -> int:
+    return line % 256 // 2
+
+
 def _version() -> Column:
     return F.xxhash64("text")
 
@@ -76,6 +100,36 @@ def _long_lines(outlines: DataFrame) -> DataFrame:
     )
 
 
+def _run_lists(outlines: DataFrame, min_run_chars: int) -> DataFrame:
+    """The :func:`_short_runs` as ``runs``, for the rows that have enough short lines to hold one."""
+    layout = arrow_layout(f"runs {_RUNS}").field("runs").type
+
+    @F.arrow_udf(_RUNS)
+    def runs(rows: pa.Array) -> pa.Array:
+        return pa.array([list(_short_runs(row.values.to_numpy().tolist(), min_run_chars)) for row in rows], layout)
+
+    short = F.filter("lines", lambda line: ~_is_long(line))
+    short_chars = F.aggregate(short, F.lit(0.0), lambda total, line: total + F.pmod(line, 256) / 2)
+    return outlines.where(short_chars >= min_run_chars).select(*_ROW, runs("lines").alias("runs"))
+
+
+def _short_runs(lines: list[int], min_run_chars: int) -> Iterator[tuple[int, int, int]]:
+    """Hash, start and end of the fewest short lines that reach ``min_run_chars`` from, or up to, each filled line.
+
+    A run depends on no line outside it, so every holder of a block cuts it into the same runs.
+    """
+    start, chars, openings = 0, 0, []
+    for end, line in enumerate(lines, 1):
+        if _is_long(line):
+            start, chars, openings = end, 0, []
+        elif _short_length(line):
+            chars, first = chars + _short_length(line), start
+            while chars >= min_run_chars:
+                start, chars = start + 1, chars - _short_length(lines[start])
+            openings = [at for at in range(first, start) if _short_length(lines[at])] or openings[-1:]
+            yield from ((hash(tuple(lines[at:end])), at, end) for at in openings)
+
+
 def _overlaps(seeds: DataFrame) -> DataFrame:
     """Pairs of a ``new`` and an ``old`` row, each with the stretch that their seeds span.
 
@@ -93,11 +147,11 @@ def _overlaps(seeds: DataFrame) -> DataFrame:
     return repeats.join(sources, "line").withColumns(keys).groupBy(*keys).agg(*map(stretch, _SIDES)).select(*_SIDES)
 
 
-def _aligned_blocks(overlaps: DataFrame, outlines: DataFrame) -> DataFrame:
+def _aligned_blocks(overlaps: DataFrame, outlines: DataFrame, min_run_chars: int) -> DataFrame:
     @F.arrow_udf("array<int>")
     def common(new: pa.Array, old: pa.Array) -> pa.Array:
         pairs = ((mine.values.to_numpy().tolist(), theirs.values.to_numpy().tolist()) for mine, theirs in zip(new, old))
-        return pa.array([list(_common_lines(*pair)) for pair in pairs], pa.list_(pa.int32()))
+        return pa.array([sorted(set(_common_lines(*pair, min_run_chars))) for pair in pairs], pa.list_(pa.int32()))
 
     for side in _SIDES:
         place = F.col(side)
@@ -108,8 +162,8 @@ def _aligned_blocks(overlaps: DataFrame, outlines: DataFrame) -> DataFrame:
     return overlaps.select(*(f"new.{key}" for key in _ROW), cut.alias("cut"))
 
 
-def _common_lines(new: list[int], old: list[int]) -> Iterator[int]:
-    """The lines of the common blocks. A moved block lies off the diff's chain, and is grown from its long line."""
+def _common_lines(new: list[int], old: list[int], min_run_chars: int) -> Iterator[int]:
+    """The lines of the common blocks. A moved block lies off the diff's chain; its long line or its runs find it."""
     partner = dict(patience_diff(new, old))
     place = {line: j for j, line in enumerate(old)}
     for seed, line in enumerate(new):
@@ -120,8 +174,13 @@ def _common_lines(new: list[int], old: list[int]) -> Iterator[int]:
                     i, j = i + step, j + step
     for shift, numbers in groupby(range(len(new)), key=lambda i: partner[i] - i if i in partner else None):
         block = list(numbers)
-        if shift is not None and any(_is_long(new[i]) for i in block):
+        chars = sum(min_run_chars if _is_long(new[i]) else _short_length(new[i]) for i in block)
+        if shift is not None and chars >= min_run_chars:
             yield from block
+    old_runs = {run for run, _, _ in _short_runs(old, min_run_chars)}
+    for run, start, end in _short_runs(new, min_run_chars):
+        if run in old_runs:
+            yield from range(start, end)
 
 
 def _frequent_runs(repeats: DataFrame) -> DataFrame:
@@ -131,12 +190,12 @@ def _frequent_runs(repeats: DataFrame) -> DataFrame:
     return runs.where("has_long_line").select(*_ROW, "cut")
 
 
-def dedup_lines(docs: DataFrame, min_chars: int = 40, max_rare: int = 64) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_chars: int = 40, max_rare: int = 64, min_run_chars: int = 120) -> DataFrame:
     """Every row with its :func:`repeated_lines` deleted from ``text``; the other lines stay as they are.
 
     ``lines_removed`` and ``chars_removed`` are added, replacing columns of those names.
     """
-    cuts = lookup_table(repeated_lines(docs, min_chars, max_rare))
+    cuts = lookup_table(repeated_lines(docs, min_chars, max_rare, min_run_chars))
     rows = packed(docs, doc_id=F.col("doc_id"), version=_version()).join(cuts, _ROW, "left")
 
     def remaining(lines: Column) -> Column:

@@ -56,6 +56,36 @@ def test_each_long_line_ends_up_in_one_document_wherever_rarity_ends(spark, max_
     assert_long_lines_stay_only_where_they_came_first(texts, dict(rows_of(result, "doc_id", "text")))
 
 
+@pytest.mark.parametrize("max_rare", [1, 64])
+def test_blocks_of_short_lines_are_cut_as_a_search_of_all_pairs_would(spark, max_rare):
+    rng = random.Random(9)
+    stanzas = [[prose(f"{n} {at}", rng.randint(1, 4)) for at in range(rng.randint(2, 14))] for n in range(12)]
+    pages = [
+        [line for stanza in rng.sample(stanzas, 4) for line in stanza[rng.randint(0, 2) :]] + [f"page {number}"]
+        for number in range(25)
+    ]
+
+    def blocks(lines):
+        spans = ((start, end) for end in range(len(lines) + 1) for start in range(end))
+        return [(start, end) for start, end in spans if sum(map(len, lines[start:end])) >= 120]
+
+    seen, expected = set(), []
+    for lines in pages:
+        cut = {at for start, end in blocks(lines) if tuple(lines[start:end]) in seen for at in range(start, end)}
+        expected.append(("\n".join(line for at, line in enumerate(lines) if at not in cut), len(cut)))
+        seen.update(tuple(lines[start:end]) for start, end in blocks(lines))
+
+    result = dedup_lines(corpus(spark, map("\n".join, pages)), max_rare=max_rare)
+    assert rows_of(result.orderBy("doc_id"), "text", "lines_removed") == expected
+    assert sum(removed > 0 for _, removed in expected) > 10
+
+
+def test_long_stretches_of_blank_or_equal_short_lines_take_linear_work(spark):
+    texts = ["\n" * 100_000, "\n" * 100_000, "\n".join(["same short line"] * 20_000)]
+    removed = rows_of(dedup_lines(corpus(spark, [*texts, texts[-1]])).orderBy("doc_id"), "lines_removed")
+    assert removed == [(0,), (0,), (0,), (20_000,)]
+
+
 def test_a_page_that_quotes_thousands_and_one_that_thousands_quote_take_linear_work(spark):
     quotes = [f"{number} {prose(number % 7, 10)}" for number in range(40_000)]
     texts = [*quotes[:20_000], "\n".join(quotes), *quotes[20_000:]]
