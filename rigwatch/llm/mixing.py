@@ -14,6 +14,11 @@ def source_sizes(docs: DataFrame) -> DataFrame:
     return saved(docs.groupBy("source").agg(F.sum(_size()).alias("source_size")))
 
 
+def document_sizes(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``identity``, ``source`` and ``size`` of every row: all that planning a mix needs from the texts."""
+    return saved(docs.select("doc_id", _identity(), "source", _size().alias("size")))
+
+
 def repetition_rates(
     sizes: DataFrame, weights: DataFrame, budget: float | None = None, max_rate: float = 3.0
 ) -> DataFrame:
@@ -49,26 +54,50 @@ def _words_per_weight(sources: DataFrame, ceiling: Column, budget: float) -> flo
         level, full_before = max(level, (budget - (full_words or 0)) / open_weight), full
 
 
-def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
+def with_closest_seeds(rates: DataFrame, sized: DataFrame, candidates: int = 32) -> DataFrame:
+    """Add to each source's rate the ``seed`` below ``candidates`` whose draws come closest to its target.
+
+    One seed can miss widely where a few long documents make up much of a source. Choosing among
+    several is rejective sampling (Fuller, Biometrika 2009), and shifts the chances of only those
+    few. ``sized`` comes from :func:`document_sizes`. In a tie the least seed wins.
+    """
+    taken = (F.sum(F.col("size") * _copies(F.lit(seed))) for seed in range(candidates))
+    tried = join_groups(sized, rates, ["source"]).groupBy(*rates.columns).agg(F.array(*taken).alias("taken"))
+    misses = F.transform("taken", lambda total, seed: F.struct(F.abs(total - F.col("target")), seed.alias("seed")))
+    return lookup_table(tried.withColumn("seed", F.array_min(misses)["seed"]).drop("taken"))
+
+
+def mix_sources(docs: DataFrame, rates: DataFrame, seed: int | None = None) -> DataFrame:
     """Each document ``floor(rate)`` times, and once more with the probability of the rate's fraction.
 
     All columns are kept, and ``copy`` numbers the copies from 0, replacing a column of that name.
     The draw is a hash of the seed and the id (or the text, without an id), so reruns and retried
-    tasks agree and repeated rows fare alike. Documents without words are mixed like any other.
+    tasks agree and repeated rows fare alike. Unless a seed is given, each source takes its own from
+    ``rates``, or else 0. Documents without words are mixed like any other.
     """
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), _identity()), 11) / float(2**53)
-    drawn = packed(docs, source=F.col("source"), draw=draw)
-    rated = join_groups(drawn, rates.select("source", "rate"), ["source"])
-    copies = (F.floor("rate") + (F.col("draw") < F.col("rate") % 1).cast("int")).cast("int")
-    copied = rated.select("row", F.explode(positions(copies)).alias("copy"))
+    if seed is not None or "seed" not in rates.columns:
+        rates = rates.withColumn("seed", F.lit(seed or 0))
+    identified = packed(docs, source=F.col("source"), identity=_identity())
+    rated = join_groups(identified, rates.select("source", "rate", "seed"), ["source"])
+    copied = rated.select("row", F.explode(positions(_copies(F.col("seed")))).alias("copy"))
     return copied.select(F.col("row").withField("copy", F.col("copy")).alias("row")).select("row.*")
 
 
+def _copies(seed: Column) -> Column:
+    draw = F.shiftrightunsigned(F.xxhash64(seed, "identity"), 11) / float(2**53)
+    return (F.floor("rate") + (draw < F.col("rate") % 1).cast("int")).cast("int")
+
+
 def rotating_rates(docs: DataFrame) -> DataFrame:
     """The standard recipe: in order of their names, null last, the sources weigh 1, 2, 3, 1, 2, 3 and so on."""
-    sizes = source_sizes(docs)
+    return _rotating_rates(document_sizes(docs))
+
+
+def _rotating_rates(sized: DataFrame) -> DataFrame:
+    sizes = saved(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
     ranked = with_position(sizes.select("source"), [F.col("source").asc_nulls_last()])
-    return repetition_rates(sizes, ranked.select("source", ((F.col("position") - 1) % 3 + 1).alias("weight")))
+    weights = ranked.select("source", ((F.col("position") - 1) % 3 + 1).alias("weight"))
+    return with_closest_seeds(repetition_rates(sizes, weights), sized)
 
 
 def _identity() -> Column:
@@ -82,9 +111,10 @@ def _size() -> Column:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the corpus by the standard recipe, and report per document how many of its words the mix takes."""
     docs = documents(spark, data_dir)
-    rates = rotating_rates(docs)
+    sized = document_sizes(docs)
+    rates = _rotating_rates(sized)
     emitted = mix_sources(docs, rates).groupBy(_identity(), "source").agg((F.max("copy") + 1).alias("copies"))
-    sized = join_groups(docs.select("doc_id", _identity(), "source", _size().alias("size")), rates, ["source"])
-    mixed = join_groups(sized, emitted, ["identity", "source"], "left").fillna({"copies": 0})
+    rated = join_groups(sized, rates, ["source"])
+    mixed = join_groups(rated, emitted, ["identity", "source"], "left").fillna({"copies": 0})
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken, "source", "rate", "copies")

@@ -3,8 +3,10 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from rigwatch.llm.mixing import mix_sources, repetition_rates, rotating_rates, source_mix, source_sizes
+from rigwatch.workspace import saved
 from tests.comparison import assert_rows, rows_of
 from tests.llm.corpora import corpus, physical_plan, sample_table, split_words
 
@@ -45,6 +47,21 @@ def test_each_document_comes_the_floor_of_its_rate_times_or_once_more(spark):
     assert set(rows_of(mix_sources(docs, rates, seed=1), "source", "doc_id", "copy")) != set(mixed)
 
 
+def test_each_source_draws_with_the_seed_that_comes_closest_to_its_target(spark):
+    sizes = [3000 // rank for rank in range(1, 61)]
+    docs = saved(corpus(spark, [{"source": source, "text": "w " * size} for source in ("a", None) for size in sizes]))
+    rates = rotating_rates(docs)
+    targets = dict(rows_of(rates, "source", "target"))
+
+    def misses(mixed):
+        taken = rows_of(mixed.groupBy("source").agg(F.sum("n_chars") / 2))
+        return {source: abs(words / targets[source] - 1) for source, words in taken}
+
+    chosen, fixed = misses(mix_sources(docs, rates)), [misses(mix_sources(docs, rates, seed)) for seed in range(4)]
+    assert all(chosen[source] <= other[source] for other in fixed for source in targets)
+    assert max(chosen.values()) < 0.05 and max(max(other.values()) for other in fixed) > 0.1
+
+
 def test_a_budget_beyond_all_ceilings_fills_every_source(spark):
     docs = corpus(spark, ["one two three"])
     weights = spark.createDataFrame([("web", 1.0)], "source string, weight double")
