@@ -47,6 +47,7 @@ SIGNALS = (
     Signal("symbols", "n_symbols", "n_words", 0.04),
     Signal("capitals", "n_capitals", "word_chars", 0.08),
     Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.15),
+    Signal("echoes", "n_echoes", "n_words", 0.1),
 )
 
 
@@ -54,8 +55,8 @@ def measure(docs: DataFrame) -> DataFrame:
     """The counts that the rules rest on, one row per input row. A null text counts as empty.
 
     ``n_dup_lines`` counts the lines with a word that equal an earlier line, and ``n_repeat_words``
-    the words inside five-word windows that occur twice or more. ``base_failed`` marks texts that are
-    too short or too repetitive for any source.
+    the words inside five-word windows that occur twice or more. ``n_echoes`` counts the words that
+    equal the one before. ``base_failed`` marks texts that are too short or too repetitive for any source.
     """
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
@@ -69,12 +70,17 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": once(word_windows(F.col("words"), REPEAT_WINDOW), _words_in_repeats),
+        "n_echoes": once(F.col("words"), _echoes),
     }
     counted = parts.select("doc_id", *_GROUP, "content", *(n.cast("bigint").alias(name) for name, n in counts.items()))
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
 
 
+def _echoes(found: Column) -> Column:
+    return F.size(F.filter(found, lambda word, at: word == F.get(found, at - 1)))
+
+
 def _words_in_repeats(windows: Column) -> Column:
     """Sorting brings equal windows together; each then adds the words that the one before it does not cover."""
 

@@ -55,6 +55,14 @@ def test_the_same_text_passes_where_it_is_usual_and_fails_elsewhere(spark):
     assert_rows(rejected.select("doc_id", "outliers"), [(number, ["symbols"]) for number in (2, 3, 4)])
 
 
+def test_a_text_that_says_every_word_twice_fails_but_a_doubled_word_does_not(spark):
+    # Made-up corrupted text, in which no five-word window repeats.
+    stutter = " ".join(word for word in prose("stutter", 20).split() for _ in range(2))
+    texts = [stutter, f"that that {prose('short', 8)}", *(prose(seed, 50) for seed in range(40))]
+    rejected = judge_quality(corpus(spark, texts)).where(~F.col("kept"))
+    assert rows_of(rejected, "doc_id", "base_failed", "n_echoes") == [(0, False, 20)]
+
+
 def test_merged_sketches_give_the_exact_fences_within_a_percent_or_two(spark):
     symbols = [10 + seed * 37 % 80 for seed in range(201)]
     measured = measure(corpus(spark, [with_symbols(seed, count) for seed, count in enumerate(symbols)]))
