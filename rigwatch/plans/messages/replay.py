@@ -37,11 +37,15 @@ def reconcile(sent_events: DataFrame, lake: DataFrame) -> DataFrame:
 
     Most of the lake is ruled out while it is scanned. The rest is counted together with the sent
     rows instead of being joined to them, so that copies on one side never multiply those on the other.
+    Only ids and hashes are shuffled, which keeps a log too long for the filter affordable. A hash is
+    compared only with those of the same id.
     """
-    sent = checkpointed(sent_events.where(F.isnotnull("event_id")))
-    stored = possible_matches(lake, sent, "event_id")
+    # Spark's hash skips nulls, so without the flags a value could pass for that of the next column.
+    version = F.xxhash64(*(part for name in EVENT_COLUMNS for part in (F.isnull(name), name))).alias("version")
+    sent = checkpointed(sent_events.where(F.isnotnull("event_id")).select("event_id", version))
+    stored = possible_matches(lake, sent, "event_id").select("event_id", version)
     both = sent.withColumn("is_sent", F.lit(True)).unionByName(stored.withColumn("is_sent", F.lit(False)))
-    versions = both.groupBy(*EVENT_COLUMNS).agg(
+    versions = both.groupBy("event_id", "version").agg(
         F.count_if("is_sent").alias("sent"), F.count_if(~F.col("is_sent")).alias("stored")
     )
     status = F.when(F.max("stored") == 0, "missing").when(F.min("stored") > 0, "same").otherwise("differs")

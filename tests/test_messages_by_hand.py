@@ -102,3 +102,12 @@ def test_an_id_differs_if_any_of_its_messages_is_not_in_the_lake(answer):
         answer("reconcile_messages_with_lake", lake, fleet_messages=list(map(message, sent))),
         [("same", 2, 2, "same"), ("changed", 2, 1, "differs"), ("new", 1, 0, "missing")],
     )
+
+
+def test_a_value_in_the_next_column_differs_but_the_sign_of_zero_does_not(answer):
+    lake = [build("10:00", event_id="moved", branch="abc"), build("10:00", event_id="zero", queue_seconds=-0.0)]
+    sent = [build("10:00", event_id="moved", commit_sha="abc"), build("10:00", event_id="zero", queue_seconds=0.0)]
+    assert_rows(
+        answer("reconcile_messages_with_lake", lake, fleet_messages=list(map(message, sent))),
+        [("moved", 1, 1, "differs"), ("zero", 1, 1, "same")],
+    )
