@@ -1,11 +1,12 @@
 """Score documents by cross-entropy difference (Moore and Lewis, ACL 2010).
 
-A target and a background bigram model share one vocabulary, one smoothing and one total mass. Their
-counts cover every token of the corpus and never sit in one place. Documents are stored in blocks of
-word ids. Each block sends its distinct n-grams and their counts to hash shards, so that a frequent
-n-gram costs one entry per block. The shards add them up and answer with the totals, and each block
-then scores its own tokens. Entries travel packed, one row per block and shard. No step loops over
-those rows, so however many shards there are, the cost stays below that of a row per n-gram.
+A target and a background bigram model share one vocabulary, one smoothing and one total mass. The
+vocabulary and the counts grow with the corpus and never sit in one place. Documents are stored in
+blocks, which put two questions to hash shards. First a block sends its distinct words and learns
+their ids. Then it sends its distinct n-grams and their counts, learns the totals, and scores its own
+tokens. A frequent word or n-gram thus costs one entry per block. Entries travel packed, one row per
+block and shard. No step loops over those rows, so however many shards there are, the cost stays
+below that of a row per n-gram.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,7 +14,6 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +21,8 @@ from rigwatch.llm.batches import Ragged, arrow_layout, id_and_text, map_chunks,
 from rigwatch.llm.corpus import documents, lookup_table, quality_labels
 from rigwatch.workspace import saved
 
-_ID_BITS = 20
 # Reserved ids: the context of a unigram, the edge of a document, and any word outside the vocabulary.
 _NO_CONTEXT, _EDGE, _UNKNOWN = 0, 1, 2
-# A word that fills less than this share of the target is unknown. At most a million can fill more.
-_LEAST_SHARE = 1e-6
 
 
 def cross_entropy_difference(
@@ -40,7 +37,7 @@ def cross_entropy_difference(
 
     The background model learns from all rows, the target model from those where ``is_target`` holds
     (null does not). Tokens are lower-cased words and the end of the text; the vocabulary is the
-    words that the target has ``min_count`` times and once per million at least. Each bigram estimate
+    words that the target has ``min_count`` times or more, however many they are. Each bigram estimate
     leans on the unigram one with ``prior_weight``. A text is scored without its own counts, so that
     neither model can have memorised it; repeated rows do count for each other.
 
@@ -49,86 +46,149 @@ def cross_entropy_difference(
     ``block_bytes`` and ``shard_bytes`` of text bound the memory of a task, and change no result.
     """
     texts = id_and_text(docs, F.coalesce(is_target, F.lit(False)).alias("in_target"))
-    vocabulary = _vocabulary(texts.where("in_target"), min_count, block_bytes)
     corpus_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = min(corpus_bytes // shard_bytes + 1, 2 ** (64 - 2 * _ID_BITS))
-    blocks = _blocks(texts, vocabulary, block_bytes)
-    totals = tuple(total or 0 for total in blocks.agg(F.sum("target_tokens"), F.sum("all_tokens")).first())
+    shards = corpus_bytes // shard_bytes + 1
+    hashed = _hashed_blocks(texts, shards, block_bytes)
+    blocks = _blocks(hashed, _word_ids(hashed, shards, min_count))
+    sums = blocks.agg(*map(F.sum, ("target_tokens", "all_tokens", "new_words"))).first()
+    target_tokens, all_tokens, known_words = (total or 0 for total in sums)
     answers = _shard_totals(_block_counts(blocks, shards))
-    return _scored(blocks, answers, shards, totals, len(vocabulary) + _UNKNOWN, prior_weight)
+    return _scored(blocks, answers, shards, (target_tokens, all_tokens), known_words + _UNKNOWN, prior_weight)
 
 
-def _vocabulary(target: DataFrame, min_count: int, block_bytes: int) -> np.ndarray:
-    """The hashes of the known words, the most frequent first."""
+def _shard_bounds(shard: np.ndarray) -> np.ndarray:
+    """Where each shard starts among entries that are sorted by shard, and where the last ends."""
+    return np.append(np.flatnonzero(np.diff(shard, prepend=-1)), len(shard))
 
-    def count(chunk: pa.RecordBatch) -> dict:
-        words, counts = pc.value_counts(word_hashes(chunk["text"]).values.view(np.int64)).flatten()
-        return {"word": words, "n": counts}
 
-    counts = map_chunks(target.select("text"), count, "word bigint, n bigint", block_bytes)
-    counts = saved(counts.groupBy("word").agg(F.sum("n").alias("n")))
-    least = max(min_count, _LEAST_SHARE * (counts.agg(F.sum("n")).first()[0] or 0))
-    known = counts.where(F.col("n") >= least).toArrow()
-    return known.sort_by([("n", "descending"), ("word", "ascending")])["word"].to_numpy()
+def _hashed_blocks(texts: DataFrame, shards: int, block_bytes: int) -> DataFrame:
+    """One row per block of documents, whose ``words`` are numbers that hold within the block only.
 
-
-def _blocks(texts: DataFrame, vocabulary: np.ndarray, block_bytes: int) -> DataFrame:
-    """One row per block of documents, with each document's word ids and an edge after the last."""
-    index = pd.Index(vocabulary)
+    Per ``shard``, it lists the ``hashes`` of its distinct words and their ``counts`` in the target.
+    ``numbers`` has the number of each of those words, in the same order.
+    """
 
     def encode(chunk: pa.RecordBatch) -> dict:
         words = word_hashes(chunk["text"])
-        ids, has_words = index.get_indexer(words.values.view(np.int64)) + _UNKNOWN + 1, words.sizes > 0
-        edges = np.append(0, np.cumsum(has_words))
-        tokens = Ragged(np.insert(ids, words.offsets[1:][has_words], _EDGE), words.offsets + edges)
+        numbers, hashes = pd.factorize(words.values)
+        in_target = np.repeat(chunk["in_target"].to_numpy(zero_copy_only=False), words.sizes)
+        counts = np.bincount(numbers[in_target], minlength=len(hashes))
+        shard = (hashes % shards).view(np.int64)
+        order = np.argsort(shard, kind="stable")
+        bounds = _shard_bounds(shard[order])
         return {
             "doc_ids": [chunk["doc_id"]],
             "in_target": [chunk["in_target"]],
+            "words": [Ragged(numbers, words.offsets).packed()],
+            "numbers": [Ragged(order, bounds).packed()],
+            "shard": [shard[order][bounds[:-1]]],
+            "hashes": [Ragged(hashes[order], bounds).packed()],
+            "counts": [Ragged(counts[order], bounds).packed()],
+        }
+
+    per_document = "doc_ids array<bigint>, in_target array<boolean>, words array<binary>"
+    per_shard = "numbers array<binary>, shard array<bigint>, hashes array<binary>, counts array<binary>"
+    blocks = map_chunks(texts, encode, f"{per_document}, {per_shard}", block_bytes)
+    return saved(blocks.withColumn("block", F.monotonically_increasing_id()))
+
+
+def _word_ids(hashed: DataFrame, shards: int, min_count: int) -> DataFrame:
+    """Answer each block with the corpus-wide ``ids`` of the words that it sent, in the same order.
+
+    Shards take turns at the ids, each from its most frequent word down, so common words pack into few
+    bytes. A known word counts among the ``new_words`` of one answer only.
+    """
+    schema = "block bigint, shard bigint, ids binary, new_words bigint"
+    layout = arrow_layout(schema)
+
+    def number(shard: pa.Table) -> pa.Table:
+        hashes, counts = (Ragged.unpacked(shard[name].combine_chunks()) for name in ("hashes", "counts"))
+        _, firsts, codes = np.unique(hashes.values, return_index=True, return_inverse=True)
+        totals = np.bincount(codes, counts.values)
+        known = np.argsort(-totals, kind="stable")[: np.count_nonzero(totals >= max(min_count, 1))]
+        ids, is_new = np.full(len(totals), _UNKNOWN), np.zeros(len(codes), np.int64)
+        ids[known] = _UNKNOWN + 1 + shard["shard"][0].as_py() + shards * np.arange(len(known))
+        is_new[firsts[known]] = 1
+        answers = Ragged(ids[codes], hashes.offsets).packed(), hashes.sums(is_new)
+        return pa.table([shard["block"], shard["shard"], *answers], schema=layout)
+
+    sent = hashed.select("block", F.inline(F.arrays_zip("shard", "hashes", "counts")))
+    return sent.groupBy("shard").applyInArrow(number, schema)
+
+
+def _blocks(hashed: DataFrame, word_ids: DataFrame) -> DataFrame:
+    """One row per block of documents, with each document's word ids and an edge after the last."""
+    lists = "doc_ids array<bigint>, in_target array<boolean>, tokens array<binary>"
+    schema = f"block bigint, {lists}, target_tokens bigint, all_tokens bigint, new_words bigint"
+    layout = arrow_layout(schema)
+
+    def encode(row: pa.Table, answered: pa.Table) -> pa.Table:
+        words = Ragged.unpacked(row["words"][0].values)
+        ids = np.zeros(0, np.uint64)
+        if len(answered):
+            in_order = Ragged.unpacked(answered.sort_by("shard")["ids"].combine_chunks())
+            ids = in_order.values[np.argsort(Ragged.unpacked(row["numbers"][0].values).values)]
+        has_words = words.sizes > 0
+        edges = np.append(0, np.cumsum(has_words))
+        tokens = Ragged(np.insert(ids[words.values], words.offsets[1:][has_words], _EDGE), words.offsets + edges)
+        columns = {
+            **{name: row[name] for name in ("block", "doc_ids", "in_target")},
             "tokens": [tokens.packed()],
-            "target_tokens": [tokens.sizes[chunk["in_target"].to_numpy(zero_copy_only=False)].sum()],
+            "target_tokens": [tokens.sizes[row["in_target"][0].values.to_numpy(zero_copy_only=False)].sum()],
             "all_tokens": [len(tokens.values)],
+            "new_words": [answered["new_words"].to_numpy().sum()],
         }
+        return pa.table(columns, schema=layout)
 
-    lists = "doc_ids array<bigint>, in_target array<boolean>, tokens array<binary>"
-    blocks = map_chunks(texts, encode, f"{lists}, target_tokens bigint, all_tokens bigint", block_bytes)
-    return saved(blocks.withColumn("block", F.monotonically_increasing_id()))
+    rows = hashed.select("block", "doc_ids", "in_target", "words", "numbers")
+    return saved(rows.groupBy("block").cogroup(word_ids.groupBy("block")).applyInArrow(encode, schema))
+
+
+def _gram_hashes(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(mix(contexts) + words)
 
 
 class _Block:
-    """A stored block, unpacked. Its distinct n-grams are sorted by shard, which their leading bits hold."""
+    """A stored block, unpacked. Its distinct n-grams are pairs of ids, sorted by shard and context."""
 
     def __init__(self, row: pa.Table, shards: int) -> None:
         self.in_target = row["in_target"][0].values.to_numpy(zero_copy_only=False)
         self.tokens = Ragged.unpacked(row["tokens"][0].values)
+        ids = self.tokens.values
         # Every text ends in an edge, which is thereby the context of the next text's first word.
-        self.bigrams = Ragged(np.roll(self.tokens.values, 1) << _ID_BITS | self.tokens.values, self.tokens.offsets)
-        codes, grams = pd.factorize(np.append(_NO_CONTEXT << _ID_BITS | self.tokens.values, self.bigrams.values))
-        keys = mix(grams) % shards << 2 * _ID_BITS | grams
-        self.order = np.argsort(keys)
-        self.keys = keys[self.order]
+        contexts, words = np.append(np.full_like(ids, _NO_CONTEXT), np.roll(ids, 1)), np.tile(ids, 2)
+        hashes = _gram_hashes(contexts, words)
+        self.bigrams = Ragged(hashes[len(ids) :], self.tokens.offsets)
+        codes, grams = pd.factorize(hashes)
+        places = np.empty(len(grams), np.int64)
+        places[codes] = np.arange(len(codes))
+        shard = (grams % shards).view(np.int64)
+        self.order = np.lexsort((contexts[places], shard))
+        places = places[self.order]
+        self.shard, self.contexts, self.words = shard[self.order], contexts[places], words[places]
         self.codes = codes.reshape(2, -1)
 
     def counts(self) -> np.ndarray:
-        """How often each key occurs in the block's target texts, and in all."""
+        """How often each n-gram occurs in the block's target texts, and in all."""
         in_target = self.codes[:, np.repeat(self.in_target, self.tokens.sizes)]
-        tallies = (np.bincount(codes.ravel(), minlength=len(self.keys)) for codes in (in_target, self.codes))
+        tallies = (np.bincount(codes.ravel(), minlength=len(self.order)) for codes in (in_target, self.codes))
         return np.column_stack([tally[self.order] for tally in tallies])
 
 
 def _block_counts(blocks: DataFrame, shards: int) -> DataFrame:
-    """Per block and shard, the steps between its sorted keys, and the two counts of each key."""
-    schema = "block bigint, shard bigint, steps binary, counts binary"
+    """Per block and shard, the steps between its n-grams' sorted contexts, their words, and the two counts of each."""
+    schema = "block bigint, shard bigint, steps binary, words binary, counts binary"
     layout = arrow_layout(schema)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(number, 1) for batch in batches for number in range(len(batch))):
             block = _Block(pa.table(row), shards)
-            shard, keys = np.divmod(block.keys, 2 ** (2 * _ID_BITS))
-            starts = np.flatnonzero(np.diff(shard.view(np.int64), prepend=-1))
-            steps, bounds = np.diff(keys, prepend=np.uint64(0)), np.append(starts, len(keys))
-            steps[starts] = keys[starts]
-            packed = Ragged(steps, bounds).packed(), Ragged(block.counts().ravel(), 2 * bounds).packed()
-            yield pa.record_batch([pa.repeat(row["block"][0], len(starts)), shard[starts], *packed], schema=layout)
+            steps, bounds = np.diff(block.contexts, prepend=np.uint64(0)), _shard_bounds(block.shard)
+            starts = bounds[:-1]
+            steps[starts] = block.contexts[starts]
+            lists = Ragged(steps, bounds), Ragged(block.words, bounds), Ragged(block.counts().ravel(), 2 * bounds)
+            sender = pa.repeat(row["block"][0], len(starts))
+            yield pa.record_batch([sender, block.shard[starts], *map(Ragged.packed, lists)], schema=layout)
 
     return blocks.select("block", "in_target", "tokens").mapInArrow(count, schema)
 
@@ -139,9 +199,10 @@ def _shard_totals(counts: DataFrame) -> DataFrame:
     layout = arrow_layout(schema)
 
     def add_up(shard: pa.Table) -> pa.Table:
-        steps, sent = (Ragged.unpacked(shard[name].combine_chunks()) for name in ("steps", "counts"))
+        steps, words, sent = (Ragged.unpacked(shard[name].combine_chunks()) for name in ("steps", "words", "counts"))
         walked, starts = np.cumsum(steps.values), steps.offsets[:-1]
-        codes, _ = pd.factorize(walked - np.repeat(walked[starts] - steps.values[starts], steps.sizes))
+        contexts = walked - np.repeat(walked[starts] - steps.values[starts], steps.sizes)
+        codes, _ = pd.factorize(_gram_hashes(contexts, words.values))
         totals = np.column_stack([np.bincount(codes, sent.values[model::2])[codes] for model in (0, 1)])
         return pa.table([shard["block"], shard["shard"], Ragged(totals.ravel(), sent.offsets).packed()], schema=layout)
 
@@ -157,7 +218,7 @@ def _scored(
     def score(row: pa.Table, answered: pa.Table) -> pa.Table:
         block = _Block(row, shards)
         sizes = block.tokens.sizes
-        counts = np.zeros((2, len(block.keys)))
+        counts = np.zeros((2, len(block.order)))
         if len(answered):
             in_order = Ragged.unpacked(answered.sort_by("shard")["totals"].combine_chunks())
             counts[:, block.order] = in_order.values.reshape(-1, 2).T

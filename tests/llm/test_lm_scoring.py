@@ -45,6 +45,22 @@ def test_scores_equal_plain_counting_however_the_work_is_divided(spark, block_by
     assert_rows(scored, plain_scores(texts, [number % 3 == 0 for number in range(len(texts))], 5.0))
 
 
+def test_every_word_that_a_large_target_has_twice_is_known(spark):
+    pairs, length, prior_weight = 1100, 1000, 5.0
+    first = F.col("id") % pairs * length
+    text = F.array_join(F.sequence(first, first + length - 1).cast("array<string>"), " ")
+    docs = spark.range(2 * pairs).select(F.col("id").alias("doc_id"), text.alias("text"))
+    scored = cross_entropy_difference(docs, F.lit(True), prior_weight=prior_weight)
+
+    # Without the text itself, each of its words and bigrams is left once, in its twin.
+    edges = 2 * pairs - 1
+    mass = edges * (length + 1) + pairs * length + 2
+    word, edge = (1 + prior_weight * (count + 1) / mass for count in (1, edges))
+    chances = [word / (edges + prior_weight), *[word / (1 + prior_weight)] * (length - 1), edge / (1 + prior_weight)]
+    loss = -sum(map(math.log2, chances)) / len(chances)
+    assert_rows(scored.select("doc_id", "target_loss"), [(number, loss) for number in range(2 * pairs)])
+
+
 def test_unseen_documents_like_the_target_score_lowest(spark):
     rows = [{"text": dialect(name, seed, 200), "source": name} for name in ("law", "chat") for seed in range(60)]
     scores = dict(rows_of(cross_entropy_difference(corpus(spark, rows), F.col("doc_id") < 40), "doc_id", "score"))
