@@ -7,6 +7,7 @@ copies, would make one document the partner of all. They need no partner: runs o
 holder but the earliest. Either way, each long line ends up in exactly one document.
 
 Lists, verse and source code may have no long line. There, a run of short lines stands in for one.
+A phrase, which is a short line of several words, goes on its own once too many hold it for chance.
 """
 
 from collections.abc import Iterator
@@ -27,16 +28,20 @@ from rigwatch.workspace import saved
 _ROW = ["doc_id", "version"]
 _SIDES = ("new", "old")
 _RUNS = "array<struct<line: bigint, start: int, end: int>>"
+_SEVERAL_WORDS = r"^\P{L}*+\p{L}\S*+\s\P{L}*+\p{L}"
 
 
-def repeated_lines(docs: DataFrame, min_chars: int = 40, max_rare: int = 64, min_run_chars: int = 120) -> DataFrame:
+def repeated_lines(
+    docs: DataFrame, min_chars: int = 40, max_rare: int = 64, min_run_chars: int = 120, max_by_chance: int = 64
+) -> DataFrame:
     """``doc_id``, ``version`` and the line numbers to ``cut``, from 0, for each document that loses lines.
 
     Lines end at ``\\n`` and are compared without surrounding white space. Earlier means a smaller
-    id. A block is cut only if it has a line of ``min_chars`` or more, or shorter ones that add up
-    to ``min_run_chars``; a line or a run is rare if at most ``max_rare`` rows hold it. Rows with the
-    same id take nothing from each other, repeats within the earliest holder stay, and rows without
-    an id or a text take no part.
+    id. A block is cut if it has a line of ``min_chars`` or more, or shorter ones that add up to
+    ``min_run_chars``. So is a lone short line with letters in two words or more, if more than
+    ``max_by_chance`` rows hold it. A line or a run is rare if at most ``max_rare`` rows hold it. Rows
+    with the same id take nothing from each other, repeats within the earliest holder stay, and rows
+    without an id or a text take no part.
     """
     if min_run_chars < 1:
         raise ValueError("min_run_chars must be positive")
@@ -51,10 +56,13 @@ def repeated_lines(docs: DataFrame, min_chars: int = 40, max_rare: int = 64, min
     overlaps = _overlaps(saved(_long_lines(outlines).unionByName(runs).join(shared, "line").where(is_rare)))
     lines = outlines.select(*_ROW, F.posexplode("lines").alias("number", "line"))
     is_frequent_repeat = ~is_rare & (F.col("doc_id") > F.col("earliest"))
+    is_boilerplate = _is_phrase(F.col("line")) & (F.col("holders") > max_by_chance)
+    repeats = lines.join(shared, "line").where(F.col("doc_id") > F.col("earliest"))
     whole_run = F.sequence("start", F.col("end") - 1).alias("cut")
     blocks = stacked(
         _aligned_blocks(overlaps, outlines, min_run_chars),
-        _frequent_runs(lines.join(shared, "line").where(is_frequent_repeat)),
+        _frequent_runs(repeats.where(~is_rare)),
+        repeats.where(is_boilerplate).select(*_ROW, F.array("number").alias("cut")),
         runs.join(shared, "line").where(is_frequent_repeat).select(*_ROW, whole_run),
     )
     numbers = blocks.select(*_ROW, F.explode_outer("cut").alias("number"))
@@ -64,11 +72,13 @@ def repeated_lines(docs: DataFrame, min_chars: int = 40, max_rare: int = 64, min
 def _outlines(docs: DataFrame, min_chars: int) -> DataFrame:
     """Each document as the hashes of its lines, which is all that is shuffled.
 
-    Long lines have odd hashes. The last byte of a short line's hash is twice its length.
+    Long lines have odd hashes. The last byte of a short line's hash is twice its length, and the
+    bit above that byte marks a phrase.
     """
 
     def hashed(line: Column) -> Column:
-        short = F.shiftleft(F.xxhash64(line), 8) + 2 * F.least(F.length(line), F.lit(127))
+        phrase = 256 * line.rlike(_SEVERAL_WORDS).cast("int")
+        short = F.shiftleft(F.xxhash64(line), 9) + phrase + 2 * F.least(F.length(line), F.lit(127))
         return F.when(F.length(line) >= min_chars, F.shiftleft(F.xxhash64(line), 1) + 1).otherwise(short)
 
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(" \t\r\x0b\x0c")))
@@ -80,6 +90,10 @@ def _is_long(line):
     return line % 2 != 0
 
 
+def _is_phrase(line: Column) -> Column:
+    return ~_is_long(line) & (line.bitwiseAND(256) != 0)
+
+
 def _short_length(line: int) -> int:
     return line % 256 // 2
 
@@ -190,12 +204,14 @@ def _frequent_runs(repeats: DataFrame) -> DataFrame:
     return runs.where("has_long_line").select(*_ROW, "cut")
 
 
-def dedup_lines(docs: DataFrame, min_chars: int = 40, max_rare: int = 64, min_run_chars: int = 120) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, min_chars: int = 40, max_rare: int = 64, min_run_chars: int = 120, max_by_chance: int = 64
+) -> DataFrame:
     """Every row with its :func:`repeated_lines` deleted from ``text``; the other lines stay as they are.
 
     ``lines_removed`` and ``chars_removed`` are added, replacing columns of those names.
     """
-    cuts = lookup_table(repeated_lines(docs, min_chars, max_rare, min_run_chars))
+    cuts = lookup_table(repeated_lines(docs, min_chars, max_rare, min_run_chars, max_by_chance))
     rows = packed(docs, doc_id=F.col("doc_id"), version=_version()).join(cuts, _ROW, "left")
 
     def remaining(lines: Column) -> Column:

@@ -47,6 +47,14 @@ def test_mass_copies_and_boilerplate_are_cut_although_their_lines_are_not_rare(s
     assert_rows(kept.select("doc_id", "text", "n_chars"), [(at, text, len(text)) for at, text in expected.items()])
 
 
+def test_a_lone_short_phrase_is_cut_once_too_many_hold_it_for_chance(spark):
+    holders = {"Share this page": 65, "Thank you.": 64, "The.": 70, "} else {": 70}
+    shorts = [line for line, count in holders.items() for _ in range(count)]
+    texts = [f"{prose(number, 15)}\n{line}" for number, line in enumerate(shorts)]
+    expected = [(number, prose(number, 15) if 0 < number < 65 else text) for number, text in enumerate(texts)]
+    assert_rows(dedup_lines(corpus(spark, texts)).select("doc_id", "text"), expected)
+
+
 @pytest.mark.parametrize("max_rare", [1, 12, 1000])
 def test_each_long_line_ends_up_in_one_document_wherever_rarity_ends(spark, max_rare):
     rng = random.Random(4)
