@@ -3,18 +3,21 @@
 A rare line that is long enough to be no coincidence pairs each of its holders with the earliest.
 The pair is aligned by patience diff, and their common blocks leave the later document, short and
 blank lines inside them included. Lines with many holders, such as boilerplate or those of mass
-copies, would make one document the partner of all. They need no partner: runs of them leave every
-holder but the earliest. Either way, each long line ends up in exactly one document.
+copies, would make one document the partner of all. They need no partner, and leave every holder but
+the earliest. Either way, each long line ends up in exactly one document.
+
+The short lines around a long one may come from any of its holders. Each is hashed with all lines from
+there to the long one, and goes if an earlier document has that hash, however rare the long line is.
 
 Lists, verse and source code may have no long line. There, a run of short lines stands in for one.
 A phrase, which is a short line of several words, goes on its own once too many hold it for chance.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rigwatch.functions.columns import computed_once
@@ -28,6 +31,7 @@ from rigwatch.workspace import saved
 _ROW = ["doc_id", "version"]
 _SIDES = ("new", "old")
 _RUNS = "array<struct<line: bigint, start: int, end: int>>"
+_FRINGES = "array<struct<line: bigint, number: int>>"
 _SEVERAL_WORDS = r"^\P{L}*+\p{L}\S*+\s\P{L}*+\p{L}"
 
 
@@ -39,31 +43,35 @@ def repeated_lines(
     Lines end at ``\\n`` and are compared without surrounding white space. Earlier means a smaller
     id. A block is cut if it has a line of ``min_chars`` or more, or shorter ones that add up to
     ``min_run_chars``. So is a lone short line with letters in two words or more, if more than
-    ``max_by_chance`` rows hold it. A line or a run is rare if at most ``max_rare`` rows hold it. Rows
-    with the same id take nothing from each other, repeats within the earliest holder stay, and rows
-    without an id or a text take no part.
+    ``max_by_chance`` rows hold it. A line or a run is rare if at most ``max_rare`` rows hold it, which
+    divides the work and changes no result. Rows with the same id take nothing from each other, repeats
+    within the earliest holder stay, and rows without an id or a text take no part.
     """
     if min_run_chars < 1:
         raise ValueError("min_run_chars must be positive")
     outlines = saved(_outlines(docs, min_chars))
     run_lists = saved(_run_lists(outlines, min_run_chars))
     runs = run_lists.select(*_ROW, F.inline("runs"))
-    listed = outlines.select("doc_id", "lines").union(run_lists.select("doc_id", "runs.line"))
+    listed = outlines.select("doc_id", "lines").union(run_lists.select("doc_id", F.concat("runs.line", "fringes.line")))
     held = listed.select("doc_id", F.explode(F.array_distinct("lines")).alias("line"))
     holders = held.groupBy("line").agg(F.min("doc_id").alias("earliest"), F.count("*").alias("holders"))
     shared, is_rare = lookup_table(holders.where(F.col("holders") > 1)), F.col("holders") <= max_rare
 
     overlaps = _overlaps(saved(_long_lines(outlines).unionByName(runs).join(shared, "line").where(is_rare)))
     lines = outlines.select(*_ROW, F.posexplode("lines").alias("number", "line"))
-    is_frequent_repeat = ~is_rare & (F.col("doc_id") > F.col("earliest"))
+    fringes = run_lists.select(*_ROW, F.inline("fringes"))
+    is_frequent_long = _is_long(F.col("line")) & ~is_rare
     is_boilerplate = _is_phrase(F.col("line")) & (F.col("holders") > max_by_chance)
-    repeats = lines.join(shared, "line").where(F.col("doc_id") > F.col("earliest"))
-    whole_run = F.sequence("start", F.col("end") - 1).alias("cut")
+    one_line, whole_run = F.array("number").alias("cut"), F.sequence("start", F.col("end") - 1).alias("cut")
+
+    def repeats(entries: DataFrame) -> DataFrame:
+        return entries.join(shared, "line").where(F.col("doc_id") > F.col("earliest"))
+
     blocks = stacked(
         _aligned_blocks(overlaps, outlines, min_run_chars),
-        _frequent_runs(repeats.where(~is_rare)),
-        repeats.where(is_boilerplate).select(*_ROW, F.array("number").alias("cut")),
-        runs.join(shared, "line").where(is_frequent_repeat).select(*_ROW, whole_run),
+        repeats(lines).where(is_frequent_long | is_boilerplate).select(*_ROW, one_line),
+        repeats(runs).where(~is_rare).select(*_ROW, whole_run),
+        repeats(fringes).select(*_ROW, one_line),
     )
     numbers = blocks.select(*_ROW, F.explode_outer("cut").alias("number"))
     return numbers.groupBy(*_ROW).agg(F.sort_array(F.collect_set("number")).alias("cut"))
@@ -115,16 +123,19 @@ def _long_lines(outlines: DataFrame) -> DataFrame:
 
 
 def _run_lists(outlines: DataFrame, min_run_chars: int) -> DataFrame:
-    """The :func:`_short_runs` as ``runs``, for the rows that have enough short lines to hold one."""
-    layout = arrow_layout(f"runs {_RUNS}").field("runs").type
+    """The :func:`_short_runs` as ``runs`` and the :func:`_fringes` as ``fringes``, for the rows with a short line."""
 
-    @F.arrow_udf(_RUNS)
-    def runs(rows: pa.Array) -> pa.Array:
-        return pa.array([list(_short_runs(row.values.to_numpy().tolist(), min_run_chars)) for row in rows], layout)
+    def listed(find: Callable[[list[int], int], Iterator[tuple]], kind: str) -> Column:
+        layout = arrow_layout(f"found {kind}").field("found").type
 
-    short = F.filter("lines", lambda line: ~_is_long(line))
-    short_chars = F.aggregate(short, F.lit(0.0), lambda total, line: total + F.pmod(line, 256) / 2)
-    return outlines.where(short_chars >= min_run_chars).select(*_ROW, runs("lines").alias("runs"))
+        @F.arrow_udf(kind)
+        def found(rows: pa.Array) -> pa.Array:
+            return pa.array([list(find(row.values.to_numpy().tolist(), min_run_chars)) for row in rows], layout)
+
+        return found("lines")
+
+    lists = listed(_short_runs, _RUNS).alias("runs"), listed(_fringes, _FRINGES).alias("fringes")
+    return outlines.where(F.exists("lines", lambda line: ~_is_long(line))).select(*_ROW, *lists)
 
 
 def _short_runs(lines: list[int], min_run_chars: int) -> Iterator[tuple[int, int, int]]:
@@ -144,6 +155,24 @@ def _short_runs(lines: list[int], min_run_chars: int) -> Iterator[tuple[int, int
             yield from ((hash(tuple(lines[at:end])), at, end) for at in openings)
 
 
+def _fringes(lines: list[int], min_run_chars: int) -> Iterator[tuple[int, int]]:
+    """Hash and number of the short lines on either side of a long one, and of the blank ones beside a run.
+
+    A hash covers the long line or the run and all up to its own line, so equal hashes mean equal blocks.
+    """
+    long = {number: line for number, line in enumerate(lines) if _is_long(line)}
+    short = set(range(len(lines))) - long.keys()
+    blank = {number for number in short if not _short_length(lines[number])}
+    runs = list(_short_runs(lines, min_run_chars))
+    # Of the runs that share a last or a first line, these keep the shortest.
+    lasts, firsts = {end - 1: run for run, _, end in runs}, {start: run for run, start, _ in reversed(runs)}
+    for anchors, step, passable in ((long, 1, short), (long, -1, short), (lasts, 1, blank), (firsts, -1, blank)):
+        for number, chain in anchors.items():
+            while (number := number + step) in passable:
+                chain = hash((chain, step, lines[number]))
+                yield chain, number
+
+
 def _overlaps(seeds: DataFrame) -> DataFrame:
     """Pairs of a ``new`` and an ``old`` row, each with the stretch that their seeds span.
 
@@ -197,13 +226,6 @@ def _common_lines(new: list[int], old: list[int], min_run_chars: int) -> Iterato
             yield from range(start, end)
 
 
-def _frequent_runs(repeats: DataFrame) -> DataFrame:
-    run = F.col("number") - F.row_number().over(Window.partitionBy(*_ROW).orderBy("number"))
-    runs = repeats.withColumn("run", run).groupBy(*_ROW, "run")
-    runs = runs.agg(F.collect_list("number").alias("cut"), F.bool_or(_is_long(F.col("line"))).alias("has_long_line"))
-    return runs.where("has_long_line").select(*_ROW, "cut")
-
-
 def dedup_lines(
     docs: DataFrame, min_chars: int = 40, max_rare: int = 64, min_run_chars: int = 120, max_by_chance: int = 64
 ) -> DataFrame:

@@ -88,6 +88,30 @@ def test_blocks_of_short_lines_are_cut_as_a_search_of_all_pairs_would(spark, max
     assert sum(removed > 0 for _, removed in expected) > 10
 
 
+@pytest.mark.parametrize("max_rare", [1, 12, 1000])
+def test_whole_texts_equal_a_search_of_all_blocks_wherever_rarity_ends(spark, max_rare):
+    rng = random.Random(5)
+    verse = [f"line {at} of a verse with short lines" for at in range(5)]
+    pieces = [[page(mark)] for mark in "ABCxy}.."] + [verse, verse[1:], verse[:2]]
+    pages = [page(outline).split("\n") for outline in ("Ar", "D}", "E}", "F}A", "GAr", "H}A")]
+    pages += [[line for piece in rng.choices(pieces, k=rng.randint(1, 8)) for line in piece] for _ in range(50)]
+
+    def blocks(lines):
+        spans = ((start, end) for end in range(len(lines) + 1) for start in range(end))
+        weights = [120 if len(line) >= 40 else len(line) for line in lines]
+        return [(start, end) for start, end in spans if sum(weights[start:end]) >= 120]
+
+    seen, expected = set(), []
+    for lines in pages:
+        cut = {at for start, end in blocks(lines) if tuple(lines[start:end]) in seen for at in range(start, end)}
+        expected.append("\n".join(line for at, line in enumerate(lines) if at not in cut))
+        seen.update(tuple(lines[start:end]) for start, end in blocks(lines))
+
+    assert expected[3:6] == [page("F}"), page("G"), page("H")]
+    result = dedup_lines(corpus(spark, map("\n".join, pages)), max_rare=max_rare)
+    assert_rows(result.select("doc_id", "text"), enumerate(expected))
+
+
 def test_long_stretches_of_blank_or_equal_short_lines_take_linear_work(spark):
     texts = ["\n" * 100_000, "\n" * 100_000, "\n".join(["same short line"] * 20_000)]
     removed = rows_of(dedup_lines(corpus(spark, [*texts, texts[-1]])).orderBy("doc_id"), "lines_removed")
