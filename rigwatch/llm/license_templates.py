@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A passage that names a license. Licenses of one ``family`` are worded alike, so only the closest counts."""
+    """A passage that names a license. Licenses of one ``family`` are worded alike, so a place has the closest."""
 
     license: str
     family: str

@@ -23,6 +23,8 @@ STRIDE = 6
 # Windows overlap so that any run of this many shingles lies whole in one of them.
 _RUN = WINDOW - STRIDE + 1
 _MAX_INDEX_ROWS = 2_000_000
+# ``version`` is a hash of the text, so that places in rows which share an id are not confused.
+_MATCH = ["doc_id", "version", "template", "family", "license", "containment", "start"]
 
 
 def bands_needed(shingles: int, min_containment: float, recall: float) -> int:
@@ -44,8 +46,9 @@ def find_licenses(
     """``doc_id``, ``license``, ``containment`` and ``near_word``, for each license that a document carries.
 
     Containment is the share of a template's shingles found in one stretch of the text, and
-    ``near_word`` the first word of the window that found it. Of one family, only the licenses with
-    the greatest containment are reported, all of them in a tie. Null and empty texts carry none.
+    ``near_word`` the first word of the window that found it. Where matches of one family overlap, only
+    those that fit that place best count, all of them in a tie. Matches in other places count on
+    their own, and each license is reported once, with its closest. Null and empty texts carry none.
     Rows that share an id, null included, are reported together. Templates need three words at
     least, and as their index is broadcast, a list that makes it too large is refused.
     """
@@ -58,7 +61,8 @@ def find_licenses(
         raise ValueError("too much template text for one scan; pass the templates in several parts")
 
     index = _banded(known, _RUN, 1, bands).select("band", "template").distinct()
-    windows = _banded(docs.select("doc_id", _shingles(F.col("text")).alias("shingles")), WINDOW, STRIDE, bands)
+    shingled = docs.select("doc_id", F.xxhash64("text").alias("version"), _shingles(F.col("text")).alias("shingles"))
+    windows = _banded(shingled, WINDOW, STRIDE, bands)
     reach = (F.size("shingles") * 1.5).cast("int").alias("reach")
     wanted = known.select("template", "license", "family", F.array_distinct("shingles").alias("wanted"), reach)
     candidates = windows.join(F.broadcast(index), "band").join(F.broadcast(wanted), "template")
@@ -67,9 +71,30 @@ def find_licenses(
     stretch = F.slice("shingles", first + 1, F.col("start") + WINDOW + F.col("reach") - first)
     verified = candidates.withColumn("containment", F.size(F.array_intersect(stretch, "wanted")) / F.size("wanted"))
     matches = verified.where(F.col("containment") >= min_containment)
-    matches = matches.groupBy("doc_id", "family", "license", "containment").agg(F.min("start").alias("near_word"))
-    closest = matches.withColumn("best", F.max("containment").over(Window.partitionBy("doc_id", "family")))
-    return closest.where(F.col("containment") == F.col("best")).select("doc_id", "license", "containment", "near_word")
+    spread = matches.select(*_MATCH, first.alias("first"), F.posexplode(stretch).alias("step", "shingle"))
+    parts = wanted.select("template", F.size("wanted").alias("size"), F.posexplode("wanted").alias("order", "shingle"))
+    place = F.col("first") + F.col("step")
+    hit = F.struct((place - F.col("order")).alias("origin"), "order", place.alias("place"))
+    hits = spread.join(F.broadcast(parts), ["template", "shingle"])
+    located = hits.groupBy(*_MATCH, "size").agg(F.sort_array(F.collect_set(hit)).alias("hits"))
+    near_word = F.min_by("start", F.struct(-F.col("containment"), "start")).alias("near_word")
+    return _unbeaten(located).groupBy("doc_id", "license").agg(F.max("containment").alias("containment"), near_word)
+
+
+def _unbeaten(matches: DataFrame) -> DataFrame:
+    """The matches that no closer one of their family overlaps.
+
+    ``hits`` are the template's shingles in the stretch, which may reach into the next notice. Each tells the
+    ``origin`` at which the template would start. Only those near the median origin place and rank a match.
+    """
+    median = F.col("hits")[(F.size("hits") / 2).cast("int")]["origin"]
+    own = F.filter("hits", lambda hit: 2 * F.abs(hit["origin"] - median) <= F.col("size"))
+    closeness = (F.size(F.array_distinct("own.order")) / F.col("size")).alias("closeness")
+    place = F.explode(F.sequence(F.array_min("own.place"), F.array_max("own.place"))).alias("place")
+    places = matches.withColumn("own", own).select(*_MATCH, closeness, place)
+    best = F.max("closeness").over(Window.partitionBy("doc_id", "version", "family", "place"))
+    contests = places.withColumn("won", F.col("closeness") == best)
+    return contests.groupBy(*_MATCH).agg(F.bool_and("won").alias("won")).where("won")
 
 
 def _template_table(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:

@@ -40,6 +40,21 @@ def test_scattered_fragments_are_no_notice_but_two_notices_are_two(spark):
     assert_rows(found.select("doc_id", "license"), [(1, "MIT"), (1, "Apache-2.0")])
 
 
+def test_an_edited_notice_counts_beside_an_exact_one_of_its_family(spark):
+    grants = {template.license: template.text for template in TEMPLATES if "redistribute it" in template.text}
+    exact, rows, expected = grants["GPL-3.0"], [], []
+    for name in ("LGPL-2.1", "AGPL-3.0"):
+        # The altered wording is made up for the test.
+        altered = grants[name].replace("GNU", "new")
+        layouts = [[f"{a} {prose(gap, gap)} {b}"] for gap in (5, 300) for a, b in ((exact, altered), (altered, exact))]
+        for texts in [*layouts, [exact, altered]]:
+            doc_id = len(rows)
+            rows += [{"doc_id": doc_id, "text": text} for text in texts]
+            expected += [(doc_id, "GPL-3.0", True), (doc_id, name, False)]
+    found = find_licenses(corpus(spark, rows))
+    assert_rows(found.select("doc_id", "license", found["containment"] == 1), expected)
+
+
 def test_bands_follow_from_the_worst_case():
     assert [bands_needed(shingles, 0.8, 0.9999) for shingles in (1, 2, 5, 100)] == [69, 33, 37, 20]
 
