@@ -76,10 +76,12 @@ def write_current(target: Schema, table: str, events: DataFrame) -> DataFrame:
 def merge_into(target: Schema, table: str, landed: DataFrame, fold_share: float = 0.25) -> DataFrame:
     """Merge landed events into a table of current rows. If that fails, the table's events stay as they were.
 
-    Changes that have grown beyond ``fold_share`` of the base are first folded into it.
+    Changes that have grown beyond ``fold_share`` of the base are first folded into it. Without
+    earlier changes there is nothing to fold, and the base is read only for the merge itself.
     """
     base, changes = f"{table}_base", f"{table}_changes"
-    if target.read(changes).count() > fold_share * target.read(base).count():
+    earlier = target.read(changes)
+    if not earlier.isEmpty() and earlier.count() > fold_share * target.read(base).count():
         _replace_base(target, table, target.read(table).select(*EVENT_COLUMNS))
     target.replace_table(changes, changes_after(target.read(base), target.read(changes), landed))
     return target.read(table)

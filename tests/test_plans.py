@@ -22,6 +22,8 @@ from rigwatch.session import configured
 from rigwatch.sources.catalog import Schema
 from rigwatch.sources.dataset import event_lake, fleet_events, landed_events, message_log
 from rigwatch.workspace import unique_name
+from tests.builders import at, build, frame
+from tests.comparison import assert_rows
 
 
 @pytest.fixture
@@ -86,6 +88,30 @@ def test_a_merge_shuffles_and_writes_only_what_changed(spark, sample_dir, final_
     assert "Bucketed: true" in plan and plan.count("Exchange") == 1
 
 
+def test_a_merge_with_nothing_to_fold_reads_the_base_once(spark, monkeypatch):
+    stored = [*[build("10:00", event_id="same")] * 2, build(None, event_id="undated"), build("10:00", event_id="newer")]
+    landed = [*stored[:2], *(build("09:00", event_id=name) for name in ("undated", "newer", "", None))]
+    target, rows_read, read = Schema(spark, unique_name("merge")), spark.sparkContext.accumulator(0), Schema.read
+    write_current(target, "current", frame(spark, [*stored, build("10:00", event_id=None)]))
+    tally = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+
+    def read_tallied(schema, table):
+        return read(schema, table).where(tally()) if table == "current_base" else read(schema, table)
+
+    monkeypatch.setattr(Schema, "read", read_tallied)
+    merged = merge_into(target, "current", frame(spark, landed))
+    assert_rows(
+        merged.select("event_id", "timestamp", "action"),
+        [
+            ("same", at("10:00"), "kept"),
+            ("undated", at("09:00"), "updated"),
+            ("newer", at("10:00"), "kept"),
+            ("", at("09:00"), "inserted"),
+        ],
+    )
+    assert rows_read.value == 3
+
+
 def test_filters_do_not_repeat_the_parsing_of_a_message(spark, sample_dir, final_plan):
     builds = decode_events_of_type(message_log(sample_dir).read(spark), BUILD, ["branch", "success"])
     plan = final_plan(builds.where("success AND branch = 'trunk'"))
