farm_peak_concurrency: shuffle starts and ends once

Symptom: Finding the daily peaks shuffled 132 MB for 0.07 GB of events.
Evidence: Every start and end was shuffled by instant (58 MB) and again by time slice (67 MB), though the first shuffle merged under 2% of the 3.5 million rows.
Fix: Send them straight to their slice, sorted with ends before starts, and derive date and slice after the shuffle; only five minutes with over a million of them are still merged by instant, at the cost of one more scan.
Effect: at 1 GB of input CPU 457 -> 330 s, shuffle 1.45 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 18 -> 4 s, peak JVM execution memory of a task 403 -> 42 MB; at 6 GB of input CPU 1891 -> 1104 s, shuffle 8.81 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 3.08 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 705 -> 134 MB; with hot keys, at 1 GB of input CPU 458 -> 307 s, shuffle 1.45 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 403 -> 42 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rigwatch.functions.columns import named
-from rigwatch.functions.times import SECOND, floor_divide, period_start
+from rigwatch.functions.times import SECOND, floor_divide, micros, period_start
 
 _TIME_PER_SLICE = timedelta(minutes=5)
 _NUMBERS_PER_SLICE = 16_384
@@ -53,17 +53,34 @@ def running_min(value: Column) -> Running:
     return Running(value, F.min, F.least)
 
 
-def time_slice(events: DataFrame, instant: str, burst_rows: int = _BURST_ROWS) -> Column:
-    """Slices for rows in time order: five minutes long, or one second where these ``events`` come in a burst.
+def burst_sizes(events: DataFrame, instant: str, burst_rows: int = _BURST_ROWS) -> dict[int, int]:
+    """The number of rows in each burst, by the burst's start in microseconds since 1970.
 
     A burst is more than ``burst_rows`` in five minutes, however large the table is, so at most one
-    number per five minutes of the calendar is collected. Merge the rows of each instant first. A
-    second then has a million rows at most.
+    row per five minutes of the calendar is collected.
+    """
+    sizes = events.groupBy(F.unix_micros(period_start(instant, _TIME_PER_SLICE))).count()
+    return dict(sizes.where(F.col("count") > burst_rows).collect())
+
+
+def time_slice(
+    events: DataFrame, instant: str, burst_rows: int = _BURST_ROWS, *, bursts: Mapping[int, int] | None = None
+) -> Column:
+    """Slices for rows in time order: five minutes long, or one second where these ``events`` come in a burst.
+
+    ``bursts`` saves a scan for a caller that has their :func:`burst_sizes` already. Merge the rows of
+    each instant first, at least where it :func:`is_crowded`. A second then has a million rows at most.
     """
+    if bursts is None:
+        bursts = burst_sizes(events, instant, burst_rows)
     period = period_start(instant, _TIME_PER_SLICE)
-    sizes = events.groupBy(F.unix_micros(period)).count()
-    bursts = [start for start, _ in sizes.where(F.col("count") > burst_rows).collect()]
-    return F.when(F.unix_micros(period).isin(bursts), period_start(instant, SECOND)).otherwise(period)
+    return F.when(F.unix_micros(period).isin(list(bursts)), period_start(instant, SECOND)).otherwise(period)
+
+
+def is_crowded(instant: str, bursts: Mapping[int, int]) -> Column:
+    """Whether the instant lies in a burst that has more rows than a second has instants."""
+    crowded = [start for start, rows in bursts.items() if rows > micros(SECOND)]
+    return F.unix_micros(period_start(instant, _TIME_PER_SLICE)).isin(crowded)
 
 
 def sequence_slice(number: str) -> Column:

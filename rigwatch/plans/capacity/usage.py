@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rigwatch.defaults import HISTORY_START, TODAY
 from rigwatch.functions.rates import sum_where
 from rigwatch.functions.times import DAY, EPOCH, HOUR, SECOND, floor_divide, micros, midnight, utc_date
-from rigwatch.operators.running import time_slice
+from rigwatch.operators.running import burst_sizes, is_crowded, time_slice
 from rigwatch.registry import job
 from rigwatch.schema import BUILD, DEVICE, TEST_RUN
 from rigwatch.sources.dataset import fleet_events
@@ -30,19 +30,21 @@ def peak_concurrency(events: DataFrame, first: date, last: date) -> DataFrame:
         F.struct(F.timestamp_micros("start").alias("instant"), F.lit(1).alias("change")),
         F.struct(F.timestamp_micros("end").alias("instant"), F.lit(-1).alias("change")),
     )
-    run_date = utc_date(F.timestamp_micros("period_start")).alias("run_date")
-    changes = _split_into_periods(_run_spans(events), DAY, first, last).select(*DEVICE, run_date, F.inline(edges))
-
-    in_slice = Window.partitionBy(*device_day, "slice").orderBy("instant").rowsBetween(Window.unboundedPreceding, 0)
-    levels = (
-        changes.groupBy(*device_day, "instant")
-        .agg(F.sum("change").alias("change"))
-        .withColumn("slice", time_slice(changes, "instant"))
-        .withColumn("level", F.sum("change").over(in_slice))
+    # An end at the close of a date cannot alter its peak. Without those, the date follows from the instant.
+    changes = (
+        _split_into_periods(_run_spans(events), DAY, first, last)
+        .select(F.inline(edges), *DEVICE, "period_start")
+        .where(F.unix_micros("instant") < F.col("period_start") + micros(DAY))
+        .drop("period_start")
     )
-    level_at_start = F.sum("change").over(Window.partitionBy(*device_day).orderBy("slice")) - F.col("change")
-    slice_peaks = _peaks(levels, [*device_day, "slice"]).withColumn("level", level_at_start + F.col("level"))
-    day_peaks = _peaks(slice_peaks, device_day)
+
+    # At one instant ends go before starts, so the level never rises above a number that was really under way.
+    in_slice = Window.partitionBy(*DEVICE, "slice").orderBy("instant", "change")
+    level = F.sum("change").over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
+    levels = _partitioned_by_slice(changes).withColumn("level", level)
+    slice_peaks = _peaks(levels, [*DEVICE, "slice"]).withColumn("run_date", utc_date("instant"))
+    level_at_start = F.sum("change").over(Window.partitionBy(*device_day).orderBy("instant")) - F.col("change")
+    day_peaks = _peaks(slice_peaks.withColumn("level", level_at_start + F.col("level")), device_day)
     return day_peaks.select(*device_day, F.col("level").alias("peak_runs"), F.col("instant").alias("peak_at"))
 
 
@@ -89,6 +91,20 @@ def _clipped(spans: DataFrame, start: Column, end: Column) -> DataFrame:
     return spans.withColumns({"start": F.greatest("start", start), "end": F.least("end", end)})
 
 
+def _partitioned_by_slice(changes: DataFrame) -> DataFrame:
+    """Changes with their ``slice`` of time, shuffled by device and slice.
+
+    Merging the changes of each instant costs a shuffle of its own, so it is done only where a slice could overflow.
+    """
+    bursts = burst_sizes(changes, "instant")
+    crowded, slices = is_crowded("instant", bursts), time_slice(changes, "instant", bursts=bursts)
+    merged = changes.where(crowded).groupBy("instant", *DEVICE).agg(F.sum("change").alias("change"))
+    bounded = changes.where(~crowded).unionByName(merged)
+    # These rows compress well: left to coalesce by size, Spark would give each task more of them to sort.
+    partitions = int(changes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return bounded.repartition(partitions, *DEVICE, slices).withColumn("slice", slices)
+
+
 def _peaks(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's net ``change``, its highest ``level`` and the first ``instant`` at that level."""
     first_at_peak = F.max_by("instant", F.struct("level", -F.unix_micros("instant")))

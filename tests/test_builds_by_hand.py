@@ -183,6 +183,30 @@ def test_runs_that_only_touch_do_not_overlap_and_peaks_carry_over_midnight(answe
     )
 
 
+def test_peaks_with_null_devices_repeated_runs_and_changes_at_one_instant(answer):
+    unknown = {"platform": None, "hardware": None, "event_id": "resent", "duration_seconds": 60.0}
+    events = [
+        *[run("2026-03-01 10:01", **unknown)] * 2,
+        *[run("2026-03-01 10:02", **unknown)] * 3,
+        *[run("2026-03-01 10:03", **unknown)] * 3,
+        *[run("2026-03-02 00:00", duration_seconds=60.0)] * 2,
+        run("2026-03-04 00:00", duration_seconds=2 * 86_400.0),
+        build("2026-02-02 08:00", hardware="", duration_seconds=float("inf")),
+        *(run("2026-03-05 10:00", duration_seconds=seconds) for seconds in (None, 0.0, -60.0)),
+        run(None, duration_seconds=60.0),
+    ]
+    assert_rows(
+        answer("farm_peak_concurrency", events),
+        [
+            (None, None, date(2026, 3, 1), 3, at("2026-03-01 10:01")),
+            (*A1, date(2026, 3, 1), 2, at("2026-03-01 23:59")),
+            (*A1, date(2026, 3, 2), 1, at("2026-03-02 00:00")),
+            (*A1, date(2026, 3, 3), 1, at("2026-03-03 00:00")),
+            ("alpha", "", date(2026, 2, 2), 1, at("2026-02-02 00:00")),
+        ],
+    )
+
+
 def test_device_time_is_split_among_the_hours_it_spans(answer):
     events = [
         build("2026-03-01 10:10", duration_seconds=900.0, queue_seconds=3600.0),

@@ -9,6 +9,7 @@ from rigwatch.defaults import LAKE_TAKEN_AT, TODAY
 from rigwatch.functions.times import on_days
 from rigwatch.operators.codec import decode_events_of_type
 from rigwatch.operators.joins import BROADCAST_LIMIT_SETTING, as_lookup, join_groups
+from rigwatch.plans.capacity.usage import farm_peak_concurrency, peak_concurrency
 from rigwatch.plans.lake.compaction import compact
 from rigwatch.plans.lake.current_events import changes_after, merge_into, write_current
 from rigwatch.plans.serving.history import flaky_leaderboard
@@ -112,6 +113,21 @@ def test_a_merge_with_nothing_to_fold_reads_the_base_once(spark, monkeypatch):
     assert rows_read.value == 3
 
 
+def test_starts_and_ends_of_runs_are_shuffled_once(spark, sample_dir, final_plan):
+    plan = final_plan(farm_peak_concurrency(spark, sample_dir))
+    assert plan.count("FileScan") == 1 and plan.count("Exchange") == 2
+
+
+@pytest.mark.parametrize(("copies", "merged"), [(30_000, False), (300_000, True)])
+def test_only_a_burst_too_large_for_a_slice_is_merged_by_instant(spark, final_plan, copies, merged):
+    waves = frame(spark, [build(f"{TODAY} 10:0{minute}", duration_seconds=60.0) for minute in (1, 2)])
+    around = frame(spark, [build(f"{TODAY} 11:00", duration_seconds=7200.0)])
+    repeated = waves.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop("copy")
+    peaks = peak_concurrency(repeated.union(around), TODAY, TODAY)
+    assert final_plan(peaks).count("Exchange") == 2 + merged
+    assert_rows(peaks, [("alpha", "A1", TODAY, copies + 1, at(f"{TODAY} 10:00"))])
+
+
 def test_filters_do_not_repeat_the_parsing_of_a_message(spark, sample_dir, final_plan):
     builds = decode_events_of_type(message_log(sample_dir).read(spark), BUILD, ["branch", "success"])
     plan = final_plan(builds.where("success AND branch = 'trunk'"))
