daily_suite_health: cut only hot groups into value bands

Symptom: The daily suite figures wrote 126 MB of shuffle and read 152 MB for 0.07 GB of events.
Evidence: The exact p95 cut all 80,945 groups into value bands, which gave 694,438 bands for 1.1 million histogram rows; totalling, joining and ranking them wrote 100 of the 126 MB.
Fix: Find hot groups from the same histogram, with a broadcast of at most 4,096 numbers, keep the bands for those, and sort every other group whole after one more shuffle.
Effect: at 1 GB of input CPU 390 -> 245 s, shuffle 1.13 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 268 -> 168 MB; at 6 GB of input CPU 1398 -> 662 s, shuffle 6.13 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 503 -> 336 MB; with hot keys, at 1 GB of input CPU 488 -> 250 s, shuffle 1.13 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -7,13 +7,15 @@ rows shrink to a histogram before the first shuffle, and the histogram is cut in
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rigwatch.functions.rates import sum_where
 from rigwatch.operators.joins import as_lookup, join_groups
 
 _BANDS_PER_LOG_UNIT = 32
+_GROUP_BUCKETS = 4096
+_HOT_BINS = 100_000
 
 
 def exact_percentiles(
@@ -22,18 +24,26 @@ def exact_percentiles(
     value: str,
     fractions: Mapping[str, float],
     counts: Mapping[str, Column] | None = None,
+    *,
+    many_groups: bool = False,
 ) -> DataFrame:
     """One row per group: ``keys``, ``row_count``, the values' ``mean``, the ``counts`` and the percentiles.
 
     ``fractions`` names the percentiles. Each is interpolated linearly at position
     ``fraction * (n - 1)`` among the group's n non-null values, and is null if there are none.
     ``counts`` names conditions whose rows are counted in the same scan.
+
+    A small group has nearly as many bands as values. With ``many_groups``, only hot groups are cut into
+    bands and the others are sorted whole, for the same result with fewer shuffles. All groups are then
+    measured first, so filter ``rows`` rather than the result.
     """
     counts = counts or {}
-    # As grouping keys the conditions cannot be pruned, so both readers share one shuffle of the histogram.
-    histogram = _banded(rows.groupBy(*keys, *_bin(value, counts)).agg(F.count("*").alias("_rows")))
-    bands = _wanted_bands(histogram, keys, fractions.values(), counts)
-    return _read_off(join_groups(histogram, bands, [*keys, "_band"]), keys, fractions, counts)
+    # As grouping keys the conditions cannot be pruned, so all readers share one shuffle of the histogram.
+    histogram = rows.groupBy(*keys, *_bin(value, counts)).agg(F.count("*").alias("_rows"))
+    if not many_groups:
+        return _by_bands(histogram, keys, fractions, counts)
+    usual, hot = _split_off_hot_groups(histogram, keys)
+    return _by_sorting(usual, keys, fractions, counts).unionByName(_by_bands(hot, keys, fractions, counts))
 
 
 def histogram_percentiles(
@@ -55,6 +65,58 @@ def histogram_percentiles(
     return _read_off(in_bands.agg(F.sum("_rows").alias("_rows")), keys, fractions, counts)
 
 
+def _split_off_hot_groups(histogram: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The bins of the groups that one task can sort, and those of the rest.
+
+    Groups are measured together in a fixed number of hash buckets, which bounds the broadcast. A bucket
+    is hot if it has ``_HOT_BINS`` more than twice the average, so the limit rises as the table grows.
+    """
+    bucketed = histogram.withColumn("_bucket", F.xxhash64(*keys).bitwiseAND(_GROUP_BUCKETS - 1))
+    # Every bin has rows. Reading that column keeps this count on the histogram's shuffle, without a scan of its own.
+    sizes = bucketed.groupBy("_bucket").agg(F.count_if(F.col("_rows") > 0).alias("_bins"))
+    average = sizes.agg(F.sum("_bins") / _GROUP_BUCKETS).scalar()
+    hot = sizes.where(F.col("_bins") > 2 * average + _HOT_BINS).select(F.col("_bucket").alias("_hot_bucket"))
+    marked = bucketed.join(F.broadcast(hot), F.col("_bucket") == F.col("_hot_bucket"), "left")
+    is_hot = F.isnotnull("_hot_bucket")
+    return marked.where(~is_hot).select(*histogram.columns), marked.where(is_hot).select(*histogram.columns)
+
+
+def _by_sorting(
+    histogram: DataFrame, keys: Sequence[str], fractions: Mapping[str, float], counts: Collection[str]
+) -> DataFrame:
+    """The percentiles from one shuffle and one sort, which bring each group into a single task."""
+    # The band leads the order, so that NaN takes the same rank as in a group that is cut into bands.
+    order, rows = ["_band", "_value"], F.col("_rows")
+    bins = _banded(histogram.repartition(*keys)).select(
+        *keys,
+        *order,
+        rows.alias("row_count"),
+        F.when(F.isnotnull("_value"), rows).otherwise(0).alias("_values"),
+        (F.col("_value") * rows).alias("_total"),
+        *(F.when(F.col(f"_is_{name}"), rows).otherwise(0).alias(name) for name in counts),
+    )
+    # Windows reuse the sort, where an aggregate would hold hash tables beside it.
+    by_value = Window.partitionBy(*keys).orderBy(*order)
+    whole_group = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    percentiles = {name: _interpolated(fraction, whole_group) for name, fraction in fractions.items()}
+    return (
+        _at_wanted_ranks(bins, keys, order, fractions.values(), counts)
+        .withColumn("_rows_through", F.col("_rows_below") + F.col("_values"))
+        .withColumns({**percentiles, "_place": F.row_number().over(by_value)})
+        .where(F.col("_place") == 1)
+        .select(*keys, "row_count", "mean", *counts, *percentiles)
+    )
+
+
+def _by_bands(
+    histogram: DataFrame, keys: Sequence[str], fractions: Mapping[str, float], counts: Collection[str]
+) -> DataFrame:
+    """The percentiles of groups of any size, each spread over many tasks."""
+    banded = _banded(histogram)
+    bands = _wanted_bands(banded, keys, fractions.values(), counts)
+    return _read_off(join_groups(banded, bands, [*keys, "_band"]), keys, fractions, counts)
+
+
 def _bin(value: str, counts: Mapping[str, Column]) -> list[Column]:
     return [F.col(value).alias("_value"), *(condition.alias(f"_is_{name}") for name, condition in counts.items())]
 
@@ -74,13 +136,21 @@ def _wanted_bands(
         F.sum(F.col("_value") * F.col("_rows")).alias("_total"),
         *(sum_where(F.col(f"_is_{name}"), "_rows").alias(name) for name in counts),
     )
-    by_band = Window.partitionBy(*keys).orderBy("_band")
-    whole_group = by_band.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = bands.select(
+    return _at_wanted_ranks(bands, keys, ["_band"], fractions, counts).drop("_values")
+
+
+def _at_wanted_ranks(
+    parts: DataFrame, keys: Sequence[str], order: Sequence[str], fractions: Iterable[float], counts: Collection[str]
+) -> DataFrame:
+    """Of each group's bands or bins, those that hold a wanted rank, with the rows below and the group's totals."""
+    in_order = Window.partitionBy(*keys).orderBy(*order)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = parts.select(
         *keys,
-        "_band",
+        *order,
         "_values",
-        (F.sum("_values").over(by_band) - F.col("_values")).alias("_rows_below"),
+        (F.sum("_values").over(so_far) - F.col("_values")).alias("_rows_below"),
         F.sum("_values").over(whole_group).alias("_group_values"),
         F.try_divide(F.sum("_total").over(whole_group), F.sum("_values").over(whole_group)).alias("mean"),
         *(F.sum(name).over(whole_group).alias(name) for name in ("row_count", *counts)),
@@ -89,7 +159,7 @@ def _wanted_bands(
     for fraction in fractions:
         position = (F.col("_group_values") - 1) * fraction
         wanted |= (F.ceil(position) >= F.col("_rows_below")) & (position < F.col("_rows_below") + F.col("_values"))
-    return placed.where(wanted).drop("_values")
+    return placed.where(wanted)
 
 
 def _read_off(
@@ -103,10 +173,15 @@ def _read_off(
     )
 
 
-def _interpolated(fraction: float) -> Column:
-    """Aggregate: the percentile, from ranked histogram rows that include both of its neighbours."""
+def _interpolated(fraction: float, group: WindowSpec | None = None) -> Column:
+    """The percentile, from ranked histogram rows that include both of its neighbours.
+
+    It is an aggregate, or with ``group`` a window function.
+    """
     position = (F.col("_group_values") - 1) * fraction
     lower = F.min(F.when(F.col("_rows_through") > F.floor(position), F.col("_value")))
     upper = F.min(F.when(F.col("_rows_through") > F.ceil(position), F.col("_value")))
     beyond = F.max(position - F.floor(position))
+    if group is not None:
+        lower, upper, beyond = lower.over(group), upper.over(group), beyond.over(group)
     return F.when(lower == upper, lower).otherwise(lower * (1 - beyond) + upper * beyond)

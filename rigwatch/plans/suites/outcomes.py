@@ -20,7 +20,7 @@ def suite_days(runs: DataFrame) -> DataFrame:
     """Pass, flake and crash rates and the exact p95 duration per date, suite and platform."""
     keys = ["test_date", "suite", "platform"]
     rates = {"pass_rate": is_true("passed"), "flake_rate": is_true("flaky"), "crash_rate": is_true("crash_on_test")}
-    days = exact_percentiles(runs, keys, "duration_seconds", {"p95_duration_seconds": 0.95}, counts=rates)
+    days = exact_percentiles(runs, keys, "duration_seconds", {"p95_duration_seconds": 0.95}, rates, many_groups=True)
     return days.select(
         *keys,
         F.col("row_count").alias("run_count"),

@@ -54,10 +54,25 @@ def test_percentiles_match_numpy(table, samples):
 
     arguments = ["key"], "value", fractions, {"above_one": F.col("value") > 1}
     assert_rows(exact_percentiles(table, *arguments).drop("mean"), expected)
+    assert_rows(exact_percentiles(table, *arguments, many_groups=True).drop("mean"), expected)
     bins = table.groupBy("key", "value", F.col("number") % 2).count()
     assert_rows(histogram_percentiles(bins, *arguments).drop("mean"), expected)
 
 
+def test_groups_sorted_whole_equal_banded_ones_on_odd_values(spark):
+    rng = random.Random(5)
+    values = [None, float("nan"), float("inf"), float("-inf"), -0.0, 0.0, -3.0, 7.0, 7.125, 900.0]
+    keys, flags = [None, "", *map(str, range(300))], [None, True, False]
+    rows = [(rng.choice(keys), rng.choice(values), rng.choice(flags)) for _ in range(1000)]
+    odd = spark.createDataFrame(rows + rows[:200], "key string, value double, flag boolean")
+    arguments = ["key"], "value", {"p95": 0.95}, {"flagged": F.col("flag")}
+    banded, whole = (exact_percentiles(odd, *arguments, many_groups=many) for many in (False, True))
+    assert whole.schema == banded.schema
+    # Compared as text, since NaN does not equal itself.
+    assert sorted(map(repr, rows_of(whole))) == sorted(map(repr, rows_of(banded)))
+    assert_rows(exact_percentiles(odd.where("key = 'absent'"), *arguments, many_groups=True), [])
+
+
 @pytest.mark.parametrize("width", [1, 37, 10_000])
 @pytest.mark.parametrize(("include_current", "descending"), [(True, False), (False, False), (True, True)])
 def test_running_figures_equal_a_plain_window_for_any_slice_width(table, width, include_current, descending):

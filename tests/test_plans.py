@@ -15,6 +15,7 @@ from rigwatch.plans.lake.current_events import changes_after, merge_into, write_
 from rigwatch.plans.serving.history import flaky_leaderboard
 from rigwatch.plans.serving.live import rebuilt_hashes
 from rigwatch.plans.suites.flakiness import flaky_confidence_ranking
+from rigwatch.plans.suites.outcomes import daily_suite_health
 from rigwatch.plans.warehouse.marts import daily_build_health, suite_flakiness
 from rigwatch.plans.warehouse.refresh import refresh_warehouse
 from rigwatch.plans.warehouse.staging import RUNS, staged_builds, staged_runs
@@ -23,7 +24,7 @@ from rigwatch.session import configured
 from rigwatch.sources.catalog import Schema
 from rigwatch.sources.dataset import event_lake, fleet_events, landed_events, message_log
 from rigwatch.workspace import unique_name
-from tests.builders import at, build, frame
+from tests.builders import at, build, frame, run, write_data_folder
 from tests.comparison import assert_rows
 
 
@@ -35,7 +36,8 @@ def final_plan(spark, capsys):
         with configured(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
             result.collect()
             result.explain()
-        return capsys.readouterr().out.split("== Initial Plan ==")[0]
+        # A subquery has an initial plan of its own, in the midst of the final one.
+        return re.sub(r"(?m)^( *)\+- == Initial Plan ==\n(?:\1 .*\n)*", "", capsys.readouterr().out)
 
     return explain
 
@@ -48,6 +50,10 @@ def scanned_columns(plan):
     return re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", plan)[1])
 
 
+def shuffles_by_band(plan):
+    return bool(re.search(r"Exchange hashpartitioning\(.*_band", plan))
+
+
 def test_the_leaderboard_scans_one_week_of_six_columns_and_shuffles_once(spark, sample_dir, final_plan):
     plan = final_plan(flaky_leaderboard(suite_flakiness(staged_runs(spark, sample_dir), TODAY)))
     assert "EqualTo(event_type,test_run), GreaterThanOrEqual(timestamp," in pushed_filters(plan)
@@ -61,6 +67,22 @@ def test_the_build_mart_scans_the_lake_once(spark, sample_dir, final_plan):
     assert scanned_columns(plan) == ["event_type", "timestamp", "platform", "duration_seconds", "success"]
 
 
+def test_usual_suite_days_take_one_scan_and_one_sort(spark, sample_dir, final_plan):
+    plan = final_plan(daily_suite_health(spark, sample_dir))
+    assert plan.count("FileScan") == 1 and plan.count("Sort ") == 1 and not shuffles_by_band(plan)
+
+
+def test_a_hot_suite_day_is_cut_into_bands_from_the_same_scan(spark, tmp_path, final_plan):
+    hot = [run("10:00", suite=None, duration_seconds=float(seconds)) for seconds in range(120_001)]
+    usual = [run("10:00", passed=False, duration_seconds=seconds) for seconds in (10.0, 20.0, None)]
+    days = daily_suite_health(spark, write_data_folder(tmp_path, fleet_events=hot + usual))
+    plan, day = final_plan(days), at("10:00").date()
+    assert plan.count("FileScan") == 1 and shuffles_by_band(plan)
+    assert_rows(
+        days, [(day, None, "alpha", 120_001, 1.0, 0.0, 0.0, 114_000.0), (day, "Smoke", "alpha", 3, 0.0, 0.0, 0.0, 19.5)]
+    )
+
+
 def test_partial_rebuilds_push_their_times_to_the_scan(spark, sample_dir, final_plan):
     builds = staged_builds(spark, sample_dir)
     some_days = final_plan(builds.where(on_days("build_ts", {None, 0, 20520, 20521})))
